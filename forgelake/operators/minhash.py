@@ -1,0 +1,79 @@
+"""Pairs of similar sets by MinHash. Sets come as distinct rows `set_id`, `item`."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forgelake.operators.joins import lookup_join
+from forgelake.operators.overlap import overlapping_pairs, with_jaccard, with_sizes
+from forgelake.sources.storage import materialize
+
+MAX_BUCKET = 50
+# With this many agreeing bands expected, fewer than two turn up less than once in 250 times.
+EXPECTED_AGREEMENTS = 7.8
+
+
+def similar_pairs(
+    members: DataFrame, threshold: float, min_size: int, max_bucket: int = MAX_BUCKET
+) -> DataFrame:
+    """Pairs `a` < `b` of sets with at least `min_size` items whose `jaccard` reaches `threshold`.
+
+    A set's signature is cut into bands of two minimum hashes, and sets that agree in two bands
+    are compared item by item. So every similarity is exact, equal sets are always found, and a
+    pair right at the threshold is missed less than once in 250. The hashes have fixed seeds.
+
+    An item that is in very many sets can herd them into one bucket. Such a bucket is not paired
+    up; its sets go through the exact overlap join, which common items do not slow down.
+    """
+    bands = math.ceil(EXPECTED_AGREEMENTS / threshold**2)
+    buckets = materialize(_buckets(members, bands, min_size), "buckets")
+    sizes = buckets.groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > max_bucket).select("bucket"), "crowded")
+
+    roomy = lookup_join(buckets, crowded, ["bucket"], "left_anti")
+    pairs = _count_shared(materialize(_candidates(roomy, threshold), "candidates"), members)
+    if not crowded.isEmpty():
+        herded = lookup_join(buckets, crowded, ["bucket"], "left_semi").select("set_id").distinct()
+        theirs = materialize(lookup_join(members, herded, ["set_id"], "left_semi"), "members")
+        fewest_shared = math.ceil(round(2 * min_size * threshold / (1 + threshold), 9))
+        exact = with_sizes(overlapping_pairs(theirs, fewest_shared), theirs)
+        pairs = pairs.unionByName(exact).distinct()
+    return with_jaccard(pairs).where(F.col("jaccard") >= threshold).select("a", "b", "jaccard")
+
+
+def _buckets(members: DataFrame, bands: int, min_size: int) -> DataFrame:
+    """One row `set_id`, `size`, `bucket` for each band of each set that is large enough."""
+    band_keys = ", ".join(
+        f"xxhash64({band}, min(xxhash64(hash, {2 * band})), min(xxhash64(hash, {2 * band + 1})))"
+        for band in range(bands)
+    )
+    return (
+        members.select("set_id", F.xxhash64("item").alias("hash"))
+        .groupBy("set_id")
+        .agg(F.count("*").alias("size"), F.expr(f"array({band_keys})").alias("buckets"))
+        .where(F.col("size") >= min_size)
+        .select("set_id", "size", F.explode("buckets").alias("bucket"))
+    )
+
+
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share two buckets and are close enough in size to reach the threshold."""
+    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    return (
+        buckets.toDF("a", "size_a", "bucket")
+        .join(buckets.toDF("b", "size_b", "bucket"), "bucket")
+        .where((F.col("a") < F.col("b")) & (size_ratio >= threshold))
+        .groupBy("a", "b", "size_a", "size_b")
+        .count()
+        .where(F.col("count") >= 2)
+        .drop("count")
+    )
+
+
+def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `shared`, by looking up each item of one set in the other."""
+    items_of_a = lookup_join(members.select(F.col("set_id").alias("a"), "item"), pairs, ["a"])
+    items_of_b = members.select(F.col("set_id").alias("b"), "item")
+    in_both = items_of_a.join(items_of_b, ["b", "item"], "left_semi")
+    return in_both.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))

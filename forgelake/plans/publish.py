@@ -1,0 +1,141 @@
+"""Publishing the models in the catalog, one at a time or all together.
+
+Each job that is named after a model builds just that model from a folder of raw tables, publishes
+it as `staging.<name>` or `analytics.<name>`, and returns it as read back. What a model computes
+is described where it is built, in `forgelake.models`.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forgelake.models.registry import MODELS, plan_model
+from forgelake.models.staging import rename_query
+from forgelake.operators.frames import union_tagged
+from forgelake.session import in_parallel
+from forgelake.sources.schemas import RAW_TABLES
+from forgelake.sources.tables import table_path
+from forgelake.sources.workspace import ANALYTICS, RAW, STAGING, Workspace
+
+
+def bind_source(name: str, data_dir: str, workspace: Workspace) -> DataFrame:
+    """Make a raw table of the data folder readable as `raw.<name>`, with its declared schema."""
+    return workspace.bind_table(table_path(data_dir, name), RAW_TABLES[name], RAW, name)
+
+
+def publish_all_models(workspace: Workspace) -> dict[str, DataFrame]:
+    """Build every model on the tables in the `raw` namespace, and return them by name.
+
+    A layer reads only the one before it, so the models within a layer are built side by side.
+    """
+    spark = workspace.spark
+    tables = {name: spark.table(f"{RAW}.{name}") for name in RAW_TABLES}
+
+    def publish(name: str) -> DataFrame:
+        return _publish(name, [tables[source] for source in MODELS[name].inputs], workspace)
+
+    for layer in (STAGING, ANALYTICS):
+        names = [name for name, model in MODELS.items() if model.layer == layer]
+        tables.update(zip(names, in_parallel(spark, publish, names)))
+    return {name: tables[name] for name in MODELS}
+
+
+def build_models(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Publish all thirteen models from a folder of raw tables, and count the rows of each."""
+    workspace = Workspace(spark, work_dir, run_id)
+    in_parallel(spark, lambda name: bind_source(name, data_dir, workspace), RAW_TABLES)
+    sizes = {
+        name: rows.agg(F.lit(MODELS[name].layer).alias("layer"), F.count("*").alias("row_count"))
+        for name, rows in publish_all_models(workspace).items()
+    }
+    return union_tagged(sizes, "model")
+
+
+def publish_model(name: str, data_dir: str, workspace: Workspace) -> DataFrame:
+    """Build and publish one model. The models that it reads are computed on the way, not stored."""
+    model = MODELS[name]
+    if model.is_view:
+        inputs = [bind_source(source, data_dir, workspace) for source in model.inputs]
+    else:
+        inputs = [plan_model(workspace.spark, data_dir, source) for source in model.inputs]
+    return _publish(name, inputs, workspace)
+
+
+def _publish(name: str, inputs: Sequence[DataFrame], workspace: Workspace) -> DataFrame:
+    model = MODELS[name]
+    if model.is_view:
+        query = rename_query(name, f"{RAW}.{model.inputs[0]}")
+        return workspace.publish_view(query, model.layer, name)
+    return workspace.publish_table(model.build(*inputs), model.layer, name)
+
+
+def stg_repos(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish every sighting of a repository under the models' column names."""
+    return publish_model("stg_repos", data_dir, Workspace(spark, work_dir))
+
+
+def stg_commits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish every sighting of a commit under the models' column names."""
+    return publish_model("stg_commits", data_dir, Workspace(spark, work_dir))
+
+
+def stg_pull_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the latest sighting of each pull request under the models' column names."""
+    return publish_model("stg_pull_requests", data_dir, Workspace(spark, work_dir))
+
+
+def stg_issues(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish every sighting of an issue under the models' column names."""
+    return publish_model("stg_issues", data_dir, Workspace(spark, work_dir))
+
+
+def stg_contributors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the contributor lists under the models' column names."""
+    return publish_model("stg_contributors", data_dir, Workspace(spark, work_dir))
+
+
+def dim_repos(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the repositories, each with its number of human contributors."""
+    return publish_model("dim_repos", data_dir, Workspace(spark, work_dir))
+
+
+def dim_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the commit authors with their latest name and address, totals and active period."""
+    return publish_model("dim_users", data_dir, Workspace(spark, work_dir))
+
+
+def fct_commits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the commits with their week, month and language."""
+    return publish_model("fct_commits", data_dir, Workspace(spark, work_dir))
+
+
+def fct_pull_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the pull requests with their merge time, size class, week, month and language."""
+    return publish_model("fct_pull_requests", data_dir, Workspace(spark, work_dir))
+
+
+def fct_issues(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the issues with their closing time, discussion level, week, month and language."""
+    return publish_model("fct_issues", data_dir, Workspace(spark, work_dir))
+
+
+def agg_repo_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish each repository's commits, pull requests and issues, with rates and mean times."""
+    return publish_model("agg_repo_activity", data_dir, Workspace(spark, work_dir))
+
+
+def agg_language_trends(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish each language's stars, forks, commits, authors and mean merge time."""
+    return publish_model("agg_language_trends", data_dir, Workspace(spark, work_dir))
+
+
+def agg_contributor_stats(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish each author's commits, pull requests and issues per repository."""
+    return publish_model("agg_contributor_stats", data_dir, Workspace(spark, work_dir))
