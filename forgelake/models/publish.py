@@ -1,22 +1,19 @@
-"""Publishing the models in the catalog, one at a time or all together.
+"""Publishing one model in the catalog.
 
 Each job that is named after a model builds just that model from a folder of raw tables, publishes
 it as `staging.<name>` or `analytics.<name>`, and returns it as read back. What a model computes
-is described where it is built, in `forgelake.models`.
+is described where it is built: in `staging`, `dimensions`, `facts` and `aggregates`.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgelake.models.registry import MODELS, plan_model
 from forgelake.models.staging import rename_query
-from forgelake.operators.frames import union_tagged
-from forgelake.session import in_parallel
 from forgelake.sources.schemas import RAW_TABLES
 from forgelake.sources.tables import table_path
-from forgelake.sources.workspace import ANALYTICS, RAW, STAGING, Workspace
+from forgelake.sources.workspace import RAW, Workspace
 
 
 def bind_source(name: str, data_dir: str, workspace: Workspace) -> DataFrame:
@@ -24,34 +21,13 @@ def bind_source(name: str, data_dir: str, workspace: Workspace) -> DataFrame:
     return workspace.bind_table(table_path(data_dir, name), RAW_TABLES[name], RAW, name)
 
 
-def publish_all_models(workspace: Workspace) -> dict[str, DataFrame]:
-    """Build every model on the tables in the `raw` namespace, and return them by name.
-
-    A layer reads only the one before it, so the models within a layer are built side by side.
-    """
-    spark = workspace.spark
-    tables = {name: spark.table(f"{RAW}.{name}") for name in RAW_TABLES}
-
-    def publish(name: str) -> DataFrame:
-        return _publish(name, [tables[source] for source in MODELS[name].inputs], workspace)
-
-    for layer in (STAGING, ANALYTICS):
-        names = [name for name, model in MODELS.items() if model.layer == layer]
-        tables.update(zip(names, in_parallel(spark, publish, names)))
-    return {name: tables[name] for name in MODELS}
-
-
-def build_models(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str | None = None
-) -> DataFrame:
-    """Publish all thirteen models from a folder of raw tables, and count the rows of each."""
-    workspace = Workspace(spark, work_dir, run_id)
-    in_parallel(spark, lambda name: bind_source(name, data_dir, workspace), RAW_TABLES)
-    sizes = {
-        name: rows.agg(F.lit(MODELS[name].layer).alias("layer"), F.count("*").alias("row_count"))
-        for name, rows in publish_all_models(workspace).items()
-    }
-    return union_tagged(sizes, "model")
+def publish_from(name: str, inputs: Sequence[DataFrame], workspace: Workspace) -> DataFrame:
+    """Publish a model as a table of what it makes of `inputs`, or as a view of its raw table."""
+    model = MODELS[name]
+    if model.is_view:
+        query = rename_query(name, f"{RAW}.{model.inputs[0]}")
+        return workspace.publish_view(query, model.layer, name)
+    return workspace.publish_table(model.build(*inputs), model.layer, name)
 
 
 def publish_model(name: str, data_dir: str, workspace: Workspace) -> DataFrame:
@@ -61,15 +37,7 @@ def publish_model(name: str, data_dir: str, workspace: Workspace) -> DataFrame:
         inputs = [bind_source(source, data_dir, workspace) for source in model.inputs]
     else:
         inputs = [plan_model(workspace.spark, data_dir, source) for source in model.inputs]
-    return _publish(name, inputs, workspace)
-
-
-def _publish(name: str, inputs: Sequence[DataFrame], workspace: Workspace) -> DataFrame:
-    model = MODELS[name]
-    if model.is_view:
-        query = rename_query(name, f"{RAW}.{model.inputs[0]}")
-        return workspace.publish_view(query, model.layer, name)
-    return workspace.publish_table(model.build(*inputs), model.layer, name)
+    return publish_from(name, inputs, workspace)
 
 
 def stg_repos(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forgelake.ingest.entities import ACTIVITY_ENTITIES, ENTITIES, REPOS, Entity
 from forgelake.ingest.landing import land, store_directory
 from forgelake.ingest.screening import accepted, name_directory, rejected
-from forgelake.plans.publish import publish_all_models
+from forgelake.plans.build import publish_all_models
 from forgelake.quality.rules import report
 from forgelake.quality.suite import RULES
 from forgelake.session import in_parallel
