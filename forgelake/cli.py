@@ -21,6 +21,7 @@ FAILING_ROWS = {
     "dq_report": "NOT passed",
     "ingest_and_load": "NOT counts_match",
     "load_raw_tables": "NOT counts_match",
+    "load_and_verify_columns": "NOT values_match",
     "source_freshness": "status = 'error'",
 }
 

@@ -11,6 +11,16 @@ MENTION = r"#([0-9]{1,18})(?![A-Za-z0-9_])"
 MERGE_TAG = r"\(#(-?[0-9]+)\)"
 
 
+def sql_name(name: str) -> str:
+    """A column's name, quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A value as a string literal in Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def join_list(items: Column) -> Column:
     """Join a list with commas. A missing or empty list gives empty text."""
     return F.coalesce(F.array_join(items, ","), F.lit(""))

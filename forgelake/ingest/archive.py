@@ -46,7 +46,7 @@ def ingest_archive(spark: SparkSession, archive_dir: str, work_dir: str | None =
 
 
 def land_events(lines: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
-    """Overwrite the raw commit, pull request and issue folders from event lines.
+    """Replace the commit, pull request and issue tables in the `raw` namespace from event lines.
 
     Archives overlap, so a sighting that comes twice is kept once. Events of other types are
     passed over. A line that is damaged, or carries a record that cannot land, is copied to
@@ -71,7 +71,7 @@ def land_events(lines: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
             .select(*columns)
             .distinct()
         )
-        return entity.raw_table, workspace.write(sightings, RAW, entity.raw_table)
+        return entity.raw_table, workspace.publish_table(sightings, RAW, entity.raw_table)
 
     return dict(in_parallel(workspace.spark, land_type, EVENT_ENTITIES))
 

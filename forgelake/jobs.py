@@ -15,6 +15,8 @@ from forgelake.incremental.history import repo_history
 from forgelake.ingest import audits as fetch_audits
 from forgelake.ingest import landing
 from forgelake.ingest.archive import ingest_archive
+from forgelake.ingest.cursors import fetch_cursors
+from forgelake.ingest.recovery import recover_skipped_records
 from forgelake.ingest.screening import repo_id_lookup
 from forgelake.learning import outcomes
 from forgelake.learning.forecast import forecast_weekly_commits
@@ -25,14 +27,15 @@ from forgelake.models import publish
 from forgelake.models.labels import dim_labels
 from forgelake.network import identities, influence, shared_contributors
 from forgelake.plans import build, refresh
-from forgelake.quality import audits, suite
+from forgelake.quality import audits, distortions, profiling, suite
 from forgelake.reports import backlog, contributors, links, rankings, recency, resolution, trends
+from forgelake.reports.growth import repo_star_growth
 from forgelake.sketches import estimates
 from forgelake.streaming.commits import stream_commit_sessions, stream_weekly_commits
 from forgelake.streaming.issues import stream_issue_transitions
 from forgelake.streaming.landing import stream_ingest_commits
 from forgelake.streaming.pull_requests import stream_merge_commit_match, stream_pull_request_state
-from forgelake.warehouse import ddl, loading
+from forgelake.warehouse import checksums, ddl, loading
 
 Job = Callable[..., DataFrame]
 
@@ -55,8 +58,15 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
         fetch_audits.lookup_misses,
         fetch_audits.ingest_outcome_by_repo,
         fetch_audits.fetch_page_audit,
+        recover_skipped_records,
+        fetch_cursors,
+    ),
+    "Warehouse": (
+        loading.load_raw_tables,
+        loading.load_part_files,
+        checksums.load_and_verify_columns,
+        ddl.publish_ddl,
     ),
-    "Warehouse": (loading.load_raw_tables, ddl.publish_ddl),
     "Models": (
         publish.stg_repos,
         publish.stg_commits,
@@ -80,11 +90,15 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
         suite.dq_accepted_values,
         suite.dq_relationships,
         suite.dq_merged_after_created,
-        audits.profile_raw_tables,
+        profiling.profile_raw_tables,
+        profiling.data_dictionary,
         audits.contributor_type_breakdown,
         audits.source_freshness,
         audits.repeated_record_audit,
         audits.reconcile_contributions,
+        distortions.timeline_anomalies,
+        distortions.stale_sightings,
+        distortions.fact_inflation_by_repo,
     ),
     "Reports": (
         rankings.rank_repos_by_activity,
@@ -101,6 +115,7 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
         trends.weekly_repo_activity,
         trends.monthly_language_trends,
         trends.topic_trends,
+        repo_star_growth,
         backlog.issue_backlog_by_week,
         backlog.open_item_aging,
         contributors.contributor_retention,

@@ -1,8 +1,8 @@
 """The thirteen models: where each is published, what it reads and how it is built."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,9 +52,18 @@ MODELS: Mapping[str, Model] = {
 }
 
 
+def plan_models(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Some models or raw tables by name, as queries on the data folder. None is published."""
+
+    @cache
+    def plan(name: str) -> DataFrame:
+        if name not in MODELS:
+            return read_table(spark, data_dir, name)
+        return MODELS[name].build(*map(plan, MODELS[name].inputs))
+
+    return {name: plan(name) for name in names}
+
+
 def plan_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A model, or a raw table, as one lazy query on the data folder. Nothing is stored."""
-    if name not in MODELS:
-        return read_table(spark, data_dir, name)
-    model = MODELS[name]
-    return model.build(*[plan_model(spark, data_dir, source) for source in model.inputs])
+    """One model or raw table as a query on the data folder."""
+    return plan_models(spark, data_dir, [name])[name]

@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.graphs import both_ways, modularity_communities
 from forgelake.operators.minhash import similar_pairs
-from forgelake.operators.overlap import overlapping_pairs, with_jaccard, with_sizes
+from forgelake.operators.overlap import overlapping_pairs, with_jaccard
 from forgelake.sources.storage import materialize
 from forgelake.sources.tables import read_table
 
 MIN_SHARED = 3
-PAIR_NAMES = {"a": "repo_id_a", "b": "repo_id_b"}
+PAIR_NAMES = {
+    "a": "repo_id_a",
+    "b": "repo_id_b",
+    "shared": "shared_contributors",
+    "size_a": "contributors_a",
+    "size_b": "contributors_b",
+}
 
 
 def contributor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +33,8 @@ def repo_contributor_overlap(
     spark: SparkSession, data_dir: str, min_shared: int = MIN_SHARED
 ) -> DataFrame:
     """All pairs of repositories with at least `min_shared` contributors in common."""
-    members = contributor_sets(spark, data_dir)
-    pairs = with_jaccard(with_sizes(overlapping_pairs(members, min_shared), members))
-    counts = {"shared": "shared_contributors", "size_a": "contributors_a", "size_b": "contributors_b"}
-    return pairs.withColumnsRenamed({**PAIR_NAMES, **counts})
+    pairs = overlapping_pairs(contributor_sets(spark, data_dir), min_shared)
+    return with_jaccard(pairs).withColumnsRenamed(PAIR_NAMES)
 
 
 def approx_similar_repos(

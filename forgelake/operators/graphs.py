@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import hot_keys, lookup_join, salted_join
+from forgelake.operators.joins import find_hot_keys, lookup_join, salted_join
 from forgelake.sources.storage import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -74,7 +74,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     node is also the weight by which it divides its score, and one aggregation yields both.
     """
     links = materialize(both_ways(links), "links")
-    hubs = materialize(hot_keys(links, ["src"]), "hubs")
+    hubs = find_hot_keys(links, ["src"])
     strength = F.sum("weight").alias("strength")
     nodes = links.groupBy("src").agg(strength)
     even_share = 1 / max(nodes.count(), 1)

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.sources.storage import materialize
+
 ROWS_PER_SLICE = 100_000
+# Keys are weighed on a sample that holds about this many rows of each full slice.
+SAMPLED_PER_SLICE = 100
 MAX_SLICES = 10_000
 MAX_HOT_KEYS = 10_000
 
@@ -36,38 +40,54 @@ def lookup_join(
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        joined = salted_join(rows, lookup, keys, hot_keys(rows, keys, rows_per_slice), how)
+        joined = salted_join(rows, lookup, keys, find_hot_keys(rows, keys, rows_per_slice), how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def hot_keys(
+def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
-    """The keys that are too heavy for one task, each with the number of slices to cut it into.
+) -> DataFrame | None:
+    """The keys that are too heavy for one task, with the number of slices for each; or None.
+
+    This reads the key columns at once, but shuffles only a sample of them. The estimate decides
+    how a join is spread over tasks and never what it returns. It is stored, because both sides of
+    the join must go by the same one.
 
     Only the heaviest `MAX_HOT_KEYS` are listed, which makes the list safe to broadcast. A key
     that misses the list holds less than one part in that many of the rows, and joins unsalted.
     """
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
-    return (
-        rows.groupBy(*keys)
+    fraction = min(SAMPLED_PER_SLICE / rows_per_slice, 1.0)
+    slices = F.ceil(F.col("count") / (fraction * rows_per_slice))
+    heaviest = (
+        rows.select(*[F.col(key).alias(f"_hot_{key}") for key in keys])
+        .sample(fraction, seed=0)
+        .groupBy(*[f"_hot_{key}" for key in keys])
         .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), *keys)
+        .where(slices > 1)
+        .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .select(*[F.col(key).alias(f"_hot_{key}") for key in keys], slices.alias("_slices"))
+        .withColumn("_slices", F.least(slices, F.lit(MAX_SLICES)).cast("int"))
+        .drop("count")
     )
+    hot = materialize(heaviest, "hot-keys")
+    return None if hot.isEmpty() else hot
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join with each hot key's rows dealt into slices and its lookup rows copied to every slice.
 
     A row's slice follows from its input partition. That parts exact copies, which a hash of the
     row would not, and it is the same when a lost task is run again, which a random number is not.
     """
-    slices = F.coalesce(F.col("_slices"), F.lit(1)).cast("int")
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
+    slices = F.coalesce(F.col("_slices"), F.lit(1))
 
     def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]

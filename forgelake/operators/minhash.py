@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import lookup_join
-from forgelake.operators.overlap import overlapping_pairs, with_jaccard, with_sizes
+from forgelake.operators.overlap import overlapping_pairs, with_jaccard
 from forgelake.sources.storage import materialize
 
 MAX_BUCKET = 50
@@ -37,8 +37,7 @@ def similar_pairs(
         herded = lookup_join(buckets, crowded, ["bucket"], "left_semi").select("set_id").distinct()
         theirs = materialize(lookup_join(members, herded, ["set_id"], "left_semi"), "members")
         fewest_shared = math.ceil(round(2 * min_size * threshold / (1 + threshold), 9))
-        exact = with_sizes(overlapping_pairs(theirs, fewest_shared), theirs)
-        pairs = pairs.unionByName(exact).distinct()
+        pairs = pairs.unionByName(overlapping_pairs(theirs, fewest_shared)).distinct()
     return with_jaccard(pairs).where(F.col("jaccard") >= threshold).select("a", "b", "jaccard")
 
 

@@ -5,57 +5,51 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.measures import or_zero
 from forgelake.operators.joins import lookup_join
+from forgelake.operators.ranking import top_per_group
 from forgelake.sources.storage import materialize
 
-# An item in more sets than this is common. A set with more common items than this is wide.
-MAX_SETS_OF_RARE_ITEM = 50
-MAX_COMMON_ITEMS_OF_NARROW_SET = 16
+# An item in more sets than this is common.
+MAX_SETS_OF_RARE_ITEM = 20
+# A set holds back at most this many of its common items.
+MAX_HELD_ITEMS = 8
+# Each row of a self-join meets many others, so its slices are smaller than those of a lookup.
+SELF_JOIN_SLICE = 1_000
 
 
 def overlapping_pairs(
     members: DataFrame,
     minimum: int,
     rare_up_to: int = MAX_SETS_OF_RARE_ITEM,
-    narrow_up_to: int = MAX_COMMON_ITEMS_OF_NARROW_SET,
+    hold_up_to: int = MAX_HELD_ITEMS,
 ) -> DataFrame:
-    """Exactly the pairs `a` < `b` that have at least `minimum` items in common, with `shared`.
+    """Exactly the pairs `a` < `b` that have at least `minimum` items in common.
 
-    Pairing up all sets of every item would be quadratic in the most common item. Following the
-    size-aware join of Deng, Tao and Li (SIGMOD 2018), each kind of overlap has its own way:
+    Each comes with that number, `shared`, and the sizes of its sets, `size_a` and `size_b`.
 
-    - A rare item pairs up its few sets.
-    - A wide set looks up the other sets of its common items.
-    - Narrow sets meet only on whole combinations of `minimum` common items, so all that meet
-      belong in the result. Their short lists of common items complete the count of any pair.
+    Pairing up all sets of every item would be quadratic in the most common item. So each set
+    holds back its most common items, as in prefix filtering (Chaudhuri et al., ICDE 2006), and
+    looks for partners only with the others. An item that both sets hold back is not found that
+    way; it is counted afterwards, from their two short lists.
+
+    Sets that share nothing but held items meet on whole combinations of `minimum` of them, as in
+    the size-aware join of Deng et al. (SIGMOD 2018), so all that meet belong in the result.
 
     The two limits move work between these ways and never change the result.
     """
-    flagged = materialize(_flag_direct(members, rare_up_to, narrow_up_to), "members")
-    probes = flagged.where("direct").select("item", F.col("set_id").alias("other"))
-    # Two rows that both probe would find each other twice.
-    once = F.when(F.col("direct"), F.col("other") < F.col("set_id")).otherwise(F.lit(True))
-    hits = (
-        lookup_join(flagged, probes, ["item"])
-        .where(once)
-        .select(F.least("set_id", "other"), F.greatest("set_id", "other"), F.lit(1))
+    sets = materialize(_describe_sets(members, minimum, rare_up_to, hold_up_to), "sets")
+    pairs = materialize(
+        _sharing_an_open_item(members, sets)
+        .unionByName(_sharing_a_combination(sets, minimum))
+        .groupBy("a", "b")
+        .agg(F.sum("found").alias("found"), F.max("hidden_at_most").alias("hidden_at_most"))
+        .where(F.col("found") + F.col("hidden_at_most") >= minimum),
+        "pairs",
     )
-    lists = flagged.where("NOT direct").groupBy("set_id").agg(F.collect_list("item").alias("items"))
-    meetings = _sharing_a_combination(lists, minimum).select("a", "b", F.lit(0))
-    counted = hits.union(meetings).toDF("a", "b", "hit").groupBy("a", "b")
-    pairs = materialize(counted.agg(F.sum("hit").alias("hits")), "pairs")
-
-    for side in ("a", "b"):
-        pairs = lookup_join(pairs, lists.toDF(side, f"items_{side}"), [side], "left")
-    shared = F.col("hits") + or_zero(F.array_size(F.array_intersect("items_a", "items_b")))
-    return pairs.select("a", "b", shared.alias("shared")).where(F.col("shared") >= minimum)
-
-
-def with_sizes(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the sizes of both sets of each pair, as `size_a` and `size_b`."""
-    sizes = members.groupBy("set_id").count()
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, sizes.toDF(side, f"size_{side}"), [side])
-    return pairs
+        pairs = lookup_join(pairs, sets.toDF(side, f"size_{side}", f"held_{side}"), [side])
+    shared = F.col("found") + F.size(F.array_intersect("held_a", "held_b"))
+    counted = pairs.select("a", "b", shared.alias("shared"), "size_a", "size_b")
+    return counted.where(F.col("shared") >= minimum)
 
 
 def with_jaccard(pairs: DataFrame) -> DataFrame:
@@ -64,27 +58,66 @@ def with_jaccard(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("jaccard", F.col("shared") / union)
 
 
-def _flag_direct(members: DataFrame, rare_up_to: int, narrow_up_to: int) -> DataFrame:
-    """Add `direct`: the row is of a rare item or of a wide set, and finds its partners by a join."""
-    common = members.groupBy("item").agg((F.count("*") > rare_up_to).alias("common")).where("common")
-    marked = materialize(lookup_join(members, common, ["item"], "left"), "members")
-    wide = marked.groupBy("set_id").agg((F.count("common") > narrow_up_to).alias("wide"))
-    return lookup_join(marked, wide.where("wide"), ["set_id"], "left").select(
-        "set_id", "item", (F.isnull("common") | F.isnotnull("wide")).alias("direct")
+def _describe_sets(members: DataFrame, min_size: int, rare_up_to: int, hold: int) -> DataFrame:
+    """Each `set_id` that is large enough, with its `size` and its `held` items in order."""
+    common = members.groupBy("item").count().where(F.col("count") > rare_up_to)
+    most_common_first = [F.desc("count"), F.asc("item")]
+    candidates = lookup_join(members, common, ["item"])
+    held = (
+        top_per_group(candidates, ["set_id"], most_common_first, hold, "rank")
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("held"))
+    )
+    return (
+        members.groupBy("set_id")
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") >= min_size)
+        .join(held, "set_id", "left")
+        .withColumn("held", F.coalesce("held", F.array()))
     )
 
 
-def _sharing_a_combination(lists: DataFrame, length: int) -> DataFrame:
-    """The pairs `a` < `b` whose `items` have some `length` items in common, once for each such."""
-    chosen = lists.select("set_id", F.lit(0).alias("combination"), F.sort_array("items").alias("rest"))
+def _sharing_an_open_item(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """One row per pair and shared item, unless both sets hold that item back."""
+    flagged = materialize(
+        lookup_join(members, sets, ["set_id"]).select(
+            "item",
+            "set_id",
+            F.size("held").alias("holds"),
+            F.array_contains("held", F.col("item")).alias("is_held"),
+        ),
+        "members",
+    )
+    seekers = flagged.where("NOT is_held").drop("is_held").toDF("item", "seeker", "seeker_holds")
+    # Two sets that both look with an item would find each other twice.
+    once = F.col("is_held") | (F.col("seeker") < F.col("set_id"))
+    return (
+        lookup_join(flagged, seekers, ["item"], rows_per_slice=SELF_JOIN_SLICE)
+        .where(once)
+        .select(
+            F.least("set_id", "seeker").alias("a"),
+            F.greatest("set_id", "seeker").alias("b"),
+            F.lit(1).alias("found"),
+            F.least("holds", "seeker_holds").alias("hidden_at_most"),
+        )
+    )
+
+
+def _sharing_a_combination(sets: DataFrame, length: int) -> DataFrame:
+    """One row per pair and combination of `length` items that both sets hold back."""
+    chosen = sets.select("set_id", F.lit(0).alias("combination"), F.col("held").alias("rest"))
     for _ in range(length):
         chosen = chosen.select("*", F.posexplode("rest").alias("place", "item")).select(
             "set_id",
             F.xxhash64("combination", "item").alias("combination"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
-    chosen = chosen.drop("rest")
-    # Few rows can make very many pairs here, so they are spread out before the join, and finely.
-    spread = chosen.repartition(lists.sparkSession.sparkContext.defaultParallelism, "set_id")
+    chosen = materialize(chosen.drop("rest"), "combinations")
+    # Few rows can make very many pairs here, so they are spread out before the join.
+    spread = chosen.repartition(sets.sparkSession.sparkContext.defaultParallelism, "set_id")
     left, right = spread.toDF("a", "combination"), chosen.toDF("b", "combination")
-    return lookup_join(left, right, ["combination"], rows_per_slice=1_000).where("a < b")
+    return (
+        lookup_join(left, right, ["combination"], rows_per_slice=SELF_JOIN_SLICE)
+        .where("a < b")
+        .select("a", "b", F.lit(0).alias("found"), F.lit(length).alias("hidden_at_most"))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.models.publish import bind_source, publish_from
-from forgelake.models.registry import MODELS, plan_model
+from forgelake.models.registry import MODELS, plan_models
 from forgelake.operators.frames import union_tagged
 from forgelake.session import in_parallel
 from forgelake.sources.schemas import RAW_TABLES
@@ -42,7 +42,8 @@ def build_models(
 
 
 def query_models(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    """Run Spark SQL in which every model and raw table is a view of its name. Nothing is stored."""
-    for name in (*RAW_TABLES, *MODELS):
-        plan_model(spark, data_dir, name).createOrReplaceTempView(name)
+    """Run Spark SQL that reads models and raw tables by name, without publishing any of them."""
+    mentioned = [name for name in (*RAW_TABLES, *MODELS) if name in sql.lower()]
+    for name, rows in plan_models(spark, data_dir, mentioned).items():
+        rows.createOrReplaceTempView(name)
     return spark.sql(sql)

@@ -1,67 +1,19 @@
-"""Audits of the raw tables: their shape, freshness, repeats and completeness."""
+"""Audits of the raw tables: their make-up, freshness, repeats and completeness."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import hours_between, utc_time
 from forgelake.functions.measures import or_zero, total
-from forgelake.operators.frames import union_all, union_tagged
-from forgelake.sources.schemas import RECORD_KEYS, TEXT
-from forgelake.sources.tables import literal_table, read_raw_tables, read_table
+from forgelake.operators.frames import union_tagged
+from forgelake.sources.schemas import RECORD_KEYS
+from forgelake.sources.tables import read_raw_tables, read_table
 
 CHECK_TIME = datetime(2025, 6, 30, 12)
 
 
-def profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, exact distinct values and longest text of every column of every table.
-
-    Each row is cut into one narrow row per column, with the value in a slot of its own type. That
-    takes one scan of a table and one large shuffle, however many columns there are.
-    """
-    columns = [
-        (table, field, ordinal)
-        for table, rows in tables.items()
-        for ordinal, field in enumerate(rows.schema, start=1)
-    ]
-    slot_types = list(dict.fromkeys([TEXT, *(field.dataType for _, field, _ in columns)]))
-    slots = {f"slot_{number}": data_type for number, data_type in enumerate(slot_types)}
-    unused = {slot: F.lit(None).cast(data_type).alias(slot) for slot, data_type in slots.items()}
-
-    cells: dict[str, list[Column]] = {table: [] for table in tables}
-    for column_id, (table, field, _) in enumerate(columns):
-        slot = f"slot_{slot_types.index(field.dataType)}"
-        values = {**unused, slot: F.col(field.name).alias(slot)}
-        cells[table].append(F.struct(F.lit(column_id).alias("column_id"), *values.values()))
-
-    filled = F.array_max(F.array(*[F.isnotnull(slot) for slot in slots]))
-    figures = (
-        union_all(tables[table].select(F.inline(F.array(*own))) for table, own in cells.items())
-        .groupBy("column_id", *slots)
-        .count()
-        .groupBy("column_id")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(~filled, F.col("count"))).alias("null_count"),
-            F.count_if(filled).alias("distinct_count"),
-            F.max(F.length("slot_0")).cast("bigint").alias("max_length"),
-        )
-    )
-    described = literal_table(
-        figures.sparkSession,
-        [(number, table, field.name, place) for number, (table, field, place) in enumerate(columns)],
-        "column_id int, table_name string, column_name string, ordinal int",
-    )
-    profiled = described.join(figures, "column_id", "left").drop("column_id")
-    return profiled.fillna(0, ["row_count", "null_count", "distinct_count"])
-
-
-def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the five raw tables, as a first look at what a load brought."""
-    return profile(read_raw_tables(spark, data_dir))
-
-
 def contributor_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count contributor rows and contributions by type, to show the share of bots and oddities."""
     return (

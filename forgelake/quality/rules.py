@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.measures import or_zero
+from forgelake.functions.text import sql_text
 from forgelake.operators.frames import union_all
 from forgelake.sources.tables import literal_table
 
@@ -31,12 +32,12 @@ class Rule(ABC):
     counts_values: ClassVar[bool] = False
 
     @abstractmethod
-    def suspect(self) -> Column:
-        """True for the rows that may offend."""
+    def suspect(self) -> str:
+        """The SQL condition for the rows that may offend."""
 
-    def subject(self) -> Column:
-        """The value under which a suspect row is reported."""
-        return F.col(self.column)
+    def subject(self) -> str:
+        """The column by which a suspect row is reported."""
+        return self.column
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,11 @@ class NotNull(Rule):
     record_key: str
     name = "not_null"
 
-    def suspect(self) -> Column:
-        return F.isnull(self.column)
+    def suspect(self) -> str:
+        return f"{self.column} IS NULL"
 
-    def subject(self) -> Column:
-        return F.col(self.record_key)
+    def subject(self) -> str:
+        return self.record_key
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,8 @@ class Unique(Rule):
     rows_allowed = 1
     counts_values = True
 
-    def suspect(self) -> Column:
-        return F.isnotnull(self.column)
+    def suspect(self) -> str:
+        return f"{self.column} IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,8 @@ class AcceptedValues(Rule):
     name = "accepted_values"
     counts_values = True
 
-    def suspect(self) -> Column:
-        return ~F.col(self.column).isin(*self.values)
+    def suspect(self) -> str:
+        return f"{self.column} NOT IN ({', '.join(map(sql_text, self.values))})"
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,8 @@ class Relationship(Rule):
     parent: str
     name = "relationships"
 
-    def suspect(self) -> Column:
-        return F.isnotnull(self.column)
+    def suspect(self) -> str:
+        return f"{self.column} IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,8 @@ class MergedAfterCreated(Rule):
     created: str
     name = "merged_after_created"
 
-    def suspect(self) -> Column:
-        return F.col(self.column) < F.col(self.created)
+    def suspect(self) -> str:
+        return f"{self.column} < {self.created}"
 
 
 def models_read_by(rules: Sequence[Rule]) -> list[str]:
@@ -131,28 +132,46 @@ def report(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
 
 def _offences(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Offending values by `rule_id`, from one scan of each model and one shuffle for all rules."""
-    probes: dict[str, list[Column]] = {}
-    parent_keys = []
+    by_model: dict[str, dict[int, Rule]] = {}
     for rule_id, rule in enumerate(rules):
-        finding = (F.lit(rule_id).alias("rule_id"), rule.subject().cast("string").alias("value"))
-        probe = F.struct(*finding, rule.suspect().alias("suspect"))
-        probes.setdefault(rule.model, []).append(probe)
-        if isinstance(rule, Relationship):
-            parent_keys.append(models[rule.parent].select(*finding))
-
-    probed = union_all(models[name].select(F.inline(F.array(*own))) for name, own in probes.items())
-    rows_allowed = F.lit([rule.rows_allowed for rule in rules])[F.col("rule_id")]
+        by_model.setdefault(rule.model, {})[rule_id] = rule
     found = (
-        probed.where("suspect")
-        .groupBy("rule_id", "value")
+        union_all(_suspects(models[name], own) for name, own in by_model.items())
+        .groupBy("rule_id", "value", "rows_allowed")
         .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > rows_allowed)
+        .where(F.col("rows") > F.col("rows_allowed"))
     )
+    parent_keys = [
+        models[rule.parent].selectExpr(*_finding(rule_id, rule))
+        for rule_id, rule in enumerate(rules)
+        if isinstance(rule, Relationship)
+    ]
     if not parent_keys:
         return found
     return found.join(union_all(parent_keys).distinct(), ["rule_id", "value"], "left_anti")
 
 
+def _suspects(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
+    """One finding for each row of a model and each rule that suspects it.
+
+    Rows that no rule suspects are dropped first, by a filter that can reach the Parquet scan.
+    """
+    checks = [
+        f"struct({', '.join(_finding(rule_id, rule))}, "
+        f"{rule.rows_allowed} AS rows_allowed, {rule.suspect()} AS suspect)"
+        for rule_id, rule in rules.items()
+    ]
+    return (
+        rows.where(" OR ".join(f"({rule.suspect()})" for rule in rules.values()))
+        .selectExpr(f"inline(array({', '.join(checks)}))")
+        .where("suspect")
+    )
+
+
+def _finding(rule_id: int, rule: Rule) -> tuple[str, str]:
+    return f"{rule_id} AS rule_id", f"CAST({rule.subject()} AS string) AS value"
+
+
 def _describe(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """The rules themselves as a table."""
     return literal_table(

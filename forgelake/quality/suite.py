@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.measures import DISCUSSION_LEVELS, PR_SIZES
-from forgelake.models.registry import plan_model
+from forgelake.models.registry import plan_model, plan_models
 from forgelake.quality.rules import (
     AcceptedValues,
     MergedAfterCreated,
@@ -57,7 +57,7 @@ RULES: tuple[Rule, ...] = (
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all data tests on the models of a folder of raw tables, and report on each."""
-    return report(_models(spark, data_dir, RULES), RULES)
+    return report(plan_models(spark, data_dir, models_read_by(RULES)), RULES)
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +91,6 @@ def dq_merged_after_created(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("pr_id", "repo_id", "pr_created_at", "pr_merged_at")
 
 
-def _models(spark: SparkSession, data_dir: str, rules: Sequence[Rule]) -> dict[str, DataFrame]:
-    return {name: plan_model(spark, data_dir, name) for name in models_read_by(rules)}
-
-
 def _offenders(spark: SparkSession, data_dir: str, kind: type[Rule]) -> DataFrame:
     rules = [rule for rule in RULES if isinstance(rule, kind)]
-    return offenders(_models(spark, data_dir, rules), rules).drop("rule")
+    return offenders(plan_models(spark, data_dir, models_read_by(rules)), rules).drop("rule")

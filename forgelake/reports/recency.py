@@ -9,13 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.functions.dates import utc_time
+from forgelake.functions.dates import HISTORY_START, utc_time
 from forgelake.models.current import read_current, read_current_items
 from forgelake.operators.ranking import top_per_group
 from forgelake.sources.tables import read_table
 
-HISTORY_START = datetime(2024, 1, 1)
-
 
 def recent_commits_per_repo(
     spark: SparkSession, data_dir: str, limit: int = 500, since: datetime = HISTORY_START

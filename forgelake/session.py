@@ -18,6 +18,8 @@ DEFAULT_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Landing splits its output in two; with a writer open for each, it need not sort the rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +38,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a Parquet folder, mark it complete, and return the rows as read back from it."""
+    """Overwrite a Parquet folder, mark it complete, and return the rows as read back from it.
+
+    Spark empties the folder before it computes the rows, so one that they come from is refused.
+    """
+    if _reads_from(rows, folder):
+        raise ValueError(f"{folder} is an input of the rows that would replace it")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.mode("overwrite").partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -80,6 +86,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _reads_from(rows: DataFrame, folder: str) -> bool:
+    spark = rows.sparkSession
+    if not exists(spark, folder):
+        return False
+    target = urlsplit(child_path(absolute_path(spark, folder), ""))
+    sources = map(urlsplit, rows.inputFiles())
+    return any(
+        source.netloc == target.netloc and unquote(source.path).startswith(target.path)
+        for source in sources
+    )
+
+
 def _locate(spark: SparkSession, path: str):
     """A path and its Hadoop file system, which reaches whatever storage Spark itself can."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forgelake.functions.text import sql_text
 from forgelake.sources.storage import (
     absolute_path,
     child_path,
@@ -85,6 +86,6 @@ class Workspace:
     def _qualified(self, namespace: str, name: str) -> str:
         """The full name of a table, after making sure that its namespace exists."""
         if not self.spark.catalog.databaseExists(namespace):
-            location = re.sub(r"(['\\])", r"\\\1", absolute_path(self.spark, self.path(namespace)))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
+            location = sql_text(absolute_path(self.spark, self.path(namespace)))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
         return f"{namespace}.{name}"

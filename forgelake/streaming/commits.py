@@ -12,7 +12,7 @@ from forgelake.sources.storage import materialize
 from forgelake.sources.tables import read_table
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
-from forgelake.streaming.runner import FILES_PER_BATCH, first_arrivals, run_available, stream_table
+from forgelake.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream, stream_table
 
 WEEKLY_COUNTS = (
     "primary_language string, commit_week timestamp_ntz, commits bigint, late_commits bigint"
@@ -29,6 +29,7 @@ def stream_weekly_commits(
     data_dir: str,
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the number of distinct commits, and of late ones, per language and week; return them.
 
@@ -67,7 +68,8 @@ def stream_weekly_commits(
             F.explode(F.array(F.lit(False), in_time)).alias("in_time"),
         )
     )
-    run_available(first_arrivals(events), correct_weeks, workspace, "weekly_commits", mode="update")
+    new_events = first_arrivals(events)
+    run_stream(new_events, correct_weeks, workspace, "weekly_commits", poll_seconds, mode="update")
     return table.read()
 
 
@@ -76,6 +78,7 @@ def stream_commit_sessions(
     data_dir: str,
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each person's work sessions, across all repositories, and return them.
 
@@ -97,7 +100,8 @@ def stream_commit_sessions(
         .where(is_person("author_login") & F.isnotnull("committed_at"))
         .select("author_login", "sha", "committed_at")
     )
-    run_available(first_arrivals(commits), extend_sessions, workspace, "sessions", mode="update")
+    new_commits = first_arrivals(commits)
+    run_stream(new_commits, extend_sessions, workspace, "sessions", poll_seconds, mode="update")
     return table.read()
 
 

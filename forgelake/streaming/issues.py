@@ -7,7 +7,7 @@ from forgelake.operators.changes import change_points
 from forgelake.operators.joins import lookup_join
 from forgelake.sources.versioned import AppendTable, KeyedTable
 from forgelake.sources.workspace import Workspace
-from forgelake.streaming.runner import FILES_PER_BATCH, run_available, stream_table
+from forgelake.streaming.runner import FILES_PER_BATCH, run_stream, stream_table
 
 SIGHTINGS = "issue_id bigint, ingested_at timestamp_ntz, repo_id bigint, closed_at timestamp_ntz"
 FEED = (
@@ -41,6 +41,7 @@ def stream_issue_transitions(
     data_dir: str,
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the feed of issue transitions, and return it.
 
@@ -59,5 +60,6 @@ def stream_issue_transitions(
         feed.replace(issue_transitions(new.unionByName(earlier).distinct()), batch)
 
     issues = stream_table(spark, data_dir, "raw_issues", files_per_batch)
-    run_available(issues.select(*sightings.schema.names), update_feed, workspace, "transitions")
+    narrow = issues.select(*sightings.schema.names)
+    run_stream(narrow, update_feed, workspace, "transitions", poll_seconds)
     return feed.read()

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.ingest.entities import COMMITS
 from forgelake.ingest.screening import accepted, repo_id_lookup, screen
 from forgelake.sources.schemas import FETCHED_RECORDS, RAW_COMMITS
+from forgelake.sources.storage import materialize
 from forgelake.sources.tables import literal_table
 from forgelake.sources.versioned import AppendTable
 from forgelake.sources.workspace import Workspace
-from forgelake.streaming.runner import FILES_PER_BATCH, run_available, stream_table
+from forgelake.streaming.runner import FILES_PER_BATCH, run_stream, stream_table
 
 
 def stream_ingest_commits(
@@ -16,14 +17,15 @@ def stream_ingest_commits(
     data_dir: str,
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Land each arriving commit record exactly once, and return all that have landed so far.
 
-    Records are screened as in the batch ingest. Each batch adds one folder that holds both its
-    landed rows and its rejects.
+    Records are screened as in the batch ingest, with the names and ids known at the start. Each
+    batch adds one folder that holds both its landed rows and its rejects.
     """
     workspace = Workspace(spark, work_dir)
-    directory = repo_id_lookup(spark, data_dir)
+    directory = materialize(repo_id_lookup(spark, data_dir), "names")
     schema = screen(COMMITS, literal_table(spark, [], FETCHED_RECORDS), directory).schema
     landing = AppendTable(spark, workspace.path("streams", "commits"), schema)
 
@@ -31,5 +33,5 @@ def stream_ingest_commits(
         landing.append(screen(COMMITS, fetched, directory), batch, partition_by=["outcome"])
 
     fetched = stream_table(spark, data_dir, COMMITS.api_table, files_per_batch)
-    run_available(fetched, land, workspace, "commits")
+    run_stream(fetched, land, workspace, "commits", poll_seconds)
     return accepted(COMMITS, landing.read()).select("record_id", *RAW_COMMITS.names)

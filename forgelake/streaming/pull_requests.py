@@ -10,7 +10,7 @@ from forgelake.functions.measures import lines_changed, pr_size
 from forgelake.functions.text import merge_tags
 from forgelake.sources.versioned import AppendTable, KeyedTable
 from forgelake.sources.workspace import Workspace
-from forgelake.streaming.runner import FILES_PER_BATCH, run_available, stream_table
+from forgelake.streaming.runner import FILES_PER_BATCH, distinct_arrivals, run_stream, stream_table
 
 STATES = (
     "pr_id bigint, repo_id bigint, author_login string, pr_state string, is_merged boolean, "
@@ -28,6 +28,7 @@ def stream_pull_request_state(
     data_dir: str,
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a table of each pull request's latest state and merge figures, and return it.
 
@@ -54,7 +55,7 @@ def stream_pull_request_state(
         )
         .select("pr_id", "latest.*", "first_ingested_at")
     )
-    run_available(states, table.replace, workspace, "pull_request_state", mode="update")
+    run_stream(states, table.replace, workspace, "pull_request_state", poll_seconds, mode="update")
     return table.read()
 
 
@@ -63,6 +64,7 @@ def stream_merge_commit_match(
     data_dir: str,
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Pair merges with the commits that carried them, whichever arrives first; return all pairs.
 
@@ -76,14 +78,14 @@ def stream_merge_commit_match(
         stream_table(spark, data_dir, "raw_pull_requests", files_per_batch)
         .where(F.isnotnull("merged_at"))
         .select("repo_id", "pr_id", "merged_at", F.col("pr_number").cast("string").alias("tag"))
-        .distinct()
+        .transform(distinct_arrivals)
         .withColumn("slot", F.explode(F.sequence(_slot("merged_at") - 1, _slot("merged_at") + 1)))
     )
     commits = (
         stream_table(spark, data_dir, "raw_commits", files_per_batch)
         .where(F.isnotnull("committed_at"))
         .select("repo_id", "sha", "committed_at", F.explode(merge_tags("message")).alias("tag"))
-        .distinct()
+        .transform(distinct_arrivals)
         .withColumn("slot", _slot("committed_at"))
     )
     distance = F.abs(F.col("committed_at") - F.col("merged_at"))
@@ -93,7 +95,7 @@ def stream_merge_commit_match(
         .select(*table.schema.names)
         .distinct()
     )
-    run_available(matches, table.append, workspace, "merge_commits")
+    run_stream(matches, table.append, workspace, "merge_commits", poll_seconds)
     return table.read()
 
 

@@ -1,7 +1,8 @@
-"""Reading an input table as a stream of arriving files, and running a stream to its end."""
+"""Reading an input table as a stream of arriving files, and running a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +27,17 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def run_available(
+def run_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     workspace: Workspace,
     name: str,
+    poll_seconds: int | None = None,
     mode: str = "append",
 ) -> None:
-    """Hand over, batch by batch, all that has arrived since the checkpoint `name`; then stop.
+    """Hand over, batch by batch, all that has arrived since the checkpoint `name`.
+
+    The stream then stops or, with `poll_seconds`, looks for new files that often until it is ended.
 
     After a failure the last batch is handed over again, with the same rows and number, so
     `handle_batch` must write under that number. No watermark ever expires state here, so unless
@@ -46,11 +50,14 @@ def run_available(
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    trigger = {"availableNow": True}
+    if poll_seconds is not None:
+        trigger = {"processingTime": f"{poll_seconds} seconds"}
     with session_options(spark, unset):
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", workspace.path("checkpoints", name))
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .foreachBatch(handle_batch)
             .start()
         )
@@ -75,3 +82,18 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """Like `first_arrivals`, for a stream in the output mode `append`, which has no aggregations.
+
+    Copies are first merged within each Arrow batch, so that only one in some thousands of a flood
+    of them reaches the task that keeps their state.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema.toNullable()).distinct()

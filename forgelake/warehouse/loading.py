@@ -46,13 +46,24 @@ def load_files(
         return workspace.publish_table(rows, RAW, name)
 
 
-def load_rows(source: DataFrame, name: str, workspace: Workspace) -> LoadResult:
-    """Create or replace `raw.<name>` with the source's rows and types, then count both sides.
+def load_part_files(
+    spark: SparkSession, files_dir: str, table: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load the Parquet files of a folder into one raw table, matching their columns by name."""
+    if table not in RAW_TABLES:
+        raise ValueError(f"{table!r} is not one of {', '.join(RAW_TABLES)}")
+    return load_files([files_dir], RAW_TABLES[table], table, Workspace(spark, work_dir))
 
-    The table's columns are named in upper case. A difference in counts is logged, not raised.
-    """
+
+def copy_rows(source: DataFrame, name: str, workspace: Workspace) -> DataFrame:
+    """Create or replace `raw.<name>` with the source's rows and types, under upper-case names."""
     renamed = source.toDF(*[column.upper() for column in source.columns])
-    return reconcile(name, source, workspace.publish_table(renamed, RAW, name))
+    return workspace.publish_table(renamed, RAW, name)
+
+
+def load_rows(source: DataFrame, name: str, workspace: Workspace) -> LoadResult:
+    """Copy the source into `raw.<name>`, then count both. A difference is logged, not raised."""
+    return reconcile(name, source, copy_rows(source, name, workspace))
 
 
 def reconcile(name: str, source: DataFrame, table: DataFrame) -> LoadResult:
