@@ -52,6 +52,6 @@ def with_group_effects(rows: DataFrame, keys: Sequence[str], mean_label: float)
 
 def with_features(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Add the vector `features`: the named numeric columns and the hashed list `terms`."""
-    hashed = HashingTF(inputCol="terms", outputCol="_terms", numFeatures=TERM_BUCKETS).transform(rows)
+    hasher = HashingTF(inputCol="terms", outputCol="_terms", numFeatures=TERM_BUCKETS)
     assembler = VectorAssembler(inputCols=[*numbers, "_terms"], outputCol="features")
-    return assembler.transform(hashed).drop("_terms")
+    return assembler.transform(hasher.transform(rows)).drop("_terms")

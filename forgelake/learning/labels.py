@@ -3,16 +3,19 @@
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import utc_time
 from forgelake.functions.text import split_list
-from forgelake.learning.features import TRAIN_BEFORE, with_features, words
+from forgelake.learning.features import TRAIN_BEFORE, words
 from forgelake.models.current import read_current
 from forgelake.sources.storage import materialize
 
 ISSUE_KINDS = ["bug", "enhancement", "question", "documentation"]
+# The model has weights for this many of the most frequent words, which bounds its size.
+MAX_WORDS = 1 << 16
 
 
 def suggest_issue_labels(
@@ -38,13 +41,20 @@ def suggest_issue_labels(
     )
     examples = issues.where(F.isnotnull("taught_label"))
     others = issues.where(F.isnull("taught_label"))
-    # The model numbers only the kinds that it has examples of.
-    taught = examples.agg(F.sort_array(F.collect_set("taught_label"))).first()[0]
-    if len(taught) > 1:
-        label = F.array_position(F.lit(taught), F.col("taught_label")) - 1
-        model = NaiveBayes(smoothing=0.3).fit(with_features(examples, []).withColumn("label", label))
-        others = model.transform(with_features(others, []))
-        suggestion = F.lit(taught)[F.col("prediction").cast("int")]
-    else:
-        suggestion = F.lit((taught or ISSUE_KINDS)[0])
-    return others.select("issue_id", "known_label", suggestion.alias("suggested_label"))
+    return _with_suggestion(others, examples).select("issue_id", "known_label", "suggested_label")
+
+
+def _with_suggestion(issues: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add `suggested_label`. Without words or kinds to tell apart, it is the most frequent kind."""
+    by_frequency = examples.groupBy("taught_label").count().orderBy(F.desc("count"), "taught_label")
+    kinds = [kind for kind, _ in by_frequency.take(len(ISSUE_KINDS))] or ISSUE_KINDS[:1]
+    # Hashed words would leave many buckets empty, and smoothing those favours the largest kind.
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_WORDS)
+    word_counts = counter.fit(examples)
+    if len(kinds) < 2 or not word_counts.vocabulary:
+        return issues.withColumn("suggested_label", F.lit(kinds[0]))
+
+    label = F.array_position(F.lit(kinds), F.col("taught_label")) - 1
+    model = NaiveBayes().fit(word_counts.transform(examples).withColumn("label", label))
+    scored = model.transform(word_counts.transform(issues))
+    return scored.withColumn("suggested_label", F.lit(kinds)[F.col("prediction").cast("int")])

@@ -31,7 +31,8 @@ def segment_contributors(
         .agg(*[count.alias(name) for name, count in counts.items()]),
         "people",
     )
-    if people.isEmpty():
+    # Spark's k-means fails unless it has at least two different points.
+    if people.select(*counts).distinct().limit(2).count() < 2:
         return people.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*[F.log1p(name) for name in counts]))
     points = people.withColumn("features", point)

@@ -10,7 +10,13 @@ from forgelake.functions.measures import lines_changed, pr_size
 from forgelake.functions.text import merge_tags
 from forgelake.sources.versioned import AppendTable, KeyedTable
 from forgelake.sources.workspace import Workspace
-from forgelake.streaming.runner import FILES_PER_BATCH, distinct_arrivals, run_stream, stream_table
+from forgelake.streaming.runner import (
+    FILES_PER_BATCH,
+    distinct_arrivals,
+    run_stream,
+    stream_table,
+    table_sink,
+)
 
 STATES = (
     "pr_id bigint, repo_id bigint, author_login string, pr_state string, is_merged boolean, "
@@ -55,7 +61,7 @@ def stream_pull_request_state(
         )
         .select("pr_id", "latest.*", "first_ingested_at")
     )
-    run_stream(states, table.replace, workspace, "pull_request_state", poll_seconds, mode="update")
+    run_stream(states, table_sink(table), workspace, "pull_requests", poll_seconds, mode="update")
     return table.read()
 
 
@@ -95,7 +101,7 @@ def stream_merge_commit_match(
         .select(*table.schema.names)
         .distinct()
     )
-    run_stream(matches, table.append, workspace, "merge_commits", poll_seconds)
+    run_stream(matches, table_sink(table), workspace, "merge_commits", poll_seconds)
     return table.read()
 
 

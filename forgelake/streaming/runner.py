@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forgelake.session import session_options
 from forgelake.sources.schemas import INPUT_TABLES
 from forgelake.sources.tables import table_path
+from forgelake.sources.versioned import AppendTable, KeyedTable
 from forgelake.sources.workspace import Workspace
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -39,9 +40,12 @@ def run_stream(
 
     The stream then stops or, with `poll_seconds`, looks for new files that often until it is ended.
 
-    After a failure the last batch is handed over again, with the same rows and number, so
-    `handle_batch` must write under that number. No watermark ever expires state here, so unless
-    the session says otherwise, state is kept on disk and spread over all cores.
+    After a failure the last batch is handed over again, with the same rows and number. So
+    `handle_batch` must write under that number, and if the stream has state, compute the rows
+    each time, since that is what updates the state.
+
+    No watermark ever expires state here, so unless the session says otherwise, state is kept on
+    disk and spread over all cores.
     """
     spark = workspace.spark
     defaults = {
@@ -67,6 +71,20 @@ def run_stream(
         query.stop()
 
 
+def table_sink(table: AppendTable | KeyedTable) -> Callable[[DataFrame, int], None]:
+    """A `handle_batch` that stores each batch as the table's version of the same number."""
+
+    def store(rows: DataFrame, batch: int) -> None:
+        if batch in table.versions():
+            rows.write.format("noop").mode("overwrite").save()
+        elif isinstance(table, KeyedTable):
+            table.replace(rows, batch)
+        else:
+            table.append(rows, batch)
+
+    return store
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it. Needs the output mode `update`.
 
