@@ -75,7 +75,9 @@ def add_file(folder, table, rows):
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"part-{number}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(rows, schema), target / "_arriving")
+    (target / "_arriving").rename(target / f"part-{number}.parquet")
 
 
 def _in_repo(repo_id, values):
