@@ -12,7 +12,7 @@ from forgelake.models.aggregates import issue_tallies, pull_request_tallies, rep
 from forgelake.models.registry import plan_model
 from forgelake.models.staging import rename, stage_pull_requests
 from forgelake.operators.frames import union_all, union_tagged
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, measured
 from forgelake.session import in_parallel
 from forgelake.sources.storage import materialize
 from forgelake.sources.tables import literal_table, read_table
@@ -130,7 +130,7 @@ class ActivityRollup:
 
     def _commit_changes(self, commits: DataFrame, run: int) -> DataFrame:
         """New commits add up; authors add up only if the repository has not had them yet."""
-        active = commits.select(*self.authors.schema.names).dropna().distinct()
+        active = measured(commits.select(*self.authors.schema.names).dropna().distinct())
         known = lookup_join(self.authors.read(before=run), active, active.columns, "left_semi")
         newcomers = self.authors.append(active.join(known, active.columns, "left_anti"), run)
         counts = commits.groupBy(*NAMED_REPO).agg(

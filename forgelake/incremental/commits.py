@@ -7,7 +7,7 @@ from forgelake.ingest.landing import land_fetch
 from forgelake.models.facts import commit_fact
 from forgelake.models.registry import plan_model
 from forgelake.models.staging import rename
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, measured
 from forgelake.operators.ranking import latest_per_key
 from forgelake.sources.versioned import AppendTable
 from forgelake.sources.workspace import Workspace
@@ -24,7 +24,8 @@ def unseen_commits(batch: DataFrame, fact: DataFrame) -> DataFrame:
     fetched = rename(
         "stg_commits", latest_per_key(batch, ["repo_id", "sha"], ["ingested_at", "record_id"])
     )
-    known = lookup_join(fact.select(*COMMIT_KEY), fetched.select(*COMMIT_KEY), COMMIT_KEY, "left_semi")
+    wanted = measured(fetched.select(*COMMIT_KEY))
+    known = lookup_join(fact.select(*COMMIT_KEY), wanted, COMMIT_KEY, "left_semi")
     return fetched.join(known.distinct(), COMMIT_KEY, "left_anti")
 
 

@@ -8,9 +8,16 @@ from forgelake.functions.payloads import parse_object
 from forgelake.functions.text import split_full_name
 from forgelake.ingest.entities import ACTIVITY_ENTITIES, BAD_JSON, ENTITIES, MISSING_KEY, Entity
 from forgelake.ingest.landing import store_directory
-from forgelake.ingest.screening import accepted, rejected, repo_id_lookup, screen
+from forgelake.ingest.screening import (
+    accepted,
+    judge,
+    names_without_id,
+    rejected,
+    repo_id_lookup,
+    screen,
+)
 from forgelake.operators.frames import union_all, union_tagged
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, measured
 from forgelake.session import in_parallel
 from forgelake.sources.schemas import TEXT, struct_of
 from forgelake.sources.storage import materialize
@@ -26,12 +33,13 @@ def ingest_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = No
     Each keeps its payload, so it can be fed in again once the cause is fixed. The reasons, in
     order of precedence: `untracked`, `unknown_repo`, `bad_json`, `pull_request`, `missing_key`.
     """
-    directory = repo_id_lookup(spark, data_dir)
-    rejects = {
-        entity.name: rejected(screen(entity, read_table(spark, data_dir, entity.api_table), directory))
-        for entity in ENTITIES
-    }
-    return Workspace(spark, work_dir).write(union_tagged(rejects, "entity"), "quarantine", "rejects")
+    directory = measured(repo_id_lookup(spark, data_dir))
+
+    def rejects_of(entity: Entity) -> DataFrame:
+        return rejected(judge(entity, read_table(spark, data_dir, entity.api_table), directory))
+
+    rejects = union_tagged({entity.name: rejects_of(entity) for entity in ENTITIES}, "entity")
+    return Workspace(spark, work_dir).write(rejects, "quarantine", "rejects")
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +48,9 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     A name is `malformed`, or `not_found` by the service, or `renamed` to `returned_name`, or
     right but `not_loaded` yet.
     """
-    misses = repo_id_lookup(spark, data_dir).where(F.isnull("repo_id")).select("full_name")
-    asked = read_table(spark, data_dir, "api_repos").withColumnRenamed("requested_name", "full_name")
+    misses = names_without_id(spark, data_dir).select("full_name")
+    fetched = read_table(spark, data_dir, "api_repos")
+    asked = fetched.withColumnRenamed("requested_name", "full_name")
     answers = (
         lookup_join(asked, misses, ["full_name"], "left_semi")
         .select("*", parse_object("payload", struct_of(full_name=TEXT)).alias("answer"))
@@ -76,9 +85,7 @@ def land_whole_repos(
         F.count_if(problem.isin(BAD_JSON, MISSING_KEY)).alias("bad_records"),
         F.count_if(problem.isNull()).alias("good_records"),
     )
-    failed = tallies.where(F.col("bad_records") > 0).select(
-        F.col("full_name").alias("repo_full_name")
-    )
+    failed = measured(tallies.where("bad_records > 0").selectExpr("full_name AS repo_full_name"))
     kept = lookup_join(accepted(entity, screened), failed, ["repo_full_name"], "left_anti")
     workspace.write(kept, "whole_repos", entity.raw_table)
 
@@ -127,10 +134,11 @@ def fetch_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         entity.name: read_table(spark, data_dir, entity.api_table) for entity in ACTIVITY_ENTITIES
     }
     pages = union_tagged(fetched, "entity").groupBy("entity", "requested_name", "page").count()
+    missing_pages = F.greatest(F.max("page"), F.lit(0)) - F.count_if(F.col("page") > 0)
     lists = pages.groupBy("entity", "requested_name").agg(
         F.sum("count").alias("records"),
         F.max("page").alias("last_page"),
-        (F.greatest(F.max("page"), F.lit(0)) - F.count_if(F.col("page") > 0)).alias("missing_pages"),
+        missing_pages.alias("missing_pages"),
         F.max_by("count", "page").alias("last_page_records"),
     )
     status = (

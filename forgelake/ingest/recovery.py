@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.ingest.entities import ACTIVITY_ENTITIES, REPOS, Entity
-from forgelake.ingest.screening import accepted, repo_id_lookup, screen
+from forgelake.ingest.screening import accepted, names_without_id, screen
 from forgelake.operators.frames import union_tagged
 from forgelake.operators.joins import lookup_join
 from forgelake.operators.ranking import latest_per_key
@@ -31,8 +31,7 @@ def recover_skipped_records(
         fetched = read_table(spark, data_dir, entity.api_table)
         return screen(entity, lookup_join(fetched, wanted, wanted.columns, "left_semi"), directory)
 
-    misses = repo_id_lookup(spark, data_dir).where(F.isnull("repo_id"))
-    answers = screen_only(REPOS, misses).where(F.isnull("reason"))
+    answers = screen_only(REPOS, names_without_id(spark, data_dir)).where(F.isnull("reason"))
     resolved = latest_per_key(answers, ["requested_name"], ["ingested_at", "record_id"]).selectExpr(
         "requested_name AS full_name", "repo_id", "full_name AS returned_name"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.payloads import parse_object
 from forgelake.ingest.entities import REPOS, Entity
 from forgelake.operators.frames import union_all
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, measured
 from forgelake.sources.schemas import RAW_TABLES
 from forgelake.sources.tables import read_table
 
@@ -43,38 +43,46 @@ def repo_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def screen(entity: Entity, fetched: DataFrame, directory: DataFrame) -> DataFrame:
-    """One row per fetched record, flattened and judged.
+def names_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of `repo_id_lookup` whose records are all skipped."""
+    return measured(repo_id_lookup(spark, data_dir).where(F.isnull("repo_id")))
+
+
+def judge(entity: Entity, fetched: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add to each fetched record its `repo_id`, the parsed `record` and the `outcome`.
 
-    Beside the raw table's columns stands the `outcome`. A rejected record keeps its `payload` and
-    has a `reason`: the objection to its requested name or, failing that, its `payload_problem`.
+    A rejected record has a `reason`: the objection to its requested name or, failing that, its
+    `payload_problem`.
     """
-    names = directory.select(
-        F.col("full_name").alias("requested_name"), "repo_id", F.lit(True).alias("tracked")
-    )
+    names = directory.selectExpr("full_name AS requested_name", "repo_id", "TRUE AS tracked")
     parsed = lookup_join(fetched, names, ["requested_name"], "left").select(
         "*", parse_object("payload", entity.record_schema).alias("record")
     )
-
     name_problem = F.when(F.isnull("tracked"), UNTRACKED)
     if entity is not REPOS:
         name_problem = name_problem.when(F.isnull("repo_id"), UNKNOWN_REPO)
     payload_problem = entity.problem(F.col("record"))
     reason = F.coalesce(name_problem, payload_problem)
+    outcome = F.when(reason.isNull(), LANDED).otherwise(REJECTED)
+    return parsed.withColumns(
+        {"payload_problem": payload_problem, "reason": reason, "outcome": outcome}
+    )
+
+
+def screen(entity: Entity, fetched: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each fetched record, judged and flattened to the raw table's columns.
+
+    Only a rejected record keeps its `payload`.
+    """
     row = entity.raw_columns(
         F.col("record"),
         repo_id=F.col("repo_id"),
         repo_full_name=F.col("requested_name"),
         ingested_at=F.col("fetched_at"),
     )
-    return parsed.select(
-        "record_id",
-        "requested_name",
-        reason.alias("reason"),
-        payload_problem.alias("payload_problem"),
-        F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
-        *row,
-        F.when(reason.isNull(), LANDED).otherwise(REJECTED).alias("outcome"),
+    payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
+    return judge(entity, fetched, directory).select(
+        "record_id", "requested_name", "reason", "payload_problem", payload, *row, "outcome"
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.measures import or_zero
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, measured
+from forgelake.sources.storage import materialize
 
 TRAIN_BEFORE = datetime(2025, 3, 1)
 TERM_BUCKETS = 1 << 14
@@ -37,6 +38,7 @@ def with_group_effects(rows: DataFrame, keys: Sequence[str], mean_label: float)
     A row's own label is left out, or the model would learn to trust the feature too much. An
     unseen or null key has no effect. This gives one number per repository or author where one-hot
     columns would give the model a weight for each, and so a size that grows with the data.
+    The result is stored, because fitting and scoring read it several times.
     """
     deviation = F.col("label") - mean_label
     labelled = rows.where(F.isnotnull("label"))
@@ -44,10 +46,10 @@ def with_group_effects(rows: DataFrame, keys: Sequence[str], mean_label: float)
     others_count = F.col("_count") - F.isnotnull("label").cast("int")
     effect = or_zero(others_sum / (others_count + PRIOR_ROWS))
     for key in keys:
-        groups = labelled.groupBy(key).agg(F.sum(deviation), F.count("*")).toDF(key, "_sum", "_count")
-        joined = lookup_join(rows, groups, [key], "left")
+        groups = labelled.groupBy(key).agg(F.sum(deviation), F.count("*"))
+        joined = lookup_join(rows, measured(groups.toDF(key, "_sum", "_count")), [key], "left")
         rows = joined.withColumn(f"{key}_effect", effect).drop("_sum", "_count")
-    return rows
+    return materialize(rows, "features")
 
 
 def with_features(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:

@@ -79,7 +79,8 @@ def predict_issue_close_time(
     since. It sees the labels, the words of the title, and the record of the repository and of the
     author. `hours_to_close` gives the true time where there is one.
     """
-    hours = F.when(F.col("closed_at") >= F.col("created_at"), hours_between("created_at", "closed_at"))
+    in_order = F.col("closed_at") >= F.col("created_at")
+    hours = F.when(in_order, hours_between("created_at", "closed_at"))
     labels = split_list(F.coalesce("labels", F.lit("")))
     terms = F.concat(words("title"), F.transform(labels, lambda name: F.concat(F.lit(":"), name)))
     is_early = F.col("created_at") < utc_time(train_before)
@@ -110,7 +111,8 @@ def predict_issue_close_time(
 
 def _label_summary(rows: DataFrame) -> tuple[int, float | None, bool | None]:
     """The number and the mean of the labels, and whether they differ enough to learn from."""
-    return tuple(rows.agg(F.count("label"), F.avg("label"), F.min("label") < F.max("label")).first())
+    varies = F.min("label") < F.max("label")
+    return tuple(rows.agg(F.count("label"), F.avg("label"), varies).first())
 
 
 def _penalty(examples: int) -> dict[str, float]:

@@ -47,14 +47,15 @@ def recommend_repos(
     )
     unvisited = _first_unvisited(_ranked_lists(visits, authors), readers, visits, count)
     scored = unvisited.groupBy("author_login", "repo_id").agg(F.max("score").alias("score"))
-    best = top_per_group(scored, ["author_login"], [F.desc("score"), F.asc("repo_id")], count, "rank")
+    order = [F.desc("score"), F.asc("repo_id")]
+    best = top_per_group(scored, ["author_login"], order, count, "rank")
     return best.select(
         "author_login", F.col("rank").cast("int").alias("recommendation_rank"), "repo_id", "score"
     )
 
 
 def _ranked_lists(visits: DataFrame, authors: DataFrame) -> DataFrame:
-    """Each repository's `list` of related ones, and the list of all, numbered through by `place`."""
+    """Each repository's `list` of related ones, and the list of all, numbered by `place`."""
     excursions = (
         lookup_join(visits, authors, ["author_login"])
         .where(F.col("repo_id") != F.col("home"))
@@ -76,7 +77,7 @@ def _ranked_lists(visits: DataFrame, authors: DataFrame) -> DataFrame:
 def _first_unvisited(
     lists: DataFrame, readers: DataFrame, visits: DataFrame, count: int
 ) -> DataFrame:
-    """Entries of the authors' lists that they have not visited, among them each list's first `count`.
+    """Unvisited entries of the authors' lists, among them the first `count` of each list.
 
     Each of those lies at most `count` places after the head of its list or after a visited entry.
     Looking only there finds them however deep they lie, without reading a whole list per author.

@@ -153,8 +153,8 @@ def contributor_stats(
         .agg(F.count("*").alias("prs"), F.count("pr_merged_at").alias("merged"))
     )
     reported = issues.where(known).groupBy(*pair).agg(F.count("*").alias("issues"))
-    tallies = with_copies(committed, repos).join(proposed, pair, "left").join(reported, pair, "left")
-    return tallies.select(
+    tallies = committed.join(proposed, pair, "left").join(reported, pair, "left")
+    return with_copies(tallies, repos).select(
         *pair,
         "repo_full_name",
         _fact_rows("commits").alias("total_commits"),

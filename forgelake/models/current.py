@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.operators.frames import union_tagged
-from forgelake.operators.joins import lookup_join
 from forgelake.operators.ranking import latest_per_key
 from forgelake.sources.schemas import RECORD_KEYS
 from forgelake.sources.tables import read_table
@@ -48,9 +47,7 @@ def read_current_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(records, "activity_kind")
 
 
-def with_current_language(rows: DataFrame, raw_repos: DataFrame) -> DataFrame:
-    """Add the `primary_language` of the repository's latest sighting, or null. No row repeats."""
-    languages = latest_sightings(raw_repos, "raw_repos").select(
-        "repo_id", F.col("language").alias("primary_language")
-    )
-    return lookup_join(rows, languages, ["repo_id"], "left")
+def read_current_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each `repo_id` once, with the `primary_language` of its latest sighting."""
+    repos = read_current(spark, data_dir, "raw_repos")
+    return repos.select("repo_id", F.col("language").alias("primary_language"))

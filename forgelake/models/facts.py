@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.dates import hours_between, month_start, week_start
 from forgelake.functions.measures import discussion_level, lines_changed, pr_size
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, tally_join
 
 
 def with_language(rows: DataFrame, repos: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def with_copies(tallies: DataFrame, repos: DataFrame) -> DataFrame:
     reduce the staged rows first and join the repositories afterwards.
     """
     repeated = repos.groupBy("repo_id").agg(F.count("*").alias("copies")).where("copies > 1")
-    joined = lookup_join(tallies, repeated, ["repo_id"], "left")
+    joined = tally_join(tallies, repeated, ["repo_id"], "left")
     return joined.withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 
@@ -37,7 +37,7 @@ def with_language_copies(tallies: DataFrame, repos: DataFrame) -> DataFrame:
         .groupBy("repo_id", "primary_language")
         .agg(F.count("*").alias("copies"))
     )
-    return lookup_join(tallies, languages, ["repo_id"])
+    return tally_join(tallies, languages, ["repo_id"])
 
 
 def commit_fact(commits: DataFrame, repos: DataFrame) -> DataFrame:

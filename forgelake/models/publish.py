@@ -27,7 +27,12 @@ def publish_from(name: str, inputs: Sequence[DataFrame], workspace: Workspace) -
     if model.is_view:
         query = rename_query(name, f"{RAW}.{model.inputs[0]}")
         return workspace.publish_view(query, model.layer, name)
-    return workspace.publish_table(model.build(*inputs), model.layer, name)
+    # On large tables even building the query runs jobs, which a restart need not repeat.
+    if workspace.is_finished(model.layer, name):
+        rows = workspace.spark.read.parquet(workspace.folder(model.layer, name))
+    else:
+        rows = model.build(*inputs)
+    return workspace.publish_table(rows, model.layer, name)
 
 
 def publish_model(name: str, data_dir: str, workspace: Workspace) -> DataFrame:

@@ -49,19 +49,19 @@ def repo_fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
     n links and not n squared, and a family's distinct commits are a plain sum.
     """
     commits = read_table(spark, data_dir, "raw_commits").select("repo_id", "sha")
+    least = F.min("repo_id")
+    # Only a shared commit needs its sha any longer, so the others take up next to no space.
     holders = commits.groupBy("sha").agg(
-        F.min("repo_id").alias("least_repo"),
-        (F.min("repo_id") != F.max("repo_id")).alias("is_shared"),
+        least.alias("least_repo"), F.when(least < F.max("repo_id"), F.col("sha")).alias("shared")
     )
-    links = lookup_join(commits, holders.where("is_shared"), ["sha"]).select("repo_id", "least_repo")
-    credited = holders.select(F.col("least_repo").alias("repo_id"), "is_shared")
+    holders = materialize(holders.drop("sha"), "holders")
+    shared = holders.dropna().withColumnRenamed("shared", "sha")
+    links = lookup_join(commits, shared, ["sha"]).select("repo_id", "least_repo")
+    credited = holders.selectExpr("least_repo AS repo_id", "shared IS NULL AS is_own")
     repos = (
         union_all([credited, commits.select("repo_id")])
         .groupBy("repo_id")
-        .agg(
-            F.count_if(~F.col("is_shared")).alias("own_commits"),
-            F.count("is_shared").alias("credited_commits"),
-        )
+        .agg(F.count_if("is_own").alias("own_commits"), F.count("is_own").alias("credited_commits"))
     )
     members = _with_component(repos, "repo_id", links.toDF("src", "dst"), "family_id")
     families = members.groupBy("family_id").agg(

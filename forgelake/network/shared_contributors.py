@@ -55,9 +55,8 @@ def repo_communities(spark: SparkSession, data_dir: str, min_shared: int = MIN_S
     shares a few people with nearly all others, from drawing them into one community.
     """
     overlaps = repo_contributor_overlap(spark, data_dir, min_shared)
-    links = materialize(
-        overlaps.select("repo_id_a", "repo_id_b", "jaccard").toDF("src", "dst", "weight"), "overlaps"
-    )
+    weighted = overlaps.selectExpr("repo_id_a AS src", "repo_id_b AS dst", "jaccard AS weight")
+    links = materialize(weighted, "overlaps")
     degrees = both_ways(links).groupBy("src").count().toDF("repo_id", "linked_repos")
     communities = modularity_communities(links).toDF("repo_id", "community_id", "community_size")
     return degrees.join(communities, "repo_id")

@@ -1,4 +1,4 @@
-"""Stacking DataFrames."""
+"""Stacking and counting several DataFrames."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -15,3 +15,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """Like `union_all`, with a first column `tag` that names the frame each row came from."""
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
+
+
+def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each frame, all from one query that reads no column."""
+    tags = union_tagged({name: rows.select() for name, rows in frames.items()}, "frame")
+    return {**dict.fromkeys(frames, 0), **dict(tags.groupBy("frame").count().collect())}

@@ -125,7 +125,7 @@ def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _groups(nodes: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
-    """Follow each node through all merges. Gives `node`, and its group's `least_node` and `size`."""
+    """Follow each `node` through all merges, to its group's `least_node` and `size`."""
     members = nodes.withColumn("group", F.col("node"))
     for number, merges in enumerate(steps, start=1):
         members = _renamed(members, "group", merges)

@@ -20,6 +20,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows with their true size known, for a lookup that is a small part of a large table.
+
+    Spark sizes a filter or an aggregate like its input. Stored, the rows may turn out to fit a
+    broadcast after all, which spares the other side of the join its shuffle.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, "lookup")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -44,6 +53,19 @@ def lookup_join(
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def tally_join(
+    tallies: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` for rows that are the result of a large aggregation.
+
+    If their keys have to be weighed, they are stored first, so that the aggregation runs once.
+    """
+    lookup = measured(lookup)
+    if not fits_broadcast(lookup):
+        tallies = materialize(tallies, "tallies")
+    return lookup_join(tallies, lookup, keys, how)
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame | None:

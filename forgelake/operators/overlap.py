@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.measures import or_zero
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, measured
 from forgelake.operators.ranking import top_per_group
 from forgelake.sources.storage import materialize
 
@@ -60,7 +59,7 @@ def with_jaccard(pairs: DataFrame) -> DataFrame:
 
 def _describe_sets(members: DataFrame, min_size: int, rare_up_to: int, hold: int) -> DataFrame:
     """Each `set_id` that is large enough, with its `size` and its `held` items in order."""
-    common = members.groupBy("item").count().where(F.col("count") > rare_up_to)
+    common = measured(members.groupBy("item").count().where(F.col("count") > rare_up_to))
     most_common_first = [F.desc("count"), F.asc("item")]
     candidates = lookup_join(members, common, ["item"])
     held = (

@@ -1,13 +1,13 @@
 """All thirteen models at once: published in the catalog, or as views for one SQL query."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgelake.models.publish import bind_source, publish_from
 from forgelake.models.registry import MODELS, plan_models
-from forgelake.operators.frames import union_tagged
+from forgelake.operators.frames import count_rows
 from forgelake.session import in_parallel
 from forgelake.sources.schemas import RAW_TABLES
+from forgelake.sources.tables import literal_table
 from forgelake.sources.workspace import ANALYTICS, RAW, STAGING, Workspace
 
 
@@ -34,11 +34,12 @@ def build_models(
     """Publish all thirteen models from a folder of raw tables, and count the rows of each."""
     workspace = Workspace(spark, work_dir, run_id)
     in_parallel(spark, lambda name: bind_source(name, data_dir, workspace), RAW_TABLES)
-    sizes = {
-        name: rows.agg(F.lit(MODELS[name].layer).alias("layer"), F.count("*").alias("row_count"))
-        for name, rows in publish_all_models(workspace).items()
-    }
-    return union_tagged(sizes, "model")
+    sizes = count_rows(publish_all_models(workspace))
+    return literal_table(
+        spark,
+        [(name, MODELS[name].layer, size) for name, size in sizes.items()],
+        "model string, layer string, row_count bigint",
+    )
 
 
 def query_models(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forgelake.ingest.entities import ACTIVITY_ENTITIES, ENTITIES, REPOS, Entity
 from forgelake.ingest.landing import land, store_directory
 from forgelake.ingest.screening import accepted, name_directory, rejected
+from forgelake.operators.frames import count_rows
 from forgelake.plans.build import publish_all_models
 from forgelake.quality.rules import report
 from forgelake.quality.suite import RULES
@@ -55,11 +56,14 @@ def land_and_load(data_dir: str, workspace: Workspace) -> DataFrame:
     def load(entity: Entity) -> tuple:
         records = screened[entity.name]
         loaded = load_rows(accepted(entity, records), entity.raw_table, workspace)
+        fetched = read_table(spark, data_dir, entity.api_table)
+        counts = count_rows({"fetched": fetched, "skipped": rejected(records)})
+        logger.info("%s: loaded %d of %d", entity.name, loaded.table_rows, counts["fetched"])
         return (
             loaded.table_name,
-            read_table(spark, data_dir, entity.api_table).count(),
+            counts["fetched"],
             loaded.source_rows,
-            rejected(records).count(),
+            counts["skipped"],
             loaded.table_rows,
             loaded.counts_match,
         )
@@ -88,5 +92,5 @@ def full_refresh(
     results = workspace.write(report(models, RULES), REPORTS, "data_tests")
     failed = results.where(~F.col("passed")).count()
     if failed:
-        logger.warning("%d of %d data tests failed; see %s", failed, len(RULES), workspace.path(REPORTS))
+        logger.warning("%d data tests failed; see %s", failed, workspace.path(REPORTS))
     return models["agg_repo_activity"]

@@ -1,4 +1,4 @@
-"""Flaws that pass the data tests or hide behind their totals, and still bend the models' figures."""
+"""Flaws that pass the data tests or hide in their totals, and still bend the models' figures."""
 
 from datetime import datetime
 

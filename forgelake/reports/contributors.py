@@ -8,7 +8,7 @@ from forgelake.functions.measures import total
 from forgelake.functions.text import is_person
 from forgelake.models.current import read_current, read_current_activity
 from forgelake.operators.histograms import accumulate
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import tally_join
 from forgelake.sources.tables import read_table
 
 
@@ -82,7 +82,7 @@ def bot_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
     by_person = is_person("author_login") & F.isnull("listed")
     by_bots = total(F.when(~by_person, F.col("count")))
     return (
-        lookup_join(per_author, listed_bots, ["author_login"], "left")
+        tally_join(per_author, listed_bots, ["author_login"], "left")
         .groupBy("repo_id", "activity_kind")
         .agg(
             total(F.when(by_person, F.col("count"))).alias("by_people"),

@@ -10,11 +10,11 @@ from forgelake.functions.dates import hours_between, month_start
 from forgelake.functions.measures import cube_grain, discussion_level, lines_changed, pr_size
 from forgelake.functions.text import is_person
 from forgelake.models.aggregates import issue_tallies
-from forgelake.models.current import read_current, with_current_language
+from forgelake.models.current import read_current, read_current_languages
 from forgelake.models.facts import with_copies
 from forgelake.models.registry import plan_model
 from forgelake.operators.histograms import accumulate, nearest_rank
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, tally_join
 from forgelake.operators.ranking import top_per_group
 from forgelake.sources.tables import read_table
 
@@ -70,7 +70,7 @@ def merge_time_by_pr_size(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     groups = (
-        with_current_language(per_repo, read_table(spark, data_dir, "raw_repos"))
+        tally_join(per_repo, read_current_languages(spark, data_dir), ["repo_id"], "left")
         .cube("primary_language", "pr_size")
         .agg(
             cube_grain("language", "size").alias("grain"),

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from forgelake.functions.dates import day_number, month_number, month_start, week_start
 from forgelake.functions.measures import total
 from forgelake.functions.text import split_list
-from forgelake.models.current import read_current, with_current_language
+from forgelake.models.current import read_current, read_current_languages
 from forgelake.operators.frames import union_all
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import tally_join
 from forgelake.sources.tables import read_table
 
 
@@ -43,7 +43,8 @@ def weekly_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.count_if(F.col("event") == event).alias(event) for event in item_events],
         )
     )
-    four_weeks = Window.partitionBy("repo_id").orderBy(day_number("week_start")).rangeBetween(-21, 0)
+    by_day = Window.partitionBy("repo_id").orderBy(day_number("week_start"))
+    four_weeks = by_day.rangeBetween(-21, Window.currentRow)
     return weeks.select(
         "repo_id",
         "week_start",
@@ -66,8 +67,7 @@ def monthly_language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
     )
     months = (
-        with_current_language(per_author, read_table(spark, data_dir, "raw_repos"))
-        .where(F.isnotnull("primary_language"))
+        tally_join(per_author, read_current_languages(spark, data_dir).dropna(), ["repo_id"])
         .groupBy("primary_language", "commit_month")
         .agg(
             F.sum("count").alias("commits"),
@@ -104,7 +104,7 @@ def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     repo_authors = commits.select("repo_id", "author_login").dropna().distinct()
     authors = (
-        lookup_join(repo_authors, topics.select("repo_id", "topic"), ["repo_id"])
+        tally_join(repo_authors, topics.select("repo_id", "topic"), ["repo_id"])
         .groupBy("topic")
         .agg(F.count_distinct("author_login").alias("unique_authors"))
     )

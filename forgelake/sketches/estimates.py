@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.dates import hours_between, month_start
 from forgelake.functions.measures import cube_grain
-from forgelake.models.current import ISSUE, read_current_items, with_current_language
+from forgelake.models.current import ISSUE, read_current_items, read_current_languages
+from forgelake.operators.joins import lookup_join
 from forgelake.sources.tables import read_table
 from forgelake.sources.workspace import Workspace
 
@@ -38,8 +39,7 @@ def approx_distinct_authors(
         )
     )
     months = (
-        with_current_language(commits, read_table(spark, data_dir, "raw_repos"))
-        .where(F.isnotnull("primary_language"))
+        lookup_join(commits, read_current_languages(spark, data_dir).dropna(), ["repo_id"])
         .groupBy("primary_language", "commit_month")
         .agg(
             F.count("*").alias("commit_rows"),
@@ -60,8 +60,9 @@ def approx_distinct_authors(
 
 
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of hours to merge and to close, per language."""
-    resolved_at = F.when(F.col("item_kind") == ISSUE, F.col("closed_at")).otherwise(F.col("merged_at"))
+    """Estimate the median, 90th and 99th percentile of hours to merge and close, per language."""
+    is_issue = F.col("item_kind") == ISSUE
+    resolved_at = F.when(is_issue, F.col("closed_at")).otherwise(F.col("merged_at"))
     items = (
         read_current_items(spark, data_dir)
         .select("item_kind", "repo_id", hours_between("created_at", resolved_at).alias("hours"))
@@ -70,7 +71,7 @@ def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     percents = (50, 90, 99)
     hours = F.percentile_approx("hours", [percent / 100 for percent in percents], RANK_ACCURACY)
     return (
-        with_current_language(items, read_table(spark, data_dir, "raw_repos"))
+        lookup_join(items, read_current_languages(spark, data_dir), ["repo_id"], "left")
         .groupBy("item_kind", "primary_language")
         .agg(
             F.count("*").alias("resolved_items"),

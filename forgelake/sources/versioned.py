@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, measured
 from forgelake.sources.storage import child_path, complete_folders, write_folder
 from forgelake.sources.tables import literal_table
 
@@ -97,7 +97,8 @@ class KeyedTable:
         key = F.struct(*self.keys).alias("_key")
         rows = rows.select("*", key)
         if matching is not None:
-            rows = lookup_join(rows, matching.select(key).distinct(), ["_key"], "left_semi")
+            wanted = measured(matching.select(key).distinct())
+            rows = lookup_join(rows, wanted, ["_key"], "left_semi")
         if changes:
             newest = changed.groupBy(key).agg(F.max("version").alias("_newest"))
             rows = lookup_join(rows, newest, ["_key"], "left").where(

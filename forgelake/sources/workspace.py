@@ -42,26 +42,29 @@ class Workspace:
         """A path inside the workspace."""
         return child_path(self.root, *names)
 
+    def folder(self, area: str, name: str) -> str:
+        """Where an output lies."""
+        return table_path(self.path(area), name)
+
+    def is_finished(self, area: str, name: str) -> bool:
+        """Whether an earlier start of this run has written an output."""
+        return self.run_id is not None and exists(self.spark, self._stamp(area, name))
+
     def write(
         self, rows: DataFrame, area: str, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Store rows as the folder `area/name.parquet`, and return them as read back."""
-        folder = table_path(self.path(area), name)
-        if self.run_id is None:
-            return write_folder(rows, folder, partition_by)
-        # The stamp lies inside the folder, so it is gone as soon as another run overwrites it.
-        stamp = child_path(folder, f"_RUN_{self.run_id}")
-        if exists(self.spark, stamp):
-            return self.spark.read.schema(rows.schema).parquet(folder)
-        stored = write_folder(rows, folder, partition_by)
-        write_text(self.spark, stamp, "")
+        if self.is_finished(area, name):
+            return self.spark.read.schema(rows.schema).parquet(self.folder(area, name))
+        stored = write_folder(rows, self.folder(area, name), partition_by)
+        if self.run_id is not None:
+            write_text(self.spark, self._stamp(area, name), "")
         return stored
 
     def publish_table(self, rows: DataFrame, namespace: str, name: str) -> DataFrame:
         """Create or replace the table `namespace.name` with these rows, and return it."""
         stored = self.write(rows, namespace, name)
-        folder = table_path(self.path(namespace), name)
-        return self.bind_table(folder, stored.schema, namespace, name)
+        return self.bind_table(self.folder(namespace, name), stored.schema, namespace, name)
 
     def bind_table(self, path: str, schema: StructType, namespace: str, name: str) -> DataFrame:
         """Point `namespace.name` at existing Parquet files without copying them, and return it.
@@ -83,6 +86,10 @@ class Workspace:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return self.spark.table(view)
 
+    def _stamp(self, area: str, name: str) -> str:
+        """It lies inside the output, so it is gone as soon as another run overwrites that."""
+        return child_path(self.folder(area, name), f"_RUN_{self.run_id}")
+
     def _qualified(self, namespace: str, name: str) -> str:
         """The full name of a table, after making sure that its namespace exists."""
         if not self.spark.catalog.databaseExists(namespace):

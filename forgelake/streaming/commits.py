@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.dates import hour_number, week_start
 from forgelake.functions.text import is_person
-from forgelake.models.current import with_current_language
+from forgelake.models.current import read_current_languages
+from forgelake.operators.joins import measured
 from forgelake.sources.storage import materialize
-from forgelake.sources.tables import read_table
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
 from forgelake.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream, stream_table
@@ -41,14 +41,15 @@ def stream_weekly_commits(
     workspace = Workspace(spark, work_dir)
     week = ["primary_language", "commit_week"]
     table = KeyedTable(spark, workspace.path("streams", "weekly_commits"), WEEKLY_COUNTS, week)
-    repos = read_table(spark, data_dir, "raw_repos")
+    languages = measured(read_current_languages(spark, data_dir))
 
     def correct_weeks(events: DataFrame, batch: int) -> None:
         per_repo = events.groupBy("repo_id", "commit_week").agg(
             F.count_if(~F.col("in_time")).alias("commits"),
             F.sum(F.when(F.col("in_time"), -1).otherwise(1)).alias("late_commits"),
         )
-        corrections = with_current_language(materialize(per_repo, "corrections"), repos)
+        # A repository has at most one row per week here, so no key is heavy.
+        corrections = materialize(per_repo, "corrections").join(languages, "repo_id", "left")
         totals = (
             corrections.drop("repo_id")
             .unionByName(table.read(before=batch, matching=corrections))

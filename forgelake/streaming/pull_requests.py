@@ -12,10 +12,10 @@ from forgelake.sources.versioned import AppendTable, KeyedTable
 from forgelake.sources.workspace import Workspace
 from forgelake.streaming.runner import (
     FILES_PER_BATCH,
-    distinct_arrivals,
     run_stream,
     stream_table,
     table_sink,
+    thin_copies,
 )
 
 STATES = (
@@ -84,14 +84,14 @@ def stream_merge_commit_match(
         stream_table(spark, data_dir, "raw_pull_requests", files_per_batch)
         .where(F.isnotnull("merged_at"))
         .select("repo_id", "pr_id", "merged_at", F.col("pr_number").cast("string").alias("tag"))
-        .transform(distinct_arrivals)
+        .transform(thin_copies)
         .withColumn("slot", F.explode(F.sequence(_slot("merged_at") - 1, _slot("merged_at") + 1)))
     )
     commits = (
         stream_table(spark, data_dir, "raw_commits", files_per_batch)
         .where(F.isnotnull("committed_at"))
         .select("repo_id", "sha", "committed_at", F.explode(merge_tags("message")).alias("tag"))
-        .transform(distinct_arrivals)
+        .transform(thin_copies)
         .withColumn("slot", _slot("committed_at"))
     )
     distance = F.abs(F.col("committed_at") - F.col("merged_at"))

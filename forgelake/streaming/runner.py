@@ -1,8 +1,7 @@
 """Reading an input table as a stream of arriving files, and running a stream."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from forgelake.sources.workspace import Workspace
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FILES_PER_BATCH = 10_000
+MAX_COPIES = 256
 
 
 def stream_table(
@@ -102,16 +102,11 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def distinct_arrivals(stream: DataFrame) -> DataFrame:
-    """Like `first_arrivals`, for a stream in the output mode `append`, which has no aggregations.
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Let each distinct row through at least once, and at most `MAX_COPIES` times.
 
-    Copies are first merged within each Arrow batch, so that only one in some thousands of a flood
-    of them reaches the task that keeps their state.
+    This serves the output mode `append`, which has no aggregations. A flood of copies is dropped
+    by that many tasks instead of one, and the few that remain are cheap to drop later.
     """
-
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    return stream.mapInArrow(merge_copies, stream.schema.toNullable()).distinct()
+    lane = F.pmod(F.spark_partition_id(), F.lit(MAX_COPIES))
+    return stream.withColumn("_lane", lane).distinct().drop("_lane")

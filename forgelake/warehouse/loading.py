@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forgelake.operators.frames import count_rows
 from forgelake.session import in_parallel, session_options
 from forgelake.sources.schemas import RAW_TABLES
 from forgelake.sources.tables import literal_table, table_path
@@ -68,7 +69,7 @@ def load_rows(source: DataFrame, name: str, workspace: Workspace) -> LoadResult:
 
 def reconcile(name: str, source: DataFrame, table: DataFrame) -> LoadResult:
     """Count a source and its loaded table, each on its own."""
-    source_rows, table_rows = source.count(), table.count()
+    source_rows, table_rows = count_rows({"source": source, "table": table}).values()
     if source_rows != table_rows:
         logger.warning("%s holds %d rows, but its source has %d", name, table_rows, source_rows)
     columns = ",".join(table.columns)

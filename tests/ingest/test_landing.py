@@ -25,7 +25,8 @@ def test_a_repository_lands_under_the_name_that_was_returned(spark, fetch_of):
         {"id": 2**40, "full_name": "new/name", "owner": {"login": "new"}, "topics": ["z", "a"]},
         {"id": 2, "full_name": " As/Is ", "owner": None, "topics": None},
     )
-    assert by_key(landing.ingest_repos(spark, data), "repo_id", "full_name", "owner_login", "topics") == {
+    repos = landing.ingest_repos(spark, data)
+    assert by_key(repos, "repo_id", "full_name", "owner_login", "topics") == {
         2**40: ("new/name", "new", "z,a"),
         2: (" As/Is ", None, ""),
     }
@@ -33,9 +34,10 @@ def test_a_repository_lands_under_the_name_that_was_returned(spark, fetch_of):
 
 def test_a_commit_takes_its_author_and_never_its_committer(spark, fetch_of):
     author = {"name": "Ada", "email": "ada@example.org", "date": "2025-07-01T01:00:00+02:00"}
+    details = {"author": author, "message": "🙂" * 501}
     data = fetch_of(
         "api_commits",
-        {"sha": "a", "author": {"login": "ada"}, "commit": {"author": author, "message": "🙂" * 501}},
+        {"sha": "a", "author": {"login": "ada"}, "commit": details},
         {"sha": "b", "author": None, "committer": {"login": "bo"}, "commit": {"committer": author}},
     )
     commits = landing.ingest_commits(spark, data)

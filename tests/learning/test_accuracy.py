@@ -81,7 +81,7 @@ def test_segments_are_tight(spark, data, record_property):
     points = np.log1p(people.filter(like="total_"))
     means = points.groupby(people.segment).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
-    remaining = distances[people.index, people.segment].sum() / points.var(ddof=0).sum() / len(points)
+    remaining = distances[people.index, people.segment].mean() / points.var(ddof=0).sum()
     record_property("remaining_spread", remaining)
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert remaining <= 0.4

@@ -27,8 +27,9 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
 def test_every_other_pull_request_gets_a_probability(spark, odd_dir):
     scored = predict_pr_merge(spark, odd_dir)
     statement = f"""
-        SELECT pr_id, repo_id,
-            CASE WHEN merged_at NOTNULL THEN TRUE WHEN closed_at NOTNULL THEN FALSE END AS was_merged
+        SELECT pr_id, repo_id, CASE
+            WHEN merged_at NOTNULL THEN TRUE WHEN closed_at NOTNULL THEN FALSE
+        END AS was_merged
         FROM ({sql_definition("current_pull_requests")})
         WHERE created_at NOTNULL AND (created_at >= '2025-03-01' OR was_merged ISNULL)
     """

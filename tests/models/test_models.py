@@ -7,7 +7,7 @@ from forgelake.models.registry import plan_model
 from tests.support.compare import bag, by_key
 from tests.support.rows import at, commit, contributor, issue, pull_request, repo, write_tables
 
-OPENED = at("2025-01-05 10:59")
+OPENED, MERGED = at("2025-01-05 10:59"), at("2025-01-05 12:01")
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def model(spark, tmp_path_factory):
         ],
         raw_pull_requests=[
             pull_request(1, ingested_at=at("2025-01-01"), updated_at=at("2025-12-31")),
-            pull_request(1, author_login="ada", created_at=OPENED, merged_at=at("2025-01-05 12:01")),
+            pull_request(1, author_login="ada", created_at=OPENED, merged_at=MERGED),
             pull_request(2, author_login="ada", additions=1, deletions=1),
             pull_request(3, author_login="cy", additions=3, deletions=0),
             pull_request(4, 2),
@@ -55,7 +55,8 @@ def test_staging_drops_only_older_sightings_of_pull_requests(model):
 
 
 def test_repositories_count_distinct_logins_of_type_user(model):
-    assert bag(model("dim_repos"), "repo_id", "total_contributors") == {(1, 2): 1, (2, 0): 2, (3, 0): 1}
+    counts = bag(model("dim_repos"), "repo_id", "total_contributors")
+    assert counts == {(1, 2): 1, (2, 0): 2, (3, 0): 1}
 
 
 def test_users_are_named_after_their_latest_or_an_undated_commit(model):

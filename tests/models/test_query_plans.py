@@ -28,13 +28,15 @@ def test_sightings_are_thinned_before_they_are_shuffled(spark, odd_dir, plan_of)
 
 
 def test_the_rollup_scans_each_table_once_and_no_free_text(spark, odd_dir, plan_of):
-    scans = re.findall(r"ReadSchema: (.*)", plan_of(plan_model(spark, odd_dir, "agg_repo_activity")))
+    plan = plan_of(plan_model(spark, odd_dir, "agg_repo_activity"))
+    scans = re.findall(r"ReadSchema: (.*)", plan)
     assert len(scans) == 4
     assert not re.search("message|title|description", "".join(scans))
 
 
 def test_null_checks_reach_the_parquet_scan(spark, odd_dir, plan_of):
-    assert re.search(r"PushedFilters: .*IsNull\(committed_at\)", plan_of(dq_not_null(spark, odd_dir)))
+    plan = plan_of(dq_not_null(spark, odd_dir))
+    assert re.search(r"PushedFilters: .*IsNull\(committed_at\)", plan)
 
 
 @pytest.mark.parametrize("name", [name for name in MODELS if MODELS[name].layer == ANALYTICS])

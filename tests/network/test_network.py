@@ -21,7 +21,7 @@ def test_aliases_are_chained_whatever_their_case(spark, data_dir):
         ("d", "bo", " "),
         ("e", None, ""),
     ]
-    commits = [commit(sha, author_login=login, author_email=mail) for sha, login, mail in signatures]
+    commits = [commit(sha, author_login=who, author_email=mail) for sha, who, mail in signatures]
     found = author_identities(spark, data_dir(raw_commits=commits))
     ada = ["email:one@example.org", "email:two@example.org", "login:ada", "login:ada2"]
     assert by_key(found, "author_alias", "identity_key", "alias_count", "identity_commits") == {

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import find_hot_keys, fits_broadcast, lookup_join
+from forgelake.operators.joins import find_hot_keys, fits_broadcast, lookup_join, measured
 from forgelake.session import session_options
 from forgelake.sources.tables import literal_table
 from tests.support.compare import bag
@@ -38,7 +38,8 @@ def test_copies_of_a_hot_row_are_spread_over_tasks(spark, no_broadcast, rows, lo
 
 
 def test_only_heavy_keys_are_hot(rows):
-    assert bag(find_hot_keys(rows, ["key"], rows_per_slice=100)) == {(HOT_KEY, 30): 1, (None, 10): 1}
+    hot = find_hot_keys(rows, ["key"], rows_per_slice=100)
+    assert bag(hot) == {(HOT_KEY, 30): 1, (None, 10): 1}
     assert find_hot_keys(rows, ["key"]) is None
 
 
@@ -47,6 +48,12 @@ def test_only_a_small_table_fits_a_broadcast(spark, lookup):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_a_small_part_of_a_large_table_fits_once_it_is_measured(spark):
+    few = spark.range(10**7).where("id % 1000000 = 0")
+    assert not fits_broadcast(few)
+    assert fits_broadcast(measured(few))
+
+
 def test_a_join_that_keeps_lookup_rows_is_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(rows, lookup, ["key"], "full")

@@ -21,9 +21,11 @@ def test_top_rows_of_each_group(spark, built_in_up_to):
 
 
 def test_the_latest_row_is_decided_by_each_order_column_in_turn(spark):
-    sightings = [(1, 5, 1, "a"), (1, 5, 2, "b"), (1, 4, 9, "c"), (1, None, 9, "d"), (None, 1, 1, "e")]
-    rows = literal_table(spark, sightings * 2, "key int, time int, id int, value string")
-    assert by_key(latest_per_key(rows, ["key"], ["time", "id"]), "key", "value") == {1: "b", None: "e"}
+    sightings = [(1, 5, 1, "a"), (1, 5, 2, "b"), (1, 4, 9, "c"), (1, None, 9, "d")] * 2
+    columns = "key int, time int, id int, value string"
+    rows = literal_table(spark, [*sightings, (None, 1, 1, "e")], columns)
+    latest = latest_per_key(rows, ["key"], ["time", "id"])
+    assert by_key(latest, "key", "value") == {1: "b", None: "e"}
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):

@@ -2,9 +2,11 @@ from pathlib import Path
 
 import pytest
 
+from forgelake.models.publish import publish_model
 from forgelake.models.registry import MODELS
 from forgelake.plans import refresh
 from forgelake.plans.build import build_models, query_models
+from forgelake.sources.workspace import Workspace
 from tests.support.compare import assert_matches_definition, bag, by_key
 from tests.support.rows import commit, repo
 
@@ -19,6 +21,13 @@ def test_a_second_build_replaces_the_published_models(spark, data_dir, work_dir)
         assert bag(spark.sql(f"SELECT commit_id FROM {table}")) == {("new",): 1}
 
 
+def test_a_restarted_build_keeps_a_model_that_it_had_finished(spark, data_dir, work_dir):
+    workspace = Workspace(spark, work_dir, run_id="monday")
+    publish_model("fct_commits", data_dir(raw_commits=[commit("first")]), workspace)
+    again = publish_model("fct_commits", data_dir(raw_commits=[commit("second")]), workspace)
+    assert bag(again, "commit_id") == {("first",): 1}
+
+
 def test_models_can_be_queried_without_a_build(spark, data_dir):
     data = data_dir(raw_repos=[repo(language="Go")], raw_commits=[commit("a"), commit("b")])
     sql = "SELECT primary_language, count(*) FROM FCT_COMMITS GROUP BY ALL"

@@ -27,6 +27,7 @@ def test_the_dictionary_describes_every_column_of_every_model(spark, odd_dir):
     dictionary = materialize(data_dictionary(spark, odd_dir), "dictionary")
 
     assert bag(dictionary, "model", "column_name", *COUNTS) == expected
-    ids = by_key(dictionary.where("column_name = 'repo_id'"), "model", "layer", "built_from", "tests")
+    id_columns = dictionary.where("column_name = 'repo_id'")
+    ids = by_key(id_columns, "model", "layer", "built_from", "tests")
     assert ids["stg_repos"] == ("staging", "raw_repos", "not_null,unique")
     assert ids["fct_issues"] == ("analytics", "stg_issues,stg_repos", "not_null,relationships")

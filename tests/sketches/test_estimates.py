@@ -17,8 +17,8 @@ def data(request, sample_dir, odd_dir, empty_dir):
 
 
 def assert_lists_the_heavy_logins(spark, data):
-    statement = "SELECT author_login, count(*) FROM raw_commits WHERE author_login NOTNULL GROUP BY 1"
-    exact = dict(sql_rows(data, statement))
+    exact = dict(sql_rows(data, "SELECT author_login, count(*) FROM raw_commits GROUP BY ALL"))
+    exact.pop(None, None)
     rows = sum(exact.values())
     found = estimates.approx_top_committers(spark, data)
     listed = by_key(found, "author_login", "approx_commits", "total_rows")

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from forgelake.sources.tables import literal_table
 from forgelake.sources.versioned import AppendTable, KeyedTable
@@ -43,9 +42,9 @@ def test_change_sets_are_folded_into_a_snapshot(spark, work_dir, rows):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, work_dir, rows):
     table = KeyedTable(spark, work_dir, SCHEMA, ["key"])
     table.replace(rows((1, "a")))
-    value = F.when(F.col("id") < 7, "b").otherwise(F.raise_error(F.lit("executor lost")))
+    value = "if(id < 7, 'b', raise_error('executor lost')) AS value"
     with pytest.raises(Exception, match="executor lost"):
-        table.replace(spark.range(8).select(F.col("id").cast("int").alias("key"), value.alias("value")))
+        table.replace(spark.range(8).selectExpr("int(id) AS key", value))
     assert bag(table.read()) == {(1, "a"): 1}
     table.replace(rows((1, "c")))
     assert bag(table.read()) == {(1, "c"): 1}

@@ -150,5 +150,7 @@ def odd_tables(seed):
         "api_pull_requests": records(60, **{**api_item, **counters}, merged_at=WRITTEN_TIMES),
         "api_issues": api_issues
         + [fetched(900 + n, mark, requested_name=NAMES[0]) for n, mark in enumerate(marked)],
-        "api_contributors": records(60, type=TYPES, login=LOGINS, name=LOGINS, contributions=COUNTS),
+        "api_contributors": records(
+            60, type=TYPES, login=LOGINS, name=LOGINS, contributions=COUNTS
+        ),
     }
