@@ -8,12 +8,16 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
 from forgelake.jobs import JOBS, JOBS_BY_SUBJECT, Job
 from forgelake.session import build_session
 from forgelake.sources.storage import exists, materialize
 
 logger = logging.getLogger(__name__)
 
+CELL_WIDTH = 60
 PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 # For the jobs that judge something: the result rows that make a strict run fail.
@@ -36,6 +40,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master)
     if options.output and exists(spark, options.output):
         parser.error(f"{options.output} exists already")
+    try:
+        return run_job(spark, options)
+    except (AnalysisException, ValueError) as error:
+        logger.error("%s could not run: %s", options.job, error)
+        return 2
+
+
+def run_job(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Returns 1 if a strict run found failures, and otherwise 0."""
     job = JOBS[options.job]
     values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}
     result = job(spark, **values)
@@ -45,12 +58,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = spark.read.parquet(options.output)
     elif options.strict:
         result = materialize(result, "result")
-    result.show(options.rows, truncate=60)
-
-    failures = result.where(FAILING_ROWS[options.job]).count() if options.strict else 0
-    if failures:
-        logger.error("%s reports %d failures", options.job, failures)
-    return 1 if failures else 0
+    result.show(options.rows, truncate=CELL_WIDTH)
+
+    if options.strict:
+        failures = result.where(FAILING_ROWS[options.job])
+        if not failures.isEmpty():
+            logger.error("%s found these failures:", options.job)
+            failures.show(options.rows, truncate=CELL_WIDTH)
+            return 1
+    return 0
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -11,8 +11,8 @@ _STRICT = {
 }
 
 
-def parse_object(text: Column | str, schema: StructType) -> Column:
-    """Generator of one row: the text as a `schema` struct, or null unless it is one JSON object.
+def parse_object(text: Column | str, schema: StructType | MapType) -> Column:
+    """Generator of one row: the text read as `schema`, or null unless it is one JSON object.
 
     On its own, `from_json` ignores whatever follows the first object and returns what it could
     read of a damaged one. Parsed as the only element of a list in an outer object, both cases

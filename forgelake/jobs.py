@@ -16,6 +16,7 @@ from forgelake.ingest import audits as fetch_audits
 from forgelake.ingest import landing
 from forgelake.ingest.archive import ingest_archive
 from forgelake.ingest.cursors import fetch_cursors
+from forgelake.ingest.drift import payload_key_coverage
 from forgelake.ingest.recovery import recover_skipped_records
 from forgelake.ingest.screening import repo_id_lookup
 from forgelake.learning import outcomes
@@ -27,9 +28,10 @@ from forgelake.models import publish
 from forgelake.models.labels import dim_labels
 from forgelake.network import identities, influence, shared_contributors
 from forgelake.plans import build, refresh
-from forgelake.quality import audits, distortions, profiling, suite
+from forgelake.quality import audits, distortions, profiling, suite, volumes
 from forgelake.reports import backlog, contributors, links, rankings, recency, resolution, trends
 from forgelake.reports.growth import repo_star_growth
+from forgelake.reports.merge_curve import merge_curve_by_language
 from forgelake.sketches import estimates
 from forgelake.streaming.commits import stream_commit_sessions, stream_weekly_commits
 from forgelake.streaming.issues import stream_issue_transitions
@@ -58,6 +60,7 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
         fetch_audits.lookup_misses,
         fetch_audits.ingest_outcome_by_repo,
         fetch_audits.fetch_page_audit,
+        payload_key_coverage,
         recover_skipped_records,
         fetch_cursors,
     ),
@@ -94,6 +97,7 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
         profiling.data_dictionary,
         audits.contributor_type_breakdown,
         audits.source_freshness,
+        volumes.daily_load_volumes,
         audits.repeated_record_audit,
         audits.reconcile_contributions,
         distortions.timeline_anomalies,
@@ -109,7 +113,9 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
         resolution.merge_time_by_pr_size,
         resolution.close_time_by_discussion,
         resolution.newcomer_merge_outcomes,
+        merge_curve_by_language,
         recency.recent_commits_per_repo,
+        recency.commit_window_coverage,
         recency.recent_items_per_repo,
         recency.leading_contributors_per_repo,
         trends.weekly_repo_activity,

@@ -8,7 +8,6 @@ that it had finished.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgelake.ingest.entities import ACTIVITY_ENTITIES, ENTITIES, REPOS, Entity
 from forgelake.ingest.landing import land, store_directory
@@ -90,7 +89,8 @@ def full_refresh(
     workspace.write(land_and_load(data_dir, workspace).coalesce(1), REPORTS, "record_counts")
     models = publish_all_models(workspace)
     results = workspace.write(report(models, RULES), REPORTS, "data_tests")
-    failed = results.where(~F.col("passed")).count()
-    if failed:
-        logger.warning("%d data tests failed; see %s", failed, workspace.path(REPORTS))
+    failed = results.where("NOT passed").drop("passed").take(len(RULES))
+    logger.info("%d of %d data tests passed", len(RULES) - len(failed), len(RULES))
+    for model, column, rule, failures in sorted(failed):
+        logger.warning("%s.%s breaks %s: %d failures", model, column, rule, failures)
     return models["agg_repo_activity"]

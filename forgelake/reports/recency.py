@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.dates import HISTORY_START, utc_time
 from forgelake.models.current import read_current, read_current_items
 from forgelake.operators.ranking import top_per_group
+from forgelake.sources.storage import materialize
 from forgelake.sources.tables import read_table
 
 
@@ -19,13 +20,32 @@ def recent_commits_per_repo(
     spark: SparkSession, data_dir: str, limit: int = 500, since: datetime = HISTORY_START
 ) -> DataFrame:
     """Each repository's latest commits dated `since` or later. Ties go to the least sha."""
-    commits = (
-        read_current(spark, data_dir, "raw_commits")
-        .where(F.col("committed_at") >= utc_time(since))
-        .select("repo_id", "sha", "author_login", "committed_at")
+    return _window_of(_read_history(spark, data_dir), limit, since)
+
+
+def commit_window_coverage(
+    spark: SparkSession, data_dir: str, limit: int = 500, since: datetime = HISTORY_START
+) -> DataFrame:
+    """Show how much of each repository's history lies in the window of `recent_commits_per_repo`.
+
+    Where `commit_share` is low, figures from a capped fetch are a sample of recent activity and
+    understate both commits and authors.
+    """
+    history = materialize(_read_history(spark, data_dir), "history")
+    size = [F.count("*").alias("commits"), F.count_distinct("author_login").alias("authors")]
+    windows = (
+        _window_of(history, limit, since)
+        .groupBy("repo_id")
+        .agg(*size, F.min("committed_at"))
+        .toDF("repo_id", "window_commits", "window_authors", "window_start")
+    )
+    return (
+        history.groupBy("repo_id")
+        .agg(*size)
+        .join(windows, "repo_id", "left")
+        .fillna(0, ["window_commits", "window_authors"])
+        .withColumn("commit_share", F.col("window_commits") / F.col("commits"))
     )
-    order = [F.desc("committed_at"), F.asc("sha")]
-    return top_per_group(commits, ["repo_id"], order, limit, "recency_rank")
 
 
 def recent_items_per_repo(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
@@ -54,3 +74,14 @@ def leading_contributors_per_repo(
     return top_per_group(contributors, ["repo_id"], order, limit, "contributor_rank").select(
         "repo_id", "contributor_rank", "contributor_login", "contributor_name", "contributions"
     )
+
+
+def _read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    commits = read_current(spark, data_dir, "raw_commits")
+    return commits.select("repo_id", "sha", "author_login", "committed_at")
+
+
+def _window_of(history: DataFrame, limit: int, since: datetime) -> DataFrame:
+    recent = history.where(F.col("committed_at") >= utc_time(since))
+    order = [F.desc("committed_at"), F.asc("sha")]
+    return top_per_group(recent, ["repo_id"], order, limit, "recency_rank")

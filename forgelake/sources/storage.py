@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
+# Whatever the cluster's defaults, a write replaces all partitions and leaves the marker.
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def child_path(folder: str, *names: str) -> str:
@@ -44,8 +49,7 @@ def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     """
     if _reads_from(rows, folder):
         raise ValueError(f"{folder} is an input of the rows that would replace it")
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**WRITE_OPTIONS).mode("overwrite").partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

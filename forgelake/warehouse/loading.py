@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from forgelake.operators.frames import count_rows
 from forgelake.session import in_parallel, session_options
-from forgelake.sources.schemas import RAW_TABLES
+from forgelake.sources.schemas import RAW_TABLES, struct_of
 from forgelake.sources.tables import literal_table, table_path
 from forgelake.sources.workspace import RAW, Workspace
 
@@ -84,11 +84,15 @@ def load_raw_tables(spark: SparkSession, data_dir: str, work_dir: str | None = N
     workspace = Workspace(spark, work_dir)
 
     def load(name: str) -> LoadResult:
+        path = table_path(data_dir, name)
         try:
-            return load_rows(spark.read.parquet(table_path(data_dir, name)), name, workspace)
+            source = spark.read.parquet(path)
+            columns = struct_of(**{field.name.upper(): field.dataType for field in source.schema})
+            return reconcile(name, source, load_files([path], columns, name, workspace))
         except (PySparkException, Py4JJavaError, ValueError):
             logger.exception("could not load %s", name)
             return LoadResult(name.upper())
 
+    # Set here as well, so that a load that ends early does not take it away from the others.
     with session_options(spark, IGNORE_CASE):
         return literal_table(spark, in_parallel(spark, load, RAW_TABLES), LOAD_REPORT)

@@ -1,5 +1,6 @@
 from forgelake.ingest.audits import fetch_page_audit, ingest_outcome_by_repo, lookup_misses
 from forgelake.ingest.cursors import fetch_cursors
+from forgelake.ingest.drift import payload_key_coverage
 from forgelake.ingest.recovery import recover_skipped_records
 from forgelake.sources.tables import read_table
 from tests.support.compare import bag, by_key
@@ -90,3 +91,15 @@ def test_a_commit_from_the_future_does_not_move_the_cursor(spark, data_dir):
         repo_name(2): at("2024-01-01"),
         repo_name(3): at("2024-01-01"),
     }
+
+
+def test_new_null_and_absent_keys_are_counted(spark, data_dir):
+    payloads = [{"sha": "a", "url": {"sha": "b"}}, {"sha": None}, {"sha": "c"}, {}, "[]", None]
+    data = data_dir(api_commits=[fetched(n, payload) for n, payload in enumerate(payloads)])
+    keys = payload_key_coverage(spark, data).where("entity = 'commits'").drop("entity")
+    assert by_key(keys, *keys.columns) == {
+        "sha": (True, 3, 1, 0.75),
+        "url": (False, 1, 0, 0.25),
+        "author": (True, 0, 0, 0.0),
+        "commit": (True, 0, 0, 0.0),
+    }

@@ -1,4 +1,7 @@
+from datetime import timedelta
+
 from forgelake.quality import audits, distortions
+from forgelake.quality.volumes import daily_load_volumes
 from tests.support.compare import bag, by_key
 from tests.support.rows import at, commit, contributor, issue, pull_request, repo
 
@@ -80,3 +83,12 @@ def test_surplus_fact_rows_are_split_by_cause(spark, data_dir):
     data = data_dir(raw_repos=[repo(1), repo(1), repo(2)], raw_commits=commits)
     inflation = distortions.fact_inflation_by_repo(spark, data)
     assert bag(inflation) == {("fct_commits", 1, 2, 6, 1, 3, 3.0): 1}
+
+
+def test_a_load_is_rated_against_the_same_weekday_before(spark, data_dir):
+    sizes = [8, 8, 0, 1, 40]
+    days = [JAN + timedelta(weeks=week) for week, size in enumerate(sizes) for _ in range(size)]
+    data = data_dir(raw_commits=[commit("a", ingested_at=day) for day in days])
+    rated = [row.status for row in sorted(daily_load_volumes(spark, data).collect())]
+    assert rated[::7] == ["unrated", "usual", "missing", "low", "high"]
+    assert rated.count("unrated") == 25

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from forgelake.reports import backlog, contributors, rankings, recency, resolution, trends
 from forgelake.reports.growth import repo_star_growth
 from forgelake.reports.links import commit_item_links
+from forgelake.reports.merge_curve import merge_curve_by_language
 from tests.support.compare import bag, by_key
 from tests.support.rows import at, commit, fetched, issue, pull_request, repo, repo_name, tracked
 
@@ -56,6 +57,18 @@ def test_merge_percentiles_are_values_that_occur(spark, data_dir):
     }
 
 
+def test_an_open_pull_request_counts_only_as_long_as_it_was_watched(spark, data_dir):
+    endings = [("merged_at", 1), ("ingested_at", 2), ("closed_at", 3), ("merged_at", 5)]
+    rows = [pull_request(day, created_at=MONDAY, **{end: after(days=day)}) for end, day in endings]
+    curve = merge_curve_by_language(spark, data_dir(raw_pull_requests=rows))
+    assert by_key(curve, "age_days", "waiting", "merged_share") == {
+        1: (4, 0.25),
+        2: (3, 0.25),
+        3: (2, 0.25),
+        5: (1, 0.25 + 0.75 * 0.5),
+    }
+
+
 def test_experience_counts_commits_strictly_before_the_pull_request(spark, data_dir):
     opened = [after(days=0), after(seconds=1), after(days=9), after(days=9, seconds=1)]
     data = data_dir(
@@ -74,6 +87,14 @@ def test_recent_commits_are_cut_by_date_and_by_number(spark, data_dir):
     assert by_key(recent, "sha", "recency_rank") == {"a2": 1, "b2": 2, "a1": 3, "c1": 1}
 
 
+def test_a_window_that_is_full_misses_earlier_commits_and_authors(spark, data_dir):
+    data = data_dir(raw_commits=[*commits_by(a=3, b=1), commit("undated", 2)])
+    assert bag(recency.commit_window_coverage(spark, data, limit=2)) == {
+        (1, 4, 2, 2, 1, after(days=1), 0.5): 1,
+        (2, 1, 0, 0, 0, None, 0.0): 1,
+    }
+
+
 def test_the_four_week_sum_goes_by_the_calendar_and_not_by_rows(spark, data_dir):
     commits = [commit(str(week), committed_at=after(weeks=week)) for week in (0, 3, 4, 8)]
     weekly = trends.weekly_repo_activity(spark, data_dir(raw_commits=commits))

@@ -3,12 +3,14 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from forgelake.session import session_options
 from forgelake.sources.storage import (
     SHARED_FOLDER_SETTING,
     materialize,
     shared_folder,
     write_folder,
 )
+from tests.support.compare import bag
 
 
 def cluster_session(settings):
@@ -40,3 +42,11 @@ def test_a_folder_is_not_overwritten_by_rows_that_come_from_it(spark, tmp_path):
     with pytest.raises(ValueError, match="input"):
         write_folder(stored.where("id > 1"), folder)
     assert write_folder(stored, folder + " too").count() == 5
+
+
+def test_an_overwrite_leaves_no_partition_of_the_earlier_rows(spark, work_dir):
+    with session_options(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for part in ("old", "new"):
+            rows = spark.sql(f"SELECT 1 AS id, '{part}' AS part")
+            stored = write_folder(rows, work_dir, ["part"])
+    assert bag(stored) == {(1, "new"): 1}

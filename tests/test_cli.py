@@ -43,3 +43,8 @@ def test_only_a_strict_run_fails_on_a_bad_verdict(spark, empty_dir, odd_dir):
     assert main(["source_freshness", empty_dir]) == 0
     assert main(["source_freshness", empty_dir, "--strict"]) == 1
     assert main(["source_freshness", odd_dir, "--strict", "--checked-at", "2025-01-01"]) == 0
+
+
+def test_a_missing_table_is_named_without_a_traceback(spark, tmp_path, caplog):
+    assert main(["repo_bus_factor", str(tmp_path)]) == 2
+    assert "raw_commits.parquet" in caplog.text

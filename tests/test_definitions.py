@@ -1,31 +1,75 @@
 """Every job returns what the SQL file beside it states, on ordinary, odd and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from forgelake.definitions import definition_files
-from forgelake.jobs import JOBS
-from forgelake.session import session_options
+from forgelake.jobs import JOBS, JOBS_BY_SUBJECT
+from forgelake.operators import joins
 from tests.support.compare import assert_matches_definition
 
 DEFINED_JOBS = [name for name in JOBS if name in definition_files()]
+CATALOG_WRITERS = [
+    job for subject in ("Whole runs", "Warehouse", "Models") for job in JOBS_BY_SUBJECT[subject]
+]
 
+# The odd tables also get a zone with daylight saving, and are treated as too large to broadcast.
+SESSION_OPTIONS = {
+    "sample": {},
+    "odd": {
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    },
+    "empty": {},
+}
+SMALL_SLICE = 10
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_definition(JOBS[name](spark, sample_dir(0.01)), sample_dir(0.01), name)
 
+@pytest.fixture(scope="module")
+def small_slices():
+    """Let a few rows make a key hot, so that the shuffled joins are salted."""
+    find_hot_keys = joins.find_hot_keys
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_odd_tables_in_a_zone_with_daylight_saving(spark, odd_dir, name):
-    with session_options(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_definition(JOBS[name](spark, odd_dir), odd_dir, name)
+    def find_warm_keys(rows, keys, _):
+        return find_hot_keys(rows, keys, SMALL_SLICE)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "find_hot_keys", find_warm_keys)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir, small_slices):
+    """Starts all selected comparisons, since one at a time would leave most cores idle.
+
+    Each has a session of its own. Jobs that write to the catalog, which is shared, take turns.
+    """
+    folders = {"sample": sample_dir(0.01), "odd": odd_dir, "empty": empty_dir}
+
+    def compare(tables, name):
+        session = spark.newSession()
+        for option, value in SESSION_OPTIONS[tables].items():
+            session.conf.set(option, value)
+        assert_matches_definition(JOBS[name](session, folders[tables]), folders[tables], name)
+
+    in_turn, side_by_side = ThreadPoolExecutor(1), ThreadPoolExecutor(3)
+    started = {}
+    for test in request.session.items:
+        if request.fixturename in test.fixturenames:
+            case = test.callspec.params
+            pool = in_turn if JOBS[case["name"]] in CATALOG_WRITERS else side_by_side
+            started[case["tables"], case["name"]] = pool.submit(compare, **case)
+    yield started
+    for pool in (in_turn, side_by_side):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(JOBS[name](spark, empty_dir), empty_dir, name)
+@pytest.mark.parametrize("tables", SESSION_OPTIONS)
+def test_job_matches_its_definition(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 def test_every_sql_file_states_a_job_or_is_used_by_another():
