@@ -9,14 +9,17 @@ links AS (
     SELECT sha, login AS author_alias, email AS other FROM signed WHERE login IS NOT NULL
     UNION SELECT sha, email, login FROM signed WHERE email IS NOT NULL
 ),
-reach AS (
-    SELECT author_alias, author_alias AS reached FROM links
-    UNION
-    SELECT reach.author_alias, other
-    FROM reach
-    JOIN links ON links.author_alias = reached AND other IS NOT NULL
+-- An alias whose key has just dropped hands it on to those neighbours that have a greater one.
+members (author_alias, identity_key) USING KEY (author_alias) AS (
+    SELECT DISTINCT author_alias, author_alias FROM links
+    UNION ALL
+    SELECT other, min(changed.identity_key)
+    FROM members AS changed
+    JOIN links USING (author_alias)
+    JOIN recurring.members AS known ON known.author_alias = other
+    WHERE changed.identity_key < known.identity_key
+    GROUP BY other
 ),
-members AS (SELECT author_alias, min(reached) AS identity_key FROM reach GROUP BY ALL),
 identities AS (
     SELECT
         identity_key,

@@ -70,25 +70,29 @@ def modularity_communities(links: DataFrame, tolerance: float = 1e-3) -> DataFra
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `node` with its `score` after a fixed number of iterations, from equal scores.
 
-    Links have a positive `weight` and count in both directions. So the weight that flows into a
-    node is also the weight by which it divides its score, and one aggregation yields both.
+    Links have a positive `weight` and count in both directions. The nodes are numbered first, so
+    that the iterations join and shuffle integers instead of names.
     """
     links = materialize(both_ways(links), "links")
-    hubs = find_hot_keys(links, ["src"])
-    strength = F.sum("weight").alias("strength")
-    nodes = links.groupBy("src").agg(strength)
-    even_share = 1 / max(nodes.count(), 1)
-    received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    new_score = (even_share * (1 - damping) + received * damping).alias("score")
-
-    scores = nodes.withColumn("score", F.lit(even_share))
+    strengths = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    nodes = materialize(strengths.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    for end in ("src", "dst"):
+        links = lookup_join(links, nodes.toDF(end, f"{end}_strength", f"{end}_id"), [end])
+    shares = links.selectExpr("src_id AS id", "dst_id", "weight / src_strength AS share")
+    shares = materialize(shares, "shares")
+    hubs = find_hot_keys(shares, ["id"])
+
+    even_score = 1 / max(nodes.count(), 1)
+    received = F.sum(F.col("score") * F.col("share"))
+    new_score = (even_score * (1 - damping) + received * damping).alias("score")
+    scores = nodes.select("id", F.lit(even_score).alias("score"))
     for iteration in range(1, iterations + 1):
-        flows = salted_join(links, scores, ["src"], hubs)
-        scores = flows.groupBy(F.col("dst").alias("src")).agg(strength, new_score)
+        flows = salted_join(shares, scores, ["id"], hubs)
+        scores = flows.groupBy(F.col("dst_id").alias("id")).agg(new_score)
         # Iterations between two checkpoints form one plan, which shuffles the links only once.
         if iteration % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
-    return scores.select(F.col("src").alias("node"), "score")
+    return nodes.join(scores, "id").select("node", "score")
 
 
 def _best_merges(links: DataFrame, total_weight: int) -> DataFrame:
