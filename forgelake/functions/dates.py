@@ -39,11 +39,6 @@ def hour_number(time: Column | str) -> Column:
     return day_number(time) * 24 + F.hour(time)
 
 
-def minute_number(time: Column | str) -> Column:
-    """Clock minutes since 1970-01-01 00:00."""
-    return hour_number(time) * 60 + F.minute(time)
-
-
 def month_number(time: Column | str) -> Column:
     """A number that grows by one with each calendar month."""
     return (F.year(F.to_date(time)) * 12 + F.month(F.to_date(time))).cast("bigint")

@@ -7,7 +7,8 @@ to be scored cannot find its way into a feature.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from forgelake.operators.joins import lookup_join, measured
 from forgelake.sources.storage import materialize
 
 TRAIN_BEFORE = datetime(2025, 3, 1)
-TERM_BUCKETS = 1 << 14
+# Few enough for a regression to be solved from sums that one pass over the rows gathers.
+MAX_TERMS = 1_000
 # A group's effect is shrunk as if the group had this many more rows of average outcome.
 PRIOR_ROWS = 5
 
@@ -52,8 +54,11 @@ def with_group_effects(rows: DataFrame, keys: Sequence[str], mean_label: float)
     return materialize(rows, "features")
 
 
-def with_features(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Add the vector `features`: the named numeric columns and the hashed list `terms`."""
-    hasher = HashingTF(inputCol="terms", outputCol="_terms", numFeatures=TERM_BUCKETS)
-    assembler = VectorAssembler(inputCols=[*numbers, "_terms"], outputCol="features")
-    return assembler.transform(hasher.transform(rows)).drop("_terms")
+def fit_with_terms(learner: Estimator, rows: DataFrame, numbers: Sequence[str]) -> PipelineModel:
+    """Fit to the labelled rows, on the named numeric columns and the most frequent `terms`."""
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="term_counts", vocabSize=MAX_TERMS),
+        VectorAssembler(inputCols=[*numbers, "term_counts"], outputCol="features"),
+        learner,
+    ]
+    return Pipeline(stages=stages).fit(rows.where(F.isnotnull("label")))

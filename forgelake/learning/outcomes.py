@@ -13,8 +13,8 @@ from forgelake.functions.measures import lines_changed, or_zero
 from forgelake.functions.text import split_list
 from forgelake.learning.features import (
     TRAIN_BEFORE,
+    fit_with_terms,
     log_count,
-    with_features,
     with_group_effects,
     words,
 )
@@ -23,7 +23,8 @@ from forgelake.sources.storage import materialize
 
 GROUPS = ("repo_id", "author_login")
 EFFECTS = [f"{key}_effect" for key in GROUPS]
-MAX_ITERATIONS = 30
+# Each iteration is a pass over the rows, so fitting ends once the loss moves less than this.
+TOLERANCE = 1e-3
 
 
 def predict_pr_merge(
@@ -59,9 +60,9 @@ def predict_pr_merge(
     )
     examples, mean, varies = _label_summary(rows)
     if varies:
-        rows = with_features(with_group_effects(rows, GROUPS, mean), [*sizes, *EFFECTS])
-        learner = LogisticRegression(maxIter=MAX_ITERATIONS, **_penalty(examples))
-        rows = learner.fit(rows.where(F.isnotnull("label"))).transform(rows)
+        rows = with_group_effects(rows, GROUPS, mean)
+        learner = LogisticRegression(tol=TOLERANCE, **_penalty(examples))
+        rows = fit_with_terms(learner, rows, [*sizes, *EFFECTS]).transform(rows)
         probability = vector_to_array("probability")[1]
     else:
         probability = F.lit(0.5 if mean is None else mean)
@@ -98,9 +99,9 @@ def predict_issue_close_time(
     )
     examples, mean, varies = _label_summary(rows)
     if varies:
-        rows = with_features(with_group_effects(rows, GROUPS, mean), EFFECTS)
-        learner = LinearRegression(maxIter=MAX_ITERATIONS, solver="l-bfgs", **_penalty(examples))
-        rows = learner.fit(rows.where(F.isnotnull("label"))).transform(rows)
+        rows = with_group_effects(rows, GROUPS, mean)
+        learner = LinearRegression(solver="normal", **_penalty(examples))
+        rows = fit_with_terms(learner, rows, EFFECTS).transform(rows)
         log_hours = F.greatest("prediction", F.lit(0.0))
     else:
         log_hours = F.lit(mean or 0.0)

@@ -22,18 +22,16 @@ def author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     login = F.concat(F.lit("login:"), fold_name("author_login"))
     email = F.concat(F.lit("email:"), fold_name("author_email"))
     # A commit with only one alias links it to itself.
-    signed = (
-        read_table(spark, data_dir, "raw_commits")
-        .select("sha", F.coalesce(login, email).alias("src"), F.coalesce(email, login).alias("dst"))
-        .where(F.isnotnull("src"))
-    )
-    links = materialize(signed.select("src", "dst").distinct(), "aliases")
+    first, second = F.coalesce(login, email).alias("src"), F.coalesce(email, login).alias("dst")
+    commits = read_table(spark, data_dir, "raw_commits")
+    signatures = commits.select("author_login", "author_email").distinct()
+    links = materialize(signatures.select(first, second), "aliases").dropna()
     aliases = links.select(F.explode(F.array("src", "dst")).alias("author_alias")).distinct()
     members = _with_component(aliases, "author_alias", links, "identity_key")
 
     alias_counts = members.groupBy("identity_key").agg(F.count("*").alias("alias_count"))
     commit_counts = (
-        lookup_join(signed.drop("dst"), members.toDF("src", "identity_key"), ["src"])
+        lookup_join(commits.select("sha", first), members.toDF("src", "identity_key"), ["src"])
         .groupBy("identity_key")
         .agg(F.count_distinct("sha").alias("identity_commits"))
     )

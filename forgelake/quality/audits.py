@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.dates import hours_between, utc_time
 from forgelake.functions.measures import or_zero, total
 from forgelake.operators.frames import union_tagged
+from forgelake.operators.joins import lookup_join, measured
 from forgelake.sources.schemas import RECORD_KEYS
 from forgelake.sources.tables import read_raw_tables, read_table
 
@@ -54,11 +55,25 @@ def repeated_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     More rows than sightings point to a double load. More sightings than versions point to page
     overlaps or needless fetches. More than one version means that the record really changed.
     """
-    audits = {
-        table: _repeats(read_table(spark, data_dir, table), keys)
-        for table, keys in RECORD_KEYS.items()
-    }
-    return union_tagged(audits, "table_name")
+    digests = {table: _digests(read_table(spark, data_dir, table), table) for table in RECORD_KEYS}
+    record = ["table_name", "record_key"]
+    rows = union_tagged(digests, "table_name").withColumn("key_hash", F.xxhash64(*record))
+    # Most records land once. A count by a short hash rules those out before the wider shuffles.
+    suspects = measured(rows.groupBy("key_hash").count().where("count > 1").drop("count"))
+    return (
+        lookup_join(rows, suspects, ["key_hash"], "left_semi")
+        .groupBy(*record, "ingested_at", "digest")
+        .count()
+        .groupBy(*record)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("sightings"),
+            F.count_distinct("digest").alias("versions"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        .where(F.col("row_count") > 1)
+    )
 
 
 def reconcile_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,23 +106,14 @@ def reconcile_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The audit of one table. A 64-bit digest stands in for a row's content in the shuffles.
+def _digests(rows: DataFrame, table: str) -> DataFrame:
+    """Each row's key and landing time, with a 64-bit digest that stands in for its content.
 
     Digests are compared only among the sightings of one record, so the chance of a collision does
     not grow with the table. Null flags are hashed too, since the hash itself skips nulls.
     """
+    keys = RECORD_KEYS[table]
     content = [name for name in rows.columns if name not in (*keys, "ingested_at")]
     digest = F.xxhash64(*content, *[F.isnull(name) for name in content])
-    sightings = rows.groupBy(*keys, "ingested_at", digest.alias("digest")).count()
-    return (
-        sightings.groupBy(F.concat_ws(":", *keys).alias("record_key"))
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("sightings"),
-            F.count_distinct("digest").alias("versions"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-        .where(F.col("row_count") > 1)
-    )
+    record_key = F.concat_ws(":", *keys).alias("record_key")
+    return rows.select(record_key, "ingested_at", digest.alias("digest"))

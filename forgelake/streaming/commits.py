@@ -12,7 +12,7 @@ from forgelake.operators.joins import measured
 from forgelake.sources.storage import materialize
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
-from forgelake.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream, stream_table
+from forgelake.streaming.runner import FILES_PER_BATCH, first_occurrences, run_stream, stream_table
 
 WEEKLY_COUNTS = (
     "primary_language string, commit_week timestamp_ntz, commits bigint, late_commits bigint"
@@ -33,20 +33,19 @@ def stream_weekly_commits(
 ) -> DataFrame:
     """Keep the number of distinct commits, and of late ones, per language and week; return them.
 
-    A commit is late if every sighting of it came more than a week after its date. Each row
-    stands for up to two events: "seen", which counts the commit as a late one, and "seen in time",
-    which takes the lateness back. Only an event's first arrival counts, so a batch comes down to
-    corrections that are added to the stored weeks.
+    A commit is late if every sighting of it came more than a week after its date. So its first
+    sighting counts it as a late commit, and its first timely one takes the lateness back. A batch
+    thus comes down to corrections that are added to the stored weeks.
     """
     workspace = Workspace(spark, work_dir)
     week = ["primary_language", "commit_week"]
     table = KeyedTable(spark, workspace.path("streams", "weekly_commits"), WEEKLY_COUNTS, week)
     languages = measured(read_current_languages(spark, data_dir))
 
-    def correct_weeks(events: DataFrame, batch: int) -> None:
-        per_repo = events.groupBy("repo_id", "commit_week").agg(
-            F.count_if(~F.col("in_time")).alias("commits"),
-            F.sum(F.when(F.col("in_time"), -1).otherwise(1)).alias("late_commits"),
+    def correct_weeks(commits: DataFrame, batch: int) -> None:
+        per_repo = commits.groupBy("repo_id", "commit_week").agg(
+            F.count_if("seen").alias("commits"),
+            (F.count_if("seen") - F.count_if("timely")).alias("late_commits"),
         )
         # A repository has at most one row per week here, so no key is heavy.
         corrections = materialize(per_repo, "corrections").join(languages, "repo_id", "left")
@@ -58,19 +57,18 @@ def stream_weekly_commits(
         )
         table.replace(totals, batch)
 
-    in_time = F.col("ingested_at") - F.col("committed_at") <= F.lit(LATE_AFTER)
-    events = (
+    sightings = (
         stream_table(spark, data_dir, "raw_commits", files_per_batch)
         .where(F.isnotnull("committed_at"))
-        .select(
-            "repo_id",
-            "sha",
-            week_start("committed_at").alias("commit_week"),
-            F.explode(F.array(F.lit(False), in_time)).alias("in_time"),
-        )
+        .withColumn("commit_week", week_start("committed_at"))
+    )
+    news = first_occurrences(
+        sightings,
+        ["repo_id", "sha", "commit_week"],
+        seen=F.lit(True),
+        timely=F.col("ingested_at") - F.col("committed_at") <= F.lit(LATE_AFTER),
     )
-    new_events = first_arrivals(events)
-    run_stream(new_events, correct_weeks, workspace, "weekly_commits", poll_seconds, mode="update")
+    run_stream(news, correct_weeks, workspace, "weekly_commits", poll_seconds, mode="update")
     return table.read()
 
 
@@ -101,7 +99,7 @@ def stream_commit_sessions(
         .where(is_person("author_login") & F.isnotnull("committed_at"))
         .select("author_login", "sha", "committed_at")
     )
-    new_commits = first_arrivals(commits)
+    new_commits = first_occurrences(commits, commits.columns, seen=F.lit(True)).where("seen")
     run_stream(new_commits, extend_sessions, workspace, "sessions", poll_seconds, mode="update")
     return table.read()
 

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.functions.dates import hours_between, minute_number
+from forgelake.functions.dates import hour_number, hours_between
 from forgelake.functions.measures import lines_changed, pr_size
 from forgelake.functions.text import merge_tags
 from forgelake.sources.versioned import AppendTable, KeyedTable
@@ -26,7 +26,7 @@ STATES = (
 MATCHES = (
     "repo_id bigint, pr_id bigint, merged_at timestamp_ntz, sha string, committed_at timestamp_ntz"
 )
-MATCH_MINUTES = 10
+MATCH_WITHIN = timedelta(minutes=10)
 
 
 def stream_pull_request_state(
@@ -75,35 +75,32 @@ def stream_merge_commit_match(
     """Pair merges with the commits that carried them, whichever arrives first; return all pairs.
 
     A commit matches if it is in the same repository, has the tag `(#<number>)` in its message and
-    is dated within ten minutes of the merge. The two streams are joined on a ten-minute slot as
+    is dated within ten minutes of the merge. The two streams are joined on the clock hour as
     well, so a number that is mentioned very often meets only the merges near it in time.
     """
     workspace = Workspace(spark, work_dir)
     table = AppendTable(spark, workspace.path("streams", "merge_commits"), MATCHES)
+    merged_at, leeway = F.col("merged_at"), F.lit(MATCH_WITHIN)
+    hours_in_reach = F.sequence(hour_number(merged_at - leeway), hour_number(merged_at + leeway))
     merges = (
         stream_table(spark, data_dir, "raw_pull_requests", files_per_batch)
         .where(F.isnotnull("merged_at"))
         .select("repo_id", "pr_id", "merged_at", F.col("pr_number").cast("string").alias("tag"))
         .transform(thin_copies)
-        .withColumn("slot", F.explode(F.sequence(_slot("merged_at") - 1, _slot("merged_at") + 1)))
+        .withColumn("hour", F.explode(hours_in_reach))
     )
     commits = (
         stream_table(spark, data_dir, "raw_commits", files_per_batch)
         .where(F.isnotnull("committed_at"))
         .select("repo_id", "sha", "committed_at", F.explode(merge_tags("message")).alias("tag"))
         .transform(thin_copies)
-        .withColumn("slot", _slot("committed_at"))
+        .withColumn("hour", hour_number("committed_at"))
     )
-    distance = F.abs(F.col("committed_at") - F.col("merged_at"))
     matches = (
-        merges.join(commits, ["repo_id", "tag", "slot"])
-        .where(distance <= F.lit(timedelta(minutes=MATCH_MINUTES)))
+        merges.join(commits, ["repo_id", "tag", "hour"])
+        .where(F.abs(F.col("committed_at") - merged_at) <= leeway)
         .select(*table.schema.names)
         .distinct()
     )
     run_stream(matches, table_sink(table), workspace, "merge_commits", poll_seconds)
     return table.read()
-
-
-def _slot(time: str) -> Column:
-    return F.floor(minute_number(time) / MATCH_MINUTES)

@@ -1,8 +1,8 @@
 """Reading an input table as a stream of arriving files, and running a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.session import session_options
@@ -85,21 +85,23 @@ def table_sink(table: AppendTable | KeyedTable) -> Callable[[DataFrame, int], No
     return store
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the output mode `update`.
+def first_occurrences(stream: DataFrame, keys: Sequence[str], **events: Column) -> DataFrame:
+    """Each key of a batch, with a flag per named event: has it now happened for the first time?
+
+    An event is a condition on a row of the key. This needs the output mode `update`.
 
     `dropDuplicates` would send every copy of a row to one task. An aggregation merges copies
-    where they are read. It notes the least and greatest start time of the batches that brought
-    a row, and the two are equal only as long as that has been a single batch.
+    where they are read. It keeps the least and greatest start time of the batches that had the
+    event, and only in the first of those are both the start time of the running batch.
     """
-    batch = F.col("_batch")
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch) == F.max(batch)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def is_first(happens: Column) -> Column:
+        batch = F.when(happens, F.col("_batch"))
+        only_batch = F.when(F.min(batch) == F.max(batch), F.min(batch))
+        return only_batch.eqNullSafe(F.current_timestamp())
+
+    flags = [is_first(happens).alias(name) for name, happens in events.items()]
+    return stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys).agg(*flags)
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:

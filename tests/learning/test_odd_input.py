@@ -1,6 +1,7 @@
 """The predictive jobs score exactly the rows that they should, however little there is to learn."""
 
 import math
+from datetime import timedelta
 
 import pytest
 
@@ -50,6 +51,16 @@ def test_every_other_issue_gets_a_closing_time(spark, odd_dir):
     assert all(0 <= hours < math.inf for (hours,) in bag(scored, "predicted_hours"))
 
 
+def test_without_any_feature_the_typical_closing_time_is_predicted(spark, data_dir):
+    closed = [
+        issue(hours, hours, created_at=EARLY, closed_at=EARLY + timedelta(hours=hours))
+        for hours in (1, 7)
+    ]
+    data = data_dir(raw_issues=[*closed, issue(9, 9, created_at=LATE)])
+    predicted = by_key(predict_issue_close_time(spark, data), "issue_id", "predicted_hours")
+    assert predicted == pytest.approx({9: 3.0})
+
+
 def test_the_outcome_of_a_scored_pull_request_plays_no_part(spark, data_dir):
     taught = [
         pull_request(n, created_at=EARLY, closed_at=EARLY, merged_at=EARLY if n % 3 else None)
