@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(options.conf))
     if options.output and exists(spark, options.output):
         parser.error(f"{options.output} exists already")
     try:
@@ -86,6 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             _add_parameter(command, parameter)
         command.add_argument("--master", help="the Spark master; by default spark-submit decides")
+        command.add_argument(
+            "--conf", type=setting, action="append", default=[], help="a Spark option, as key=value"
+        )
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
         command.add_argument("--rows", type=int, default=50, help="rows to show (default: 50)")
         if name in FAILING_ROWS:
@@ -93,6 +96,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def setting(text: str) -> tuple[str, str]:
+    """The two halves of `key=value`."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parameters(job: Job) -> list[inspect.Parameter]:
     """A job's parameters after the session."""
     return list(inspect.signature(job).parameters.values())[1:]

@@ -75,7 +75,7 @@ class ActivityRollup:
     def update(self, before: datetime | None = None) -> None:
         """Take in the new rows, or those ingested before a time. With none, nothing is written."""
         run = max(self.rollup.versions(), default=-1) + 1
-        if run in self.marks.versions():
+        if self.marks.has(run):
             self._apply(run, self._stored_marks(run - 1), self._stored_marks(run))
             run += 1
         reached = self._stored_marks(run - 1)

@@ -13,6 +13,12 @@ from forgelake.sources.versioned import AppendTable
 from forgelake.sources.workspace import Workspace
 
 COMMIT_KEY = ["repo_id", "commit_id"]
+COMMIT_FACT = (
+    "commit_id string, repo_id bigint, repo_full_name string, author_login string, "
+    "author_name string, commit_message string, committed_at timestamp_ntz, "
+    "commit_week timestamp_ntz, commit_month timestamp_ntz, primary_language string, "
+    "ingested_at timestamp_ntz"
+)
 
 
 def unseen_commits(batch: DataFrame, fact: DataFrame) -> DataFrame:
@@ -38,9 +44,9 @@ def incremental_fct_commits(
     fetch that is applied twice adds nothing the second time.
     """
     workspace = Workspace(spark, work_dir)
-    start = plan_model(spark, data_dir, "fct_commits")
-    fact = AppendTable(spark, workspace.path("current", "fct_commits"), start.schema)
-    fact.append(start, version=0)
+    fact = AppendTable(spark, workspace.path("current", "fct_commits"), COMMIT_FACT)
+    if not fact.versions():
+        fact.append(plan_model(spark, data_dir, "fct_commits"))
     new = unseen_commits(land_fetch(COMMITS, data_dir, workspace), fact.read())
     fact.append(commit_fact(new, plan_model(spark, data_dir, "stg_repos")))
     return fact.read()

@@ -49,8 +49,9 @@ def repo_history(spark: SparkSession, data_dir: str, work_dir: str | None = None
     sightings = AppendTable(spark, workspace.path("state", "repo_sightings"), SIGHTINGS)
     history = KeyedTable(spark, workspace.path("current", "repo_history"), HISTORY, ["repo_id"])
 
-    raw = read_table(spark, data_dir, "raw_repos").withColumn("record_id", F.lit(None))
-    history.replace(repo_versions(sightings.append(raw, version=0)), version=0)
+    if not history.versions():
+        raw = read_table(spark, data_dir, "raw_repos").withColumn("record_id", F.lit(None))
+        history.replace(repo_versions(sightings.append(raw, version=0)))
 
     fetched = sightings.append(land_fetch(REPOS, data_dir, workspace)).select("repo_id").distinct()
     history.replace(repo_versions(lookup_join(sightings.read(), fetched, ["repo_id"], "left_semi")))

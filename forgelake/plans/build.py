@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.models.publish import bind_source, publish_from
 from forgelake.models.registry import MODELS, plan_models
 from forgelake.operators.frames import count_rows
-from forgelake.session import in_parallel
+from forgelake.session import IGNORE_CASE, in_parallel, session_options
 from forgelake.sources.schemas import RAW_TABLES
 from forgelake.sources.tables import literal_table
 from forgelake.sources.workspace import ANALYTICS, RAW, STAGING, Workspace
@@ -22,9 +22,10 @@ def publish_all_models(workspace: Workspace) -> dict[str, DataFrame]:
     def publish(name: str) -> DataFrame:
         return publish_from(name, [tables[source] for source in MODELS[name].inputs], workspace)
 
-    for layer in (STAGING, ANALYTICS):
-        names = [name for name, model in MODELS.items() if model.layer == layer]
-        tables.update(zip(names, in_parallel(spark, publish, names), strict=True))
+    with session_options(spark, IGNORE_CASE):
+        for layer in (STAGING, ANALYTICS):
+            names = [name for name, model in MODELS.items() if model.layer == layer]
+            tables.update(zip(names, in_parallel(spark, publish, names), strict=True))
     return {name: tables[name] for name in MODELS}
 
 

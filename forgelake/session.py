@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Loaded tables have their columns in upper case, and the models name them in lower case.
+IGNORE_CASE = {"spark.sql.caseSensitive": "false"}
+
 DEFAULT_OPTIONS = {
+    **IGNORE_CASE,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

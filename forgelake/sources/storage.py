@@ -74,6 +74,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a folder ran to its end."""
+    return exists(spark, child_path(folder, SUCCESS_MARKER))
+
+
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of those folders in `parent` whose write ran to its end."""
     filesystem, markers = _locate(spark, child_path(parent, "*", SUCCESS_MARKER))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelake.operators.joins import lookup_join, measured
-from forgelake.sources.storage import child_path, complete_folders, write_folder
+from forgelake.sources.storage import child_path, complete_folders, is_complete, write_folder
 from forgelake.sources.tables import literal_table
 
 MAX_CHANGE_SETS = 8
@@ -32,6 +32,10 @@ class AppendTable:
         numbers = sorted(int(name.removeprefix("version=")) for name in names)
         return [number for number in numbers if before is None or number < before]
 
+    def has(self, version: int) -> bool:
+        """Whether a version is finished."""
+        return is_complete(self.spark, self._path(version))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, or those that it had before a version."""
         return self.read_versions(self.versions(before)).drop("version")
@@ -48,10 +52,9 @@ class AppendTable:
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Add rows as the given or the next version, unless it exists. Returns its stored rows."""
-        finished = self.versions()
         if version is None:
-            version = max(finished, default=-1) + 1
-        if version not in finished:
+            version = max(self.versions(), default=-1) + 1
+        if not self.has(version):
             write_folder(rows.to(self.schema), self._path(version), partition_by)
         return self.read_versions([version]).drop("version")
 
@@ -84,6 +87,10 @@ class KeyedTable:
         """The finished versions, in ascending order."""
         return sorted({*self._snapshots.versions(), *self._changes.versions()})
 
+    def has(self, version: int) -> bool:
+        """Whether a version is finished."""
+        return self._changes.has(version) or self._snapshots.has(version)
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that it had before a version.
 

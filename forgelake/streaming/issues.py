@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.operators.changes import change_points
-from forgelake.operators.joins import lookup_join
-from forgelake.sources.versioned import AppendTable, KeyedTable
+from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
 from forgelake.streaming.runner import FILES_PER_BATCH, run_stream, stream_table
 
@@ -50,16 +49,16 @@ def stream_issue_transitions(
     issues that it touches.
     """
     workspace = Workspace(spark, work_dir)
-    sightings = AppendTable(spark, workspace.path("state", "issue_sightings"), SIGHTINGS)
-    feed = KeyedTable(spark, workspace.path("streams", "issue_transitions"), FEED, ["issue_id"])
+    key = ["issue_id"]
+    sightings = KeyedTable(spark, workspace.path("state", "issue_sightings"), SIGHTINGS, key)
+    feed = KeyedTable(spark, workspace.path("streams", "issue_transitions"), FEED, key)
 
     def update_feed(issues: DataFrame, batch: int) -> None:
-        new = sightings.append(issues, batch)
-        touched = new.select("issue_id").distinct()
-        earlier = lookup_join(sightings.read(before=batch), touched, ["issue_id"], "left_semi")
-        feed.replace(issue_transitions(new.unionByName(earlier).distinct()), batch)
+        earlier = sightings.read(before=batch, matching=issues)
+        histories = sightings.replace(issues.unionByName(earlier).distinct(), batch)
+        feed.replace(issue_transitions(histories), batch)
 
     issues = stream_table(spark, data_dir, "raw_issues", files_per_batch)
-    narrow = issues.select(*sightings.schema.names)
+    narrow = issues.select("issue_id", "ingested_at", "repo_id", "closed_at")
     run_stream(narrow, update_feed, workspace, "transitions", poll_seconds)
     return feed.read()

@@ -75,7 +75,7 @@ def table_sink(table: AppendTable | KeyedTable) -> Callable[[DataFrame, int], No
     """A `handle_batch` that stores each batch as the table's version of the same number."""
 
     def store(rows: DataFrame, batch: int) -> None:
-        if batch in table.versions():
+        if table.has(batch):
             rows.write.format("noop").mode("overwrite").save()
         elif isinstance(table, KeyedTable):
             table.replace(rows, batch)

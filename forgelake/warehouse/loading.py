@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forgelake.operators.frames import count_rows
-from forgelake.session import in_parallel, session_options
+from forgelake.session import IGNORE_CASE, in_parallel, session_options
 from forgelake.sources.schemas import RAW_TABLES, struct_of
 from forgelake.sources.tables import literal_table, table_path
 from forgelake.sources.workspace import RAW, Workspace
 
 logger = logging.getLogger(__name__)
 
-IGNORE_CASE = {"spark.sql.caseSensitive": "false"}
 LOAD_REPORT = (
     "table_name string, column_names string, source_rows bigint, table_rows bigint, "
     "counts_match boolean"

@@ -22,6 +22,7 @@ def test_options_take_the_types_of_the_parameters():
     rollup = parse(["incremental_repo_activity", "in", "--steps", "2025-01-01", "2025-02-01T12:00"])
     assert (rollup.work_dir, rollup.steps) == (None, [at("2025-01-01"), at("2025-02-01 12:00")])
     assert parse(["approx_similar_repos", "in", "--threshold", "0.5"]).threshold == 0.5
+    assert parse(["dq_report", "in", "--conf", "a.b=c=d"]).conf == [("a.b", "c=d")]
 
 
 def test_a_result_is_shown_and_stored(spark, data_dir, tmp_path, capsys):

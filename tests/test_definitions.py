@@ -15,14 +15,14 @@ CATALOG_WRITERS = [
     job for subject in ("Whole runs", "Warehouse", "Models") for job in JOBS_BY_SUBJECT[subject]
 ]
 
-# The odd tables also get a zone with daylight saving, and are treated as too large to broadcast.
+# No result may depend on the session: not on its zone, nor on which joins it can broadcast.
 SESSION_OPTIONS = {
     "sample": {},
     "odd": {
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     },
-    "empty": {},
+    "empty": {"spark.sql.caseSensitive": "true"},
 }
 SMALL_SLICE = 10
 

@@ -4,12 +4,12 @@ from forgelake.session import in_parallel, session_options
 
 
 def test_options_are_put_back_even_after_an_error(spark):
-    options = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.caseSensitive": "true"}
+    options = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.cbo.enabled": "true"}
     with pytest.raises(KeyError), session_options(spark, options):
         assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
         raise KeyError
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
-    assert spark.conf.get("spark.sql.caseSensitive", None) is None
+    assert spark.conf.get("spark.sql.cbo.enabled", None) is None
 
 
 def test_parallel_results_keep_their_order(spark):
