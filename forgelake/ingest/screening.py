@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.payloads import parse_object
 from forgelake.ingest.entities import REPOS, Entity
 from forgelake.operators.frames import union_all
-from forgelake.operators.joins import lookup_join, measured
+from forgelake.operators.joins import fits_broadcast, lookup_join, measured
 from forgelake.sources.schemas import RAW_TABLES
 from forgelake.sources.tables import read_table
 
@@ -16,6 +16,8 @@ UNKNOWN_REPO = "unknown_repo"
 LANDED = "landed"
 REJECTED = "rejected"
 
+BY_NAME = ["requested_name"]
+
 
 def name_directory(tracked: DataFrame, repos: DataFrame | None = None) -> DataFrame:
     """Each distinct tracked `full_name` with its `repo_id`, null if no repository bears it.
@@ -49,20 +51,15 @@ def names_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge(entity: Entity, fetched: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add to each fetched record its `repo_id`, the parsed `record` and the `outcome`.
+    """Add to each fetched record the parsed `record` and the `outcome`.
 
-    A rejected record has a `reason`: the objection to its requested name or, failing that, its
-    `payload_problem`.
+    A rejected record has a `reason`: its `name_problem` or, failing that, its `payload_problem`.
     """
-    names = directory.selectExpr("full_name AS requested_name", "repo_id", "TRUE AS tracked")
-    parsed = lookup_join(fetched, names, ["requested_name"], "left").select(
+    parsed = _with_name_problem(entity, fetched, directory).select(
         "*", parse_object("payload", entity.record_schema).alias("record")
     )
-    name_problem = F.when(F.isnull("tracked"), UNTRACKED)
-    if entity is not REPOS:
-        name_problem = name_problem.when(F.isnull("repo_id"), UNKNOWN_REPO)
     payload_problem = entity.problem(F.col("record"))
-    reason = F.coalesce(name_problem, payload_problem)
+    reason = F.coalesce("name_problem", payload_problem)
     outcome = F.when(reason.isNull(), LANDED).otherwise(REJECTED)
     return parsed.withColumns(
         {"payload_problem": payload_problem, "reason": reason, "outcome": outcome}
@@ -72,18 +69,24 @@ def judge(entity: Entity, fetched: DataFrame, directory: DataFrame) -> DataFrame
 def screen(entity: Entity, fetched: DataFrame, directory: DataFrame) -> DataFrame:
     """Each fetched record, judged and flattened to the raw table's columns.
 
-    Only a rejected record keeps its `payload`.
+    Only a rejected record keeps its `payload`. Repository ids are looked up last, so that if the
+    directory is too large to broadcast, it is flat rows that are shuffled and not JSON.
     """
     row = entity.raw_columns(
         F.col("record"),
-        repo_id=F.col("repo_id"),
+        repo_id=F.lit(None),
         repo_full_name=F.col("requested_name"),
         ingested_at=F.col("fetched_at"),
     )
     payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
-    return judge(entity, fetched, directory).select(
+    flat = judge(entity, fetched, directory).select(
         "record_id", "requested_name", "reason", "payload_problem", payload, *row, "outcome"
     )
+    if entity is REPOS:
+        return flat
+    ids = directory.selectExpr("full_name AS requested_name", "repo_id")
+    with_ids = lookup_join(flat.drop("repo_id"), ids, BY_NAME, "left", weighed_on=fetched)
+    return with_ids.select(*flat.columns)
 
 
 def accepted(entity: Entity, screened: DataFrame) -> DataFrame:
@@ -96,3 +99,23 @@ def rejected(screened: DataFrame) -> DataFrame:
     """The records that do not land, with the reason and their untouched payload."""
     columns = ["record_id", "requested_name", "reason", "payload"]
     return screened.where(F.col("outcome") == REJECTED).select(*columns)
+
+
+def _with_name_problem(entity: Entity, fetched: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add the objection to each record's requested name, if there is one.
+
+    A large directory is checked against the distinct names alone. The names that it refuses are
+    usually few enough to broadcast, which leaves the payloads where they are.
+    """
+    known = directory.selectExpr("full_name AS requested_name", "repo_id IS NOT NULL AS has_id")
+    problem = F.when(F.isnull("has_id"), UNTRACKED)
+    if entity is not REPOS:
+        problem = problem.when(~F.col("has_id"), UNKNOWN_REPO)
+
+    def checked(rows: DataFrame, names: DataFrame) -> DataFrame:
+        return rows.join(names, BY_NAME, "left").withColumn("name_problem", problem).drop("has_id")
+
+    if fits_broadcast(known):
+        return checked(fetched, F.broadcast(known))
+    refused = checked(fetched.select(*BY_NAME).distinct(), known).dropna(subset="name_problem")
+    return lookup_join(fetched, measured(refused), BY_NAME, "left")

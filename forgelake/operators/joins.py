@@ -35,6 +35,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    weighed_on: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for a lookup with few rows per key.
 
@@ -43,13 +44,15 @@ def lookup_join(
     a join whose lookup side is an aggregate on the join key, which is the usual case here.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. The columns of `rows` stay in front.
+    `weighed_on` has the same keys as `rows` and is cheaper to search for hot ones.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps no unmatched lookup rows, so it cannot be {how!r}")
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        joined = salted_join(rows, lookup, keys, find_hot_keys(rows, keys, rows_per_slice), how)
+        hot = find_hot_keys(rows if weighed_on is None else weighed_on, keys, rows_per_slice)
+        joined = salted_join(rows, lookup, keys, hot, how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 

@@ -7,11 +7,14 @@ from forgelake.functions.dates import hours_between, month_start
 from forgelake.functions.measures import cube_grain
 from forgelake.models.current import ISSUE, read_current_items, read_current_languages
 from forgelake.operators.joins import lookup_join
+from forgelake.session import session_options
 from forgelake.sources.tables import read_table
 from forgelake.sources.workspace import Workspace
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 HLL_PRECISION = 14
+# A task that meets more groups than this sorts its rows. That many sketches take up 64 MB.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 # A percentile's rank is off by at most one part in this many.
 RANK_ACCURACY = 10_000
 # With this many counters, a frequent-items sketch is off by at most 0.022 percent of its input.
@@ -46,10 +49,10 @@ def approx_distinct_authors(
             F.hll_sketch_agg("author", HLL_PRECISION).alias("authors"),
         )
     )
+    with session_options(spark, SKETCHES_IN_MEMORY):
+        stored = Workspace(spark, work_dir).write(months, "sketches", "authors")
     return (
-        Workspace(spark, work_dir)
-        .write(months, "sketches", "authors")
-        .cube("primary_language", "commit_month")
+        stored.cube("primary_language", "commit_month")
         .agg(
             cube_grain("language", "month").alias("grain"),
             F.sum("commit_rows").alias("commit_rows"),

@@ -66,3 +66,14 @@ def no_broadcast(spark):
     """Treat every table as too large to broadcast."""
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """The physical plan of a DataFrame as text, with later steps above earlier ones."""
+
+    def explain(frame):
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

@@ -10,15 +10,6 @@ from forgelake.sources.workspace import ANALYTICS
 from tests.support.compare import assert_matches_definition
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_the_commit_fact_needs_no_shuffle_while_the_repositories_are_small(spark, odd_dir, plan_of):
     assert "hashpartitioning" not in plan_of(plan_model(spark, odd_dir, "fct_commits"))
 
