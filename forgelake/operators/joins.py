@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.sources.storage import materialize
+from forgelake.sources.storage import estimated_bytes, materialize
 
 ROWS_PER_SLICE = 100_000
 # Keys are weighed on a sample that holds about this many rows of each full slice.
@@ -17,7 +17,7 @@ MAX_HOT_KEYS = 10_000
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark sizes the rows within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:

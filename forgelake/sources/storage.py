@@ -62,6 +62,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_folder(rows, new_folder(rows.sparkSession, label))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer gives the rows. For a plain scan, that of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path in full. The catalog would look for a relative one in its own warehouse folder."""
     filesystem, location = _locate(spark, path)

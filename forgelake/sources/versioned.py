@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelake.operators.joins import lookup_join, measured
-from forgelake.sources.storage import child_path, complete_folders, is_complete, write_folder
+from forgelake.sources.storage import (
+    child_path,
+    complete_folders,
+    estimated_bytes,
+    is_complete,
+    write_folder,
+)
 from forgelake.sources.tables import literal_table
 
-MAX_CHANGE_SETS = 8
+# Change sets are folded once there are some that make up this share of the snapshot, or very many.
+FOLD_FROM_SHARE = 0.25
+SOME_CHANGE_SETS = 8
+MANY_CHANGE_SETS = 512
 
 
 class AppendTable:
@@ -66,20 +75,14 @@ class KeyedTable:
     """A table in which a write replaces all rows of the keys that it brings.
 
     A write stores only those rows, as a change set on top of the last snapshot, so it costs as
-    much as the change and not as the table. Once `max_change_sets` have piled up, the next write
-    folds them into a new snapshot, which keeps reading cheap. A null is a key like any other.
+    much as the change and not as the table. When the change sets have grown large enough to be
+    worth a rewrite, they are folded into a new snapshot. A null is a key like any other.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        max_change_sets: int = MAX_CHANGE_SETS,
+        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
     ):
         self.keys = list(keys)
-        self.max_change_sets = max_change_sets
         self._snapshots = AppendTable(spark, child_path(folder, "snapshots"), schema)
         self._changes = AppendTable(spark, child_path(folder, "changes"), schema)
 
@@ -97,18 +100,20 @@ class KeyedTable:
         With `matching`, only the keys that occur in it are kept, before any other work is done.
         """
         snapshot, changes = self._layers(before)
-        rows = self._snapshots.read_versions(snapshot)
-        changed = self._changes.read_versions(changes)
-        if changes:
-            rows = rows.unionByName(changed)
+        if not snapshot:
+            return self._snapshots.read(before)
         key = F.struct(*self.keys).alias("_key")
-        rows = rows.select("*", key)
-        if matching is not None:
-            wanted = measured(matching.select(key).distinct())
-            rows = lookup_join(rows, wanted, ["_key"], "left_semi")
+        wanted = None if matching is None else measured(matching.select(key).distinct())
+
+        def layer(table: AppendTable, versions: list[int]) -> DataFrame:
+            rows = table.read_versions(versions).select("*", key)
+            return rows if wanted is None else lookup_join(rows, wanted, ["_key"], "left_semi")
+
+        rows = layer(self._snapshots, snapshot)
         if changes:
-            newest = changed.groupBy(key).agg(F.max("version").alias("_newest"))
-            rows = lookup_join(rows, newest, ["_key"], "left").where(
+            changed = layer(self._changes, changes)
+            newest = changed.groupBy("_key").agg(F.max("version").alias("_newest"))
+            rows = lookup_join(rows.unionByName(changed), newest, ["_key"], "left").where(
                 F.isnull("_newest") | (F.col("version") == F.col("_newest"))
             )
         return rows.select(*self._snapshots.schema.names)
@@ -124,10 +129,17 @@ class KeyedTable:
         if not snapshot:
             return self._snapshots.append(rows, version)
         stored = self._changes.append(rows, version)
-        if len(changes) >= self.max_change_sets:
+        if self._is_worth_folding(snapshot, [*changes, version]):
             self._snapshots.append(self.read(before=version + 1), version)
         return stored
 
+    def _is_worth_folding(self, snapshot: list[int], changes: list[int]) -> bool:
+        if len(changes) < SOME_CHANGE_SETS:
+            return False
+        changed = estimated_bytes(self._changes.read_versions(changes))
+        whole = estimated_bytes(self._snapshots.read_versions(snapshot))
+        return changed >= whole * FOLD_FROM_SHARE or len(changes) >= MANY_CHANGE_SETS
+
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the change sets after it."""
         snapshot = self._snapshots.versions(before)[-1:]

@@ -1,5 +1,6 @@
 import pytest
 
+from forgelake.sources import versioned
 from forgelake.sources.tables import literal_table
 from forgelake.sources.versioned import AppendTable, KeyedTable
 from tests.support.compare import bag, by_key
@@ -31,14 +32,26 @@ def test_a_write_replaces_all_rows_of_its_keys(spark, work_dir, rows):
     assert by_key(earlier, "value", "key") == {"a": 1, "b": 1, "d": None}
 
 
-def test_change_sets_are_folded_into_a_snapshot(spark, work_dir, rows):
-    table = KeyedTable(spark, work_dir, SCHEMA, ["key"], max_change_sets=1)
+def test_change_sets_are_folded_into_a_snapshot(spark, work_dir, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "SOME_CHANGE_SETS", 2)
+    table = KeyedTable(spark, work_dir, SCHEMA, ["key"])
     for version in range(3):
         table.replace(rows((-1, f"v{version}"), (version, "new")))
     assert by_key(table.read(), "key", "value") == {-1: "v2", 0: "new", 1: "new", 2: "new"}
     assert all("snapshots/version=2" in file for file in table.read().inputFiles())
 
 
+def test_a_large_table_is_rewritten_only_for_many_small_changes(spark, work_dir, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "SOME_CHANGE_SETS", 1)
+    monkeypatch.setattr(versioned, "MANY_CHANGE_SETS", 3)
+    table = KeyedTable(spark, work_dir, SCHEMA, ["key"])
+    table.replace(spark.range(10_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for key in range(4):
+        table.replace(rows((key, "new")))
+    assert AppendTable(spark, f"{work_dir}/snapshots", SCHEMA).versions() == [0, 3]
+    assert bag(table.read().selectExpr("value = 'new'")) == {(True,): 4, (False,): 9_996}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, work_dir, rows):
     table = KeyedTable(spark, work_dir, SCHEMA, ["key"])
     table.replace(rows((1, "a")))
