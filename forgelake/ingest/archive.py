@@ -3,7 +3,7 @@
 A fetch returns only the newest few pages of each list. An event archive has the whole history,
 as files of JSON lines, compressed or not, in any layout of sub-folders. One line is one event:
 
-    {"type": "PushEvent", "created_at": "2025-01-31T10:30:00Z",
+    {"id": "41", "type": "PushEvent", "created_at": "2025-01-31T10:30:00Z",
      "repo": {"id": 7, "name": "owner/name"}, "payload": {"commits": [...]}}
 
 A `PushEvent` carries a list `commits`, a `PullRequestEvent` a `pull_request` and an
@@ -19,12 +19,14 @@ from forgelake.functions.dates import parse_iso_time
 from forgelake.functions.payloads import parse_object
 from forgelake.ingest.entities import BAD_JSON, COMMITS, ISSUES, MISSING_KEY, PULL_REQUESTS, Entity
 from forgelake.operators.frames import union_tagged
+from forgelake.operators.ranking import latest_per_key
 from forgelake.session import in_parallel
 from forgelake.sources.schemas import BIGINT, RECORD_KEYS, TEXT, struct_of
 from forgelake.sources.storage import materialize
 from forgelake.sources.workspace import RAW, Workspace
 
 EVENT_SCHEMA = struct_of(
+    id=TEXT,
     type=TEXT,
     created_at=TEXT,
     repo=struct_of(id=BIGINT, name=TEXT),
@@ -48,9 +50,12 @@ def ingest_archive(spark: SparkSession, archive_dir: str, work_dir: str | None =
 def land_events(lines: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
     """Replace the commit, pull request and issue tables in the `raw` namespace from event lines.
 
-    Archives overlap, so a sighting that comes twice is kept once. Events of other types are
-    passed over. A line that is damaged, or carries a record that cannot land, is copied to
-    `quarantine/events.parquet` with the reason; its other records land. Returns the three tables.
+    Archives overlap, and several events can touch a record in one second. A record keeps one
+    sighting per time, that of the greatest event id, so its latest sighting is never in doubt.
+
+    Events of other types are passed over. A line that is damaged, or carries a record that cannot
+    land, is copied to `quarantine/events.parquet` with the reason; its other records land. Returns
+    the three tables.
     """
     events = materialize(_parse_events(lines), "events")
     rejects = events.where(F.isnotnull("reason")).select("reason", "line")
@@ -66,12 +71,13 @@ def land_events(lines: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
         )
         sightings = (
             events.where((F.col("type") == event_type) & F.col("placed"))
-            .select("repo", "happened_at", F.explode(_records(entity)).alias("record"))
+            .withColumn("record", F.explode(_records(entity)))
             .where(entity.problem(F.col("record")).isNull())
-            .select(*columns)
-            .distinct()
+            .select("event_id", *columns)
         )
-        return entity.raw_table, workspace.publish_table(sightings, RAW, entity.raw_table)
+        moment = [*RECORD_KEYS[entity.raw_table], "ingested_at"]
+        rows = latest_per_key(sightings, moment, sightings.drop(*moment).columns).drop("event_id")
+        return entity.raw_table, workspace.publish_table(rows, RAW, entity.raw_table)
 
     return dict(in_parallel(workspace.spark, land_type, EVENT_ENTITIES))
 
@@ -103,6 +109,7 @@ def _parse_events(lines: DataFrame) -> DataFrame:
     events = parsed.select(
         "line",
         F.isnull("event").alias("damaged"),
+        F.col("event.id").try_cast("bigint").alias("event_id"),
         "event.type",
         "event.repo",
         "event.payload",

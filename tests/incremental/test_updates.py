@@ -48,13 +48,13 @@ def test_the_latest_landing_wins_an_upsert_and_a_repeat_changes_nothing(spark, d
 
 
 def test_only_unseen_commits_are_appended_and_stored_files_stay(spark, data_dir, work_dir):
-    batch = [("a", "again"), ("b", "first"), ("b", "second")]
+    batch = [("a", "again", MAR), ("b", "first", MAR), ("b", "second", MAR), ("b", "earlier", FEB)]
     data = data_dir(
         **KNOWN_REPO,
         raw_commits=[commit("a", message="stored")] * 2 + [commit("b", 2, message="in a fork")],
         api_commits=[
-            fetched(record_id, {"sha": sha, "commit": {"message": message}})
-            for record_id, (sha, message) in enumerate(batch)
+            fetched(record_id, {"sha": sha, "commit": {"message": message}}, fetched_at=time)
+            for record_id, (sha, message, time) in enumerate(batch)
         ],
     )
     stored = set()

@@ -6,9 +6,9 @@ from tests.support.compare import bag, by_key
 from tests.support.rows import at
 
 
-def event(event_type, day, **payload):
+def event(event_type, day, event_id=None, **payload):
     place = {"repo": {"id": 7, "name": "acme/app"}, "created_at": f"2025-01-{day:02}T12:00:00Z"}
-    return json.dumps({"type": event_type, **place, "payload": payload})
+    return json.dumps({"id": event_id, "type": event_type, **place, "payload": payload})
 
 
 def test_overlapping_archives_fill_the_raw_tables_once(spark, tmp_path, work_dir):
@@ -19,7 +19,8 @@ def test_overlapping_archives_fill_the_raw_tables_once(spark, tmp_path, work_dir
     earlier = [push, event("IssuesEvent", 1, issue={"id": 5, "number": 1, "state": "open"}), ""]
     later = [
         *[push, half_good, damaged, event("WatchEvent", 2)],
-        event("IssuesEvent", 3, issue={"id": 5, "number": 1, "state": "closed"}),
+        event("IssuesEvent", 3, "10", issue={"id": 5, "number": 1, "state": "closed"}),
+        event("IssuesEvent", 3, "9", issue={"id": 5, "number": 1, "state": "open"}),
         event("PullRequestEvent", 3, pull_request={"id": 9, "number": 2}),
     ]
     archive = tmp_path / "archive"
