@@ -9,6 +9,8 @@ from forgelake.functions.text import sql_name
 from forgelake.models.registry import MODELS, plan_models
 from forgelake.operators.frames import union_all
 from forgelake.quality.suite import RULES
+from forgelake.session import in_parallel
+from forgelake.sources.storage import materialize
 from forgelake.sources.tables import literal_table, read_raw_tables
 
 COUNTS = ["row_count", "null_count", "distinct_count"]
@@ -75,11 +77,16 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs = ",".join(MODELS[model].inputs)
         return model, column, data_type, MODELS[model].layer, inputs, ",".join(tests)
 
+    def contents_of(model: str) -> DataFrame:
+        """A query of its own, since one over all models would be planned anew after each stage."""
+        return materialize(profile({model: models[model]}).coalesce(1), "profile")
+
     entries = literal_table(
         spark,
         [entry(model, *column) for model, rows in models.items() for column in rows.dtypes],
         "model string, column_name string, data_type string, layer string, built_from string, "
         "tests string",
     )
-    contents = profile(models).withColumnRenamed("table_name", "model")
+    profiles = union_all(in_parallel(spark, contents_of, models))
+    contents = profiles.withColumnRenamed("table_name", "model")
     return entries.join(contents, ["model", "column_name"])
