@@ -79,6 +79,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write of a folder ran to its end."""
     return exists(spark, child_path(folder, SUCCESS_MARKER))

@@ -17,8 +17,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """An input table with its declared schema, and no other column that it is partitioned by."""
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

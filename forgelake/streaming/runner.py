@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelake.session import session_options
 from forgelake.sources.schemas import INPUT_TABLES
+from forgelake.sources.storage import is_file
 from forgelake.sources.tables import table_path
 from forgelake.sources.versioned import AppendTable, KeyedTable
 from forgelake.sources.workspace import Workspace
@@ -21,11 +22,13 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream with its declared schema."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    schema, path = INPUT_TABLES[name], table_path(data_dir, name)
+    # A stream takes a folder or a pattern, so a single file is written as a pattern.
+    if is_file(spark, path):
+        path = table_path(data_dir, f"{{{name}}}")
     # By default Spark passes over files that are a week older than the newest it has seen.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(path).to(schema)
 
 
 def run_stream(

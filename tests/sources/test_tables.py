@@ -4,7 +4,7 @@ from forgelake.session import session_options
 from forgelake.sources.schemas import INPUT_TABLES
 from forgelake.sources.tables import read_table, table_path
 from tests.support.compare import by_key
-from tests.support.rows import at
+from tests.support.rows import add_file, at, commit
 
 
 def test_the_declared_schemas_are_those_of_the_sample_tables(spark, sample_dir):
@@ -19,3 +19,11 @@ def test_times_that_were_stored_with_a_zone_are_read_as_utc(spark, work_dir, enc
         rows.write.parquet(table_path(work_dir, "raw_commits"))
     commits = read_table(spark, work_dir, "raw_commits")
     assert by_key(commits, "sha", "committed_at") == {"a": at("2025-07-01 10:30")}
+
+
+def test_a_partitioned_table_has_only_the_declared_columns(spark, tmp_path):
+    for day in (1, 2):
+        add_file(tmp_path, "raw_commits", [commit(f"sha{day}")], partition=f"day={day}")
+    commits = read_table(spark, str(tmp_path), "raw_commits")
+    assert commits.schema == INPUT_TABLES["raw_commits"]
+    assert by_key(commits, "sha", "repo_id") == {"sha1": 1, "sha2": 1}

@@ -94,6 +94,15 @@ def test_a_merge_matches_commits_up_to_ten_minutes_away(spark, data_dir):
     assert by_key(stream_merge_commit_match(spark, data), "sha", "pr_id") == {"-10": 7, "10": 7}
 
 
+def test_files_may_arrive_in_new_partitions(spark, tmp_path, work_dir):
+    data = str(tmp_path / "data")
+    for day, state in enumerate(["open", "closed"]):
+        sighting = pull_request(1, state=state, ingested_at=minutes(day))
+        add_file(data, "raw_pull_requests", [sighting], partition=f"day={day}")
+        states = stream_pull_request_state(spark, data, work_dir)
+        assert by_key(states, "pr_id", "pr_state", "first_ingested_at") == {1: (state, NOON)}
+
+
 def test_a_polling_stream_lands_files_as_they_arrive(spark, data_dir, work_dir):
     def wait_for_batch(number):
         deadline = time.monotonic() + 120

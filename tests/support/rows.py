@@ -68,11 +68,11 @@ def write_tables(folder, files=1, **tables):
     return str(folder)
 
 
-def add_file(folder, table, rows):
-    """Let one more file arrive in a table of a data folder."""
+def add_file(folder, table, rows, partition=""):
+    """Let one more file arrive in a table of a data folder, or in one of its partitions."""
     schema = to_arrow_schema(INPUT_TABLES[table])
     assert all(row.keys() <= set(schema.names) for row in rows)
-    target = Path(folder, f"{table}.parquet")
+    target = Path(folder, f"{table}.parquet", partition)
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
     # A running stream must not see the file before it is whole.
