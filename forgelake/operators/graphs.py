@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         chosen = links.groupBy(F.col("src").alias("node")).agg(least.alias("leader"))
         # Going on to the leader's own choice about halves the number of steps.
         steps.append(materialize(_renamed(chosen, "leader", chosen), "merges"))
-        links = materialize(_contracted(links, steps[-1]).where("src != dst").distinct(), "links")
+        links = materialize(_relinked(links, steps[-1]).where("src != dst").distinct(), "links")
     return _groups(nodes, steps).select("node", F.col("least_node").alias("component"))
 
 
@@ -62,7 +62,7 @@ def modularity_communities(links: DataFrame, tolerance: float = 1e-3) -> DataFra
         steps.append(merges.drop("gain"))
         if (merges.agg(F.sum("gain")).first()[0] or 0) < tolerance:
             break
-        merged = _contracted(links, steps[-1]).groupBy("src", "dst")
+        merged = _relinked(links, steps[-1]).groupBy("src", "dst")
         links = materialize(merged.agg(F.sum("weight").alias("weight")), "links")
     return _groups(nodes, steps).toDF("node", "community", "community_size")
 
@@ -124,7 +124,7 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
+def _relinked(links: DataFrame, merges: DataFrame) -> DataFrame:
     return _renamed(_renamed(links, "src", merges), "dst", merges)
 
 

@@ -29,6 +29,15 @@ def test_a_cluster_is_never_given_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_and_keeps_it():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == folders[1]
+
+
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     stored = materialize(spark.range(5), "numbers")
     shared = urlsplit(shared_folder(spark)).path
