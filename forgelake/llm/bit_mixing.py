@@ -19,7 +19,7 @@ TABLE_BITS = (1, 16, 18, 20, 21, 21)
 # A context's counters lie side by side, one pair for each of the 255 beginnings of a byte.
 TABLE_STARTS = np.cumsum([0, *((1 << bits) + 256 for bits in TABLE_BITS)])
 N_COUNTERS = 2 * int(TABLE_STARTS[-1])
-PRIOR_COUNT = np.float32(0.05)
+PRIOR_COUNT = np.float32(0.02)
 
 # For each byte and each of its bits: the bit, and the bits before it behind a leading 1.
 BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1

@@ -36,7 +36,7 @@ TRAINING_RATE = 0.15
 
 # A text's own mixer learns after every block of bytes.
 BLOCK_BYTES = 128
-ADAPTATION_RATE = 0.02
+ADAPTATION_RATE = 0.2
 # So many blocks are looked up together, each of their distinct windows once.
 BLOCKS_PER_WAVE = 1 << 15
 BLOCKS_AT_ONCE = 128

@@ -51,21 +51,21 @@ def _labeller(name: str, vote: int, *bounds: tuple) -> Labeller:
 # Bounds are a count, the count that it is divided by, and its least and greatest value.
 _HAS_WORDS = ("n_words", None, 1)
 _STOP_WORDS = ("n_stop_words", "n_words", 0.1)
-_VARIED = ("n_distinct_words", "n_words", 0.25)
+_VARIED = ("n_distinct_words", "n_words", 0.55)
 _SENTENCES = ("n_sentence_ends", "n_words", 0.02, 0.3)
 _FEW_SYMBOLS = ("n_symbols", "n_words", 0, 0.05)
 _LONG_ENOUGH = ("n_words", None, 20)
 
 LABELLERS = (
-    _labeller("fragment", BAD, ("n_words", None, 0, 15)),
     _labeller("symbols", BAD, _HAS_WORDS, ("n_symbols", "n_words", 0.2)),
     _labeller("shouting", BAD, _HAS_WORDS, ("n_capitals", "word_chars", 0.4)),
     _labeller("monotonous", BAD, _HAS_WORDS, ("n_distinct_words", "n_words", 0, 0.2)),
-    _labeller("no_stop_words", BAD, ("n_stop_words", "n_words", 0, 0.04)),
-    _labeller("exclamations", BAD, _HAS_WORDS, ("n_sentence_ends", "n_words", 0.5)),
+    _labeller("stammering", BAD, ("n_words", None, 1, 100), ("n_distinct_words", "n_words", 0, 0.5)),
+    _labeller("no_stop_words", BAD, _LONG_ENOUGH, ("n_stop_words", "n_words", 0, 0.04)),
+    _labeller("exclamations", BAD, _LONG_ENOUGH, ("n_sentence_ends", "n_words", 0.5)),
     _labeller("repeated_lines", BAD, _HAS_WORDS, ("n_dup_lines", "n_lines", 0.5)),
     _labeller("grammatical", GOOD, _LONG_ENOUGH, _STOP_WORDS, _VARIED),
-    _labeller("sentences", GOOD, _LONG_ENOUGH, _SENTENCES, _VARIED, _FEW_SYMBOLS),
+    _labeller("sentences", GOOD, _HAS_WORDS, _SENTENCES, _VARIED, _FEW_SYMBOLS),
     _labeller("article", GOOD, ("n_distinct_words", None, 200), _STOP_WORDS, _SENTENCES),
 )
 

@@ -22,6 +22,8 @@ STOP_WORDS = """
     au avec dans de du en est et il la le les ne pas pour que qui sur un une
     al con del el es las lo los no para por se su una y
 """.split()
+# Listing the capitalised forms is far cheaper than lower-casing every word.
+STOP_WORD_FORMS = (*STOP_WORDS, *map(str.capitalize, STOP_WORDS))
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ def text_counts(rules: Iterable[Rule]) -> Column:
         counts = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_stop_words": F.size(F.filter(words, _is_stop_word)),
+            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(*STOP_WORD_FORMS))),
             "n_repeat_words": _words_in_repeated_triples(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
@@ -122,11 +124,6 @@ def _verdict(rules: Sequence[Rule]) -> Column:
     return let(text_counts(rules), judged)
 
 
-def _is_stop_word(word: Column) -> Column:
-    """Listing the capitalised forms is far cheaper than lower-casing every word."""
-    return word.isin([*STOP_WORDS, *map(str.capitalize, STOP_WORDS)])
-
-
 def _words_in_repeated_triples(words: Column) -> Column:
     """Sorting the three-word windows puts equal ones side by side, each with its position."""
     n_windows = F.size(words) - 2
