@@ -3,8 +3,8 @@
 Candidates must share a prefix token under each of several global token orders (Rong and others,
 "Efficient and Scalable Processing of String Similarity Join", 2013). The first order's prefixes
 are shuffled to find them, the other orders' prefixes thin them out, and only the sets that are
-left are fetched and compared. Equal sets take part once, as one node. Sets that share a prefix
-token with very many others form crowds, which are joined without listing their pairs.
+left are fetched and compared. Equal sets take part once, as one node. Sets that share much of
+their prefix with very many others form crowds, which are joined without listing their pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,7 +25,6 @@ from forgelake.llm.words import Words, shingles
 from forgelake.operators.graphs import connected_components
 from forgelake.operators.joins import lookup_join
 
-FREQUENCY_BITS = 22
 # Tokens of this frequency level are taken to be crowded without being gathered in one task.
 HOT_LEVEL = 8
 
@@ -38,12 +37,17 @@ def jaccard_join(
     threshold: float = 0.8,
     n_orders: int = 3,
     crowd_size: int = 32,
+    slack: float = 0.08,
+    frequency_bits: int = 22,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
     Words stand between ASCII white space, with A-Z in lower case. A set holds 64-bit hashes of the
-    distinct runs of `shingle_words` words; a shorter text is one run. `n_orders` and `crowd_size`
-    decide how links are found, and never which.
+    distinct runs of `shingle_words` words; a shorter text is one run.
+
+    The other options decide how links are found, and never which. A token in more than
+    `crowd_size` prefixes is crowded. Rare tokens are told from common ones by `2 ** frequency_bits`
+    counters; where a corpus is too large for those, more `slack` keeps its crowds small.
 
     Returns for each row `doc_id`, `n_shingles`, `component_id` (the smallest id that it reaches by
     links, its own included), `n_links` (the other rows that it is linked with), its `doc_key`, and
@@ -57,19 +61,19 @@ def jaccard_join(
         return shingles(Words(texts).hashes(), shingle_words).distinct()
 
     docs = keyed_texts(docs)
-    levels = frequency_levels(hashed_frequencies(docs, sets_of, FREQUENCY_BITS))
+    levels = frequency_levels(hashed_frequencies(docs, sets_of, frequency_bits))
     levels = docs.sparkSession.sparkContext.broadcast(levels)
-    filters = JaccardFilters(Fraction(threshold).limit_denominator(), n_orders, levels)
+    filters = JaccardFilters(Fraction(threshold).limit_denominator(), n_orders, slack, levels)
 
     profiles = _profiles(docs, sets_of, filters)
     nodes = profiles.where("size > 0").groupBy("digest", "size")
     nodes = nodes.agg(F.count("*").alias("copies"), F.min(F.struct("doc_key", "node")).alias("one"))
     nodes = stored(nodes.select("digest", "size", "copies", "one.*"), "nodes")
     sharing = stored(_prefix_sharing(profiles, nodes, filters, crowd_size), "prefix-sharing")
-    crowds = _components(sharing.where("dst < 0")).where("node >= 0").toDF("node", "crowd")
-    crowds = stored(crowds, "crowd-nodes")
-    pairs = stored(_candidates(sharing.where("dst >= 0"), profiles, crowds, n_orders), "pairs")
+    crowding = _crowding(sharing.where("dst < 0"))
+    pairs = stored(_candidates(sharing.where("dst >= 0"), profiles, crowding, n_orders), "pairs")
 
+    crowds = crowding.where("crowd IS NOT NULL").select("node", "crowd")
     paired = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     needed = nodes.join(paired.join(crowds, "node", "full"), "node").drop("digest")
     sets = stored(_with_shingles(stored(needed, "needed"), docs, sets_of), "sets")
@@ -108,45 +112,76 @@ def _prefix_sharing(
 ) -> DataFrame:
     """Nodes `src` and `dst` that pass the first order's prefix, length and position filters.
 
-    The nodes of a crowded token are each paired with the token instead, as a negative `dst`.
+    Each pair has the `count` of tokens on which it met, and the witnesses `needed`. The nodes of a
+    crowded token are paired with the token instead, as a negative `dst`, and come with the fewest
+    witnesses that any of their pairs needs.
     """
 
+    def with_tokens(token: np.ndarray, node: np.ndarray, size: np.ndarray, _) -> Columns:
+        return [node, ~token, filters.witnesses(filters.least_shared(size))]
+
     def pair_up(batches: Batches) -> Iterator[Columns]:
         held = np.zeros((4, 0), np.int64)
         for batch in batches:
             # With this overlap, a token that spans two batches is seen whole or seen to be crowded.
-            own = np.stack([column.to_numpy() for column in batch.columns])
-            token, node, size, remaining = held = np.hstack([held[:, -crowd_size:], own])
+            # What is seen twice counts twice, which can only let a pair through.
+            token, node, size, remaining = held = np.hstack([held[:, -crowd_size:], _matrix(batch)])
             starts = run_starts(token)
             sizes = np.diff(starts)
             is_crowded, rows = np.repeat(sizes > crowd_size, sizes), np.arange(len(token))
-            yield [node[is_crowded], ~token[is_crowded]]
+            yield with_tokens(*held[:, is_crowded])
+
             n_later = np.where(is_crowded, 0, np.repeat(starts[1:], sizes) - rows - 1)
-            one, other = np.repeat(rows, n_later), ranges(rows + 1, n_later)
-            most_shared = np.minimum(remaining[one], remaining[other])
-            passing = filters.are_similar(most_shared, size[one], size[other])
-            yield list(np.sort([node[one[passing]], node[other[passing]]], axis=0))
+            ends = np.stack([np.repeat(rows, n_later), ranges(rows + 1, n_later)])
+            smaller = size[ends].min(axis=0)
+            needed = filters.witnesses(smaller)
+            most_shared = np.minimum(needed - 1 + remaining[ends].min(axis=0), smaller)
+            passing = filters.are_similar(most_shared, *size[ends])
+            yield [*np.sort(node[ends[:, passing]], axis=0), needed[passing]]
+
+    def pass_on(batches: Batches) -> Iterator[Columns]:
+        return (with_tokens(*_matrix(batch)) for batch in batches)
 
     postings = (
         profiles.join(nodes, "node", "left_semi")
         .select("node", "size", F.posexplode("prefix_0").alias("position", "token"))
         .selectExpr("token", "node", "int(size)", "int(size - position) AS remaining")
     )
-    is_hot = F.col("token") >= HOT_LEVEL << RANK_BITS
+    is_hot, schema = F.col("token") >= HOT_LEVEL << RANK_BITS, "src long, dst long, needed long"
     gathered = postings.where(~is_hot).repartition("token").sortWithinPartitions("token")
-    hot = postings.where(is_hot).select("node", F.bitwise_not("token"))
-    return map_batches(gathered, pair_up, "src bigint, dst bigint").distinct().union(hot)
+    met = map_batches(gathered, pair_up, schema)
+    met = met.union(map_batches(postings.where(is_hot), pass_on, schema))
+    return met.groupBy("src", "dst", "needed").count()
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([column.to_numpy() for column in batch.columns])
+
+
+def _crowding(crowded: DataFrame) -> DataFrame:
+    """Each `node` that has crowded prefix tokens, with their number and perhaps its `crowd`.
+
+    A pair goes unseen only if all its witnesses are crowded. So only nodes with enough crowded
+    tokens for that join a crowd, together with all such nodes that share one of them.
+    """
+    counts = crowded.groupBy("src").agg(F.count("*").alias("n_crowded"))
+    crowds = _components(crowded.join(counts, "src").where("n_crowded >= needed"))
+    crowding = counts.toDF("node", "n_crowded").join(crowds.toDF("node", "crowd"), "node", "left")
+    return stored(crowding, "crowding")
 
 
 def _candidates(
-    pairs: DataFrame, profiles: DataFrame, crowds: DataFrame, n_orders: int
+    pairs: DataFrame, profiles: DataFrame, crowding: DataFrame, n_orders: int
 ) -> DataFrame:
-    """The pairs that share a prefix token under all other orders too, and are not in one crowd."""
+    """The pairs outside one crowd that can have their witnesses and pass all other orders too."""
+    unseen = "least(coalesce(src_end.n_crowded, 0), coalesce(dst_end.n_crowded, 0))"
+    pairs = _with_ends(pairs, crowding).where(f"count + {unseen} >= needed")
+    pairs = pairs.where("(src_end.crowd = dst_end.crowd) IS NOT TRUE").select("src", "dst")
     checks = [f"prefix_{order}" for order in range(1, n_orders)]
-    both = _with_ends(pairs, profiles.select("node", *checks).join(crowds, "node", "left"))
+    pairs = _with_ends(pairs, profiles.select("node", *checks))
     for name in checks:
-        both = both.where(F.arrays_overlap(f"src_end.{name}", f"dst_end.{name}"))
-    return both.where("(src_end.crowd = dst_end.crowd) IS NOT TRUE").select("src", "dst")
+        pairs = pairs.where(F.arrays_overlap(f"src_end.{name}", f"dst_end.{name}"))
+    return pairs.select("src", "dst")
 
 
 def _with_shingles(needed: DataFrame, docs: DataFrame, sets_of: SetsOf) -> DataFrame:
@@ -180,7 +215,7 @@ def _with_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add what is known of each pair's nodes. None has more pairs than its prefix allows."""
     packed = nodes.select("node", F.struct(*nodes.drop("node").columns))
     for end in ("src", "dst"):
-        pairs = pairs.join(packed.toDF(end, f"{end}_end"), end)
+        pairs = pairs.join(packed.toDF(end, f"{end}_end"), end, "left")
     return pairs
 
 

@@ -1,5 +1,6 @@
 """The filters and the verification of a Jaccard join, on the sets that one task holds."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,6 +16,7 @@ RANK_BITS = 56
 DENSE_SHARE = 256
 DENSE_COLUMNS = 1024
 SPARSE_PAIRS = 1 << 20
+FEWEST_WITNESSES = 3
 
 
 @dataclass(frozen=True)
@@ -25,27 +27,38 @@ class JaccardFilters:
     puts rare tokens first, going by `levels`, and each shuffles equally frequent ones differently.
     Sets that overlap by chance or by a common passage seldom pass under all of them.
 
-    The methods on sizes take NumPy arrays and Spark columns alike, and are exact.
+    The first order's prefix is longer by the share `slack` of the set, so that similar sets share
+    several of its tokens, their witnesses. A few common tokens in it can then be passed over.
     """
 
     threshold: Fraction
     n_orders: int
+    slack: float
     levels: Broadcast
 
     def are_similar(self, shared, size, other_size):
-        """Whether sets of two sizes that share so many tokens reach the threshold."""
+        """Whether sets that share so many tokens reach the threshold; for arrays or columns."""
         union = size + other_size - shared
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
-    def prefixes(self, sets: Ragged) -> list[Ragged]:
+    def least_shared(self, sizes: np.ndarray) -> np.ndarray:
+        """The fewest tokens that a set shares with a similar one, which has at least as many."""
+        return -(-sizes * self.threshold.numerator // self.threshold.denominator)
+
+    def witnesses(self, sizes: np.ndarray) -> np.ndarray:
+        """How many tokens a set's first prefix shares with that of a similar set no smaller."""
+        wanted = FEWEST_WITNESSES + (sizes * self.slack).astype(np.int64)
+        return np.minimum(wanted, self.least_shared(sizes))
+
+    def prefixes(self, sets: Ragged) -> Iterator[Ragged]:
         """Under each order, the ascending ranks of the first tokens of each set."""
-        levels = self.levels.value
+        levels, sizes = self.levels.value, sets.sizes
         level = levels[cell_of(sets.values, len(levels).bit_length() - 1)]
         leading = level.astype(np.uint64) << RANK_BITS
-        least_shared = -(-sets.sizes * self.threshold.numerator // self.threshold.denominator)
-        sizes = np.minimum(sets.sizes - least_shared + 1, sets.sizes)
-        hashes = (mix(sets.values, order) >> (64 - RANK_BITS) for order in range(self.n_orders))
-        return [sets.with_values(leading | own).sorted().heads(sizes) for own in hashes]
+        for order in range(self.n_orders):
+            ranks = sets.with_values(leading | mix(sets.values, order) >> (64 - RANK_BITS))
+            shared = np.minimum(sizes, 1) if order else self.witnesses(sizes)
+            yield ranks.sorted().heads(sizes - self.least_shared(sizes) + shared)
 
     def links(self, left: Ragged, right: Ragged) -> np.ndarray:
         """Whether each set on the left is similar to each on the right, as a matrix."""
