@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.operators.graphs import both_ways, modularity_communities
-from forgelake.operators.minhash import similar_pairs
 from forgelake.operators.overlap import overlapping_pairs, with_jaccard
+from forgelake.operators.similarity import similar_pairs
 from forgelake.sources.storage import materialize
 from forgelake.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def approx_similar_repos(
 ) -> DataFrame:
     """Pairs of repositories run by nearly the same people, without counting every overlap.
 
-    The similarities are exact, but a few in a thousand of the borderline pairs are missed.
+    Only repositories that share one of their rarest contributors are compared. That misses no pair.
     """
     pairs = similar_pairs(contributor_sets(spark, data_dir), threshold, min_contributors)
     return pairs.withColumnsRenamed(PAIR_NAMES)

@@ -3,8 +3,8 @@ from collections import Counter
 
 import pytest
 
-from forgelake.operators.minhash import similar_pairs
 from forgelake.operators.overlap import overlapping_pairs
+from forgelake.operators.similarity import candidate_pairs, similar_pairs
 from forgelake.sources.tables import literal_table
 from tests.support.compare import bag
 from tests.support.graphs import all_overlaps
@@ -45,14 +45,21 @@ def test_items_that_are_in_every_set_are_not_paired_up(spark):
     assert bag(overlapping_pairs(members, 3).selectExpr("b - a", "shared")) == {(1, 3): 50_000}
 
 
-@pytest.mark.parametrize("max_bucket", [1000, 3])
-def test_similar_pairs_are_nearly_all_found_and_never_wrong(members, sets, max_bucket):
+@pytest.mark.parametrize("threshold", [0.2, 0.4])
+def test_similar_pairs_are_exact(members, sets, threshold):
     expected = Counter(
         (a, b, similarity)
         for (a, b), (_, similarity) in all_overlaps(sets).items()
-        if similarity >= 0.4 and min(len(sets[a]), len(sets[b])) >= 5
+        if similarity >= threshold and min(len(sets[a]), len(sets[b])) >= 5
     )
-    found = bag(similar_pairs(members, threshold=0.4, min_size=5, max_bucket=max_bucket))
-    assert (71, 72, 1.0) in found
-    assert found <= expected
-    assert found.total() >= 0.95 * expected.total() > 20
+    assert bag(similar_pairs(members, threshold, min_size=5)) == expected
+    assert (71, 72, 1.0) in expected and expected.total() > 20
+
+
+@pytest.mark.parametrize("common", [3, 5])
+def test_items_that_are_in_every_set_make_no_candidates(spark, common):
+    """Sets of ten come in equal couples, and share nothing else but the common items."""
+    own = f"sequence(id DIV 2 * 10 + {common}, id DIV 2 * 10 + 9)"
+    items = f"explode(concat(sequence(-{common}, -1), {own})) AS item"
+    candidates = candidate_pairs(spark.range(50_000).selectExpr("id AS set_id", items), 0.4, 5)
+    assert bag(candidates.selectExpr("b - a")) == {(1,): 25_000}
