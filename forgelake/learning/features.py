@@ -7,20 +7,19 @@ to be scored cannot find its way into a feature.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.measures import or_zero
+from forgelake.functions.measures import or_zero, total
 from forgelake.operators.joins import lookup_join, measured
 from forgelake.sources.storage import materialize
 
 TRAIN_BEFORE = datetime(2025, 3, 1)
-# Few enough for a regression to be solved from sums that one pass over the rows gathers.
-MAX_TERMS = 1_000
 # A group's effect is shrunk as if the group had this many more rows of average outcome.
 PRIOR_ROWS = 5
+TERM_EFFECTS = ["term_effect", "clear_term_effect"]
 
 
 def words(text: Column | str) -> Column:
@@ -40,25 +39,47 @@ def with_group_effects(rows: DataFrame, keys: Sequence[str], mean_label: float)
     A row's own label is left out, or the model would learn to trust the feature too much. An
     unseen or null key has no effect. This gives one number per repository or author where one-hot
     columns would give the model a weight for each, and so a size that grows with the data.
-    The result is stored, because fitting and scoring read it several times.
     """
     deviation = F.col("label") - mean_label
     labelled = rows.where(F.isnotnull("label"))
-    others_sum = F.col("_sum") - or_zero(deviation)
-    others_count = F.col("_count") - F.isnotnull("label").cast("int")
+    others_sum, others_count = _without_own(deviation)
     effect = or_zero(others_sum / (others_count + PRIOR_ROWS))
+    joined = rows
     for key in keys:
         groups = labelled.groupBy(key).agg(F.sum(deviation), F.count("*"))
-        joined = lookup_join(rows, measured(groups.toDF(key, "_sum", "_count")), [key], "left")
-        rows = joined.withColumn(f"{key}_effect", effect).drop("_sum", "_count")
-    return materialize(rows, "features")
+        groups = measured(groups.toDF(key, "_sum", "_count"))
+        joined = lookup_join(joined, groups, [key], "left", weighed_on=rows)
+        joined = joined.withColumn(f"{key}_effect", effect).drop("_sum", "_count")
+    return joined
 
 
-def fit_with_terms(learner: Estimator, rows: DataFrame, numbers: Sequence[str]) -> PipelineModel:
-    """Fit to the labelled rows, on the named numeric columns and the most frequent `terms`."""
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="term_counts", vocabSize=MAX_TERMS),
-        VectorAssembler(inputCols=[*numbers, "term_counts"], outputCol="features"),
-        learner,
+def term_effects(rows: DataFrame, row_id: str, mean_label: float, spread: float) -> DataFrame:
+    """For each row, the sums of its `terms`' effects on the label, as `TERM_EFFECTS`.
+
+    A term's effect is that of the group of rows that have it. Its clear effect is only what
+    exceeds two standard errors, for labels with the standard deviation `spread`. The statistics
+    stay in a table, so every term counts, however rare it is and however many there are.
+    """
+    deviation = F.col("label") - mean_label
+    uses = rows.select(row_id, "label", F.explode_outer("terms").alias("term"))
+    terms = uses.dropna().groupBy("term").agg(F.sum(deviation), F.count("*"))
+    others_sum, others_count = _without_own(deviation)
+    beyond_noise = F.greatest(F.abs(others_sum) - 2 * spread * F.sqrt(others_count), F.lit(0))
+    effects = [
+        total(summed / (others_count + PRIOR_ROWS)).alias(name)
+        for name, summed in zip(TERM_EFFECTS, [others_sum, F.signum(others_sum) * beyond_noise])
     ]
-    return Pipeline(stages=stages).fit(rows.where(F.isnotnull("label")))
+    joined = lookup_join(uses, measured(terms.toDF("term", "_sum", "_count")), ["term"], "left")
+    return joined.groupBy(row_id).agg(*effects)
+
+
+def fit_and_apply(learner: Estimator, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Fit to the labelled rows on the named numeric columns, and add predictions to all rows."""
+    rows = materialize(rows, "features")
+    stages = [VectorAssembler(inputCols=list(numbers), outputCol="features"), learner]
+    return Pipeline(stages=stages).fit(rows.where(F.isnotnull("label"))).transform(rows)
+
+
+def _without_own(deviation: Column) -> tuple[Column, Column]:
+    """A group's `_sum` and `_count` of deviations, less that of the row itself."""
+    return F.col("_sum") - or_zero(deviation), F.col("_count") - deviation.isNotNull().cast("int")

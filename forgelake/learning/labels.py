@@ -1,21 +1,20 @@
 """Suggesting the kind of an issue from its title."""
 
+import math
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import utc_time
+from forgelake.functions.measures import total
 from forgelake.functions.text import split_list
 from forgelake.learning.features import TRAIN_BEFORE, words
 from forgelake.models.current import read_current
+from forgelake.operators.joins import lookup_join
 from forgelake.sources.storage import materialize
 
 ISSUE_KINDS = ["bug", "enhancement", "question", "documentation"]
-# The model has weights for this many of the most frequent words, which bounds its size.
-MAX_WORDS = 1 << 16
 
 
 def suggest_issue_labels(
@@ -41,20 +40,29 @@ def suggest_issue_labels(
     )
     examples = issues.where(F.isnotnull("taught_label"))
     others = issues.where(F.isnull("taught_label"))
-    return _with_suggestion(others, examples).select("issue_id", "known_label", "suggested_label")
-
-
-def _with_suggestion(issues: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add `suggested_label`. Without words or kinds to tell apart, it is the most frequent kind."""
-    by_frequency = examples.groupBy("taught_label").count().orderBy(F.desc("count"), "taught_label")
-    kinds = [kind for kind, _ in by_frequency.take(len(ISSUE_KINDS))] or ISSUE_KINDS[:1]
-    # Hashed words would leave many buckets empty, and smoothing those favours the largest kind.
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_WORDS)
-    word_counts = counter.fit(examples)
-    if len(kinds) < 2 or not word_counts.vocabulary:
-        return issues.withColumn("suggested_label", F.lit(kinds[0]))
-
-    label = F.array_position(F.lit(kinds), F.col("taught_label")) - 1
-    model = NaiveBayes().fit(word_counts.transform(examples).withColumn("label", label))
-    scored = model.transform(word_counts.transform(issues))
-    return scored.withColumn("suggested_label", F.lit(kinds)[F.col("prediction").cast("int")])
+    return _suggestions(others, examples)
+
+
+def _suggestions(issues: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each issue's likeliest kind. With no word that an example has, it is the most frequent one.
+
+    The model is a table of each word's count in each kind, which is joined to the titles.
+    """
+    by_kind = [F.count_if(F.col("taught_label") == kind).alias(kind) for kind in ISSUE_KINDS]
+    uses = examples.select("taught_label", F.explode("terms").alias("term"))
+    counts = materialize(uses.groupBy("term").agg(*by_kind), "word-counts")
+    n_examples = examples.agg(*by_kind).first()
+    n_words = counts.agg(F.count("*"), *(total(kind).alias(kind) for kind in ISSUE_KINDS)).first()
+
+    def candidate(kind: str) -> Column:
+        log_chance = F.log((F.col(kind) + 1) / max(n_words[kind] + n_words[0], 1))
+        # Decimals add up alike in any order, so equal titles get equal suggestions.
+        score = total(log_chance.cast("decimal(12, 9)")) + math.log1p(n_examples[kind])
+        return F.struct(F.lit(n_examples[kind] == 0), -score, F.lit(kind).alias("kind"))
+
+    titles = issues.select("issue_id", "known_label", F.explode_outer("terms").alias("term"))
+    return (
+        lookup_join(titles, counts, ["term"], "left")
+        .groupBy("issue_id", "known_label")
+        .agg(F.least(*map(candidate, ISSUE_KINDS))["kind"].alias("suggested_label"))
+    )

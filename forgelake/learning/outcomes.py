@@ -12,9 +12,11 @@ from forgelake.functions.dates import hours_between, utc_time
 from forgelake.functions.measures import lines_changed, or_zero
 from forgelake.functions.text import split_list
 from forgelake.learning.features import (
+    TERM_EFFECTS,
     TRAIN_BEFORE,
-    fit_with_terms,
+    fit_and_apply,
     log_count,
+    term_effects,
     with_group_effects,
     words,
 )
@@ -22,7 +24,7 @@ from forgelake.models.current import read_current
 from forgelake.sources.storage import materialize
 
 GROUPS = ("repo_id", "author_login")
-EFFECTS = [f"{key}_effect" for key in GROUPS]
+EFFECTS = [*(f"{key}_effect" for key in GROUPS), *TERM_EFFECTS]
 # Each iteration is a pass over the rows, so fitting ends once the loss moves less than this.
 TOLERANCE = 1e-3
 
@@ -58,11 +60,11 @@ def predict_pr_merge(
         ),
         "pull-requests",
     )
-    examples, mean, varies = _label_summary(rows)
-    if varies:
-        rows = with_group_effects(rows, GROUPS, mean)
+    examples, mean, spread = _label_summary(rows)
+    if spread:
+        rows = _with_effects(rows, "pr_id", mean, spread)
         learner = LogisticRegression(tol=TOLERANCE, **_penalty(examples))
-        rows = fit_with_terms(learner, rows, [*sizes, *EFFECTS]).transform(rows)
+        rows = fit_and_apply(learner, rows, [*sizes, *EFFECTS])
         probability = vector_to_array("probability")[1]
     else:
         probability = F.lit(0.5 if mean is None else mean)
@@ -97,11 +99,11 @@ def predict_issue_close_time(
         ),
         "issues",
     )
-    examples, mean, varies = _label_summary(rows)
-    if varies:
-        rows = with_group_effects(rows, GROUPS, mean)
+    examples, mean, spread = _label_summary(rows)
+    if spread:
+        rows = _with_effects(rows, "issue_id", mean, spread)
         learner = LinearRegression(solver="normal", **_penalty(examples))
-        rows = fit_with_terms(learner, rows, EFFECTS).transform(rows)
+        rows = fit_and_apply(learner, rows, EFFECTS)
         log_hours = F.greatest("prediction", F.lit(0.0))
     else:
         log_hours = F.lit(mean or 0.0)
@@ -110,12 +112,17 @@ def predict_issue_close_time(
     )
 
 
-def _label_summary(rows: DataFrame) -> tuple[int, float | None, bool | None]:
-    """The number and the mean of the labels, and whether they differ enough to learn from."""
-    varies = F.min("label") < F.max("label")
-    return tuple(rows.agg(F.count("label"), F.avg("label"), varies).first())
+def _label_summary(rows: DataFrame) -> tuple[int, float | None, float | None]:
+    """The number and the mean of the labels, and their standard deviation if they differ at all."""
+    spread = F.when(F.min("label") < F.max("label"), F.stddev_pop("label"))
+    return tuple(rows.agg(F.count("label"), F.avg("label"), spread).first())
+
+
+def _with_effects(rows: DataFrame, row_id: str, mean: float, spread: float) -> DataFrame:
+    grouped = with_group_effects(rows.drop("terms"), GROUPS, mean)
+    return grouped.join(term_effects(rows, row_id, mean, spread), row_id)
 
 
 def _penalty(examples: int) -> dict[str, float]:
-    """A lasso penalty at the level of sampling noise, which keeps uninformative words at zero."""
+    """A lasso penalty at the level of sampling noise, which keeps useless features at zero."""
     return {"regParam": examples**-0.5, "elasticNetParam": 1.0}

@@ -41,6 +41,7 @@ def recommend_repos(
         F.min(F.struct(-F.col("commits"), "repo_id"))["repo_id"].alias("home"),
         F.count("*").alias("repos"),
     )
+    authors = materialize(authors, "authors")
     readers = authors.select(
         "author_login",
         F.explode(F.array(F.col("home").cast("string"), F.lit(MOST_POPULAR))).alias("list"),

@@ -151,3 +151,29 @@ def test_the_forecast_does_not_see_the_weeks_that_it_predicts(spark, data_dir):
     forecast = forecast_weekly_commits(spark, data_dir(raw_commits=commits))
     assert bag(forecast, "repo_id", "actual_commits") == {(1, 0): 4, (2, 2): 1, (2, 0): 3}
     assert len(bag(forecast, "predicted_commits")) == 1
+
+
+def test_outcomes_are_learnt_from_any_of_many_rare_words(spark, data_dir):
+    def item(number):
+        opened, is_quick = EARLY if number < 18_000 else LATE, number % 2 == 0
+        closed = opened + timedelta(hours=1 if is_quick else 500)
+        return {"title": f"word{number % 6000}", "created_at": opened, "closed_at": closed}
+
+    numbers = range(24_000)
+    merges = [pull_request(n, **item(n), merged_at=None if n % 2 else LATE) for n in numbers]
+    data = data_dir(raw_pull_requests=merges, raw_issues=[issue(n, **item(n)) for n in numbers])
+    merging = predict_pr_merge(spark, data).selectExpr("was_merged = (merge_probability > 0.5)")
+    closing = predict_issue_close_time(spark, data)
+    closing = closing.selectExpr("(hours_to_close > 30) = (predicted_hours > 30)")
+    assert bag(merging) == bag(closing) == {(True,): 6000}
+
+
+def test_a_label_is_suggested_from_any_of_many_rare_words(spark, data_dir):
+    def title(number, size):
+        return " ".join(f"w{number}x{place}" for place in range(size))
+
+    kinds = ["bug", "question"] * 1000
+    taught = [issue(n, title=title(n, 50), labels=kinds[n], created_at=EARLY) for n in range(2000)]
+    asked = [issue(-1 - n, title=title(n, 1), labels=kinds[n]) for n in range(2000)]
+    found = suggest_issue_labels(spark, data_dir(raw_issues=taught + asked))
+    assert bag(found.selectExpr("known_label = suggested_label")) == {(True,): 2000}
