@@ -2,36 +2,33 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StructType
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 
 def parse_object(text: Column | str, schema: StructType | MapType) -> Column:
     """Generator of one row: the text read as `schema`, or null unless it is one JSON object.
 
     On its own, `from_json` ignores whatever follows the first object and returns what it could
-    read of a damaged one. Parsed as the only element of a list in an outer object, both cases
-    become errors. As a generator the result is computed once per row; as a plain column, the
+    read of a damaged one. So the text is parsed as the first of two elements of a list. The second
+    holds the text's hash, which the text cannot hold itself, and is reached only if the text is
+    exactly one value. As a generator the result is computed once per row; as a plain column, the
     optimizer would repeat the parse in every filter that refers to it.
     """
-    outer = (
-        StructType()
-        .add("records", ArrayType(schema))
-        .add("complete", BooleanType())
-        .add("damage", StringType())
-    )
-    wrapped = F.concat(F.lit('{"records":['), text, F.lit('],"complete":true}'))
+    is_struct = isinstance(schema, StructType)
+    element = StructType(list(schema)).add(_SEAL, LongType()) if is_struct else schema
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
 
     def only_record(parsed: Column) -> Column:
-        intact = parsed["damage"].isNull() & parsed["complete"]
-        return F.when(intact & (F.size(parsed["records"]) == 1), F.get(parsed["records"], 0))
+        intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL].try_cast("bigint") == seal)
+        record = F.get(parsed, 0)
+        return F.when(intact, record.dropFields(_SEAL) if is_struct else record)
 
-    return F.explode_outer(F.transform(F.array(F.from_json(wrapped, outer, _STRICT)), only_record))
+    parsed = F.from_json(sealed, ArrayType(element), _STRICT)
+    return F.explode_outer(F.transform(F.array(parsed), only_record))
 
 
 def default_if_missing(field: Column, data_type: str, default: int | str) -> Column:

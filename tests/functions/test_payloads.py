@@ -21,6 +21,7 @@ def test_anything_but_one_complete_object_is_null(evaluate):
     texts = [
         *['{"id": 7', '{"id": 7, "x": [{"y": 1}', '{"id": 7} tail', '{"id": 7}, {"id": 8}'],
         *["{'id': 7}", '{"id": 7,}', '{"id": 7, "x": NaN}', '[{"id": 7}]'],
+        *['{"id": 7}],"x":[1', '{"id": 7}],"complete":true} <html>', '{"id": 7},{"_seal":0}] x'],
         *["[]", "null", "7", '"text"', "<html></html>", " ", "", None],
     ]
     assert evaluate(parse_object("a", RECORD), "a string", texts) == dict.fromkeys(texts)
