@@ -124,25 +124,36 @@ def ingest_outcome_by_repo(
 
 
 def fetch_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from the page numbers which repositories' lists were fetched in full.
+    """Tell from their pages which repositories' lists were fetched in full.
 
-    The service answers in numbered pages, and a page that is not full is the last. A list has
-    `gaps` if a number before its last page is absent, and is `open_ended` if its last page is
-    full, since the fetcher may then have stopped at its page cap. Otherwise it is `complete`.
+    The service answers in numbered pages, and only the last may be short. A list has `gaps` if a
+    page before its last is absent or short, and is `open_ended` if its last page is full, since
+    the fetcher may then have stopped at its page cap. Otherwise it is `complete`.
+
+    A record that was fetched twice counts once on its page. Records are told apart by their id,
+    hash or login, and those without one by their whole payload.
     """
     fetched = {
         entity.name: read_table(spark, data_dir, entity.api_table) for entity in ACTIVITY_ENTITIES
     }
-    pages = union_tagged(fetched, "entity").groupBy("entity", "requested_name", "page").count()
-    missing_pages = F.greatest(F.max("page"), F.lit(0)) - F.count_if(F.col("page") > 0)
+    keys = parse_object("payload", struct_of(sha=TEXT, id=TEXT, login=TEXT))
+    identity = F.coalesce("keys.sha", "keys.id", "keys.login", F.md5(F.concat_ws("", "payload")))
+    pages = (
+        union_tagged(fetched, "entity")
+        .select("*", keys.alias("keys"))
+        .groupBy("entity", "requested_name", "page")
+        .agg(F.count_distinct(identity).alias("records"))
+    )
+    is_numbered, is_short = F.col("page") > 0, F.col("records") < RECORDS_PER_PAGE
     lists = pages.groupBy("entity", "requested_name").agg(
-        F.sum("count").alias("records"),
+        F.sum("records").alias("records"),
         F.max("page").alias("last_page"),
-        missing_pages.alias("missing_pages"),
-        F.max_by("count", "page").alias("last_page_records"),
+        (F.greatest(F.max("page"), F.lit(0)) - F.count_if(is_numbered)).alias("missing_pages"),
+        (F.count_if(is_short) - F.max_by(is_short, "page").cast("int")).alias("short_pages"),
+        F.max_by("records", "page").alias("last_page_records"),
     )
     status = (
-        F.when(F.col("missing_pages") > 0, "gaps")
+        F.when(F.col("missing_pages") + F.col("short_pages") > 0, "gaps")
         .when(F.col("last_page_records") >= RECORDS_PER_PAGE, "open_ended")
         .otherwise("complete")
     )

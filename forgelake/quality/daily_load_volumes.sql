@@ -8,9 +8,9 @@ WITH landed AS (
 calendar AS (
     SELECT
         table_name,
-        unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
-    FROM landed
-    GROUP BY table_name
+        unnest(generate_series(min(load_date), last_day, INTERVAL 1 DAY))::DATE AS load_date
+    FROM landed, (SELECT max(load_date) AS last_day FROM landed)
+    GROUP BY table_name, last_day
 ),
 days AS (
     SELECT table_name, load_date, count(one) AS row_count
@@ -24,8 +24,8 @@ SELECT
     CASE
         WHEN ifnull(usual_rows, 0) = 0 THEN 'unrated'
         WHEN days.row_count = 0 THEN 'missing'
-        WHEN days.row_count * 3 < usual_rows THEN 'low'
-        WHEN days.row_count > usual_rows * 3 THEN 'high'
+        WHEN days.row_count * 1.5 < usual_rows THEN 'low'
+        WHEN days.row_count > usual_rows * 1.5 THEN 'high'
         ELSE 'usual'
     END AS status
 FROM days

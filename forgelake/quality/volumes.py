@@ -1,17 +1,24 @@
 """Watching the size of the daily loads."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.measures import or_zero
 from forgelake.operators.frames import union_tagged
+from forgelake.sources.storage import materialize
 from forgelake.sources.tables import read_raw_tables
 
 WEEKS_COMPARED = 4
 
 
-def daily_load_volumes(spark: SparkSession, data_dir: str, tolerance: float = 3.0) -> DataFrame:
-    """Rate the rows that each raw table received on every day from its first load to its last.
+def daily_load_volumes(
+    spark: SparkSession, data_dir: str, tolerance: float = 1.5, last_day: date | None = None
+) -> DataFrame:
+    """Rate the rows that each raw table received on every day from its first load to `last_day`.
+
+    That is by default the day of the last load of any table, so a table that stopped shows up.
 
     A load that skips failed repositories still ends well, and only its size gives it away. The
     yardstick is the mean of the same weekday in the four weeks before. A day is `missing` if it
@@ -23,10 +30,13 @@ def daily_load_volumes(spark: SparkSession, data_dir: str, tolerance: float = 3.
         for name, rows in read_raw_tables(spark, data_dir).items()
     }
     loads = union_tagged(days, "table_name").groupBy("table_name", "load_date").count()
+    loads = materialize(loads, "loads")
+    last_day = F.lit(last_day or loads.agg(F.max("load_date")).first()[0]).cast("date")
 
     next_load = F.lead("load_date").over(Window.partitionBy("table_name").orderBy("load_date"))
     calendar = (
-        loads.withColumn("until", F.coalesce(F.date_sub(next_load, 1), "load_date"))
+        loads.where(F.col("load_date") <= last_day)
+        .withColumn("until", F.coalesce(F.date_sub(next_load, 1), last_day))
         .withColumn("day", F.explode(F.sequence("load_date", "until")))
         .select(
             "table_name",

@@ -1,6 +1,12 @@
-from forgelake.ingest.audits import fetch_page_audit, ingest_outcome_by_repo, lookup_misses
+from forgelake.ingest.audits import (
+    fetch_page_audit,
+    ingest_outcome_by_repo,
+    ingest_rejects,
+    lookup_misses,
+)
 from forgelake.ingest.cursors import fetch_cursors
 from forgelake.ingest.drift import payload_key_coverage
+from forgelake.ingest.entities import ENTITIES
 from forgelake.ingest.recovery import recover_skipped_records
 from forgelake.sources.tables import read_table
 from tests.support.compare import bag, by_key
@@ -48,17 +54,33 @@ def test_one_bad_record_fails_its_own_repository_and_no_other(spark, data_dir, w
     assert by_key(written, "issue_id", "repo_id") == {10: 1}
 
 
-def test_page_numbers_show_whether_a_list_is_whole(spark, data_dir):
-    pages = [(1, 1)] * 100 + [(1, 2), (2, 1), (2, 4)] + [(3, 1)] * 100
-    records = [fetched(n, {}, repo_id, page=page) for n, (repo_id, page) in enumerate(pages)]
+def test_pages_show_whether_a_list_is_whole(spark, data_dir):
+    pages = [(1, 1, 100), (1, 2, 1), (2, 1, 100), (2, 4, 1), (3, 1, 100)]
+    pages += [(4, 1, 3), (4, 2, 1), (5, 1, 50), (5, 1, 50)]
+    records = [
+        fetched(1000 * attempt + n, {"sha": f"{page}-{n}", "attempt": attempt}, repo_id, page=page)
+        for attempt, (repo_id, page, size) in enumerate(pages)
+        for n in range(size)
+    ]
     audit = fetch_page_audit(spark, data_dir(api_commits=records))
-    assert by_key(audit, "requested_name", "status", "missing_pages") == {
-        repo_name(1): ("complete", 0),
-        repo_name(2): ("gaps", 2),
-        repo_name(3): ("open_ended", 0),
+    assert by_key(audit, "requested_name", "status", "missing_pages", "short_pages") == {
+        repo_name(1): ("complete", 0, 0),
+        repo_name(2): ("gaps", 2, 0),
+        repo_name(3): ("open_ended", 0, 0),
+        repo_name(4): ("gaps", 0, 1),
+        repo_name(5): ("complete", 0, 0),
     }
 
 
+def test_a_payload_that_closes_its_own_brackets_is_rejected_by_every_ingest(spark, data_dir):
+    # Damaged on purpose: these payloads are made up for the test.
+    record = '{"id": 1, "number": 1, "sha": "a", "full_name": "a/b"}'
+    records = [fetched(1, record + '],"x":[1'), fetched(2, record + '],"complete":true} <html>')]
+    tables = {entity.api_table: records for entity in ENTITIES}
+    data = data_dir(tracked_repos=tracked(repo_name(1)), raw_repos=[repo(1)], **tables)
+    assert bag(ingest_rejects(spark, data), "reason") == {("bad_json",): 10}
+
+
 def test_records_of_a_renamed_repository_are_recovered_under_its_id(spark, data_dir, work_dir):
     data = data_dir(
         tracked_repos=tracked(*map(repo_name, [1, 2, 3])),

@@ -92,3 +92,25 @@ def test_a_load_is_rated_against_the_same_weekday_before(spark, data_dir):
     rated = [row.status for row in sorted(daily_load_volumes(spark, data).collect())]
     assert rated[::7] == ["unrated", "usual", "missing", "low", "high"]
     assert rated.count("unrated") == 25
+
+
+def test_a_doubled_load_a_halved_load_and_a_table_that_stopped_stand_out(spark, data_dir):
+    def weekly(row, *sizes):
+        weeks = [week for week, size in enumerate(sizes) for _ in range(size)]
+        return [{**row, "ingested_at": JAN + timedelta(weeks=week)} for week in weeks]
+
+    data = data_dir(
+        raw_commits=weekly(commit("a"), 10, 10, 20),
+        raw_issues=weekly(issue(1), 10, 10, 5),
+        raw_pull_requests=weekly(pull_request(1), 10, 10),
+        raw_repos=weekly(repo(), 10, 10, 12),
+    )
+    rated = daily_load_volumes(spark, data).where("load_date = '2025-01-15'")
+    assert by_key(rated, "table_name", "status") == {
+        "raw_commits": "high",
+        "raw_issues": "low",
+        "raw_pull_requests": "missing",
+        "raw_repos": "usual",
+    }
+    later = daily_load_volumes(spark, data, last_day=at("2025-01-22").date())
+    assert bag(later.where("load_date = '2025-01-22'"), "status") == {("missing",): 4}
