@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import find_hot_keys, lookup_join, salted_join
+from forgelake.operators.joins import find_hot_keys, lookup_join, measured, salted_join
 from forgelake.sources.storage import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -38,19 +38,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         least = F.min(F.least(_in_hash_order("src"), _in_hash_order("dst")))["node"]
         chosen = links.groupBy(F.col("src").alias("node")).agg(least.alias("leader"))
+        chosen = measured(chosen)
         # Going on to the leader's own choice about halves the number of steps.
         steps.append(materialize(_renamed(chosen, "leader", chosen), "merges"))
         links = materialize(_relinked(links, steps[-1]).where("src != dst").distinct(), "links")
     return _groups(nodes, steps).select("node", F.col("least_node").alias("component"))
 
 
-def modularity_communities(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+def modularity_communities(links: DataFrame) -> DataFrame:
     """Divide the nodes of links with a `weight` into communities, by greedy merging.
 
     Returns `node`, `community` (its least node) and `community_size`. In every step each community
     picks the neighbour whose union with it raises modularity most. It joins that neighbour if the
-    neighbour is heavier and stays put itself, so every community remains connected. This ends once
-    a step gains less than `tolerance`. The result does not depend on the order of the rows.
+    neighbour ranks higher and stays put itself, so every community remains connected. Ranks go by
+    the magnitude of the weight and then by a hash that changes with each step. So a steady share
+    of the communities merges in every step, even along a chain. This ends when no union would
+    raise modularity. The result does not depend on the order of the rows.
     """
     units = F.ceil(F.col("weight") / WEIGHT_UNIT)
     links = materialize(both_ways(links).withColumn("weight", units), "links")
@@ -58,10 +61,10 @@ def modularity_communities(links: DataFrame, tolerance: float = 1e-3) -> DataFra
     total_weight = links.agg(F.sum("weight")).first()[0]
     steps = []
     while total_weight:
-        merges = materialize(_best_merges(links, total_weight), "merges")
-        steps.append(merges.drop("gain"))
-        if (merges.agg(F.sum("gain")).first()[0] or 0) < tolerance:
+        merges = materialize(_best_merges(links, total_weight, len(steps)), "merges")
+        if merges.isEmpty():
             break
+        steps.append(merges)
         merged = _relinked(links, steps[-1]).groupBy("src", "dst")
         links = materialize(merged.agg(F.sum("weight").alias("weight")), "links")
     return _groups(nodes, steps).toDF("node", "community", "community_size")
@@ -95,20 +98,25 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return nodes.join(scores, "id").select("node", "score")
 
 
-def _best_merges(links: DataFrame, total_weight: int) -> DataFrame:
-    """The communities that move in this step: `node`, its `leader`, and the modularity `gain`."""
+def _best_merges(links: DataFrame, total_weight: int, step: int) -> DataFrame:
+    """The communities that move in this step: each `node` with its `leader`."""
+
+    def rank(end: str) -> Column:
+        magnitude = F.floor(F.log2(f"{end}_strength"))
+        return F.struct(magnitude, F.xxhash64(end, F.lit(step)), F.col(end).alias("node"))
+
     strengths = links.groupBy("src").agg(F.sum("weight").cast("double"))
     between = links.where("src != dst")
     for end in ("src", "dst"):
-        between = lookup_join(between, strengths.toDF(end, f"{end}_strength"), [end])
-    expected = F.col("src_strength") * F.col("dst_strength") / total_weight
-    gain = ((F.col("weight") - expected) * 2 / total_weight).alias("gain")
-    heavier = F.struct("dst_strength", "dst") > F.struct("src_strength", "src")
+        own = strengths.toDF(end, f"{end}_strength")
+        between = lookup_join(between, own, [end], weighed_on=links)
+    gain = F.col("weight") - F.col("src_strength") * F.col("dst_strength") / total_weight
+    choice = F.struct(gain.alias("gain"), "dst", (rank("dst") > rank("src")).alias("ranks_higher"))
     willing = materialize(
         between.groupBy(F.col("src").alias("node"))
-        .agg(F.max(F.struct(gain, "dst", heavier.alias("is_heavier"))).alias("best"))
-        .where("best.gain > 0 AND best.is_heavier")
-        .select("node", F.col("best.dst").alias("leader"), "best.gain"),
+        .agg(F.max(choice).alias("best"))
+        .where("best.gain > 0 AND best.ranks_higher")
+        .select("node", F.col("best.dst").alias("leader")),
         "choices",
     )
     return lookup_join(willing, willing.select("node").toDF("leader"), ["leader"], "left_anti")
@@ -118,14 +126,17 @@ def _in_hash_order(node: str) -> Column:
     return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("node"))
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _renamed(
+    rows: DataFrame, column: str, merges: DataFrame, weighed_on: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in a column by their leaders. A node without one keeps its name."""
-    joined = lookup_join(rows, merges.toDF(column, "_leader"), [column], "left")
+    leaders = merges.toDF(column, "_leader")
+    joined = lookup_join(rows, leaders, [column], "left", weighed_on=weighed_on)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def _relinked(links: DataFrame, merges: DataFrame) -> DataFrame:
-    return _renamed(_renamed(links, "src", merges), "dst", merges)
+    return _renamed(_renamed(links, "src", merges), "dst", merges, weighed_on=links)
 
 
 def _groups(nodes: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:

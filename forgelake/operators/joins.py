@@ -1,5 +1,6 @@
 """Joining many rows to a lookup table when one key may hold a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ ROWS_PER_SLICE = 100_000
 SAMPLED_PER_SLICE = 100
 MAX_SLICES = 10_000
 MAX_HOT_KEYS = 10_000
+# A key filter has at most this many 64-bit words, so it is always safe to broadcast.
+FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,6 +32,12 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows, "lookup")
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read twice: stored, unless their plan has no shuffle."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return materialize(rows, "rows") if re.search(r"\bExchange \w*[pP]artition", plan) else rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -44,14 +53,17 @@ def lookup_join(
     a join whose lookup side is an aggregate on the join key, which is the usual case here.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. The columns of `rows` stay in front.
-    `weighed_on` has the same keys as `rows` and is cheaper to search for hot ones.
+    `weighed_on` has the same keys as `rows` and is cheaper to search for hot ones. Without it,
+    rows that come out of a shuffle are stored before they are searched, so none runs twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps no unmatched lookup rows, so it cannot be {how!r}")
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        hot = find_hot_keys(rows if weighed_on is None else weighed_on, keys, rows_per_slice)
+        if weighed_on is None:
+            weighed_on = rows = computed_once(rows)
+        hot = find_hot_keys(weighed_on, keys, rows_per_slice)
         joined = salted_join(rows, lookup, keys, hot, how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
@@ -59,14 +71,33 @@ def lookup_join(
 def tally_join(
     tallies: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A `lookup_join` for rows that are the result of a large aggregation.
+    """A `lookup_join` of a large aggregate, with a lookup that is worth measuring first."""
+    return lookup_join(tallies, measured(lookup), keys, how)
+
+
+def sparse_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` in which few rows find a match, and only about those are ever shuffled.
 
-    If their keys have to be weighed, they are stored first, so that the aggregation runs once.
+    A lookup that is too large to broadcast is hashed into a bitmap of bounded size. Rows whose bit
+    is not set have no match, and go around the join. Keys must have the same types on both sides.
     """
     lookup = measured(lookup)
-    if not fits_broadcast(lookup):
-        tallies = materialize(tallies, "tallies")
-    return lookup_join(tallies, lookup, keys, how)
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, keys, how)
+    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(FILTER_WORDS))
+    place = F.xxhash64(*keys).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(materialize(bitmap, "key-filter"))
+    marked = computed_once(rows).join(bitmap, word == F.col("_word"), "left")
+    may_match = F.getbit("_bits", place).eqNullSafe(1)
+    joined = lookup_join(marked.where(may_match).select(*rows.columns), lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    unmatched = marked.where(~may_match).select(*rows.columns)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def find_hot_keys(

@@ -4,10 +4,11 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from forgelake.operators import graphs
 from forgelake.operators.graphs import connected_components, modularity_communities, page_rank
 from forgelake.sources.tables import literal_table
 from tests.support.compare import by_key
-from tests.support.graphs import components
+from tests.support.graphs import components, modularity
 
 WEIGHTED = "src long, dst long, weight double"
 
@@ -43,3 +44,19 @@ def test_cliques_on_a_ring_of_weak_links_become_communities(spark):
     assert by_key(found, "node", "community", "community_size") == {
         node: (node - node % 5, 5) for node in range(20)
     }
+
+
+def test_a_long_chain_is_divided_well_in_few_steps(spark, monkeypatch):
+    best_merges, steps = graphs._best_merges, []
+
+    def counting(links, total_weight, step):
+        steps.append(step)
+        return best_merges(links, total_weight, step)
+
+    monkeypatch.setattr(graphs, "_best_merges", counting)
+    chain = dict.fromkeys(pairwise(range(5000)), 1.0)
+    links = literal_table(spark, [(*link, 1.0) for link in chain], WEIGHTED)
+    community = by_key(modularity_communities(links), "node", "community")
+    assert modularity(chain, community) > 0.95
+    assert len(steps) <= 2 * np.log2(5000)
+    assert all(community[b] in (community[a], b) for a, b in chain)

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import find_hot_keys, fits_broadcast, lookup_join, measured
+from forgelake.operators.joins import (
+    find_hot_keys,
+    fits_broadcast,
+    lookup_join,
+    measured,
+    sparse_lookup_join,
+)
 from forgelake.session import session_options
 from forgelake.sources.tables import literal_table
 from tests.support.compare import bag
@@ -29,6 +35,12 @@ def test_a_salted_join_returns_what_a_plain_one_does(no_broadcast, rows, lookup,
     assert bag(joined) == bag(rows.join(lookup, "key", how), *joined.columns)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_returns_what_a_plain_one_does(no_broadcast, rows, lookup, how):
+    joined = sparse_lookup_join(rows, lookup, ["key"], how)
+    assert bag(joined) == bag(rows.join(lookup, "key", how), *joined.columns)
+
+
 def test_copies_of_a_hot_row_are_spread_over_tasks(spark, no_broadcast, rows, lookup):
     options = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with session_options(spark, options):
