@@ -1,6 +1,7 @@
 """Keeping the repository rollup current from the rows ingested since the last run."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from forgelake.functions.dates import utc_time
 from forgelake.functions.measures import total
 from forgelake.models.aggregates import issue_tallies, pull_request_tallies, repo_activity_from
 from forgelake.models.registry import plan_model
-from forgelake.models.staging import rename, stage_pull_requests
+from forgelake.models.staging import STAGED_COLUMNS, rename
 from forgelake.operators.frames import union_all, union_tagged
-from forgelake.operators.joins import lookup_join, measured
+from forgelake.operators.ranking import latest_per_key
 from forgelake.session import in_parallel
-from forgelake.sources.storage import materialize
-from forgelake.sources.tables import literal_table, read_table
+from forgelake.sources.storage import materialize, scratch_scope
+from forgelake.sources.tables import list_table_files, literal_table, read_table_files
 from forgelake.sources.versioned import AppendTable, KeyedTable
 from forgelake.sources.workspace import Workspace
 
@@ -28,11 +29,11 @@ PR_SUMS = ("prs", "merged", "timed_merges", "merge_hours", "sized_prs", "lines")
 ISSUE_SUMS = ("issues", "closed", "timed_closes", "close_hours")
 SUMS = (*COMMIT_SUMS, *PR_SUMS, *ISSUE_SUMS)
 
-MARKS = "source string, ingested_through timestamp_ntz"
+PROGRESS = "source string, ingested_through timestamp_ntz, file string, size bigint"
 AUTHORS = "repo_id bigint, repo_full_name string, author_login string"
 PULL_REQUESTS = (
     "pr_id bigint, repo_id bigint, pr_created_at timestamp_ntz, pr_merged_at timestamp_ntz, "
-    "lines_added int, lines_deleted int"
+    "lines_added int, lines_deleted int, ingested_at timestamp_ntz, record_id bigint"
 )
 TALLIES = (
     "repo_id bigint, repo_full_name string, first_commit_at timestamp_ntz, "
@@ -40,17 +41,26 @@ TALLIES = (
 )
 
 
+@dataclass(frozen=True)
+class Progress:
+    """The rows taken in from each source: those of its `files` (with sizes) up to its mark."""
+
+    files: dict[str, dict[str, int]]
+    marks: dict[str, datetime]
+
+
 class ActivityRollup:
     """The stored `agg_repo_activity`, and what it takes to update it.
 
-    - `marks`: for each run, the greatest `ingested_at` that it takes from each source.
+    - `progress`: for each run and source, its new files and the greatest `ingested_at` it takes.
     - `authors`: who has been counted where, so that nobody is counted twice.
     - `pull_requests`: the share of each one's latest version, to take back when another comes.
     - `tallies`: sums per repository; one row per name for commits, a nameless one for the rest.
 
-    Run n writes version n of each table, `marks` first and `rollup` last. A run that stopped in
-    between is finished, over the same rows, before the next one starts. Rows must reach a source
-    in the order of their `ingested_at`, and `raw_repos` is taken to stay as it is.
+    Run n writes version n of each table, `progress` first and `rollup` last. A run that stopped in
+    between is finished, over the same rows, before the next one starts. The rows of a new file
+    count whatever their `ingested_at`. A file that is gone or rewritten is an error, since its
+    rows cannot be taken back, and `raw_repos` is taken to stay as it is.
     """
 
     def __init__(self, data_dir: str, workspace: Workspace):
@@ -61,8 +71,8 @@ class ActivityRollup:
         def state(name: str) -> str:
             return workspace.path("state", "repo_activity", name)
 
-        self.marks = AppendTable(spark, state("marks"), MARKS)
-        self.authors = AppendTable(spark, state("authors"), AUTHORS)
+        self.progress = AppendTable(spark, state("progress"), PROGRESS)
+        self.authors = KeyedTable(spark, state("authors"), AUTHORS, [*NAMED_REPO, "author_login"])
         self.pull_requests = KeyedTable(spark, state("pull_requests"), PULL_REQUESTS, ["pr_id"])
         self.tallies = KeyedTable(spark, state("tallies"), TALLIES, ["repo_id"])
         self.rollup = KeyedTable(
@@ -75,37 +85,53 @@ class ActivityRollup:
     def update(self, before: datetime | None = None) -> None:
         """Take in the new rows, or those ingested before a time. With none, nothing is written."""
         run = max(self.rollup.versions(), default=-1) + 1
-        if self.marks.has(run):
-            self._apply(run, self._stored_marks(run - 1), self._stored_marks(run))
+        if self.progress.has(run):
+            self._apply(run)
             run += 1
-        reached = self._stored_marks(run - 1)
-        newest = self._newest_rows(reached, before)
-        if newest:
-            target = {**reached, **newest}
-            self.marks.append(literal_table(self.spark, target.items(), MARKS).coalesce(1), run)
-            self._apply(run, reached, target)
-
-    def _stored_marks(self, run: int) -> dict[str, datetime]:
-        return dict(self.marks.read_versions([run]).drop("version").collect()) if run >= 0 else {}
-
-    def _rows_after(self, source: str, reached: dict[str, datetime]) -> DataFrame:
-        rows = read_table(self.spark, self.data_dir, source)
-        if source not in reached:
-            return rows
-        return rows.where(F.col("ingested_at") > utc_time(reached[source]))
-
-    def _newest_rows(
-        self, reached: dict[str, datetime], before: datetime | None
-    ) -> dict[str, datetime]:
-        """The greatest `ingested_at` of each source that has rows to take in."""
-        times = {name: self._rows_after(name, reached).select("ingested_at") for name in SOURCES}
-        waiting = union_tagged(times, "source")
+        reached = self._progress_before(run)
+        files = {source: list_table_files(self.spark, self.data_dir, source) for source in SOURCES}
+        unread = {name: self._rows_after(name, reached, files[name]) for name in SOURCES}
+        waiting = union_tagged(unread, "source")
         if before is not None:
             waiting = waiting.where(F.col("ingested_at") < utc_time(before))
-        return dict(waiting.groupBy("source").agg(F.max("ingested_at")).collect())
+        newest = waiting.groupBy("source").agg(F.max("ingested_at")).collect()
+        if newest:
+            entries = [(source, mark, None, None) for source, mark in newest] + [
+                (source, None, *file)
+                for source in SOURCES
+                for file in files[source].items() - reached.files[source].items()
+            ]
+            self.progress.append(literal_table(self.spark, entries, PROGRESS).coalesce(1), run)
+            self._apply(run)
+
+    def _progress_before(self, run: int) -> Progress:
+        progress = Progress({source: {} for source in SOURCES}, {})
+        for source, mark, file, size in self.progress.read(before=run).collect():
+            if file is None:
+                progress.marks[source] = max(mark, progress.marks.get(source, mark))
+            else:
+                progress.files[source][file] = size
+        return progress
+
+    def _rows_after(self, source: str, reached: Progress, files: dict[str, int]) -> DataFrame:
+        """The rows of some files that have not been taken in yet."""
+        known = reached.files[source]
+        if lost := sorted(known.items() - files.items()):
+            raise ValueError(f"{lost[0][0]} is gone or rewritten; start in a new work folder")
+        old, new = (
+            read_table_files(self.spark, self.data_dir, source, sorted(names))
+            for names in (known, files.keys() - known)
+        )
+        if source in reached.marks:
+            old = old.where(F.col("ingested_at") > utc_time(reached.marks[source]))
+        return old.union(new)
+
+    def _apply(self, run: int) -> None:
+        with scratch_scope(self.spark):
+            self._add_rows(run, self._progress_before(run), self._progress_before(run + 1))
 
-    def _apply(self, run: int, reached: dict[str, datetime], target: dict[str, datetime]) -> None:
-        """Add the rows between two sets of marks to the repositories that they belong to."""
+    def _add_rows(self, run: int, reached: Progress, target: Progress) -> None:
+        """Add the rows between two points of progress to the repositories that they belong to."""
         tally = {
             "raw_commits": lambda rows: self._commit_changes(rows, run),
             "raw_pull_requests": lambda rows: self._pull_request_changes(rows, run),
@@ -113,10 +139,11 @@ class ActivityRollup:
         }
 
         def changes_from(source: str) -> DataFrame:
-            in_run = F.col("ingested_at") <= utc_time(target[source])
-            return tally[source](self._rows_after(source, reached).where(in_run))
+            rows = self._rows_after(source, reached, target.files[source])
+            return tally[source](rows.where(F.col("ingested_at") <= utc_time(target.marks[source])))
 
-        changes = materialize(union_all(in_parallel(self.spark, changes_from, target)), "changes")
+        changes = union_all(in_parallel(self.spark, changes_from, target.marks))
+        changes = materialize(changes, "changes")
         tallies = (
             union_all([self.tallies.read(before=run, matching=changes), changes])
             .groupBy(*NAMED_REPO)
@@ -130,9 +157,9 @@ class ActivityRollup:
 
     def _commit_changes(self, commits: DataFrame, run: int) -> DataFrame:
         """New commits add up; authors add up only if the repository has not had them yet."""
-        active = measured(commits.select(*self.authors.schema.names).dropna().distinct())
-        known = lookup_join(self.authors.read(before=run), active, active.columns, "left_semi")
-        newcomers = self.authors.append(active.join(known, active.columns, "left_anti"), run)
+        active = commits.select(*self.authors.keys).dropna()
+        known = self.authors.read(before=run, matching=active)
+        newcomers = self.authors.replace(active.distinct().subtract(known), run)
         counts = commits.groupBy(*NAMED_REPO).agg(
             F.count("*").alias("commits"),
             F.min("committed_at").alias("first_commit_at"),
@@ -142,9 +169,12 @@ class ActivityRollup:
         return union_all([counts, authors])
 
     def _pull_request_changes(self, sightings: DataFrame, run: int) -> DataFrame:
-        """A new version adds its share, and the version that it replaces gives its own back."""
-        latest = self.pull_requests.replace(stage_pull_requests(sightings), run)
-        replaced = pull_request_tallies(self.pull_requests.read(before=run, matching=latest))
+        """The latest version adds its share, and the stored one gives its own back."""
+        new = sightings.selectExpr(*STAGED_COLUMNS["stg_pull_requests"], "record_id")
+        new = new.to(self.pull_requests.schema)
+        stored = materialize(self.pull_requests.read(before=run, matching=new), "stored")
+        latest = latest_per_key(new.union(stored), ["pr_id"], ["ingested_at", "record_id"])
+        latest, replaced = self.pull_requests.replace(latest, run), pull_request_tallies(stored)
         taken_back = replaced.withColumns({name: -F.col(name) for name in PR_SUMS})
         return pull_request_tallies(latest).unionByName(taken_back)
 

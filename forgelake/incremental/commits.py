@@ -7,9 +7,9 @@ from forgelake.ingest.landing import land_fetch
 from forgelake.models.facts import commit_fact
 from forgelake.models.registry import plan_model
 from forgelake.models.staging import rename
-from forgelake.operators.joins import lookup_join, measured
 from forgelake.operators.ranking import latest_per_key
-from forgelake.sources.versioned import AppendTable
+from forgelake.sources.storage import scratch_scope
+from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
 
 COMMIT_KEY = ["repo_id", "commit_id"]
@@ -21,17 +21,16 @@ COMMIT_FACT = (
 )
 
 
-def unseen_commits(batch: DataFrame, fact: DataFrame) -> DataFrame:
+def unseen_commits(batch: DataFrame, fact: KeyedTable) -> DataFrame:
     """The latest landed row, staged, of each commit in the batch that the fact lacks.
 
-    Commits are compared by key and not by date, because they may arrive years late. The fact is
-    first narrowed to the batch's keys, so a small batch leaves it unshuffled.
+    Commits are compared by key and not by date, because they may arrive years late. Of the fact,
+    only the keys in the batch's own buckets are read.
     """
     fetched = rename(
         "stg_commits", latest_per_key(batch, ["repo_id", "sha"], ["ingested_at", "record_id"])
     )
-    wanted = measured(fetched.select(*COMMIT_KEY))
-    known = lookup_join(fact.select(*COMMIT_KEY), wanted, COMMIT_KEY, "left_semi")
+    known = fact.read(matching=rename("stg_commits", batch)).select(*COMMIT_KEY)
     return fetched.join(known.distinct(), COMMIT_KEY, "left_anti")
 
 
@@ -40,13 +39,14 @@ def incremental_fct_commits(
 ) -> DataFrame:
     """Append a fetch's new commits to the stored commit fact, and return the whole fact.
 
-    The first run builds the fact from the raw tables. Stored rows are never rewritten, and a
+    The first run builds the fact from the raw tables. Stored rows never change, and a
     fetch that is applied twice adds nothing the second time.
     """
     workspace = Workspace(spark, work_dir)
-    fact = AppendTable(spark, workspace.path("current", "fct_commits"), COMMIT_FACT)
+    fact = KeyedTable(spark, workspace.path("current", "fct_commits"), COMMIT_FACT, COMMIT_KEY)
     if not fact.versions():
-        fact.append(plan_model(spark, data_dir, "fct_commits"))
-    new = unseen_commits(land_fetch(COMMITS, data_dir, workspace), fact.read())
-    fact.append(commit_fact(new, plan_model(spark, data_dir, "stg_repos")))
+        fact.replace(plan_model(spark, data_dir, "fct_commits"))
+    with scratch_scope(spark):
+        new = unseen_commits(land_fetch(COMMITS, data_dir, workspace), fact)
+        fact.update(commit_fact(new, plan_model(spark, data_dir, "stg_repos")))
     return fact.read()

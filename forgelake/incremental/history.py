@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from forgelake.ingest.entities import REPOS
 from forgelake.ingest.landing import land_fetch
 from forgelake.operators.changes import change_points
-from forgelake.operators.joins import lookup_join
 from forgelake.operators.ranking import latest_per_key
+from forgelake.sources.storage import materialize, scratch_scope
 from forgelake.sources.tables import read_table
-from forgelake.sources.versioned import AppendTable, KeyedTable
+from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
 
 WATCHED = ("full_name", "language", "topics")
@@ -46,13 +46,22 @@ def repo_history(spark: SparkSession, data_dir: str, work_dir: str | None = None
     an old version splits it, and the version alone does not say where it would resume.
     """
     workspace = Workspace(spark, work_dir)
-    sightings = AppendTable(spark, workspace.path("state", "repo_sightings"), SIGHTINGS)
+    sightings = KeyedTable(spark, workspace.path("state", "repo_sightings"), SIGHTINGS, ["repo_id"])
     history = KeyedTable(spark, workspace.path("current", "repo_history"), HISTORY, ["repo_id"])
 
-    if not history.versions():
-        raw = read_table(spark, data_dir, "raw_repos").withColumn("record_id", F.lit(None))
-        history.replace(repo_versions(sightings.append(raw, version=0)))
+    def record(new: DataFrame) -> None:
+        """Both tables get the same version. If that of the sightings exists, it is what counts."""
+        version = max(history.versions(), default=-1) + 1
+        own = new.unionByName(sightings.read(before=version, matching=new))
+        history.replace(repo_versions(sightings.replace(own, version)), version)
 
-    fetched = sightings.append(land_fetch(REPOS, data_dir, workspace)).select("repo_id").distinct()
-    history.replace(repo_versions(lookup_join(sightings.read(), fetched, ["repo_id"], "left_semi")))
+    # This starts the history, or finishes the step of a run that stopped between the two tables.
+    if not history.versions() or history.versions()[-1] < sightings.versions()[-1]:
+        record(read_table(spark, data_dir, "raw_repos").to(sightings.schema))
+
+    with scratch_scope(spark):
+        fetched = land_fetch(REPOS, data_dir, workspace).to(sightings.schema)
+        unseen = materialize(fetched.subtract(sightings.read(matching=fetched)), "sightings")
+        if not unseen.isEmpty():
+            record(unseen)
     return history.read()

@@ -9,6 +9,7 @@ from forgelake.ingest.landing import land_fetch
 from forgelake.models.current import read_current
 from forgelake.operators.ranking import latest_per_key
 from forgelake.sources.schemas import RAW_TABLES, RECORD_KEYS, TEXT
+from forgelake.sources.storage import materialize, scratch_scope
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
 
@@ -21,18 +22,20 @@ def merge_batch(table: KeyedTable, batch: DataFrame) -> None:
     """Store those landed rows that are new to the table, or ingested no earlier than its own.
 
     Within the batch the latest row of a key wins, then the greatest `record_id`. `origin` compares
-    with the table's first version, so merging the same batch again leaves it as it is.
+    with the table's first version, so merging the same batch again stores nothing.
     """
-    stored = table.read(matching=batch).select(
-        *table.keys, F.col("ingested_at").alias("stored_at"), F.col("origin").alias("stored_origin")
-    )
-    origin = F.when(F.col("stored_origin").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
-    table.replace(
-        latest_per_key(batch, table.keys, ["ingested_at", "record_id"])
-        .join(stored, table.keys, "left")
-        .where(F.isnull("stored_at") | (F.col("ingested_at") >= F.col("stored_at")))
-        .withColumn("origin", origin)
-    )
+    with scratch_scope(table.spark):
+        stored = materialize(table.read(matching=batch), "stored")
+        before = stored.selectExpr(*table.keys, "ingested_at AS stored_at", "origin AS was")
+        origin = F.when(F.col("was").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
+        table.update(
+            latest_per_key(batch, table.keys, ["ingested_at", "record_id"])
+            .join(before, table.keys, "left")
+            .where(F.isnull("stored_at") | (F.col("ingested_at") >= F.col("stored_at")))
+            .withColumn("origin", origin)
+            .select(*stored.columns)
+            .subtract(stored)
+        )
 
 
 def upsert_fetch(entity: Entity, data_dir: str, workspace: Workspace) -> DataFrame:

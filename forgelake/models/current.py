@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forgelake.operators.frames import union_tagged
 from forgelake.operators.ranking import latest_per_key
 from forgelake.sources.schemas import RECORD_KEYS
-from forgelake.sources.tables import read_table
+from forgelake.sources.tables import read_sightings
 
 COMMIT = "commit"
 PULL_REQUEST = "pull_request"
@@ -14,13 +14,13 @@ ISSUE = "issue"
 
 
 def latest_sightings(rows: DataFrame, table: str) -> DataFrame:
-    """The most recently ingested row of each record. Rows that tie are copies of each other."""
-    return latest_per_key(rows, RECORD_KEYS[table], ["ingested_at"])
+    """The most recently ingested row of each record. The greatest `record_id` wins a tie."""
+    return latest_per_key(rows, RECORD_KEYS[table], ["ingested_at", "record_id"]).drop("record_id")
 
 
 def read_current(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table with one row per record. Only the columns that a query uses are shuffled."""
-    return latest_sightings(read_table(spark, data_dir, table), table)
+    return latest_sightings(read_sightings(spark, data_dir, table), table)
 
 
 def read_current_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,18 @@ def commit_fact(commits: DataFrame, repos: DataFrame) -> DataFrame:
 
 def pull_request_fact(pull_requests: DataFrame, repos: DataFrame) -> DataFrame:
     """Pull requests with their language, merge figures, size, and week and month of opening."""
-    return with_language(pull_requests.drop("pr_updated_at", "ingested_at"), repos).withColumns(
+    rows = with_language(pull_requests.drop("pr_updated_at", "ingested_at"), repos)
+    return with_pull_request_measures(rows)
+
+
+def issue_fact(issues: DataFrame, repos: DataFrame) -> DataFrame:
+    """Issues with their language, closing figures, discussion, and week and month of opening."""
+    return with_issue_measures(with_language(issues.drop("issue_updated_at", "ingested_at"), repos))
+
+
+def with_pull_request_measures(pull_requests: DataFrame) -> DataFrame:
+    """Add those columns of the fact that follow from the staged row alone."""
+    return pull_requests.withColumns(
         {
             "is_merged": F.isnotnull("pr_merged_at"),
             "hours_to_merge": hours_between("pr_created_at", "pr_merged_at"),
@@ -70,9 +81,9 @@ def pull_request_fact(pull_requests: DataFrame, repos: DataFrame) -> DataFrame:
     )
 
 
-def issue_fact(issues: DataFrame, repos: DataFrame) -> DataFrame:
-    """Issues with their language, closing figures, discussion, and week and month of opening."""
-    return with_language(issues.drop("issue_updated_at", "ingested_at"), repos).withColumns(
+def with_issue_measures(issues: DataFrame) -> DataFrame:
+    """Add those columns of the fact that follow from the staged row alone."""
+    return issues.withColumns(
         {
             "is_closed": F.isnotnull("issue_closed_at"),
             "hours_to_close": hours_between("issue_created_at", "issue_closed_at"),

@@ -9,16 +9,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.models.registry import MODELS, plan_model
+from forgelake.models.registry import DESCRIPTIONS, MODELS, plan_model
 from forgelake.models.staging import rename_query
-from forgelake.sources.schemas import RAW_TABLES
-from forgelake.sources.tables import table_path
+from forgelake.sources.schemas import sighting_schema
+from forgelake.sources.tables import locate_table
 from forgelake.sources.workspace import RAW, Workspace
 
 
 def bind_source(name: str, data_dir: str, workspace: Workspace) -> DataFrame:
     """Make a raw table of the data folder readable as `raw.<name>`, with its declared schema."""
-    return workspace.bind_table(table_path(data_dir, name), RAW_TABLES[name], RAW, name)
+    schema = sighting_schema(name)
+    return workspace.bind_table(locate_table(workspace.spark, data_dir, name), schema, RAW, name)
 
 
 def publish_from(name: str, inputs: Sequence[DataFrame], workspace: Workspace) -> DataFrame:
@@ -26,13 +27,13 @@ def publish_from(name: str, inputs: Sequence[DataFrame], workspace: Workspace) -
     model = MODELS[name]
     if model.is_view:
         query = rename_query(name, f"{RAW}.{model.inputs[0]}")
-        return workspace.publish_view(query, model.layer, name)
+        return workspace.publish_view(query, model.layer, name, DESCRIPTIONS[name])
     # On large tables even building the query runs jobs, which a restart need not repeat.
     if workspace.is_finished(model.layer, name):
         rows = workspace.spark.read.parquet(workspace.folder(model.layer, name))
     else:
         rows = model.build(*inputs)
-    return workspace.publish_table(rows, model.layer, name)
+    return workspace.publish_table(rows, model.layer, name, DESCRIPTIONS[name])
 
 
 def publish_model(name: str, data_dir: str, workspace: Workspace) -> DataFrame:

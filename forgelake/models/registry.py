@@ -10,7 +10,7 @@ from forgelake.models.aggregates import contributor_stats, language_trends, repo
 from forgelake.models.dimensions import repo_dimension, user_dimension
 from forgelake.models.facts import commit_fact, issue_fact, pull_request_fact
 from forgelake.models.staging import rename, stage_pull_requests
-from forgelake.sources.tables import read_table
+from forgelake.sources.tables import read_sightings
 from forgelake.sources.workspace import ANALYTICS, STAGING
 
 
@@ -51,6 +51,23 @@ MODELS: Mapping[str, Model] = {
     "agg_contributor_stats": Model(ANALYTICS, contributor_stats, _ALL_ACTIVITY),
 }
 
+# What one row of each model is, and what to know before counting them.
+DESCRIPTIONS: Mapping[str, str] = {
+    "stg_repos": "A sighting of a repository. One that landed twice has two rows.",
+    "stg_commits": "A sighting of a commit in a repository. Forks and reloads repeat it.",
+    "stg_pull_requests": "A pull request, as its most recently landed sighting shows it.",
+    "stg_issues": "A sighting of an issue. Pull requests are not among them.",
+    "stg_contributors": "An entry in a repository's contributor list: a user, a bot or a name.",
+    "dim_repos": "A sighting of a repository, with its number of distinct human contributors.",
+    "dim_users": "A commit author's account, with its latest name, totals and active period.",
+    "fct_commits": "A staged commit with its week and month, once per sighting of its repository.",
+    "fct_pull_requests": "A pull request with its size and merge time, per repository sighting.",
+    "fct_issues": "A staged issue with its closing time and discussion, per repository sighting.",
+    "agg_repo_activity": "A repository id and name with commits: its volumes, rates and times.",
+    "agg_language_trends": "A language: the popularity and the activity of its repositories.",
+    "agg_contributor_stats": "An author in a repository that they committed to, with their work.",
+}
+
 
 def plan_models(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Some models or raw tables by name, as queries on the data folder. None is published."""
@@ -58,7 +75,7 @@ def plan_models(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     @cache
     def plan(name: str) -> DataFrame:
         if name not in MODELS:
-            return read_table(spark, data_dir, name)
+            return read_sightings(spark, data_dir, name)
         return MODELS[name].build(*map(plan, MODELS[name].inputs))
 
     return {name: plan(name) for name in names}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.text import mentioned_numbers
 from forgelake.models.current import ISSUE, PULL_REQUEST, latest_sightings, read_current_items
 from forgelake.operators.joins import lookup_join
-from forgelake.sources.tables import read_table
+from forgelake.sources.tables import read_sightings
 
 
 def commit_item_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +15,8 @@ def commit_item_links(spark: SparkSession, data_dir: str) -> DataFrame:
     A number that matches nothing in the repository keeps its row. If several items bear it, the
     least id of each kind is given. Numbers are taken out first, so that no message is shuffled.
     """
-    commits = read_table(spark, data_dir, "raw_commits").select(
-        "repo_id", "sha", "ingested_at", mentioned_numbers("message").alias("numbers")
+    commits = read_sightings(spark, data_dir, "raw_commits").select(
+        "repo_id", "sha", "ingested_at", "record_id", mentioned_numbers("message").alias("numbers")
     )
     mentions = latest_sightings(commits, "raw_commits").select(
         "repo_id", "sha", F.explode("numbers").alias("item_number")
@@ -31,4 +31,5 @@ def commit_item_links(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*number)
         .agg(least_id(PULL_REQUEST).alias("pr_id"), least_id(ISSUE).alias("issue_id"))
     )
-    return lookup_join(mentions, items, number, "left")
+    sighted = commits.select("repo_id", F.explode("numbers").alias("item_number"))
+    return lookup_join(mentions, items, number, "left", weighed_on=sighted)

@@ -129,8 +129,9 @@ def newcomer_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("first_at") < F.col("created_at"), "occasional")
         .otherwise("newcomer")
     )
+    sightings = read_table(spark, data_dir, "raw_pull_requests")
     return (
-        lookup_join(pull_requests, milestones, pair, "left")
+        lookup_join(pull_requests, milestones, pair, "left", weighed_on=sightings)
         .groupBy("repo_id", experience.alias("experience"))
         .agg(
             F.count("*").alias("total_prs"),

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,8 +62,11 @@ def in_parallel(
     """Run one Spark action per item side by side, so that a small table leaves no cores idle.
 
     Results keep the order of `items`. If an action fails, the others finish and the first
-    error is raised. Job groups and tags of the calling thread carry over.
+    error is raised. Job groups, tags and context variables of the calling thread carry over.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in running]

@@ -31,6 +31,8 @@ FETCHED_RECORDS = struct_of(
     payload=TEXT,
 )
 
+ARCHIVE_LINES = struct_of(line_id=BIGINT, file_name=TEXT, line=TEXT)
+
 RAW_REPOS = struct_of(
     repo_id=BIGINT,
     full_name=TEXT,
@@ -122,6 +124,7 @@ INPUT_TABLES = {
     "api_pull_requests": FETCHED_RECORDS,
     "api_issues": FETCHED_RECORDS,
     "api_contributors": FETCHED_RECORDS,
+    "archive_lines": ARCHIVE_LINES,
     **RAW_TABLES,
 }
 
@@ -132,3 +135,11 @@ RECORD_KEYS = {
     "raw_pull_requests": ["pr_id"],
     "raw_issues": ["issue_id"],
 }
+
+
+def sighting_schema(table: str) -> StructType:
+    """A raw table's columns and `record_id`, which decides between sightings at the same time.
+
+    Tables that a refresh has loaded have that column. In all other files it is null.
+    """
+    return StructType(list(RAW_TABLES[table])).add("record_id", BIGINT)

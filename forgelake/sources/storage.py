@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def child_path(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a local path or a URI."""
@@ -59,7 +63,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The copy outlives any executor. Unlike a checkpoint it is columnar and has a known size, so
     later steps prune its columns and choose their joins by what it really holds.
     """
-    return write_folder(rows, new_folder(rows.sparkSession, label))
+    folder = new_folder(rows.sparkSession, label)
+    _scratch_folders.get([]).append(folder)
+    return write_folder(rows, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the folders that `materialize` has made within it.
+
+    This suits a step whose results are all stored elsewhere by then, like one batch of a stream.
+    """
+    made = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            filesystem, location = _locate(spark, folder)
+            filesystem.delete(location, True)
+
+
+def newest_build(spark: SparkSession, table: str) -> str:
+    """Where the files of a table lie: in its last complete build, if it is kept in builds."""
+    builds = complete_folders(spark, table, "build-*")
+    return child_path(table, max(builds)) if builds else table
+
+
+def next_build(spark: SparkSession, table: str) -> str:
+    """An unused folder that becomes the table's newest build once it is written to its end."""
+    numbers = [int(name.split("-")[1]) for name in complete_folders(spark, table, "build-*")]
+    return child_path(table, f"build-{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -90,12 +125,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child_path(folder, SUCCESS_MARKER))
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+def complete_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
     """The names of those folders in `parent` whose write ran to its end."""
-    filesystem, markers = _locate(spark, child_path(parent, "*", SUCCESS_MARKER))
+    filesystem, markers = _locate(spark, child_path(parent, pattern, SUCCESS_MARKER))
     return [found.getPath().getParent().getName() for found in filesystem.globStatus(markers) or ()]
 
 
+def names_in(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern."""
+    filesystem, matches = _locate(spark, child_path(parent, pattern))
+    return [found.getPath().getName() for found in filesystem.globStatus(matches) or ()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file."""
     filesystem, location = _locate(spark, path)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forgelake.sources.schemas import INPUT_TABLES, RAW_TABLES
-from forgelake.sources.storage import child_path
+from forgelake.sources.schemas import INPUT_TABLES, RAW_TABLES, sighting_schema
+from forgelake.sources.storage import absolute_path, child_path, is_file, newest_build
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,10 +16,41 @@ def table_path(data_dir: str, name: str) -> str:
     return child_path(data_dir, f"{name}.parquet")
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder with a table's present rows. For a published table, its newest build."""
+    return newest_build(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, and no other column that it is partitioned by."""
     schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
+    return spark.read.schema(schema).parquet(locate_table(spark, data_dir, name)).to(schema)
+
+
+def read_sightings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table with its `record_id`, for picking each record's latest sighting."""
+    schema = sighting_schema(name)
+    return spark.read.schema(schema).parquet(locate_table(spark, data_dir, name)).to(schema)
+
+
+def list_table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, int]:
+    """The size of each file of an input table, by its path within the data folder."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load(locate_table(spark, data_dir, name)).select("path", "length").collect()
+    root = child_path(absolute_path(spark, data_dir), "")
+    return {path.removeprefix(root): size for path, size in files}
+
+
+def read_table_files(
+    spark: SparkSession, data_dir: str, name: str, files: Iterable[str]
+) -> DataFrame:
+    """Like `read_sightings`, for only some of the files that `list_table_files` names."""
+    schema, table = sighting_schema(name), locate_table(spark, data_dir, name)
+    paths = [child_path(data_dir, file) for file in files]
+    if not paths:
+        return literal_table(spark, [], schema)
+    reader = spark.read.option("basePath", data_dir if is_file(spark, table) else table)
+    return reader.schema(schema).parquet(*paths).to(schema)
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

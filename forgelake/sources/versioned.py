@@ -7,16 +7,19 @@ run again can read the table as it stood before that version.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgelake.operators.joins import lookup_join, measured
+from forgelake.operators.joins import lookup_join, measured, sparse_lookup_join
 from forgelake.sources.storage import (
     child_path,
     complete_folders,
     estimated_bytes,
     is_complete,
+    materialize,
+    names_in,
+    scratch_scope,
     write_folder,
 )
 from forgelake.sources.tables import literal_table
@@ -25,6 +28,7 @@ from forgelake.sources.tables import literal_table
 FOLD_FROM_SHARE = 0.25
 SOME_CHANGE_SETS = 8
 MANY_CHANGE_SETS = 512
+BUCKET_BYTES = 128 << 20
 
 
 class AppendTable:
@@ -33,7 +37,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _as_struct(schema)
 
     def versions(self, before: int | None = None) -> list[int]:
         """The finished versions, in ascending order."""
@@ -43,7 +47,7 @@ class AppendTable:
 
     def has(self, version: int) -> bool:
         """Whether a version is finished."""
-        return is_complete(self.spark, self._path(version))
+        return is_complete(self.spark, self.path(version))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, or those that it had before a version."""
@@ -51,11 +55,15 @@ class AppendTable:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions, each with its `version`."""
-        if not versions:
-            return literal_table(self.spark, [], self.schema).withColumn("version", F.lit(0))
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("version", "long"))
-        rows = reader.option("basePath", self.folder).parquet(*map(self._path, versions))
-        return rows.select(*self.schema.names, "version")
+        return self.read_folders([self.path(version) for version in versions])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some versions or of some of their partitions, each with its `version`."""
+        schema = StructType(list(self.schema)).add("version", "long")
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*folders).select(*schema.names)
 
     def append(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -64,10 +72,11 @@ class AppendTable:
         if version is None:
             version = max(self.versions(), default=-1) + 1
         if not self.has(version):
-            write_folder(rows.to(self.schema), self._path(version), partition_by)
+            write_folder(rows.to(self.schema), self.path(version), partition_by)
         return self.read_versions([version]).drop("version")
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
+        """The folder of a version."""
         return child_path(self.folder, f"version={version}")
 
 
@@ -77,14 +86,21 @@ class KeyedTable:
     A write stores only those rows, as a change set on top of the last snapshot, so it costs as
     much as the change and not as the table. When the change sets have grown large enough to be
     worth a rewrite, they are folded into a new snapshot. A null is a key like any other.
+
+    Each version is hashed by key into as many buckets as keep one below `BUCKET_BYTES`, so looking
+    up a few keys reads a few buckets however large the table is. The n buckets of a version are
+    numbered from n, a power of two, which lets their names tell how many there are.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
     ):
+        self.spark = spark
         self.keys = list(keys)
-        self._snapshots = AppendTable(spark, child_path(folder, "snapshots"), schema)
-        self._changes = AppendTable(spark, child_path(folder, "changes"), schema)
+        self.schema = _as_struct(schema).toNullable()
+        stored = StructType(list(self.schema)).add("is_removed", "boolean").add("bucket", "long")
+        self._snapshots = AppendTable(spark, child_path(folder, "snapshots"), stored)
+        self._changes = AppendTable(spark, child_path(folder, "changes"), stored)
 
     def versions(self) -> list[int]:
         """The finished versions, in ascending order."""
@@ -97,41 +113,87 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that it had before a version.
 
-        With `matching`, only the keys that occur in it are kept, before any other work is done.
+        With `matching`, only the buckets and the rows of the keys that occur in it are read. Rows
+        that no change set touches are never shuffled.
         """
         snapshot, changes = self._layers(before)
-        if not snapshot:
-            return self._snapshots.read(before)
-        key = F.struct(*self.keys).alias("_key")
-        wanted = None if matching is None else measured(matching.select(key).distinct())
+        wanted = None
+        if snapshot and matching is not None:
+            wanted = measured(matching.select(self._key()).distinct())
 
-        def layer(table: AppendTable, versions: list[int]) -> DataFrame:
-            rows = table.read_versions(versions).select("*", key)
-            return rows if wanted is None else lookup_join(rows, wanted, ["_key"], "left_semi")
-
-        rows = layer(self._snapshots, snapshot)
+        rows = self._read_layer(self._snapshots, snapshot, wanted)
         if changes:
-            changed = layer(self._changes, changes)
-            newest = changed.groupBy("_key").agg(F.max("version").alias("_newest"))
-            rows = lookup_join(rows.unionByName(changed), newest, ["_key"], "left").where(
-                F.isnull("_newest") | (F.col("version") == F.col("_newest"))
-            )
-        return rows.select(*self._snapshots.schema.names)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+            changed = self._read_layer(self._changes, changes, wanted)
+            newest = measured(changed.groupBy("_key").agg(F.max("version").alias("version")))
+            kept = sparse_lookup_join(rows, newest.select("_key"), ["_key"], "left_anti")
+            rows = kept.unionByName(lookup_join(changed, newest, newest.columns, "left_semi"))
+        return self._visible(rows)
+
+    def replace(
+        self, rows: DataFrame, version: int | None = None, removing: DataFrame | None = None
+    ) -> DataFrame:
         """Store rows in place of all that have their keys, unless the given version exists.
 
-        Returns the rows that the version brought.
+        The keys in `removing` lose their earlier rows even if no new row has them. Returns the
+        rows that the version brought.
         """
         if version is None:
             version = max(self.versions(), default=-1) + 1
         snapshot, changes = self._layers(version)
-        if not snapshot:
-            return self._snapshots.append(rows, version)
-        stored = self._changes.append(rows, version)
-        if self._is_worth_folding(snapshot, [*changes, version]):
-            self._snapshots.append(self.read(before=version + 1), version)
-        return stored
+        layer = self._changes if snapshot else self._snapshots
+        with scratch_scope(self.spark):
+            self._store(layer, rows, version, removing)
+            if snapshot and self._is_worth_folding(snapshot, [*changes, version]):
+                self._store(self._snapshots, self.read(before=version + 1), version)
+        return self._visible(layer.read_versions([version]))
+
+    def update(self, rows: DataFrame) -> None:
+        """Like `replace`, but no rows make no version, so a rerun leaves nothing behind."""
+        with scratch_scope(self.spark):
+            rows = materialize(rows.to(self.schema), "changes")
+            if not rows.isEmpty():
+                self.replace(rows)
+
+    def _key(self) -> Column:
+        parts = [F.col(key).cast(self.schema[key].dataType).alias(key) for key in self.keys]
+        return F.struct(*parts).alias("_key")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnull("is_removed")).select(*self.schema.names)
+
+    def _store(
+        self, layer: AppendTable, rows: DataFrame, version: int, removing: DataFrame | None = None
+    ) -> None:
+        if layer.has(version):
+            return
+        rows = rows.to(self.schema)
+        if removing is not None:
+            markers = removing.select(*self.keys, F.lit(True).alias("is_removed"))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        if estimated_bytes(rows) >= BUCKET_BYTES:
+            rows = materialize(rows, "version")
+        n_buckets = 1 << (estimated_bytes(rows) // BUCKET_BYTES).bit_length()
+        rows = rows.withColumn("bucket", n_buckets + _hash_below(self._key(), n_buckets))
+        clustered = rows.hint("rebalance", "bucket") if n_buckets > 1 else rows
+        layer.append(clustered, version, partition_by=["bucket"])
+
+    def _read_layer(
+        self, layer: AppendTable, versions: list[int], wanted: DataFrame | None
+    ) -> DataFrame:
+        if wanted is None:
+            return layer.read_versions(versions).select("*", self._key())
+        buckets = {
+            child_path(layer.path(version), name): int(name.removeprefix("bucket="))
+            for version in versions
+            for name in names_in(self.spark, layer.path(version), "bucket=*")
+        }
+        counts = {1 << bucket.bit_length() - 1 for bucket in buckets.values()}
+        finest, places = max(counts, default=1), [(0,)]
+        if finest > 1:
+            places = wanted.select(_hash_below(F.col("_key"), finest)).distinct().collect()
+        touched = {count + place % count for count in counts for (place,) in places}
+        rows = layer.read_folders([path for path, bucket in buckets.items() if bucket in touched])
+        return sparse_lookup_join(rows.select("*", self._key()), wanted, ["_key"], "left_semi")
 
     def _is_worth_folding(self, snapshot: list[int], changes: list[int]) -> bool:
         if len(changes) < SOME_CHANGE_SETS:
@@ -145,3 +207,11 @@ class KeyedTable:
         snapshot = self._snapshots.versions(before)[-1:]
         base = max(snapshot, default=-1)
         return snapshot, [version for version in self._changes.versions(before) if version > base]
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _hash_below(key: Column, limit: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(limit))

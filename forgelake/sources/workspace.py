@@ -12,10 +12,11 @@ from forgelake.sources.storage import (
     child_path,
     exists,
     new_folder,
+    next_build,
     write_folder,
     write_text,
 )
-from forgelake.sources.tables import table_path
+from forgelake.sources.tables import locate_table, table_path
 
 # The warehouse's layers, each a namespace in the catalog.
 RAW = "raw"
@@ -44,11 +45,11 @@ class Workspace:
 
     def folder(self, area: str, name: str) -> str:
         """Where an output lies."""
-        return table_path(self.path(area), name)
+        return locate_table(self.spark, self.path(area), name)
 
     def is_finished(self, area: str, name: str) -> bool:
         """Whether an earlier start of this run has written an output."""
-        return self.run_id is not None and exists(self.spark, self._stamp(area, name))
+        return self.run_id is not None and exists(self.spark, self._stamp(self.folder(area, name)))
 
     def write(
         self, rows: DataFrame, area: str, name: str, partition_by: Sequence[str] = ()
@@ -56,39 +57,60 @@ class Workspace:
         """Store rows as the folder `area/name.parquet`, and return them as read back."""
         if self.is_finished(area, name):
             return self.spark.read.schema(rows.schema).parquet(self.folder(area, name))
-        stored = write_folder(rows, self.folder(area, name), partition_by)
-        if self.run_id is not None:
-            write_text(self.spark, self._stamp(area, name), "")
-        return stored
+        return self._write(rows, table_path(self.path(area), name), partition_by)
 
-    def publish_table(self, rows: DataFrame, namespace: str, name: str) -> DataFrame:
-        """Create or replace the table `namespace.name` with these rows, and return it."""
-        stored = self.write(rows, namespace, name)
-        return self.bind_table(self.folder(namespace, name), stored.schema, namespace, name)
+    def publish_table(
+        self, rows: DataFrame, namespace: str, name: str, description: str = ""
+    ) -> DataFrame:
+        """Create or replace the table `namespace.name` with these rows, and return it.
 
-    def bind_table(self, path: str, schema: StructType, namespace: str, name: str) -> DataFrame:
+        The rows go to a new build of the table's folder, and the catalog is pointed at that only
+        once it is complete. So the earlier table stays readable meanwhile, and if the write fails.
+        """
+        build = self.folder(namespace, name)
+        if not self.is_finished(namespace, name):
+            build = next_build(self.spark, table_path(self.path(namespace), name))
+            self._write(rows, build)
+        return self.bind_table(build, rows.schema.toNullable(), namespace, name, description)
+
+    def bind_table(
+        self, path: str, schema: StructType, namespace: str, name: str, description: str = ""
+    ) -> DataFrame:
         """Point `namespace.name` at existing Parquet files without copying them, and return it.
 
         All tables are external, so replacing a catalog entry never removes files.
         """
         table = self._qualified(namespace, name)
-        catalog = self.spark.catalog
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table; not replacing it")
-            self.spark.sql(f"DROP TABLE {table}")
+        self._drop_entry(table)
         location = absolute_path(self.spark, path)
-        return catalog.createTable(table, path=location, source="parquet", schema=schema)
+        return self.spark.catalog.createTable(table, location, "parquet", schema, description)
 
-    def publish_view(self, query: str, namespace: str, name: str) -> DataFrame:
+    def publish_view(
+        self, query: str, namespace: str, name: str, description: str = ""
+    ) -> DataFrame:
         """Create or replace the view `namespace.name`, and return it."""
         view = self._qualified(namespace, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        self._drop_entry(view)
+        self.spark.sql(f"CREATE VIEW {view} COMMENT {sql_text(description)} AS {query}")
         return self.spark.table(view)
 
-    def _stamp(self, area: str, name: str) -> str:
-        """It lies inside the output, so it is gone as soon as another run overwrites that."""
-        return child_path(self.folder(area, name), f"_RUN_{self.run_id}")
+    def _drop_entry(self, name: str) -> None:
+        """Take a view or an external table out of the catalog. That removes no files."""
+        if self.spark.catalog.tableExists(name):
+            kind = self.spark.catalog.getTable(name).tableType
+            if kind not in ("VIEW", "EXTERNAL"):
+                raise ValueError(f"{name} exists and is not an external table; not replacing it")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        stored = write_folder(rows, folder, partition_by)
+        if self.run_id is not None:
+            write_text(self.spark, self._stamp(folder), "")
+        return stored
+
+    def _stamp(self, folder: str) -> str:
+        """It lies inside the output, so it counts no more once another run has replaced that."""
+        return child_path(folder, f"_RUN_{self.run_id}")
 
     def _qualified(self, namespace: str, name: str) -> str:
         """The full name of a table, after making sure that its namespace exists."""

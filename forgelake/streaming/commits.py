@@ -44,8 +44,8 @@ def stream_weekly_commits(
 
     def correct_weeks(commits: DataFrame, batch: int) -> None:
         per_repo = commits.groupBy("repo_id", "commit_week").agg(
-            F.count_if("seen").alias("commits"),
-            (F.count_if("seen") - F.count_if("timely")).alias("late_commits"),
+            F.count_if(F.col("lateness") > 0).alias("commits"),
+            F.sum("lateness").alias("late_commits"),
         )
         # A repository has at most one row per week here, so no key is heavy.
         corrections = materialize(per_repo, "corrections").join(languages, "repo_id", "left")
@@ -57,18 +57,14 @@ def stream_weekly_commits(
         )
         table.replace(totals, batch)
 
-    sightings = (
+    is_timely = F.col("ingested_at") - F.col("committed_at") <= F.lit(LATE_AFTER)
+    lateness = F.explode(F.when(is_timely, F.lit([1, -1])).otherwise(F.lit([1]))).alias("lateness")
+    events = (
         stream_table(spark, data_dir, "raw_commits", files_per_batch)
         .where(F.isnotnull("committed_at"))
-        .withColumn("commit_week", week_start("committed_at"))
+        .select("repo_id", "sha", week_start("committed_at").alias("commit_week"), lateness)
     )
-    news = first_occurrences(
-        sightings,
-        ["repo_id", "sha", "commit_week"],
-        seen=F.lit(True),
-        timely=F.col("ingested_at") - F.col("committed_at") <= F.lit(LATE_AFTER),
-    )
-    run_stream(news, correct_weeks, workspace, "weekly_commits", poll_seconds, mode="update")
+    run_stream(first_occurrences(events), correct_weeks, workspace, "weekly_commits", poll_seconds)
     return table.read()
 
 
@@ -99,8 +95,7 @@ def stream_commit_sessions(
         .where(is_person("author_login") & F.isnotnull("committed_at"))
         .select("author_login", "sha", "committed_at")
     )
-    new_commits = first_occurrences(commits, commits.columns, seen=F.lit(True)).where("seen")
-    run_stream(new_commits, extend_sessions, workspace, "sessions", poll_seconds, mode="update")
+    run_stream(first_occurrences(commits), extend_sessions, workspace, "sessions", poll_seconds)
     return table.read()
 
 

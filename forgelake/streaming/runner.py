@@ -1,14 +1,14 @@
 """Reading an input table as a stream of arriving files, and running a stream."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.session import session_options
 from forgelake.sources.schemas import INPUT_TABLES
-from forgelake.sources.storage import is_file
-from forgelake.sources.tables import table_path
+from forgelake.sources.storage import is_file, scratch_scope
+from forgelake.sources.tables import locate_table, table_path
 from forgelake.sources.versioned import AppendTable, KeyedTable
 from forgelake.sources.workspace import Workspace
 
@@ -22,7 +22,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream with its declared schema."""
-    schema, path = INPUT_TABLES[name], table_path(data_dir, name)
+    schema, path = INPUT_TABLES[name], locate_table(spark, data_dir, name)
     # A stream takes a folder or a pattern, so a single file is written as a pattern.
     if is_file(spark, path):
         path = table_path(data_dir, f"{{{name}}}")
@@ -45,12 +45,17 @@ def run_stream(
 
     After a failure the last batch is handed over again, with the same rows and number. So
     `handle_batch` must write under that number, and if the stream has state, compute the rows
-    each time, since that is what updates the state.
+    each time, since that is what updates the state. Its intermediate folders last for the batch.
 
     No watermark ever expires state here, so unless the session says otherwise, state is kept on
     disk and spread over all cores.
     """
     spark = workspace.spark
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(spark):
+            handle_batch(rows, batch)
+
     defaults = {
         STATE_STORE_SETTING: ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -65,7 +70,7 @@ def run_stream(
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", workspace.path("checkpoints", name))
             .trigger(**trigger)
-            .foreachBatch(handle_batch)
+            .foreachBatch(handle_and_tidy)
             .start()
         )
     try:
@@ -88,30 +93,16 @@ def table_sink(table: AppendTable | KeyedTable) -> Callable[[DataFrame, int], No
     return store
 
 
-def first_occurrences(stream: DataFrame, keys: Sequence[str], **events: Column) -> DataFrame:
-    """Each key of a batch, with a flag per named event: has it now happened for the first time?
-
-    An event is a condition on a row of the key. This needs the output mode `update`.
-
-    `dropDuplicates` would send every copy of a row to one task. An aggregation merges copies
-    where they are read. It keeps the least and greatest start time of the batches that had the
-    event, and only in the first of those are both the start time of the running batch.
-    """
-
-    def is_first(happens: Column) -> Column:
-        batch = F.when(happens, F.col("_batch"))
-        only_batch = F.when(F.min(batch) == F.max(batch), F.min(batch))
-        return only_batch.eqNullSafe(F.current_timestamp())
-
-    flags = [is_first(happens).alias(name) for name, happens in events.items()]
-    return stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys).agg(*flags)
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row exactly once, in the first batch that has it."""
+    return thin_copies(stream).distinct()
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:
     """Let each distinct row through at least once, and at most `MAX_COPIES` times.
 
-    This serves the output mode `append`, which has no aggregations. A flood of copies is dropped
-    by that many tasks instead of one, and the few that remain are cheap to drop later.
+    A flood of copies is dropped by that many tasks instead of one, and the few that remain are
+    cheap to drop later.
     """
     lane = F.pmod(F.spark_partition_id(), F.lit(MAX_COPIES))
     return stream.withColumn("_lane", lane).distinct().drop("_lane")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from forgelake.session import in_parallel
 from forgelake.sources.schemas import RAW_TABLES
 from forgelake.sources.storage import write_text
-from forgelake.sources.tables import literal_table, table_path
+from forgelake.sources.tables import literal_table, locate_table
 from forgelake.sources.workspace import Workspace
 
 # The warehouse's column type for each Spark type. Any other is stored as text.
@@ -47,7 +47,7 @@ def publish_ddl(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     workspace = Workspace(spark, work_dir)
 
     def define(table: str) -> list[tuple[str, int, str, str]]:
-        schema = spark.read.parquet(table_path(data_dir, table)).schema
+        schema = spark.read.parquet(locate_table(spark, data_dir, table)).schema
         write_text(spark, workspace.path("ddl", f"{table}.sql"), create_statement(table, schema))
         numbered = enumerate(column_definitions(schema), start=1)
         return [(table.upper(), ordinal, *column) for ordinal, column in numbered]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from forgelake.operators.frames import count_rows
 from forgelake.session import IGNORE_CASE, in_parallel, session_options
 from forgelake.sources.schemas import RAW_TABLES, struct_of
-from forgelake.sources.tables import literal_table, table_path
+from forgelake.sources.tables import literal_table, locate_table
 from forgelake.sources.workspace import RAW, Workspace
 
 logger = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, work_dir: str | None = N
     workspace = Workspace(spark, work_dir)
 
     def load(name: str) -> LoadResult:
-        path = table_path(data_dir, name)
+        path = locate_table(spark, data_dir, name)
         try:
             source = spark.read.parquet(path)
             columns = struct_of(**{field.name.upper(): field.dataType for field in source.schema})

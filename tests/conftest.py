@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from forgelake.operators import joins
 from forgelake.session import build_session, session_options
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import write_tables
@@ -32,9 +33,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """The sample tables at a given scale."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return lambda scale: str(root / f"sf{scale}")
+    """The sample tables at a given scale. Only a test that asks for them needs them."""
+
+    def at_scale(scale):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+        return str(Path(os.environ["TEST_DATA_DIR"], f"sf{scale}"))
+
+    return at_scale
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +83,16 @@ def plan_of(capsys):
         return capsys.readouterr().out
 
     return explain
+
+
+@pytest.fixture
+def shuffled_sides(monkeypatch):
+    """The large side of every lookup join that is shuffled, as the joins are planned."""
+    salted_join, sides = joins.salted_join, []
+
+    def recording(rows, *arguments):
+        sides.append(rows)
+        return salted_join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "salted_join", recording)
+    return sides

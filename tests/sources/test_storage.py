@@ -3,10 +3,12 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from forgelake.session import session_options
+from forgelake.session import in_parallel, session_options
 from forgelake.sources.storage import (
     SHARED_FOLDER_SETTING,
+    exists,
     materialize,
+    scratch_scope,
     shared_folder,
     write_folder,
 )
@@ -59,3 +61,11 @@ def test_an_overwrite_leaves_no_partition_of_the_earlier_rows(spark, work_dir):
             rows = spark.sql(f"SELECT 1 AS id, '{part}' AS part")
             stored = write_folder(rows, work_dir, ["part"])
     assert bag(stored) == {(1, "new"): 1}
+
+
+def test_a_scope_removes_only_the_folders_made_within_it(spark):
+    outside = materialize(spark.range(1), "outside")
+    with scratch_scope(spark):
+        inside = in_parallel(spark, lambda size: materialize(spark.range(size), "inside"), [1, 2])
+        files = [rows.inputFiles()[0] for rows in [outside, *inside]]
+    assert [exists(spark, file) for file in files] == [True, False, False]

@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 
 from forgelake.sources import versioned
@@ -61,3 +63,43 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, work_dir, rows):
     assert bag(table.read()) == {(1, "a"): 1}
     table.replace(rows((1, "c")))
     assert bag(table.read()) == {(1, "c"): 1}
+
+
+@pytest.fixture
+def large(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 16_000)
+    table = KeyedTable(spark, work_dir, SCHEMA, ["key"])
+    table.replace(spark.range(10_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    return table
+
+
+def test_one_key_is_found_in_a_small_part_of_the_files(large, rows):
+    large.replace(rows((8, "new")))
+    assert len(large.read().inputFiles()) > 30
+    for key, value in [(7, hashlib.md5(b"7").hexdigest()), (8, "new")]:
+        found = large.read(matching=rows((key, "")))
+        assert bag(found) == {(key, value): 1}
+        assert len(found.inputFiles()) == 2
+
+
+def test_keys_are_found_in_versions_with_different_numbers_of_buckets(spark, large):
+    large.replace(spark.range(0, 10_000, 5).selectExpr("id AS key", "sha1(string(id)) AS value"))
+    found = large.read(matching=spark.range(20).toDF("key"))
+    assert bag(found.selectExpr("length(value)")) == {(32,): 16, (40,): 4}
+
+
+def test_a_read_shuffles_only_rows_that_have_changed(large, rows, no_broadcast, shuffled_sides):
+    large.replace(rows((1, "new"), (2, "new")))
+    assert bag(large.read().selectExpr("value = 'new'")) == {(True,): 2, (False,): 9_998}
+    assert [side.count() for side in shuffled_sides] == [2, 2]
+
+
+def test_removed_keys_are_gone_until_they_are_written_again(spark, work_dir, rows):
+    table = KeyedTable(spark, work_dir, SCHEMA, ["key"])
+    table.replace(rows((1, "a"), (2, "b"), (3, "c")))
+    table.replace(rows((2, "d")), removing=rows((1, ""), (2, "")))
+    assert by_key(table.read(), "key", "value") == {2: "d", 3: "c"}
+    table.update(rows((1, "e")))
+    table.update(rows())
+    assert by_key(table.read(), "key", "value") == {1: "e", 2: "d", 3: "c"}
+    assert table.versions() == [0, 1, 2]

@@ -20,10 +20,11 @@ def test_a_run_id_cannot_name_a_path(spark, work_dir):
 
 
 def test_publishing_from_another_workspace_leaves_the_earlier_files(spark, tmp_path):
-    Workspace(spark, str(tmp_path / "it's old")).publish_table(spark.range(1), "moved", "t")
+    old = Workspace(spark, str(tmp_path / "it's old"))
+    old.publish_table(spark.range(1), "moved", "t")
     Workspace(spark, str(tmp_path / "new")).publish_table(spark.range(2), "moved", "t")
     assert spark.sql("SELECT * FROM moved.t").count() == 2
-    assert spark.read.parquet(str(tmp_path / "it's old/moved/t.parquet")).count() == 1
+    assert spark.read.parquet(old.folder("moved", "t")).count() == 1
 
 
 def test_a_table_whose_files_the_catalog_owns_is_not_replaced(spark, work_dir):
@@ -31,3 +32,14 @@ def test_a_table_whose_files_the_catalog_owns_is_not_replaced(spark, work_dir):
     with pytest.raises(ValueError, match="not an external table"):
         Workspace(spark, work_dir).publish_table(spark.range(1), "default", "owned")
     assert spark.table("default.owned").count() == 3
+
+
+def test_a_failed_rebuild_leaves_the_published_table_readable(spark, work_dir):
+    workspace = Workspace(spark, work_dir)
+    workspace.publish_table(spark.range(3), "rebuilt", "t")
+    failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('executor lost')) AS id")
+    with pytest.raises(Exception, match="executor lost"):
+        workspace.publish_table(failing, "rebuilt", "t")
+    assert spark.table("rebuilt.t").count() == 3
+    assert spark.read.parquet(workspace.folder("rebuilt", "t")).count() == 3
+    assert workspace.publish_table(spark.range(5), "rebuilt", "t").count() == 5

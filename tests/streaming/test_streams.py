@@ -5,11 +5,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from forgelake.sources.storage import shared_folder
 from forgelake.streaming.commits import stream_commit_sessions, stream_weekly_commits
 from forgelake.streaming.issues import stream_issue_transitions
 from forgelake.streaming.landing import stream_ingest_commits
@@ -122,3 +124,10 @@ def test_a_polling_stream_lands_files_as_they_arrive(spark, data_dir, work_dir):
             for query in spark.streams.active:
                 query.stop()
     assert by_key(running.result(), "record_id", "sha") == {1: "a", 2: "b"}
+
+
+def test_batches_leave_no_folders_behind(spark, odd_dir, work_dir):
+    shared = Path(urlsplit(shared_folder(spark)).path)
+    before = set(shared.glob("forgelake/*/*"))
+    stream_commit_sessions(spark, odd_dir, work_dir, files_per_batch=1)
+    assert set(shared.glob("forgelake/*/*")) == before

@@ -46,13 +46,13 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir, small_slices):
 
     Each has a session of its own. Jobs that write to the catalog, which is shared, take turns.
     """
-    folders = {"sample": sample_dir(0.01), "odd": odd_dir, "empty": empty_dir}
 
     def compare(tables, name):
+        folder = {"odd": odd_dir, "empty": empty_dir}.get(tables) or sample_dir(0.01)
         session = spark.newSession()
         for option, value in SESSION_OPTIONS[tables].items():
             session.conf.set(option, value)
-        assert_matches_definition(JOBS[name](session, folders[tables]), folders[tables], name)
+        assert_matches_definition(JOBS[name](session, folder), folder, name)
 
     in_turn, side_by_side = ThreadPoolExecutor(1), ThreadPoolExecutor(3)
     started = {}
