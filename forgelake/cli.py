@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from forgelake.jobs import JOBS, JOBS_BY_SUBJECT, Job
+from forgelake.quality.suite import FailedDataTests
 from forgelake.session import build_session
 from forgelake.sources.storage import exists, materialize
 
@@ -23,11 +24,13 @@ PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 # For the jobs that judge something: the result rows that make a strict run fail.
 FAILING_ROWS = {
     "dq_report": "NOT passed",
+    "dq_stored_models": "NOT passed",
     "ingest_and_load": "NOT counts_match",
     "load_raw_tables": "NOT counts_match",
     "load_and_verify_columns": "NOT values_match",
     "source_freshness": "status = 'error'",
 }
+STRICT_BY_DEFAULT = {"dq_stored_models"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -42,6 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"{options.output} exists already")
     try:
         return run_job(spark, options)
+    except FailedDataTests as error:
+        logger.error("%s: %s", options.job, error)
+        return 1
     except (AnalysisException, ValueError) as error:
         logger.error("%s could not run: %s", options.job, error)
         return 2
@@ -52,15 +58,16 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     job = JOBS[options.job]
     values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}
     result = job(spark, **values)
+    is_judged = options.job in FAILING_ROWS and options.strict
 
     if options.output:
         result.write.parquet(options.output)
         result = spark.read.parquet(options.output)
-    elif options.strict:
+    elif is_judged:
         result = materialize(result, "result")
     result.show(options.rows, truncate=CELL_WIDTH)
 
-    if options.strict:
+    if is_judged:
         failures = result.where(FAILING_ROWS[options.job])
         if not failures.isEmpty():
             logger.error("%s found these failures:", options.job)
@@ -77,7 +84,6 @@ def build_parser() -> argparse.ArgumentParser:
         epilog=_job_list(),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.set_defaults(strict=False)
     commands = parser.add_subparsers(dest="job", metavar="<job>", required=True)
     for name, job in JOBS.items():
         command = commands.add_parser(
@@ -92,7 +98,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
         command.add_argument("--rows", type=int, default=50, help="rows to show (default: 50)")
         if name in FAILING_ROWS:
-            command.add_argument("--strict", action="store_true", help="exit with 1 on a failure")
+            command.add_argument(
+                "--strict",
+                action=argparse.BooleanOptionalAction,
+                default=name in STRICT_BY_DEFAULT,
+                help="exit with 1 on a failure (default: %(default)s)",
+            )
     return parser
 
 
@@ -115,10 +126,14 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=parse)
         return
+    option = "--" + parameter.name.replace("_", "-")
+    if value_type is bool:
+        command.add_argument(option, action="store_true")
+        return
     is_list = get_origin(annotation) is Sequence
     shown = ", ".join(map(str, parameter.default)) if is_list else parameter.default
     command.add_argument(
-        "--" + parameter.name.replace("_", "-"),
+        option,
         type=parse,
         nargs="*" if is_list else None,
         default=parameter.default,

@@ -57,31 +57,42 @@ def land_events(lines: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
     land, is copied to `quarantine/events.parquet` with the reason; its other records land. Returns
     the three tables.
     """
-    events = materialize(_parse_events(lines), "events")
-    rejects = events.where(F.isnotnull("reason")).select("reason", "line")
-    workspace.write(rejects, "quarantine", "events")
+    events = screen_events(lines, workspace)
 
     def land_type(event_type: str) -> tuple[str, DataFrame]:
-        entity = EVENT_ENTITIES[event_type]
-        columns = entity.raw_columns(
-            F.col("record"),
-            repo_id=F.col("repo.id"),
-            repo_full_name=F.col("repo.name"),
-            ingested_at=F.col("happened_at"),
-        )
-        sightings = (
-            events.where((F.col("type") == event_type) & F.col("placed"))
-            .withColumn("record", F.explode(_records(entity)))
-            .where(entity.problem(F.col("record")).isNull())
-            .select("event_id", *columns)
-        )
-        moment = [*RECORD_KEYS[entity.raw_table], "ingested_at"]
+        table, sightings = EVENT_ENTITIES[event_type].raw_table, event_sightings(events, event_type)
+        moment = [*RECORD_KEYS[table], "ingested_at"]
         rows = latest_per_key(sightings, moment, sightings.drop(*moment).columns).drop("event_id")
-        return entity.raw_table, workspace.publish_table(rows, RAW, entity.raw_table)
+        return table, workspace.publish_table(rows, RAW, table)
 
     return dict(in_parallel(workspace.spark, land_type, EVENT_ENTITIES))
 
 
+def screen_events(lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """Parse and store the events, and quarantine the lines of which something cannot land."""
+    events = materialize(_parse_events(lines), "events")
+    rejects = events.where(F.isnotnull("reason")).select("reason", "line")
+    workspace.write(rejects, "quarantine", "events")
+    return events
+
+
+def event_sightings(events: DataFrame, event_type: str) -> DataFrame:
+    """The `event_id` and the raw row of each good record in the screened events of one type."""
+    entity = EVENT_ENTITIES[event_type]
+    columns = entity.raw_columns(
+        F.col("record"),
+        repo_id=F.col("repo.id"),
+        repo_full_name=F.col("repo.name"),
+        ingested_at=F.col("happened_at"),
+    )
+    return (
+        events.where((F.col("type") == event_type) & F.col("placed"))
+        .withColumn("record", F.explode(event_records(entity)))
+        .where(entity.problem(F.col("record")).isNull())
+        .select("event_id", *columns)
+    )
+
+
 def history_coverage(tables: dict[str, DataFrame]) -> DataFrame:
     """Per raw table and repository: the sightings, the distinct records and the time they span."""
     coverage = {
@@ -96,7 +107,7 @@ def history_coverage(tables: dict[str, DataFrame]) -> DataFrame:
     return union_tagged(coverage, "table_name")
 
 
-def _records(entity: Entity) -> Column:
+def event_records(entity: Entity) -> Column:
     """The list of an entity's records in an event's payload."""
     if entity is COMMITS:
         return F.col("payload.commits")
@@ -119,8 +130,10 @@ def _parse_events(lines: DataFrame) -> DataFrame:
     placed = F.isnotnull("repo.id") & F.isnotnull("repo.name") & F.isnotnull("happened_at")
     reason = F.when(F.col("damaged"), BAD_JSON).when(F.isnull("type") | ~placed, MISSING_KEY)
     for event_type, entity in EVENT_ENTITIES.items():
-        first_problem = F.array_min(F.transform(_records(entity), entity.problem))
-        reason = reason.when(F.col("type") == event_type, first_problem)
+        records = event_records(entity)
+        first_problem = F.array_min(F.transform(records, entity.problem))
+        problem = F.when(F.forall(records, F.isnotnull), first_problem).otherwise(MISSING_KEY)
+        reason = reason.when(F.col("type") == event_type, problem)
     return events.withColumns(
         {"placed": placed, "reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))}
     )

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 
 from forgelake.incremental import upserts
 from forgelake.incremental.activity import incremental_repo_activity
+from forgelake.incremental.backfill import backfill_from_archive
 from forgelake.incremental.commits import incremental_fct_commits
 from forgelake.incremental.history import repo_history
+from forgelake.incremental.warehouse import incremental_refresh
 from forgelake.ingest import audits as fetch_audits
 from forgelake.ingest import landing
 from forgelake.ingest.archive import ingest_archive
+from forgelake.ingest.archive_audit import archive_file_audit
 from forgelake.ingest.cursors import fetch_cursors
 from forgelake.ingest.drift import payload_key_coverage
 from forgelake.ingest.recovery import recover_skipped_records
@@ -27,7 +30,7 @@ from forgelake.learning.segments import segment_contributors
 from forgelake.models import publish
 from forgelake.models.labels import dim_labels
 from forgelake.network import identities, influence, shared_contributors
-from forgelake.plans import build, refresh
+from forgelake.plans import build, refresh, release
 from forgelake.quality import audits, distortions, profiling, suite, volumes
 from forgelake.reports import backlog, contributors, links, rankings, recency, resolution, trends
 from forgelake.reports.growth import repo_star_growth
@@ -46,6 +49,7 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
         refresh.full_refresh,
         refresh.ingest_and_load,
         build.build_models,
+        release.release_tested_models,
         build.query_models,
     ),
     "Landing": (
@@ -55,6 +59,7 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
         landing.ingest_issues,
         landing.ingest_contributors,
         ingest_archive,
+        archive_file_audit,
         repo_id_lookup,
         fetch_audits.ingest_rejects,
         fetch_audits.lookup_misses,
@@ -88,6 +93,7 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
     ),
     "Data quality": (
         suite.dq_report,
+        suite.dq_stored_models,
         suite.dq_not_null,
         suite.dq_unique,
         suite.dq_accepted_values,
@@ -135,6 +141,8 @@ JOBS_BY_SUBJECT: Mapping[str, tuple[Job, ...]] = {
         incremental_fct_commits,
         incremental_repo_activity,
         repo_history,
+        backfill_from_archive,
+        incremental_refresh,
     ),
     "Streams": (
         stream_ingest_commits,

@@ -1,5 +1,8 @@
 """All thirteen models at once: published in the catalog, or as views for one SQL query."""
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.models.publish import bind_source, publish_from
@@ -12,21 +15,20 @@ from forgelake.sources.workspace import ANALYTICS, RAW, STAGING, Workspace
 
 
 def publish_all_models(workspace: Workspace) -> dict[str, DataFrame]:
-    """Build every model on the tables in the `raw` namespace, and return them by name.
-
-    A layer reads only the one before it, so the models within a layer are built side by side.
-    """
+    """Build every model on the tables in the `raw` namespace, and return them by name."""
     spark = workspace.spark
-    tables = {name: spark.table(f"{RAW}.{name}") for name in RAW_TABLES}
+    raw = {name: spark.table(f"{RAW}.{name}") for name in RAW_TABLES}
+    with session_options(spark, IGNORE_CASE):
+        return _build_layers(spark, raw, partial(publish_from, workspace=workspace))
 
-    def publish(name: str) -> DataFrame:
-        return publish_from(name, [tables[source] for source in MODELS[name].inputs], workspace)
 
-    with session_options(spark, IGNORE_CASE):
-        for layer in (STAGING, ANALYTICS):
-            names = [name for name, model in MODELS.items() if model.layer == layer]
-            tables.update(zip(names, in_parallel(spark, publish, names), strict=True))
-    return {name: tables[name] for name in MODELS}
+def store_all_models(raw: Mapping[str, DataFrame], workspace: Workspace) -> dict[str, DataFrame]:
+    """Build every model on some raw tables as files only, leaving the catalog as it is."""
+
+    def store(name: str, inputs: Sequence[DataFrame]) -> DataFrame:
+        return workspace.write(MODELS[name].build(*inputs), MODELS[name].layer, name)
+
+    return _build_layers(workspace.spark, raw, store)
 
 
 def build_models(
@@ -47,5 +49,22 @@ def query_models(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
     """Run Spark SQL that reads models and raw tables by name, without publishing any of them."""
     mentioned = [name for name in (*RAW_TABLES, *MODELS) if name in sql.lower()]
     for name, rows in plan_models(spark, data_dir, mentioned).items():
-        rows.createOrReplaceTempView(name)
+        rows.drop("record_id").createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def _build_layers(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    build: Callable[[str, Sequence[DataFrame]], DataFrame],
+) -> dict[str, DataFrame]:
+    """A layer reads only the one before it, so the models within a layer are built side by side."""
+    tables = dict(raw)
+
+    def build_one(name: str) -> DataFrame:
+        return build(name, [tables[source] for source in MODELS[name].inputs])
+
+    for layer in (STAGING, ANALYTICS):
+        names = [name for name, model in MODELS.items() if model.layer == layer]
+        tables.update(zip(names, in_parallel(spark, build_one, names), strict=True))
+    return {name: tables[name] for name in MODELS}

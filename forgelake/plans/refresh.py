@@ -15,7 +15,7 @@ from forgelake.ingest.screening import accepted, name_directory, rejected
 from forgelake.operators.frames import count_rows
 from forgelake.plans.build import publish_all_models
 from forgelake.quality.rules import report
-from forgelake.quality.suite import RULES
+from forgelake.quality.suite import RULES, log_results
 from forgelake.session import in_parallel
 from forgelake.sources.tables import literal_table, read_table
 from forgelake.sources.workspace import Workspace
@@ -78,19 +78,19 @@ def ingest_and_load(
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Go from a fetch to published and tested models, and return the repository rollup.
 
     The record counts and the test results are kept in the workspace under `reports/`. A failing
-    test is logged and removes no rows.
+    test is logged and removes no rows. If the run is `strict`, it then ends with an error.
     """
     workspace = Workspace(spark, work_dir, run_id)
     workspace.write(land_and_load(data_dir, workspace).coalesce(1), REPORTS, "record_counts")
     models = publish_all_models(workspace)
-    results = workspace.write(report(models, RULES), REPORTS, "data_tests")
-    failed = results.where("NOT passed").drop("passed").take(len(RULES))
-    logger.info("%d of %d data tests passed", len(RULES) - len(failed), len(RULES))
-    for model, column, rule, failures in sorted(failed):
-        logger.warning("%s.%s breaks %s: %d failures", model, column, rule, failures)
+    log_results(workspace.write(report(models, RULES), REPORTS, "data_tests"), strict)
     return models["agg_repo_activity"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.text import sql_name
-from forgelake.models.registry import MODELS, plan_models
+from forgelake.models.registry import DESCRIPTIONS, MODELS, plan_models
 from forgelake.operators.frames import union_all
 from forgelake.quality.suite import RULES
 from forgelake.session import in_parallel
@@ -66,7 +66,7 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document every column of every model: its type, lineage, data tests and present contents.
+    """Document each model's meaning and lineage, and each column's type, tests and contents.
 
     All of it is taken from the models and the rules themselves, so it cannot go out of date.
     """
@@ -74,8 +74,8 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def entry(model: str, column: str, data_type: str) -> tuple[str, ...]:
         tests = sorted(rule.name for rule in RULES if (rule.model, rule.column) == (model, column))
-        inputs = ",".join(MODELS[model].inputs)
-        return model, column, data_type, MODELS[model].layer, inputs, ",".join(tests)
+        layer, inputs = MODELS[model].layer, ",".join(MODELS[model].inputs)
+        return model, column, data_type, layer, inputs, ",".join(tests), DESCRIPTIONS[model]
 
     def contents_of(model: str) -> DataFrame:
         """A query of its own, since one over all models would be planned anew after each stage."""
@@ -85,7 +85,7 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [entry(model, *column) for model, rows in models.items() for column in rows.dtypes],
         "model string, column_name string, data_type string, layer string, built_from string, "
-        "tests string",
+        "tests string, model_description string",
     )
     profiles = union_all(in_parallel(spark, contents_of, models))
     contents = profiles.withColumnRenamed("table_name", "model")

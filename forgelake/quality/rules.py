@@ -7,9 +7,9 @@ the values that offend. Nulls offend only against `NotNull`.
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.measures import or_zero
@@ -39,6 +39,10 @@ class Rule(ABC):
         """The column by which a suspect row is reported."""
         return self.column
 
+    def columns(self) -> set[str]:
+        """The columns that the rule reads."""
+        return {self.column, self.subject()}
+
 
 @dataclass(frozen=True)
 class NotNull(Rule):
@@ -99,6 +103,32 @@ class MergedAfterCreated(Rule):
     def suspect(self) -> str:
         return f"{self.column} < {self.created}"
 
+    def columns(self) -> set[str]:
+        return {self.column, self.created}
+
+
+@dataclass(frozen=True)
+class Repeated:
+    """Stands for a model that holds each row of the model `source` as often as its `copies` say.
+
+    Both are then tested in the same scan, and a value that both count is shuffled once.
+    """
+
+    source: str
+
+
+Models = Mapping[str, DataFrame | Repeated]
+
+
+class _Check(NamedTuple):
+    """What is counted for a rule. Several rules may share it."""
+
+    table: str
+    suspect: str
+    value: str
+    rows_allowed: int
+    parent: str | None
+
 
 def models_read_by(rules: Sequence[Rule]) -> list[str]:
     """The names of the models that the rules need."""
@@ -106,79 +136,90 @@ def models_read_by(rules: Sequence[Rule]) -> list[str]:
     return list(dict.fromkeys([*(rule.model for rule in rules), *parents]))
 
 
-def offenders(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def offenders(models: Models, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule and offending `value`, as text, with its number of `rows`."""
-    described = _describe(models, rules)
-    return _offences(models, rules).join(F.broadcast(described), "rule_id").select(
-        "model", "column_name", "rule", "value", "rows"
-    )
+    found = _offences(models, rules, by_value=True)
+    return found.select("model", "column_name", "rule", "value", "rows")
 
 
-def report(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def report(models: Models, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its number of failures. A failing rule never stops another."""
-    sizes = (
-        _offences(models, rules)
-        .groupBy("rule_id")
-        .agg(F.count("*").alias("values"), F.sum("rows").alias("rows"))
-    )
-    failures = or_zero(F.when(F.col("counts_values"), F.col("values")).otherwise(F.col("rows")))
+    failures = F.sum(F.when(F.col("counts_values"), 1).otherwise(F.col("rows"))).alias("failures")
+    sizes = _offences(models, rules, by_value=False).groupBy("rule_id").agg(failures)
     return (
-        _describe(models, rules)
+        _describe(sizes.sparkSession, models, rules, [0] * len(rules))
         .join(sizes, "rule_id", "left")
-        .select("model", "column_name", "rule", failures.alias("failures"))
+        .select("model", "column_name", "rule", or_zero("failures").alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def _offences(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Offending values by `rule_id`, from one scan of each model and one shuffle for all rules."""
-    by_model: dict[str, dict[int, Rule]] = {}
-    for rule_id, rule in enumerate(rules):
-        by_model.setdefault(rule.model, {})[rule_id] = rule
+def _offences(models: Models, rules: Sequence[Rule], by_value: bool) -> DataFrame:
+    """Each rule's offending values, from one scan of each table and one shuffle for all rules.
+
+    Unless asked for `by_value`, a rule that only counts rows has them all under one null value.
+    """
+
+    def check_for(rule: Rule) -> _Check:
+        model, parent = models[rule.model], getattr(rule, "parent", None)
+        table = model.source if isinstance(model, Repeated) else rule.model
+        value = rule.subject() if by_value or rule.counts_values or parent else "NULL"
+        return _Check(table, rule.suspect(), f"string({value})", rule.rows_allowed, parent)
+
+    checks = list(dict.fromkeys(map(check_for, rules)))
+    by_table: dict[str, dict[int, _Check]] = {}
+    for check_id, check in enumerate(checks):
+        by_table.setdefault(check.table, {})[check_id] = check
     found = (
-        union_all(_suspects(models[name], own) for name, own in by_model.items())
-        .groupBy("rule_id", "value", "rows_allowed")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > F.col("rows_allowed"))
+        union_all(_suspects(models[name], own) for name, own in by_table.items())
+        .groupBy("check_id", "value", "rows_allowed")
+        .agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
+        .where("copies > rows_allowed")
     )
     parent_keys = [
-        models[rule.parent].selectExpr(*_finding(rule_id, rule))
-        for rule_id, rule in enumerate(rules)
-        if isinstance(rule, Relationship)
+        models[check.parent].selectExpr(f"{check_id} AS check_id", f"{check.value} AS value")
+        for check_id, check in enumerate(checks)
+        if check.parent
     ]
-    if not parent_keys:
-        return found
-    return found.join(union_all(parent_keys).distinct(), ["rule_id", "value"], "left_anti")
+    if parent_keys:
+        found = found.join(union_all(parent_keys).distinct(), ["check_id", "value"], "left_anti")
+    check_ids = [checks.index(check_for(rule)) for rule in rules]
+    return (
+        found.join(F.broadcast(_describe(found.sparkSession, models, rules, check_ids)), "check_id")
+        .withColumn("rows", F.expr("if(is_repeated, copies, rows)"))
+        .where("rows > rows_allowed")
+    )
 
 
-def _suspects(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
-    """One finding for each row of a model and each rule that suspects it.
+def _suspects(rows: DataFrame, checks: Mapping[int, _Check]) -> DataFrame:
+    """One finding for each row of a table and each check that suspects it.
 
-    Rows that no rule suspects are dropped first, by a filter that can reach the Parquet scan.
+    Rows that no check suspects are dropped first, by a filter that can reach the Parquet scan.
     """
-    checks = [
-        f"struct({', '.join(_finding(rule_id, rule))}, "
-        f"{rule.rows_allowed} AS rows_allowed, {rule.suspect()} AS suspect)"
-        for rule_id, rule in rules.items()
+    findings = [
+        f"struct({check_id} AS check_id, {check.value} AS value, "
+        f"{check.rows_allowed} AS rows_allowed, {check.suspect} AS suspect)"
+        for check_id, check in checks.items()
     ]
+    copies = "copies" if "copies" in rows.columns else "1L AS copies"
     return (
-        rows.where(" OR ".join(f"({rule.suspect()})" for rule in rules.values()))
-        .selectExpr(f"inline(array({', '.join(checks)}))")
+        rows.where(" OR ".join(f"({check.suspect})" for check in checks.values()))
+        .selectExpr(copies, f"inline(array({', '.join(findings)}))")
         .where("suspect")
     )
 
 
-def _finding(rule_id: int, rule: Rule) -> tuple[str, str]:
-    return f"{rule_id} AS rule_id", f"CAST({rule.subject()} AS string) AS value"
-
-
-def _describe(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def _describe(
+    spark: SparkSession, models: Models, rules: Sequence[Rule], check_ids: Sequence[int]
+) -> DataFrame:
     """The rules themselves as a table."""
     return literal_table(
-        models[rules[0].model].sparkSession,
+        spark,
         [
-            (rule_id, rule.model, rule.column, rule.name, rule.counts_values)
+            (rule_id, check_ids[rule_id], rule.model, rule.column, rule.name, rule.counts_values)
+            + (isinstance(models[rule.model], Repeated),)
             for rule_id, rule in enumerate(rules)
         ],
-        "rule_id int, model string, column_name string, rule string, counts_values boolean",
+        "rule_id int, check_id int, model string, column_name string, rule string, "
+        "counts_values boolean, is_repeated boolean",
     )

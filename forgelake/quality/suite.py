@@ -1,26 +1,45 @@
 """The 45 data tests that guard the models, and the jobs that run them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.measures import DISCUSSION_LEVELS, PR_SIZES
-from forgelake.models.registry import plan_model, plan_models
+from forgelake.models.facts import with_issue_measures, with_pull_request_measures
+from forgelake.models.registry import MODELS, plan_model, plan_models
+from forgelake.operators.joins import measured, sparse_lookup_join
 from forgelake.quality.rules import (
     AcceptedValues,
     MergedAfterCreated,
+    Models,
     NotNull,
     Relationship,
+    Repeated,
     Rule,
     Unique,
     models_read_by,
     offenders,
     report,
 )
+from forgelake.sources.workspace import Workspace
+
+logger = logging.getLogger(__name__)
 
 STATES = ("open", "closed")
 
+# The staged model that each fact repeats, and how the fact's own columns are added to that.
+FACT_SOURCES = {
+    "fct_commits": ("stg_commits", lambda commits: commits),
+    "fct_pull_requests": ("stg_pull_requests", with_pull_request_measures),
+    "fct_issues": ("stg_issues", with_issue_measures),
+}
+
+
+class FailedDataTests(Exception):
+    """A run that must pass all data tests did not."""
+
 
 def _table_rules(model: str, keys: Sequence[str], filled: Sequence[str]) -> list[Rule]:
     """Keys must be unique and filled. The first column that is named identifies the record."""
@@ -57,7 +76,33 @@ RULES: tuple[Rule, ...] = (
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all data tests on the models of a folder of raw tables, and report on each."""
-    return report(plan_models(spark, data_dir, models_read_by(RULES)), RULES)
+    return report(_models_for(spark, data_dir, RULES), RULES)
+
+
+def dq_stored_models(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Run all data tests on the models that a build left in a work folder, and change nothing.
+
+    `data_dir` has the raw tables of that build, which the staging views read. Unlike `dq_report`,
+    this sees damage that a table suffered after it was built.
+    """
+    workspace = Workspace(spark, work_dir)
+
+    def stored(name: str) -> DataFrame:
+        if MODELS[name].is_view:
+            return plan_model(spark, data_dir, name)
+        return spark.read.parquet(workspace.folder(MODELS[name].layer, name))
+
+    return report({name: stored(name) for name in models_read_by(RULES)}, RULES)
+
+
+def log_results(results: DataFrame, strict: bool = False) -> None:
+    """Log a stored report. If a test has failed, a `strict` run ends with `FailedDataTests`."""
+    failed = results.where("NOT passed").drop("passed").take(len(RULES))
+    logger.info("%d of %d data tests passed", len(RULES) - len(failed), len(RULES))
+    for model, column, rule, failures in sorted(failed):
+        logger.warning("%s.%s breaks %s: %d failures", model, column, rule, failures)
+    if strict and failed:
+        raise FailedDataTests(f"{len(failed)} of {len(RULES)} data tests failed")
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +132,32 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_merged_after_created(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pull requests whose merge is dated before their creation."""
-    rows = plan_model(spark, data_dir, MERGE_ORDER.model).where(MERGE_ORDER.suspect())
+    fact = MODELS[MERGE_ORDER.model]
+    pull_requests, repos = plan_models(spark, data_dir, fact.inputs).values()
+    rows = fact.build(pull_requests.where(MERGE_ORDER.suspect()), repos)
     return rows.select("pr_id", "repo_id", "pr_created_at", "pr_merged_at")
 
 
 def _offenders(spark: SparkSession, data_dir: str, kind: type[Rule]) -> DataFrame:
     rules = [rule for rule in RULES if isinstance(rule, kind)]
-    return offenders(plan_models(spark, data_dir, models_read_by(rules)), rules).drop("rule")
+    return offenders(_models_for(spark, data_dir, rules), rules).drop("rule")
+
+
+def _models_for(spark: SparkSession, data_dir: str, rules: Sequence[Rule]) -> Models:
+    """The models that rules read, with each fact as its staged rows and their number of `copies`.
+
+    Few repositories have several sightings, so that spares nearly all rows the join for their
+    language. A fact is built in full only if a rule reads a column that needs more.
+    """
+    sightings = plan_model(spark, data_dir, "stg_repos").groupBy("repo_id").count()
+    repeated = measured(sightings.where("count > 1").toDF("repo_id", "copies"))
+    names, models = models_read_by(rules), {}
+    for fact in sorted(FACT_SOURCES.keys() & names):
+        source, with_measures = FACT_SOURCES[fact]
+        own = [rule.columns() for rule in rules if rule.model in (fact, source)]
+        columns = sorted({"repo_id"}.union(*own))
+        staged = with_measures(plan_model(spark, data_dir, source))
+        if set(columns) <= set(staged.columns):
+            rows = sparse_lookup_join(staged.select(*columns), repeated, ["repo_id"], "left")
+            models |= {source: rows.fillna(1, "copies"), fact: Repeated(source)}
+    return models | plan_models(spark, data_dir, [name for name in names if name not in models])

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from forgelake.incremental.activity import ActivityRollup, incremental_repo_activity
+from forgelake.incremental.backfill import backfill_from_archive
 from forgelake.incremental.commits import incremental_fct_commits
 from forgelake.incremental.history import repo_history
 from forgelake.incremental.upserts import upsert_pull_requests
@@ -110,3 +111,33 @@ def test_a_stopped_rollup_is_finished_and_touches_only_affected_repositories(
     files = data_files(work_dir)
     incremental_repo_activity(spark, data, work_dir)
     assert data_files(work_dir) == files
+
+
+def test_rows_that_arrive_at_or_below_the_mark_still_count(spark, data_dir, work_dir):
+    data = data_dir(
+        raw_commits=[commit("a", author_login="ada", ingested_at=FEB)],
+        raw_pull_requests=[pull_request(1, merged_at=FEB, ingested_at=FEB)],
+    )
+    incremental_repo_activity(spark, data, work_dir, steps=[])
+    late = [commit("b", author_login="bo", ingested_at=FEB), commit("c", ingested_at=JAN)]
+    add_file(data, "raw_commits", late)
+    add_file(data, "raw_pull_requests", [pull_request(n, ingested_at=JAN) for n in (1, 2)])
+    rollup = incremental_repo_activity(spark, data, work_dir, steps=[])
+    assert bag(rollup, "total_commits", "total_prs", "merged_prs") == {(3, 2, 1): 1}
+    assert_matches_definition(rollup, data, "agg_repo_activity")
+
+    with pytest.raises(ValueError, match="gone or rewritten"):
+        incremental_repo_activity(spark, data_dir(raw_commits=late), work_dir)
+
+
+@pytest.mark.parametrize(
+    "job", [upsert_pull_requests, incremental_fct_commits, repo_history, backfill_from_archive]
+)
+def test_a_rerun_adds_no_state(spark, odd_dir, work_dir, job):
+    def state():
+        return data_files(work_dir, "current") | data_files(work_dir, "state")
+
+    job(spark, odd_dir, work_dir)
+    files = state()
+    assert_matches_definition(job(spark, odd_dir, work_dir), odd_dir, job.__name__)
+    assert state() == files

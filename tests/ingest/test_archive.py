@@ -41,3 +41,11 @@ def test_overlapping_archives_fill_the_raw_tables_once(spark, tmp_path, work_dir
     }
     quarantine = spark.read.parquet(f"{work_dir}/quarantine/events.parquet")
     assert bag(quarantine) == {("bad_json", damaged): 1, ("missing_key", half_good): 1}
+
+
+def test_an_event_without_its_record_lacks_a_key(spark, tmp_path, work_dir):
+    hollow = [event("PushEvent", 1), event("IssuesEvent", 1), event("PushEvent", 1, commits=None)]
+    (tmp_path / "day.json").write_text("\n".join([*hollow, event("PushEvent", 2, commits=[])]))
+    assert ingest_archive(spark, str(tmp_path / "day.json"), work_dir).count() == 0
+    quarantine = spark.read.parquet(f"{work_dir}/quarantine/events.parquet")
+    assert by_key(quarantine, "line", "reason") == dict.fromkeys(hollow, "missing_key")

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from forgelake.jobs import JOBS
 from forgelake.models.registry import MODELS, plan_model
-from forgelake.quality.suite import dq_not_null
+from forgelake.operators import joins
+from forgelake.quality.suite import dq_not_null, dq_report
 from forgelake.sources.workspace import ANALYTICS
 from tests.support.compare import assert_matches_definition
+from tests.support.rows import commit, repo
 
 
 def test_the_commit_fact_needs_no_shuffle_while_the_repositories_are_small(spark, odd_dir, plan_of):
@@ -35,3 +38,27 @@ def test_tables_that_are_too_large_are_not_broadcast(spark, no_broadcast, odd_di
     model = plan_model(spark, odd_dir, name)
     assert "Broadcast" not in plan_of(model)
     assert_matches_definition(model, odd_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *["fct_pull_requests", "dq_report", "dq_merged_after_created", "commit_item_links"],
+        *["newcomer_merge_outcomes", "approx_resolution_percentiles", "recommend_repos"],
+    ],
+)
+def test_no_shuffle_is_run_just_to_find_hot_keys(
+    spark, no_broadcast, odd_dir, plan_of, monkeypatch, name
+):
+    sampled = []
+    monkeypatch.setattr(joins, "find_hot_keys", lambda rows, *_: sampled.append(plan_of(rows)))
+    JOBS[name](spark, odd_dir)
+    assert sampled and not re.search("partitioning", "".join(sampled))
+
+
+def test_the_data_tests_join_only_the_commits_of_repeated_repositories(
+    spark, no_broadcast, data_dir, shuffled_sides
+):
+    commits = [commit(str(n), 1 if n < 3 else 2) for n in range(100)]
+    dq_report(spark, data_dir(raw_repos=[repo(1), repo(1), repo(2)], raw_commits=commits))
+    assert [side.count() for side in shuffled_sides if "commit_id" in side.columns] == [3]

@@ -2,13 +2,14 @@ from pathlib import Path
 
 import pytest
 
-from forgelake.models.publish import publish_model
-from forgelake.models.registry import MODELS
-from forgelake.plans import refresh
+from forgelake.models.publish import agg_repo_activity, publish_model
+from forgelake.models.registry import DESCRIPTIONS, MODELS
+from forgelake.plans import refresh, release
 from forgelake.plans.build import build_models, query_models
+from forgelake.quality.suite import FailedDataTests
 from forgelake.sources.workspace import Workspace
 from tests.support.compare import assert_matches_definition, bag, by_key
-from tests.support.rows import commit, repo
+from tests.support.rows import at, commit, fetched, repo, repo_name, tracked
 
 
 def test_a_second_build_replaces_the_published_models(spark, data_dir, work_dir):
@@ -63,3 +64,35 @@ def test_a_stopped_refresh_resumes_without_landing_again(spark, odd_dir, work_di
     counts = spark.read.parquet(f"{work_dir}/reports/record_counts.parquet")
     assert_matches_definition(counts, odd_dir, "ingest_and_load")
     assert spark.read.parquet(f"{work_dir}/reports/data_tests.parquet").count() == 45
+
+
+def test_the_steps_one_by_one_settle_tied_pull_requests_like_the_refresh(spark, data_dir, work_dir):
+    versions = [{"id": 1, "number": 1}, {"id": 1, "number": 1, "merged_at": "2025-07-01T10:30:00Z"}]
+    data = data_dir(
+        tracked_repos=tracked(repo_name(1)),
+        api_repos=[fetched(1, {"id": 1, "full_name": repo_name(1)})],
+        api_commits=[fetched(1, {"sha": "a"})],
+        api_pull_requests=[fetched(n, versions[n == 3]) for n in (1, 3, 2)],
+    )
+    whole = bag(refresh.full_refresh(spark, data))
+    refresh.ingest_and_load(spark, data, work_dir)
+    build_models(spark, f"{work_dir}/raw", work_dir)
+    assert bag(spark.table("analytics.agg_repo_activity"), "merged_prs") == {(1,): 1}
+    assert bag(spark.table("analytics.agg_repo_activity")) == whole
+    assert bag(agg_repo_activity(spark, f"{work_dir}/raw")) == whole
+
+
+def test_a_release_that_fails_a_test_leaves_the_earlier_one(spark, data_dir, work_dir, monkeypatch):
+    commits = [commit("dated", committed_at=at("2025-01-01")), commit("undated")]
+    data = data_dir(raw_repos=[repo(language="Go")] * 2, raw_commits=commits)
+    release.release_tested_models(spark, data, work_dir)
+
+    monkeypatch.setattr(release, "ENTRY_RULES", ())
+    with pytest.raises(FailedDataTests, match="2 of 45"):
+        release.release_tested_models(spark, data, work_dir)
+
+    assert bag(spark.table("analytics.fct_commits"), "commit_id") == {("dated",): 1}
+    assert spark.catalog.getTable("analytics.dim_users").description == DESCRIPTIONS["dim_users"]
+    (complete,) = Path(work_dir, "releases").glob("*/_SUCCESS")
+    quarantine = spark.read.parquet(str(complete.parent / "quarantine/raw_commits.parquet"))
+    assert bag(quarantine, "sha", "outcome") == {("undated", "not_null"): 1}

@@ -31,3 +31,4 @@ def test_the_dictionary_describes_every_column_of_every_model(spark, odd_dir):
     ids = by_key(id_columns, "model", "layer", "built_from", "tests")
     assert ids["stg_repos"] == ("staging", "raw_repos", "not_null,unique")
     assert ids["fct_issues"] == ("analytics", "stg_issues,stg_repos", "not_null,relationships")
+    assert len(bag(dictionary.where("model_description != ''"), "model_description")) == len(MODELS)

@@ -4,6 +4,7 @@ Everything here is made up for the tests, the damaged payloads and the addresses
 tables keep the one rule of the raw data: sightings of a record at the same time are exact copies.
 """
 
+import json
 import random
 
 from forgelake.ingest.entities import PR_COUNTERS
@@ -99,6 +100,24 @@ def odd_tables(seed):
     api_issues = records(60, **api_item, labels=labels)
     marked = [{"id": 1, "number": 1, "pull_request": mark} for mark in (None, {"url": "x"})]
 
+    def archive_lines():
+        pushes = [objects(size, sha=[*shas[:20], "new"], commit=details) for size in range(6)]
+        items = [*objects(30, **api_item), None]
+        payloads = objects(50, commits=[*pushes, None], pull_request=items, issue=items + marked)
+        events = objects(
+            200,
+            type=["PushEvent", "PullRequestEvent", "IssuesEvent", "WatchEvent"],
+            repo=objects(20, id=place["repo_id"], name=[*NAMES, "not/tracked"]),
+            created_at=WRITTEN_TIMES[:4] * 3 + WRITTEN_TIMES,
+            payload=payloads,
+        )
+        lines = [json.dumps({"id": n or None, **event}) for n, event in enumerate(events)]
+        lines += [*DAMAGED_PAYLOADS, *lines[:30], lines[1] + lines[2]]
+        return [
+            {"line_id": n, "file_name": f"day{n // 90}.json", "line": line}
+            for n, line in enumerate(lines)
+        ]
+
     return {
         "tracked_repos": tracked(*NAMES, *ODD_NAMES),
         "raw_repos": sightings(
@@ -153,4 +172,5 @@ def odd_tables(seed):
         "api_contributors": records(
             60, type=TYPES, login=LOGINS, name=LOGINS, contributions=COUNTS
         ),
+        "archive_lines": archive_lines(),
     }

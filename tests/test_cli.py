@@ -5,8 +5,9 @@ import pytest
 
 from forgelake.cli import FAILING_ROWS, build_parser, main
 from forgelake.jobs import JOBS
+from forgelake.sources.workspace import Workspace
 from tests.support.compare import bag
-from tests.support.rows import at, commit
+from tests.support.rows import at, commit, repo
 
 
 def test_every_job_is_described():
@@ -49,3 +50,18 @@ def test_only_a_strict_run_fails_on_a_bad_verdict(spark, empty_dir, odd_dir):
 def test_a_missing_table_is_named_without_a_traceback(spark, tmp_path, caplog):
     assert main(["repo_bus_factor", str(tmp_path)]) == 2
     assert "raw_commits.parquet" in caplog.text
+
+
+def test_a_strict_refresh_fails_if_a_data_test_does(spark, empty_dir, odd_dir):
+    assert main(["full_refresh", empty_dir, "--strict"]) == 0
+    assert main(["full_refresh", odd_dir, "--strict"]) == 1
+
+
+def test_a_model_that_was_damaged_after_its_build_fails_the_run(spark, data_dir, work_dir):
+    data = data_dir(raw_repos=[repo(language="Go")])
+    assert main(["build_models", data, "--work-dir", work_dir]) == 0
+    assert main(["dq_stored_models", data, work_dir]) == 0
+    folder = Workspace(spark, work_dir).folder("analytics", "dim_repos")
+    spark.read.parquet(folder).write.mode("append").parquet(folder)
+    assert main(["dq_stored_models", data, work_dir]) == 1
+    assert main(["dq_report", data, "--strict"]) == 0
