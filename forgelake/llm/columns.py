@@ -10,6 +10,7 @@ from forgelake.session import session_options
 from forgelake.sources.storage import materialize
 
 BLANKS = " \t\n\v\f\r"
+DOC_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 GREATEST_ID = 2**63 - 1
 NUMBERING_LANES = 1024
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -79,12 +80,14 @@ def numbered_within(rows: DataFrame, group: str, keys: Sequence[str], name: str)
     """Number the rows of each group from 0 without gaps, in a fixed pseudo-random order of `keys`.
 
     A group is hashed into lanes that are numbered side by side, each starting where the lanes
-    before it end, so no task sees a whole group. The rows are read twice.
+    before it end, so no task sees a whole group. The other columns settle ties, so a task that
+    is run again numbers alike. The rows are read twice.
     """
     lane, start = unused_name(rows, "lane"), unused_name(rows, "lane_start")
     laned = rows.withColumn(lane, F.pmod(F.xxhash64(*keys), F.lit(NUMBERING_LANES)))
     before = F.sum("count").over(Window.partitionBy(group).orderBy(lane)) - F.col("count")
     starts = laned.groupBy(group, lane).count().select(group, lane, before.alias(start))
-    in_lane = F.row_number().over(Window.partitionBy(group, lane).orderBy(*keys)) - 1
+    order = dict.fromkeys([*keys, *rows.columns])
+    in_lane = F.row_number().over(Window.partitionBy(group, lane).orderBy(*order)) - 1
     numbered = laned.join(starts, [group, lane]).withColumn(name, F.col(start) + in_lane)
     return numbered.drop(lane, start)

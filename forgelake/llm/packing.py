@@ -54,33 +54,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, size_classes: int = 512) -> Da
     pieces of each size are then ranked and take that size's places in the plan one after another.
     Equal pieces get a place each, and no pieces give no rows.
     """
-    unit = -(-capacity // size_classes)
-    width = capacity // unit
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    size, rank, places = (unused_name(pieces, name) for name in ("size", "rank", "places"))
-    fits = F.col("length").between(1, capacity)
-    rounded = F.least(F.ceil(F.col("length") / unit), F.lit(width))
-    sized = pieces.withColumn(size, F.when(fits, rounded))
-    demand = dict(sized.groupBy(size).count().collect())
-    if None in demand:
-        raise ValueError(f"{demand[None]} pieces do not have a length from 1 to {capacity}")
-
-    # The plan has a few rows for each size class, however many pieces there are.
-    schema = "size bigint, first bigint, last bigint, sequence bigint, each bigint"
-    plan = literal_table(pieces.sparkSession, _places(plan_bins(demand, width)), schema)
-    place = F.col(places)
-    ranked = numbered_within(sized, size, ["doc_id", "start", "length"], rank)
-    placed = ranked.join(
-        F.broadcast(plan.select(F.struct("*").alias(places))),
-        (F.col(size) == place["size"]) & F.col(rank).between(place["first"], place["last"]),
-    )
-    sequence = place["sequence"] + F.expr(f"({rank} - {places}.first) div {places}.each")
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc(size), rank)
-    return (
-        placed.withColumn("sequence_id", sequence)
-        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
-        .drop(size, rank, places)
-    )
+    pieces, number = pieces.drop("sequence_id", "offset"), unused_name(pieces, "piece")
+    pieces = stored(pieces.withColumn(number, F.monotonically_increasing_id()), "pieces")
+    outlines = pieces.select(F.col(number).alias("piece"), "doc_id", "start", "length")
+    placed = _placed(outlines, capacity, size_classes).withColumnRenamed("piece", number)
+    return pieces.join(placed, number).drop(number)
 
 
 def build_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -99,6 +77,28 @@ def build_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     )
 
 
+def _placed(pieces: DataFrame, capacity: int, size_classes: int) -> DataFrame:
+    unit = -(-capacity // size_classes)
+    width = capacity // unit
+    size = F.least(F.ceil(F.col("length") / unit), F.lit(width))
+    sized = pieces.withColumn("size", F.when(F.col("length").between(1, capacity), size))
+    demand = dict(sized.groupBy("size").count().collect())
+    if None in demand:
+        raise ValueError(f"{demand[None]} pieces do not have a length from 1 to {capacity}")
+
+    # The plan has a few rows for each size class, however many pieces there are.
+    schema = "size bigint, first bigint, last bigint, sequence bigint, each bigint"
+    plan = literal_table(pieces.sparkSession, _places(plan_bins(demand, width)), schema)
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
+    return (
+        numbered_within(sized, "size", ["doc_id", "start"], "rank")
+        .join(F.broadcast(plan), "size")
+        .where("rank BETWEEN first AND last")
+        .withColumn("sequence_id", F.expr("sequence + (rank - first) div each"))
+        .select("piece", "sequence_id", (filled - F.col("length")).alias("offset"))
+    )
+
+
 def _places(plan: Plan) -> Iterator[tuple[int, int, int, int, int]]:
     """For each size of each pattern: the ranks it takes, its first sequence, and items in each."""
     taken, sequence = Counter(), 0

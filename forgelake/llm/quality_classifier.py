@@ -54,13 +54,14 @@ _STOP_WORDS = ("n_stop_words", "n_words", 0.1)
 _VARIED = ("n_distinct_words", "n_words", 0.55)
 _SENTENCES = ("n_sentence_ends", "n_words", 0.02, 0.3)
 _FEW_SYMBOLS = ("n_symbols", "n_words", 0, 0.05)
+_SHORT = ("n_words", None, 1, 100)
 _LONG_ENOUGH = ("n_words", None, 20)
 
 LABELLERS = (
     _labeller("symbols", BAD, _HAS_WORDS, ("n_symbols", "n_words", 0.2)),
     _labeller("shouting", BAD, _HAS_WORDS, ("n_capitals", "word_chars", 0.4)),
     _labeller("monotonous", BAD, _HAS_WORDS, ("n_distinct_words", "n_words", 0, 0.2)),
-    _labeller("stammering", BAD, ("n_words", None, 1, 100), ("n_distinct_words", "n_words", 0, 0.5)),
+    _labeller("stammering", BAD, _SHORT, ("n_distinct_words", "n_words", 0, 0.5)),
     _labeller("no_stop_words", BAD, _LONG_ENOUGH, ("n_stop_words", "n_words", 0, 0.04)),
     _labeller("exclamations", BAD, _LONG_ENOUGH, ("n_sentence_ends", "n_words", 0.5)),
     _labeller("repeated_lines", BAD, _HAS_WORDS, ("n_dup_lines", "n_lines", 0.5)),

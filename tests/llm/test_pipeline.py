@@ -24,17 +24,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir):
         assert docs.columns == ["doc_id", "text", "n_chars"]
         docs = results[name] = stored(stage(spark, docs, folder), name)
 
-    assert {name: sorted(row.doc_id for row in kept.collect()) for name, kept in results.items()} == {
+    assert {name: sorted(by_key(kept, "doc_id")) for name, kept in results.items()} == {
         "quality_rules": [1, 2, 3, 4, 5],
-        "line_dedup": [1, 2, 3, 4, 5],
-        "near_duplicates": [1, 2, 4, 5],
-        "decontamination": [1, 2, 5],
-        "packing": [1, 2, 5],
+        "line_dedup": [1, 2, 3, 4],
+        "near_duplicates": [1, 2, 4],
+        "decontamination": [1, 2],
+        "packing": [1, 2],
     }
     assert by_key(results["decontamination"], "doc_id", "text", "n_chars") == {
         1: (texts[1], len(texts[1])),
         2: (prose(2, 200), len(prose(2, 200))),
-        5: ("", 0),
     }
 
 

@@ -16,8 +16,8 @@ def brute_force(text):
     triples = list(zip(words, words[1:], words[2:]))
     seen = Counter(triples)
     repeated = {n + k for n, triple in enumerate(triples) if seen[triple] > 1 for k in range(3)}
-    symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_equal_those_of_plain_python(spark):
