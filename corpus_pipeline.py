@@ -11,8 +11,10 @@ from forgelake.llm.columns import stored
 from forgelake.llm.decontamination import drop_contaminated
 from forgelake.llm.jaccard_join import drop_near_duplicates
 from forgelake.llm.line_dedup import drop_repeated_lines
-from forgelake.llm.quality_rules import drop_low_quality
-from forgelake.llm.queries import packing_layout, read_corpus_table
+from forgelake.llm.packing import pack_pieces, token_pieces
+from forgelake.llm.quality_rules import WORD, drop_low_quality
+from forgelake.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_corpus_table
+from forgelake.llm.tokenizing import TextEncoder
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,9 +25,9 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a document with a smaller id has, and bring `n_chars` up to date.
 
-    Every row stays. A text that is null or loses all its lines becomes empty.
+    A row that has no word left goes. That is the fate of a document's later copies.
     """
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs).where(F.col("text").rlike(WORD))
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -45,11 +47,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its place in a sequence of 4,096 tokens.
+    """One row for each piece of a document, with its `ids` and its place in a sequence of 4,096.
 
-    A null or empty text is a piece of one token, the end of a document.
+    `packing.build_sequences` turns these into padded sequences. A null or empty text is a piece of
+    one token, the end of a document.
     """
-    return packing_layout(docs)
+    pieces = token_pieces(docs, TextEncoder(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [
