@@ -33,7 +33,7 @@ def backfill_from_archive(
     workspace = Workspace(spark, work_dir)
     names = read_table(spark, data_dir, "tracked_repos").toDF("repo_full_name")
 
-    def backfill(event_type: str) -> tuple[str, DataFrame]:
+    def backfill(event_type: str) -> tuple[str, KeyedTable]:
         entity = EVENT_ENTITIES[event_type]
         schema = StructType(list(RAW_TABLES[entity.raw_table])).add("origin", TEXT)
         folder = workspace.path("current", f"backfilled_{entity.name}")
@@ -46,11 +46,13 @@ def backfill_from_archive(
         skipped = lookup_join(sightings, names, names.columns, "left_anti")
         workspace.write(skipped.withColumn("reason", F.lit(UNTRACKED)), "quarantine", entity.name)
         merge_history(table, lookup_join(sightings, names, names.columns, "left_semi"))
-        return entity.name, _count_origins(table.read(), entity is COMMITS)
+        return entity.name, table
 
     with scratch_scope(spark):
         events = screen_events(read_table(spark, data_dir, "archive_lines"), workspace)
-        return union_tagged(dict(in_parallel(spark, backfill, EVENT_ENTITIES)), "entity")
+        tables = in_parallel(spark, backfill, EVENT_ENTITIES)
+    counts = {name: _count_origins(table.read(), name == COMMITS.name) for name, table in tables}
+    return union_tagged(counts, "entity")
 
 
 def merge_history(table: KeyedTable, sightings: DataFrame) -> None:

@@ -4,8 +4,9 @@ WITH pages AS (
         entity,
         requested_name,
         page,
-        count(DISTINCT coalesce(doc ->> '$.sha', doc ->> '$.id', doc ->> '$.login', payload, ''))
-            AS size,
+        count(DISTINCT coalesce(
+            doc ->> '$.sha', doc ->> '$.id', doc ->> '$.login', md5(ifnull(payload, ''))
+        )) AS size,
         max(page) OVER (PARTITION BY entity, requested_name) AS last_page
     FROM fetched_records
     WHERE entity <> 'repos'

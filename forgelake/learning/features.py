@@ -19,7 +19,6 @@ from forgelake.sources.storage import materialize
 TRAIN_BEFORE = datetime(2025, 3, 1)
 # A group's effect is shrunk as if the group had this many more rows of average outcome.
 PRIOR_ROWS = 5
-TERM_EFFECTS = ["term_effect", "clear_term_effect"]
 
 
 def words(text: Column | str) -> Column:
@@ -53,30 +52,31 @@ def with_group_effects(rows: DataFrame, keys: Sequence[str], mean_label: float)
     return joined
 
 
-def term_effects(rows: DataFrame, row_id: str, mean_label: float, spread: float) -> DataFrame:
-    """For each row, the sums of its `terms`' effects on the label, as `TERM_EFFECTS`.
+def term_effects(
+    rows: DataFrame, row_id: str, terms: str, mean_label: float, spread: float
+) -> DataFrame:
+    """For each row, `<terms>_effect` and `<terms>_clear_effect`: sums over its array of terms.
 
     A term's effect is that of the group of rows that have it. Its clear effect is only what
     exceeds two standard errors, for labels with the standard deviation `spread`. The statistics
     stay in a table, so every term counts, however rare it is and however many there are.
     """
     deviation = F.col("label") - mean_label
-    uses = rows.select(row_id, "label", F.explode_outer("terms").alias("term"))
-    terms = uses.dropna().groupBy("term").agg(F.sum(deviation), F.count("*"))
+    uses = rows.select(row_id, "label", F.explode_outer(terms).alias("term"))
+    groups = uses.dropna().groupBy("term").agg(F.sum(deviation), F.count("*"))
     others_sum, others_count = _without_own(deviation)
     beyond_noise = F.greatest(F.abs(others_sum) - 2 * spread * F.sqrt(others_count), F.lit(0))
-    effects = [
-        total(summed / (others_count + PRIOR_ROWS)).alias(name)
-        for name, summed in zip(TERM_EFFECTS, [others_sum, F.signum(others_sum) * beyond_noise])
-    ]
-    joined = lookup_join(uses, measured(terms.toDF("term", "_sum", "_count")), ["term"], "left")
+    sums = {"effect": others_sum, "clear_effect": F.signum(others_sum) * beyond_noise}
+    effects = [total(sums[n] / (others_count + PRIOR_ROWS)).alias(f"{terms}_{n}") for n in sums]
+    joined = lookup_join(uses, measured(groups.toDF("term", "_sum", "_count")), ["term"], "left")
     return joined.groupBy(row_id).agg(*effects)
 
 
-def fit_and_apply(learner: Estimator, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Fit to the labelled rows on the named numeric columns, and add predictions to all rows."""
+def fit_and_apply(learner: Estimator, rows: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+    """Fit to the labelled rows on all effects and some more `numbers`, and predict all rows."""
     rows = materialize(rows, "features")
-    stages = [VectorAssembler(inputCols=list(numbers), outputCol="features"), learner]
+    effects = [name for name in rows.columns if name.endswith("_effect")]
+    stages = [VectorAssembler(inputCols=[*numbers, *effects], outputCol="features"), learner]
     return Pipeline(stages=stages).fit(rows.where(F.isnotnull("label"))).transform(rows)
 
 

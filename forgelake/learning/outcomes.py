@@ -1,5 +1,6 @@
 """Predicting what becomes of pull requests and issues, from what is known when they are opened."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +13,6 @@ from forgelake.functions.dates import hours_between, utc_time
 from forgelake.functions.measures import lines_changed, or_zero
 from forgelake.functions.text import split_list
 from forgelake.learning.features import (
-    TERM_EFFECTS,
     TRAIN_BEFORE,
     fit_and_apply,
     log_count,
@@ -24,7 +24,6 @@ from forgelake.models.current import read_current
 from forgelake.sources.storage import materialize
 
 GROUPS = ("repo_id", "author_login")
-EFFECTS = [*(f"{key}_effect" for key in GROUPS), *TERM_EFFECTS]
 # Each iteration is a pass over the rows, so fitting ends once the loss moves less than this.
 TOLERANCE = 1e-3
 
@@ -54,7 +53,7 @@ def predict_pr_merge(
             "pr_id",
             *GROUPS,
             *[size.alias(name) for name, size in sizes.items()],
-            words("title").alias("terms"),
+            words("title").alias("words"),
             was_merged.alias("was_merged"),
             F.when(is_early, was_merged.cast("double")).alias("label"),
         ),
@@ -62,9 +61,9 @@ def predict_pr_merge(
     )
     examples, mean, spread = _label_summary(rows)
     if spread:
-        rows = _with_effects(rows, "pr_id", mean, spread)
+        rows = _with_effects(rows, "pr_id", ["words"], mean, spread)
         learner = LogisticRegression(tol=TOLERANCE, **_penalty(examples))
-        rows = fit_and_apply(learner, rows, [*sizes, *EFFECTS])
+        rows = fit_and_apply(learner, rows, list(sizes))
         probability = vector_to_array("probability")[1]
     else:
         probability = F.lit(0.5 if mean is None else mean)
@@ -84,8 +83,6 @@ def predict_issue_close_time(
     """
     in_order = F.col("closed_at") >= F.col("created_at")
     hours = F.when(in_order, hours_between("created_at", "closed_at"))
-    labels = split_list(F.coalesce("labels", F.lit("")))
-    terms = F.concat(words("title"), F.transform(labels, lambda name: F.concat(F.lit(":"), name)))
     is_early = F.col("created_at") < utc_time(train_before)
     rows = materialize(
         read_current(spark, data_dir, "raw_issues")
@@ -93,7 +90,8 @@ def predict_issue_close_time(
         .select(
             "issue_id",
             *GROUPS,
-            terms.alias("terms"),
+            words("title").alias("words"),
+            split_list("labels").alias("tags"),
             hours.alias("hours_to_close"),
             F.when(is_early, F.log1p(hours)).alias("label"),
         ),
@@ -101,9 +99,9 @@ def predict_issue_close_time(
     )
     examples, mean, spread = _label_summary(rows)
     if spread:
-        rows = _with_effects(rows, "issue_id", mean, spread)
+        rows = _with_effects(rows, "issue_id", ["words", "tags"], mean, spread)
         learner = LinearRegression(solver="normal", **_penalty(examples))
-        rows = fit_and_apply(learner, rows, EFFECTS)
+        rows = fit_and_apply(learner, rows)
         log_hours = F.greatest("prediction", F.lit(0.0))
     else:
         log_hours = F.lit(mean or 0.0)
@@ -118,9 +116,13 @@ def _label_summary(rows: DataFrame) -> tuple[int, float | None, float | None]:
     return tuple(rows.agg(F.count("label"), F.avg("label"), spread).first())
 
 
-def _with_effects(rows: DataFrame, row_id: str, mean: float, spread: float) -> DataFrame:
-    grouped = with_group_effects(rows.drop("terms"), GROUPS, mean)
-    return grouped.join(term_effects(rows, row_id, mean, spread), row_id)
+def _with_effects(
+    rows: DataFrame, row_id: str, term_columns: Sequence[str], mean: float, spread: float
+) -> DataFrame:
+    features = with_group_effects(rows.drop(*term_columns), GROUPS, mean)
+    for terms in term_columns:
+        features = features.join(term_effects(rows, row_id, terms, mean, spread), row_id)
+    return features
 
 
 def _penalty(examples: int) -> dict[str, float]:
