@@ -149,12 +149,12 @@ judged AS (
             if(25 * n_stop_words < n_words, 'stop_words', NULL),
             if(2 * n_dup_lines > len(lines), 'repeated_lines', NULL),
             if(
-                10 * len([l FOR l IN lines IF l ~ '[ \t-\r]*[-*•][ \t-\r].*']) > 9 * len(lines),
+                10 * len([l FOR l IN lines IF l ~ '^[ \t-\r]*[-*•][ \t-\r].*']) > 9 * len(lines),
                 'bullet_lines',
                 NULL
             ),
             if(
-                2 * len([l FOR l IN lines IF l ~ '.*(\.\.\.|…)[ \t-\r]*']) > len(lines),
+                2 * len([l FOR l IN lines IF l ~ '.*(\.\.\.|…)[ \t-\r]*$']) > len(lines),
                 'ellipsis_lines',
                 NULL
             )
