@@ -76,7 +76,11 @@ def tally_join(
 
 
 def sparse_lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    weighed_on: DataFrame | None = None,
 ) -> DataFrame:
     """A `lookup_join` in which few rows find a match, and only about those are ever shuffled.
 
@@ -93,10 +97,11 @@ def sparse_lookup_join(
     bitmap = F.broadcast(materialize(bitmap, "key-filter"))
     marked = computed_once(rows).join(bitmap, word == F.col("_word"), "left")
     may_match = F.getbit("_bits", place).eqNullSafe(1)
-    joined = lookup_join(marked.where(may_match).select(*rows.columns), lookup, keys, how)
+    candidates = marked.where(may_match).drop("_word", "_bits")
+    joined = lookup_join(candidates, lookup, keys, how, weighed_on=weighed_on)
     if how in ("inner", "left_semi"):
         return joined
-    unmatched = marked.where(~may_match).select(*rows.columns)
+    unmatched = marked.where(~may_match).drop("_word", "_bits")
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
