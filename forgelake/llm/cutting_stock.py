@@ -48,32 +48,31 @@ def solve_relaxation(
     This is the revised simplex method. It starts from a greedy solution, and a knapsack over the
     dual prices proposes the patterns that enter the basis.
     """
+    basis = _Basis(len(sizes))
     # A slight, uneven surplus keeps the method from cycling among equal solutions.
-    patterns, repeats = _greedy_basis(sizes, demand + np.linspace(1e-5, 2e-5, len(sizes)), width)
-    inverse = np.linalg.inv(patterns.T)
+    left = demand + np.linspace(1e-5, 2e-5, len(sizes))
+    # Each greedy pattern is repeated until a size runs out, and takes that size's place.
+    for _ in sizes:
+        pattern = _greedy_pattern(sizes, np.ceil(left).astype(np.int64), width)
+        place = _scarcest(left, pattern)
+        basis.put(pattern, place, pattern)
+        basis.repeats[place] = left[place] / pattern[place]
+        left = np.maximum(left - basis.repeats[place] * pattern, EPSILON * (left > 0))
+        left[place] = 0
+
     lower_bound = demand @ sizes / width
     for _ in range(MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        offers = best_patterns(sizes, prices, width).astype(float)
-        lower_bound = max(lower_bound, repeats.sum() / (offers @ prices).max())
-        if repeats.sum() - lower_bound <= max(0.5, gap * lower_bound):
+        offers = best_patterns(sizes, basis.prices(), width).astype(float)
+        bins, lengths = basis.repeats.sum(), np.sqrt((offers**2).sum(axis=1))
+        lower_bound = max(lower_bound, bins / _times(offers, basis.prices()).max())
+        if bins - lower_bound <= max(0.5, gap * lower_bound):
             break
         for _ in range(PIVOTS_PER_PRICING):
-            entering = offers[np.argmax((offers @ prices - 1) / np.linalg.norm(offers, axis=1))]
-            profit = entering @ prices - 1
-            if profit <= EPSILON:
+            profits = (_times(offers, basis.prices()) - 1) / lengths
+            if profits.max() <= EPSILON:
                 break
-            held = np.flatnonzero(entering)
-            direction = inverse[:, held] @ entering[held]
-            shrinking = np.flatnonzero(direction > EPSILON)
-            leaving = shrinking[np.argmin(repeats[shrinking] / direction[shrinking])]
-            step, row = repeats[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > EPSILON**2)
-            inverse[moved] -= np.outer(direction[moved], row)
-            repeats = np.maximum(repeats - step * direction, 0)
-            patterns[leaving], inverse[leaving], repeats[leaving] = entering, row, step
-            prices -= profit * row
-    return patterns, repeats
+            basis.enter(offers[profits.argmax()])
+    return basis.patterns, basis.repeats
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, width: int) -> np.ndarray:
@@ -97,18 +96,44 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, width: int) -> np.ndarr
     return patterns
 
 
-def _greedy_basis(sizes: np.ndarray, left: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each pattern is repeated until a size runs out, so there are as many as there are sizes."""
-    patterns, repeats = [], []
-    for _ in sizes:
-        pattern = _greedy_pattern(sizes, np.ceil(left).astype(np.int64), width)
+class _Basis:
+    """The patterns in use, one to a row, with their repeats and the inverse of their matrix."""
+
+    def __init__(self, n_sizes: int):
+        self.patterns = np.eye(n_sizes, dtype=np.int64)
+        self.repeats = np.zeros(n_sizes)
+        self._inverse = np.eye(n_sizes)
+
+    def prices(self) -> np.ndarray:
+        """The share of a bin that one more item of each size would cost."""
+        return self._inverse.sum(axis=0)
+
+    def enter(self, pattern: np.ndarray) -> None:
+        """Use a pattern more and more, until it has made one of the others needless."""
         held = np.flatnonzero(pattern)
-        scarcest = held[np.argmin(left[held] / pattern[held])]
-        patterns.append(pattern)
-        repeats.append(left[scarcest] / pattern[scarcest])
-        left[held] = np.maximum(left[held] - repeats[-1] * pattern[held], EPSILON)
-        left[scarcest] = 0
-    return np.array(patterns), np.array(repeats)
+        direction = _times(self._inverse[:, held], pattern[held])
+        place = _scarcest(self.repeats, direction)
+        step = self.repeats[place] / direction[place]
+        self.repeats = np.maximum(self.repeats - step * direction, 0)
+        self.repeats[place] = step
+        self.put(pattern, place, direction)
+
+    def put(self, pattern: np.ndarray, place: int, direction: np.ndarray) -> None:
+        """Replace one pattern. `direction` is the new one as a mix of those in use."""
+        row = self._inverse[place] / direction[place]
+        moved = np.flatnonzero(np.abs(direction) > EPSILON**2)
+        self._inverse[moved] -= np.outer(direction[moved], row)
+        self.patterns[place], self._inverse[place] = pattern, row
+
+
+def _scarcest(supply: np.ndarray, use: np.ndarray) -> int:
+    used = np.flatnonzero(use > EPSILON)
+    return used[np.argmin(supply[used] / use[used])]
+
+
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """The product without BLAS, whose threads can stall for minutes on a busy machine."""
+    return np.einsum("ij,j->i", matrix, vector)
 
 
 def _greedy_pattern(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
