@@ -74,8 +74,9 @@ def expand_texts(
             for origins, columns in compute(batch["text"]):
                 yield [*(batch[name].take(origins) for name in keep), *columns]
 
+    rows = rows.select(*dict.fromkeys([*keep, "text"])).withColumn("text", rows.text.cast("string"))
     fields = [*(rows.schema[name] for name in keep), *StructType.fromDDL(schema)]
-    return map_batches(rows.select(*dict.fromkeys([*keep, "text"])), expand, StructType(fields))
+    return map_batches(rows, expand, StructType(fields))
 
 
 def map_texts(
