@@ -2,9 +2,10 @@
 
 Candidates must share a prefix token under each of several global token orders (Rong and others,
 "Efficient and Scalable Processing of String Similarity Join", 2013). The first order's prefixes
-are shuffled to find them, the other orders' prefixes thin them out, and only the sets that are
-left are fetched and compared. Equal sets take part once, as one node. Sets that share much of
-their prefix with very many others form crowds, which are joined without listing their pairs.
+are shuffled to find them. The other orders' prefixes are made only for the sets found that way,
+and the pairs that pass under all orders are verified on their whole sets. Equal sets take part
+once, as one node. Sets that share much of their prefix with very many others form crowds, which
+are joined without listing their pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.llm.arrays import Ragged, mix, ranges, run_starts
-from forgelake.llm.columns import doc_key, keyed_texts, let, stored, unused_name
+from forgelake.llm.columns import DOC_KEY_TYPE, doc_key, keyed_texts, let, stored, unused_name
 from forgelake.llm.crowds import crowd_links
 from forgelake.llm.set_filters import RANK_BITS, JaccardFilters, frequency_levels, spanning_links
 from forgelake.llm.sketches import KeyFilter, hashed_frequencies
 from forgelake.llm.tasks import Batches, Columns, hashes_in, map_batches, map_texts, text_batches
 from forgelake.llm.words import Words, shingles
 from forgelake.operators.graphs import connected_components
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, sparse_lookup_join
 
 # Tokens of this frequency level are taken to be crowded without being gathered in one task.
 HOT_LEVEL = 8
@@ -71,14 +72,15 @@ def jaccard_join(
     nodes = stored(nodes.select("digest", "size", "copies", "one.*"), "nodes")
     sharing = stored(_prefix_sharing(profiles, nodes, filters, crowd_size), "prefix-sharing")
     crowding = _crowding(sharing.where("dst < 0"))
-    pairs = stored(_candidates(sharing.where("dst >= 0"), profiles, crowding, n_orders), "pairs")
+    pairs = stored(_witnessed(sharing.where("dst >= 0"), crowding), "pairs")
 
     crowds = crowding.where("crowd IS NOT NULL").select("node", "crowd")
     paired = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     needed = nodes.join(paired.join(crowds, "node", "full"), "node").drop("digest")
-    sets = stored(_with_shingles(stored(needed, "needed"), docs, sets_of), "sets")
-    in_crowds = crowd_links(sets.where("crowd IS NOT NULL"), filters)
-    links = stored(_verified(pairs, sets, filters).union(in_crowds), "links")
+    sets = stored(_with_sets(stored(needed, "needed"), docs, sets_of, filters), "sets")
+    in_pairs = _verified(_passing_all_orders(pairs, sets, filters), sets, filters)
+    members = sets.where("crowd IS NOT NULL").drop(*_further_prefixes(filters))
+    links = stored(in_pairs.union(crowd_links(members, filters)), "links")
     return _per_document(profiles, nodes, links)
 
 
@@ -91,18 +93,14 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, sets_of: SetsOf, filters: JaccardFilters) -> DataFrame:
-    """Each row's `node` number, its set's `size` and 128-bit `digest`, and a prefix per order."""
+    """Each row's `node` number, its set's `size` and 128-bit `digest`, and its first `prefix`."""
 
     def profile(texts: pa.Array) -> Columns:
         sets = sets_of(texts)
         digests = np.stack([sets.sums(), sets.with_values(mix(sets.values)).sums()], axis=1)
-        joined, *checked = filters.prefixes(sets)
-        # Prefixes that only filter do with half the bits: a collision just lets a pair through.
-        checked = [prefix.with_values(prefix.values.astype(np.int32)) for prefix in checked]
-        return [sets.sizes, [digest.tobytes() for digest in digests], joined, *checked]
+        return [sets.sizes, [digest.tobytes() for digest in digests], filters.prefixes(sets, 0)]
 
-    checks = "".join(f", prefix_{order} array<int>" for order in range(1, filters.n_orders))
-    schema = f"size bigint, digest binary, prefix_0 array<bigint>{checks}"
+    schema = "size bigint, digest binary, prefix array<bigint>"
     profiles = map_texts(docs, profile, schema, ["doc_id", "doc_key"])
     return stored(profiles.withColumn("node", F.monotonically_increasing_id()), "profiles")
 
@@ -142,9 +140,10 @@ def _prefix_sharing(
     def pass_on(batches: Batches) -> Iterator[Columns]:
         return (with_tokens(*_matrix(batch)) for batch in batches)
 
+    copies = stored(profiles.select("node").join(nodes, "node", "left_anti"), "copies")
     postings = (
-        profiles.join(nodes, "node", "left_semi")
-        .select("node", "size", F.posexplode("prefix_0").alias("position", "token"))
+        sparse_lookup_join(profiles, copies, ["node"], "left_anti")
+        .select("node", "size", F.posexplode("prefix").alias("position", "token"))
         .selectExpr("token", "node", "int(size)", "int(size - position) AS remaining")
     )
     is_hot, schema = F.col("token") >= HOT_LEVEL << RANK_BITS, "src long, dst long, needed long"
@@ -170,33 +169,44 @@ def _crowding(crowded: DataFrame) -> DataFrame:
     return stored(crowding, "crowding")
 
 
-def _candidates(
-    pairs: DataFrame, profiles: DataFrame, crowding: DataFrame, n_orders: int
-) -> DataFrame:
-    """The pairs outside one crowd that can have their witnesses and pass all other orders too."""
+def _witnessed(pairs: DataFrame, crowding: DataFrame) -> DataFrame:
+    """The pairs that may have enough witnesses, unless they are in one crowd anyway."""
     unseen = "least(coalesce(src_end.n_crowded, 0), coalesce(dst_end.n_crowded, 0))"
     pairs = _with_ends(pairs, crowding).where(f"count + {unseen} >= needed")
-    pairs = pairs.where("(src_end.crowd = dst_end.crowd) IS NOT TRUE").select("src", "dst")
-    checks = [f"prefix_{order}" for order in range(1, n_orders)]
-    pairs = _with_ends(pairs, profiles.select("node", *checks))
-    for name in checks:
-        pairs = pairs.where(F.arrays_overlap(f"src_end.{name}", f"dst_end.{name}"))
-    return pairs.select("src", "dst")
+    return pairs.where("(src_end.crowd = dst_end.crowd) IS NOT TRUE").select("src", "dst")
 
 
-def _with_shingles(needed: DataFrame, docs: DataFrame, sets_of: SetsOf) -> DataFrame:
-    """Add `shingles` to some nodes. Making them again costs less than storing every set."""
+def _with_sets(
+    needed: DataFrame, docs: DataFrame, sets_of: SetsOf, filters: JaccardFilters
+) -> DataFrame:
+    """Add `shingles` and further prefixes to some nodes. That costs less than storing every set."""
     wanted = KeyFilter(needed.select(F.xxhash64("doc_key")))
 
     def fetch(batches: Batches) -> Iterator[Columns]:
         chosen = (batch.take(wanted.passing(hashes_in(batch["probe"]))) for batch in batches)
         for batch in text_batches(chosen):
-            yield [batch["doc_key"], sets_of(batch["text"])]
+            sets = sets_of(batch["text"])
+            prefixes = [filters.prefixes(sets, order) for order in range(1, filters.n_orders)]
+            # Half the bits will do: a collision only lets a pair through to be verified.
+            prefixes = [prefix.with_values(prefix.values.astype(np.int32)) for prefix in prefixes]
+            yield [batch["doc_key"], sets, *prefixes]
 
     probes = docs.select(F.xxhash64("doc_key").alias("probe"), "doc_key", "text")
-    schema = docs.selectExpr("doc_key", "array(0L) AS shingles").schema
-    sets = map_batches(probes, fetch, schema).dropDuplicates(["doc_key"])
-    return needed.join(sets, "doc_key").drop("doc_key")
+    further = "".join(f", {name} array<int>" for name in _further_prefixes(filters))
+    sets = map_batches(probes, fetch, f"doc_key {DOC_KEY_TYPE}, shingles array<bigint>{further}")
+    return needed.join(sets.dropDuplicates(["doc_key"]), "doc_key").drop("doc_key")
+
+
+def _further_prefixes(filters: JaccardFilters) -> list[str]:
+    return [f"prefix_{order}" for order in range(1, filters.n_orders)]
+
+
+def _passing_all_orders(pairs: DataFrame, sets: DataFrame, filters: JaccardFilters) -> DataFrame:
+    """The pairs that share a prefix token under each of the further orders too."""
+    pairs = _with_ends(pairs, sets.select("node", *_further_prefixes(filters)))
+    for name in _further_prefixes(filters):
+        pairs = pairs.where(F.arrays_overlap(f"src_end.{name}", f"dst_end.{name}"))
+    return pairs.select("src", "dst")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, filters: JaccardFilters) -> DataFrame:

@@ -1,6 +1,5 @@
 """The filters and the verification of a Jaccard join, on the sets that one task holds."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -8,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 
-from forgelake.llm.arrays import Ragged, cell_of, mix, ranges, slices_by_weight
+from forgelake.llm.arrays import Ragged, cell_of, mix, slices_by_weight
 
 # A token's rank is its frequency level, followed by this many bits of hash.
 RANK_BITS = 56
@@ -50,22 +49,20 @@ class JaccardFilters:
         wanted = FEWEST_WITNESSES + (sizes * self.slack).astype(np.int64)
         return np.minimum(wanted, self.least_shared(sizes))
 
-    def prefixes(self, sets: Ragged) -> Iterator[Ragged]:
-        """Under each order, the ascending ranks of the first tokens of each set."""
+    def prefixes(self, sets: Ragged, order: int) -> Ragged:
+        """The ascending ranks of the first tokens of each set, under one of the orders."""
         levels, sizes = self.levels.value, sets.sizes
-        level = levels[cell_of(sets.values, len(levels).bit_length() - 1)]
-        leading = level.astype(np.uint64) << RANK_BITS
-        for order in range(self.n_orders):
-            ranks = sets.with_values(leading | mix(sets.values, order) >> (64 - RANK_BITS))
-            shared = np.minimum(sizes, 1) if order else self.witnesses(sizes)
-            yield ranks.sorted().heads(sizes - self.least_shared(sizes) + shared)
+        level = levels[cell_of(sets.values, len(levels).bit_length() - 1)].astype(np.uint64)
+        ranks = sets.with_values(level << RANK_BITS | mix(sets.values, order) >> (64 - RANK_BITS))
+        shared = np.minimum(sizes, 1) if order else self.witnesses(sizes)
+        return ranks.sorted().heads(sizes - self.least_shared(sizes) + shared)
 
     def links(self, left: Ragged, right: Ragged) -> np.ndarray:
         """Whether each set on the left is similar to each on the right, as a matrix."""
         sizes = left.sizes[:, None], right.sizes[None, :]
         possible = self.are_similar(np.minimum(*sizes), *sizes)
-        for own, other in zip(self.prefixes(left), self.prefixes(right)):
-            possible &= overlaps(own, other) > 0
+        for order in range(self.n_orders):
+            possible &= overlaps(self.prefixes(left, order), self.prefixes(right, order)) > 0
         rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
         left, right = left.take(rows), right.take(columns)
         verified = self.are_similar(overlaps(left, right), left.sizes[:, None], right.sizes)

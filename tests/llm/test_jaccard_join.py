@@ -103,8 +103,8 @@ def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(spark, mon
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     near = edited(prose(1, 200), 1, 1)
-    rows = [(5, prose(1, 200)), (3, near), (3, near), (None, near), (7, prose(2)), (8, ""), (9, None)]
-    docs = documents(spark, rows)
+    rows = [(5, prose(1, 200)), (3, near), (3, near), (None, near), (7, prose(2))]
+    docs = documents(spark, [*rows, (8, ""), (9, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "doc_key") == {(n, "extra"): 1 for n in (3, 7, 8, 9)}
@@ -113,7 +113,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_each_further_order_removes_dissimilar_pairs():
     sets = ragged([range(94 * n, 94 * n + 100) for n in range(200)])
     filters = JaccardFilters(Fraction(4, 5), 3, 0, SimpleNamespace(value=np.zeros(4, np.uint8)))
-    sharing = [np.triu(overlaps(prefix, prefix), 1) > 0 for prefix in filters.prefixes(sets)]
+    prefixes = [filters.prefixes(sets, order) for order in range(3)]
+    sharing = [np.triu(overlaps(prefix, prefix), 1) > 0 for prefix in prefixes]
     one, two, three = (passing.sum() for passing in accumulate(sharing, np.logical_and))
     assert one > two > three
 
