@@ -103,10 +103,8 @@ def code_lengths(windows: Ragged, counters: np.ndarray, mixer: Mixer) -> np.ndar
     weights = np.tile(np.float32([1, 0]), (len(windows), 1, 1))
     for first in range(0, len(texts), BLOCKS_PER_WAVE):
         wave = slice(first, first + BLOCKS_PER_WAVE)
-        found, distinct = pd.factorize(windows.values[ranges(starts[wave], sizes[wave])])
+        codes, distinct = _numbered_blocks(windows.values, starts[wave], sizes[wave])
         margins = _margins(distinct, counters, mixer)
-        codes = np.full((len(sizes[wave]), BLOCK_BYTES), len(distinct))
-        codes[np.arange(BLOCK_BYTES) < sizes[wave, None]] = found
         turns = run_starts(steps[wave], np.arange(len(codes)) // BLOCKS_AT_ONCE)
         for start, end in pairwise(turns.tolist()):
             own = texts[wave][start:end]
@@ -118,16 +116,28 @@ def code_lengths(windows: Ragged, counters: np.ndarray, mixer: Mixer) -> np.ndar
     return nats
 
 
+def _numbered_blocks(
+    windows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks as rows of indexes into their distinct windows, filled up with the next index."""
+    found, distinct = pd.factorize(windows[ranges(starts, sizes)], size_hint=sizes.sum() // 16)
+    codes = np.full((len(sizes), BLOCK_BYTES), len(distinct), np.int32)
+    codes[np.arange(BLOCK_BYTES) < sizes[:, None]] = found
+    return codes, distinct
+
+
 def _margins(windows: np.ndarray, counters: np.ndarray, mixer: Mixer) -> np.ndarray:
     """The logits that the model and its order-1 predictor give each true bit, and a row of 0.
 
     A text unlike the training corpus learns to trust the model less and the short context more.
     """
     margins = np.zeros((len(windows) + 1, 8, 2), np.float32)
-    for start in range(0, len(windows), WINDOWS_AT_ONCE):
-        evidence = Evidence(counters, windows[start : start + WINDOWS_AT_ONCE])
-        own, signs = margins[start : start + len(evidence.bits)], 2 * evidence.bits - 1
-        own[..., 0], own[..., 1] = mixer.predict(evidence) * signs, evidence.logits[..., 1] * signs
+    # Windows that end alike read the same counters, which are then in the processor's cache.
+    by_context = np.argsort((windows >> 8).byteswap())
+    for chosen in np.array_split(by_context, len(windows) // WINDOWS_AT_ONCE + 1):
+        evidence = Evidence(counters, windows[chosen])
+        logits, signs = (mixer.predict(evidence), evidence.logits[..., 1]), 2 * evidence.bits - 1
+        margins[chosen] = np.stack([own * signs for own in logits], axis=2)
     return margins
 
 
