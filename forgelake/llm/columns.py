@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.operators.joins import sparse_lookup_join
 from forgelake.session import session_options
 from forgelake.sources.storage import materialize
 
@@ -40,6 +41,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def filter_documents(docs: DataFrame, listed: DataFrame, keep_listed: bool) -> DataFrame:
+    """The rows, with all their columns, whose `doc_key` is in a stored table, or else the others.
+
+    Hardly any text that is not listed is shuffled, even if the list is too long to broadcast.
+    """
+    rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
+    keys, how = listed.select("doc_key"), "left_semi" if keep_listed else "left_anti"
+    return sparse_lookup_join(rows, keys, ["doc_key"], how, weighed_on=keys).select("row.*")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often and wherever the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.arrays import Ragged, cell_of, ranges
 from forgelake.llm.columns import (
-    doc_key,
+    filter_documents,
     keyed_texts,
     let,
     runs_of,
     stored,
     total_length,
-    unused_name,
     whole_text,
 )
 from forgelake.llm.sketches import KeyFilter, hashed_frequencies
@@ -89,10 +88,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns."""
-    key = unused_name(docs, "doc_key")
-    found = find_contamination(docs, benchmark, rule).where("n_hit > 0").select("doc_key").toDF(key)
-    found = stored(found, "contaminated")
-    return docs.withColumn(key, doc_key()).join(found, key, "left_anti").drop(key)
+    found = find_contamination(docs, benchmark, rule).where("n_hit > 0").select("doc_key")
+    return filter_documents(docs, stored(found, "contaminated"), keep_listed=False)
 
 
 def _window_prefixes(benchmark: DataFrame, docs: DataFrame, rule: MatchRule) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.llm.arrays import Ragged, mix, ranges, run_starts
-from forgelake.llm.columns import DOC_KEY_TYPE, doc_key, keyed_texts, let, stored, unused_name
+from forgelake.llm.columns import DOC_KEY_TYPE, filter_documents, keyed_texts, let, stored
 from forgelake.llm.crowds import crowd_links
 from forgelake.llm.set_filters import RANK_BITS, JaccardFilters, frequency_levels, spanning_links
 from forgelake.llm.sketches import KeyFilter, hashed_frequencies
@@ -86,10 +86,11 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of each component of `jaccard_join`: that with the smallest id, with all columns."""
-    key = unused_name(docs, "doc_key")
-    firsts = jaccard_join(docs, **options).where("doc_key = first_key").select("doc_key").toDF(key)
-    kept = docs.withColumn(key, doc_key()).join(firsts, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    keys = jaccard_join(docs, **options).groupBy("doc_key", "first_key").count()
+    surplus = stored(keys.where("doc_key != first_key OR count > 1"), "surplus")
+    repeated = filter_documents(docs, surplus.where("doc_key = first_key"), keep_listed=True)
+    single = filter_documents(docs, surplus, keep_listed=False)
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _profiles(docs: DataFrame, sets_of: SetsOf, filters: JaccardFilters) -> DataFrame:

@@ -68,7 +68,7 @@ def test_less_than_full_containment_allows_for_a_replaced_word(spark):
     assert by_key(found, "doc_id", "n_hit") == {**dict.fromkeys(range(10), 10), 10: 0}
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+def test_only_contaminated_rows_are_dropped(spark, no_broadcast):
     docs = documents(spark, [(1, QUESTION), (1, "clean"), (None, QUESTION), (None, None)])
     kept = drop_contaminated(docs, benchmark(spark))
     assert kept.columns == docs.columns
