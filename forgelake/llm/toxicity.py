@@ -42,6 +42,8 @@ FEATURE_BITS = 22
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Stronger evidence than chance gives a word: G-statistics follow chi-squared with one degree.
 MIN_EVIDENCE = 12
+# If toxic texts are a little longer, every common word is a little more frequent in them.
+MIN_RATIO = 1.5
 # What a model that has seen no toxic text says of every text.
 UNTRAINED_LOGIT = -5.0
 
@@ -146,7 +148,7 @@ def _rows(texts: pa.Array | Sequence[str], numbers: Broadcast) -> SparseRows:
 
 
 def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Number the cells that toxic texts have significantly more often; all others get -1.
+    """Number the cells that toxic texts have clearly more often; all others get -1.
 
     Also returns the logarithm of how much more often that is, for each numbered cell.
     """
@@ -167,7 +169,7 @@ def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     expected = observed.sum(axis=2, keepdims=True) * n_texts / n_texts.sum()
     evidence = 2 * (observed * np.log(observed / expected)).sum(axis=(1, 2))
     log_ratios = np.diff(np.log(holding / n_texts))[:, 0]
-    is_telling = (evidence >= MIN_EVIDENCE) & (log_ratios > 0)
+    is_telling = (evidence >= MIN_EVIDENCE) & (log_ratios >= np.log(MIN_RATIO))
     numbers = np.full(1 << FEATURE_BITS, -1, np.int32)
     numbers[cells[is_telling]] = np.arange(is_telling.sum())
     return numbers, log_ratios[is_telling]
