@@ -1,8 +1,9 @@
 """The five ingests: fetched JSON in, typed Parquet folders out.
 
-Each ingest overwrites `landing/<entity>.parquet` in its workspace. The good rows go to the
-sub-folder `outcome=landed`; the others are set aside in `outcome=rejected` with their reason and
-payload. One write fills both, so each record is parsed once and none can fall between the two.
+Each ingest replaces the rows of `landing/<entity>.parquet` in its workspace with a new build. The
+good rows go to its sub-folder `outcome=landed`; the others are set aside in `outcome=rejected` with
+their reason and payload. One write fills both, so each record is parsed once and none can fall
+between the two.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -5,6 +5,7 @@ Those are the last three, or all of the current word if that is more, up to seve
 work on the eight bits of each window together, so arrays have the shape (windows, 8, ...).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,11 +16,15 @@ from forgelake.llm.words import LOW_BYTES, SPACE, text_bytes
 
 # How many of the bytes before it each predictor sees, and the bits of the size of its table.
 ORDERS = (0, 1, 2, 3, 5, 7)
-TABLE_BITS = (1, 16, 18, 20, 21, 21)
+TABLE_BITS = (1, 16, 18, 20, 21, 22)
+# All windows share the tables of the short contexts. Of the long ones, each shard has its own.
+SHORT, LONG = slice(0, 4), slice(4, None)
 # A context's counters lie side by side, one pair for each of the 255 beginnings of a byte.
 TABLE_STARTS = np.cumsum([0, *((1 << bits) + 256 for bits in TABLE_BITS)])
 N_COUNTERS = 2 * int(TABLE_STARTS[-1])
+N_SHORT_COUNTERS = 2 * int(TABLE_STARTS[SHORT.stop])
 PRIOR_COUNT = np.float32(0.02)
+WINDOWS_AT_ONCE = 2048
 
 # For each byte and each of its bits: the bit, and the bits before it behind a leading 1.
 BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
@@ -49,15 +54,44 @@ def bits_of(windows: np.ndarray) -> np.ndarray:
     return BITS[windows.astype(np.uint8)]
 
 
-def counter_slots(windows: np.ndarray) -> np.ndarray:
+def shard_of(windows: np.ndarray, n_shards: int) -> np.ndarray:
+    """Windows that have any long context in common are in the same shard."""
+    return mix(windows >> 8 & LOW_BYTES[ORDERS[LONG.start]], seed=1) % n_shards
+
+
+def counter_slots(windows: np.ndarray, predictors: slice = slice(None)) -> np.ndarray:
     """Which pair of counters each predictor has for each bit, as (windows, 8, predictors)."""
     contexts = [
         start + cell_of(mix(windows >> 8 & LOW_BYTES[order]), bits)
-        for order, bits, start in zip(ORDERS, TABLE_BITS, TABLE_STARTS)
+        for order, bits, start in list(zip(ORDERS, TABLE_BITS, TABLE_STARTS))[predictors]
     ]
     return np.stack(contexts, axis=1)[:, None, :] + BEGINNINGS[windows.astype(np.uint8), :, None]
 
 
+def counter_increments(
+    windows: np.ndarray, occurrences: np.ndarray, predictors: slice
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The counters of some predictors that windows raise, and by how much."""
+    for start in range(0, len(windows), WINDOWS_AT_ONCE):
+        part = slice(start, start + WINDOWS_AT_ONCE)
+        cells = 2 * counter_slots(windows[part], predictors) + bits_of(windows[part])[:, :, None]
+        yield cells.ravel(), np.repeat(occurrences[part], cells[0].size)
+
+
+def shard_counters(short: np.ndarray, windows: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    """All pairs of counters for one shard: the shared `short` ones, then those of its windows."""
+    counters = np.zeros(N_COUNTERS, np.float32)
+    counters[:N_SHORT_COUNTERS] = short
+    for cells, amounts in counter_increments(windows, occurrences.astype(np.float32), LONG):
+        np.add.at(counters, cells, amounts)
+    return counters.reshape(-1, 2)
+
+
+def logits_of(counts: np.ndarray) -> np.ndarray:
+    """The logit of a 1 that each pair of counts of 0 and 1 stands for."""
+    return np.log((counts[..., 1] + PRIOR_COUNT) / (counts[..., 0] + PRIOR_COUNT))
+
+
 def squash(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
@@ -77,8 +111,7 @@ class Evidence:
             counts -= np.stack([1 - self.bits, self.bits], axis=2)[:, :, None, :]
         seen = np.frexp(counts[:, :, -1, 0] + counts[:, :, -1, 1])[1]
         self.gates = np.minimum(seen, EVIDENCE_LEVELS - 1) * 8 + np.arange(8)
-        counts += PRIOR_COUNT
-        self.logits = np.log(counts[..., 1] / counts[..., 0])
+        self.logits = logits_of(counts)
 
 
 def _even_weights() -> np.ndarray:

@@ -1,74 +1,92 @@
 """Scoring texts with a byte-level language model by logistic context mixing (Mahoney, 2005).
 
 Six predictors count the bits that followed hashed contexts of different lengths. Their logits are
-mixed by gated weights and refined by an adaptive probability map, both learnt online. While a
-text is coded, a last mixer keeps learning from the bytes already coded, and starts afresh with
-the next text. So a score is a true code length, and depends on no other scored text.
+mixed by gated weights and refined by an adaptive probability map, both learnt online.
+
+A corpus keeps bringing new long contexts, which would soon fill a table of any fixed size. So they
+are hashed into as many shards as they need, and only the short contexts' counters are broadcast.
+Texts are scored in chunks: a chunk asks each shard about its distinct windows, and is coded once
+the answers have come.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forgelake.llm.arrays import Ragged, mix, ranges, run_starts
+from forgelake.llm.arrays import mix, run_starts
 from forgelake.llm.bit_mixing import (
-    N_COUNTERS,
+    N_SHORT_COUNTERS,
+    SHORT,
     Evidence,
     Mixer,
-    bits_of,
     byte_windows,
-    counter_slots,
+    counter_increments,
+    shard_counters,
+    shard_of,
 )
-from forgelake.llm.columns import stored
+from forgelake.llm.columns import stored, whole_text
 from forgelake.llm.sketches import count_cells, exact_frequencies
-from forgelake.llm.tasks import Batches, Columns, hashes_in, map_texts
+from forgelake.llm.tasks import (
+    Batches,
+    Columns,
+    from_parcel,
+    hashes_in,
+    map_batches,
+    text_batches,
+    to_parcel,
+)
+from forgelake.llm.text_coding import WAVE_BYTES, code_lengths, margin_lookup, model_margins
 
-WINDOWS_PER_LANE = 400_000
-STEPS_PER_LANE = 400
+STEPS_PER_SHARD = 400
 TRAINING_RATE = 0.15
-
-# A text's own mixer learns after every block of bytes.
-BLOCK_BYTES = 128
-ADAPTATION_RATE = 0.2
-# So many blocks are looked up together, each of their distinct windows once.
-BLOCKS_PER_WAVE = 1 << 15
-BLOCKS_AT_ONCE = 128
-WINDOWS_AT_ONCE = 2048
-CERTAIN_LOGIT = 30
+CHUNK_BYTES = 32 << 20
+# A shard that is asked about more windows than this is copied to several tasks.
+QUESTIONS_PER_TASK = 1 << 21
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The broadcast bit counters, 43 MB whatever the corpus, and the mixer that reads them."""
+    """The distinct training `windows` (`shard`, `token`, `count`), and what all shards share.
 
-    counters: Broadcast
+    That is the mixer and the counters of the short contexts, 11 MB whatever the corpus.
+    """
+
+    windows: DataFrame
+    n_shards: int
+    short_counters: Broadcast
     mixer: Mixer
 
 
-def train_mixing_model(training: DataFrame) -> MixingModel:
+def train_mixing_model(training: DataFrame, shard_windows: int = 200_000) -> MixingModel:
     """Learn from every byte of every `text`. The result does not depend on the partitioning.
 
-    The corpus is read once, into a table of its distinct windows and how often each occurs. A
-    null text is empty, a repeated one counts each time, and no rows give 8 bits to every byte.
+    The corpus is read once, into a table of its distinct windows and how often each occurs, with
+    a shard for every `shard_windows` of them. A null text is empty, a repeated one counts each
+    time, and no rows give 8 bits to every byte.
     """
+    windows = stored(exact_frequencies(training, byte_windows), "byte-windows")
+    n_shards = windows.count() // shard_windows + 1
 
-    def increments(batches: Batches):
+    def increments(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for tokens, counts in (batch.columns for batch in batches):
+            yield from counter_increments(hashes_in(tokens), counts.to_numpy(), SHORT)
+
+    def with_shards(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            windows = hashes_in(batch["token"])
-            cells = 2 * counter_slots(windows) + bits_of(windows)[:, :, None]
-            yield cells.ravel(), np.repeat(batch["count"].to_numpy(), cells[0].size)
+            yield [shard_of(hashes_in(batch["token"]), n_shards), *batch.columns]
 
-    windows = stored(exact_frequencies(training, byte_windows), "byte-windows")
-    counters = count_cells(windows, increments, N_COUNTERS).astype(np.float32).reshape(-1, 2)
-    counters = training.sparkSession.sparkContext.broadcast(counters)
-    return MixingModel(counters, _train_mixer(windows, counters))
+    short = count_cells(windows, increments, N_SHORT_COUNTERS).astype(np.float32)
+    short = training.sparkSession.sparkContext.broadcast(short)
+    sharded = map_batches(windows, with_shards, "shard bigint, token bigint, count bigint")
+    return MixingModel(sharded, n_shards, short, _train_mixer(sharded, short))
 
 
 def mixing_scores(
@@ -78,100 +96,120 @@ def mixing_scores(
 
     What is coded is the text's words, with A-Z in lower case and one space between them, and an
     end byte; a null or blank text is that byte alone. `score` is log10 of its probability. Rows
-    are scored one by one, so ids may be null or repeat.
+    are scored one by one, so ids may be null or repeat, and no rows give no rows.
     """
-
-    def score(texts: pa.Array) -> Columns:
-        windows = byte_windows(texts)
-        nats = code_lengths(windows, model.counters.value, model.mixer)
-        return [-nats / np.log(10), windows.sizes, nats / np.log(2) / windows.sizes]
-
-    schema = "score double, n_bytes bigint, bits_per_byte double"
-    return map_texts(docs, score, schema, keep, BLOCKS_PER_WAVE * BLOCK_BYTES * 7 // 8)
-
-
-def code_lengths(windows: Ragged, counters: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """The nats that each text costs. All texts advance together, one block at a time."""
-    n_blocks = -(-windows.sizes // BLOCK_BYTES)
-    steps = ranges(0, n_blocks)
-    in_turn = np.argsort(steps, kind="stable")
-    texts, steps = np.repeat(np.arange(len(windows)), n_blocks)[in_turn], steps[in_turn]
-    starts = windows.offsets[texts] + steps * BLOCK_BYTES
-    sizes = np.minimum(windows.offsets[texts + 1] - starts, BLOCK_BYTES)
-
-    nats = np.zeros(len(windows))
-    weights = np.tile(np.float32([1, 0]), (len(windows), 1, 1))
-    for first in range(0, len(texts), BLOCKS_PER_WAVE):
-        wave = slice(first, first + BLOCKS_PER_WAVE)
-        codes, distinct = _numbered_blocks(windows.values, starts[wave], sizes[wave])
-        margins = _margins(distinct, counters, mixer)
-        turns = run_starts(steps[wave], np.arange(len(codes)) // BLOCKS_AT_ONCE)
-        for start, end in pairwise(turns.tolist()):
-            own = texts[wave][start:end]
-            inputs = margins.take(codes[start:end], axis=0).reshape(len(own), -1, 2)
-            cost, gradient = _code_blocks(inputs, weights[own])
-            # Past a text's end the inputs are 0, which teaches nothing but costs a bit each.
-            nats[own] += cost - (BLOCK_BYTES - sizes[wave][start:end]) * 8 * np.log(2)
-            weights[own] += ADAPTATION_RATE * gradient
-    return nats
-
-
-def _numbered_blocks(
-    windows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks as rows of indexes into their distinct windows, filled up with the next index."""
-    found, distinct = pd.factorize(windows[ranges(starts, sizes)], size_hint=sizes.sum() // 16)
-    codes = np.full((len(sizes), BLOCK_BYTES), len(distinct), np.int32)
-    codes[np.arange(BLOCK_BYTES) < sizes[:, None]] = found
-    return codes, distinct
-
-
-def _margins(windows: np.ndarray, counters: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """The logits that the model and its order-1 predictor give each true bit, and a row of 0.
-
-    A text unlike the training corpus learns to trust the model less and the short context more.
+    short = model.short_counters
+
+    def score(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        known, margins = (np.concatenate(_opened(answers[name])) for name in ("parcel", "margins"))
+        margins_of = margin_lookup(known, margins.reshape(-1, 8), short.value)
+        scored = []
+        for batch in map(from_parcel, parcels["parcel"].to_pylist()):
+            windows = byte_windows(batch["text"])
+            nats = code_lengths(windows, margins_of)
+            figures = [-nats / np.log(10), windows.sizes, nats / np.log(2) / windows.sizes]
+            scored.append(pa.table([batch["kept"], *figures], schema.names))
+        return pa.concat_tables(scored)
+
+    rows = docs.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
+    added = StructType.fromDDL("score double, n_bytes bigint, bits_per_byte double")
+    schema = StructType([rows.schema["kept"], *added])
+    chunks = stored(_chunks(rows, model.n_shards), "chunks")
+    answers = _answers(chunks.where("shard IS NOT NULL"), model).groupBy("chunk")
+    texts = chunks.where("shard IS NULL").select("chunk", "parcel").groupBy("chunk")
+    return texts.cogroup(answers).applyInArrow(score, schema).select("kept.*", *added.names)
+
+
+def _chunks(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Each `chunk` as parcels: of its rows, and for each `shard` of `size` distinct windows.
+
+    A chunk is a run of rows of one partition, so no key or text can make it larger than another.
     """
-    margins = np.zeros((len(windows) + 1, 8, 2), np.float32)
-    # Windows that end alike read the same counters, which are then in the processor's cache.
-    by_context = np.argsort((windows >> 8).byteswap())
-    for chosen in np.array_split(by_context, len(windows) // WINDOWS_AT_ONCE + 1):
-        evidence = Evidence(counters, windows[chosen])
-        logits, signs = (mixer.predict(evidence), evidence.logits[..., 1]), 2 * evidence.bits - 1
-        margins[chosen] = np.stack([own * signs for own in logits], axis=2)
-    return margins
+    chunk_bytes = CHUNK_BYTES
+
+    def questions(chunk: int, seen: list[np.ndarray]) -> Columns:
+        windows = np.sort(np.concatenate(seen))
+        windows = windows[run_starts(windows)[:-1]]
+        shards = shard_of(windows, n_shards)
+        order = np.argsort(shards, kind="stable")
+        starts = run_starts(shards[order])
+        parcels = [_sealed(part) for part in np.split(windows[order], starts[1:-1])]
+        return [[chunk] * len(parcels), shards[order[starts[:-1]]], np.diff(starts), parcels]
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        chunk, n_bytes, seen = TaskContext.get().partitionId() << 32, 0, []
+        for batch in text_batches(batches, min(WAVE_BYTES, chunk_bytes)):
+            yield [[chunk], [None], [None], [to_parcel(batch)]]
+            windows = byte_windows(batch["text"]).values
+            seen.append(pd.factorize(windows, size_hint=len(windows) // 16)[1])
+            n_bytes += batch.nbytes
+            if n_bytes >= chunk_bytes:
+                yield questions(chunk, seen)
+                chunk, n_bytes, seen = chunk + 1, 0, []
+        if seen:
+            yield questions(chunk, seen)
 
+    return map_batches(rows, cut, "chunk bigint, shard bigint, size bigint, parcel binary")
 
-def _code_blocks(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nats of each block of bits, and the direction in which its weights would lower them."""
-    against = (inputs @ -weights.transpose(0, 2, 1))[..., 0]
-    odds = np.exp(np.clip(against, -CERTAIN_LOGIT, CERTAIN_LOGIT, out=against), out=against)
-    total = odds + 1
-    gradient = (odds / total)[:, None, :] @ inputs / inputs.shape[1]
-    return np.log(total, out=total).sum(axis=1, dtype=float), gradient
 
+def _answers(questions: DataFrame, model: MixingModel) -> DataFrame:
+    """Each `parcel` of windows that a `chunk` asks about, with a parcel of their `margins`."""
+    short, mixer = model.short_counters, model.mixer
 
-def _train_mixer(windows: DataFrame, counters: Broadcast) -> Mixer:
-    """Lanes of bounded size each learn online, and their mixers are averaged.
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        parts, replies = _opened(asked["parcel"]), []
+        if parts:
+            codes, distinct = pd.factorize(np.concatenate(parts), size_hint=len(shard))
+            margins = model_margins(distinct, shard_counters(short.value, *_counted(shard)), mixer)
+            bounds = np.cumsum([len(part) for part in parts])[:-1]
+            replies = [_sealed(margins[own].ravel()) for own in np.split(codes, bounds)]
+        replies = pa.array(replies, asked["parcel"].type)
+        return asked.select(["chunk", "parcel"]).append_column("margins", replies)
+
+    n_questions = questions.agg(F.sum("size")).first()[0] or 0
+    n_copies = F.lit(n_questions // (model.n_shards * QUESTIONS_PER_TASK) + 1).cast("bigint")
+    asked = questions.withColumn("copy", F.pmod(F.xxhash64("chunk"), n_copies))
+    shards = model.windows.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    met = asked.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
+    return met.applyInArrow(answer, "chunk bigint, parcel binary, margins binary")
+
+
+def _sealed(values: np.ndarray) -> bytes:
+    return to_parcel(pa.record_batch({"values": values}))
+
+
+def _opened(parcels: pa.ChunkedArray) -> list[np.ndarray]:
+    return [from_parcel(parcel)["values"].to_numpy() for parcel in parcels.to_pylist()]
+
+
+def _counted(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's windows and their occurrences, in an order that no shuffle can change."""
+    shard = shard.sort_by("token")
+    return hashes_in(shard["token"]), shard["count"].to_numpy()
+
+
+def _train_mixer(windows: DataFrame, short: Broadcast) -> Mixer:
+    """Each shard learns online, and their mixers are averaged.
 
     All windows of one context go to the same step, so that a step sees whole distributions.
     """
 
-    def learn(lane: pa.Table) -> pa.Table:
-        own, occurrences, mixer = hashes_in(lane["token"]), lane["count"].to_numpy(), Mixer()
-        steps = mix(own >> 8) % STEPS_PER_LANE
-        order = np.lexsort([own, steps])
+    def learn(shard: pa.Table) -> pa.Table:
+        own, occurrences = _counted(shard)
+        counters, mixer = shard_counters(short.value, own, occurrences), Mixer()
+        steps = mix(own >> 8) % STEPS_PER_SHARD
+        order = np.argsort(steps, kind="stable")
         for step, (start, end) in enumerate(pairwise(run_starts(steps[order]).tolist())):
-            evidence = Evidence(counters.value, own[order[start:end]], without_own=True)
-            rate = TRAINING_RATE * (1 - step / STEPS_PER_LANE)
+            evidence = Evidence(counters, own[order[start:end]], without_own=True)
+            rate = TRAINING_RATE * (1 - step / STEPS_PER_SHARD)
             mixer.learn(evidence, occurrences[order[start:end]], rate)
         values = np.concatenate([mixer.weights.ravel(), mixer.corrections])
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    n_lanes, untrained = -(-windows.count() // WINDOWS_PER_LANE), Mixer()
-    if not n_lanes:
-        return untrained
-    lanes = windows.withColumn("lane", F.pmod(F.xxhash64(F.shiftright("token", 8)), F.lit(n_lanes)))
-    learnt = lanes.groupBy("lane").applyInArrow(learn, "place bigint, value float")
+    learnt = windows.groupBy("shard").applyInArrow(learn, "place bigint, value float")
     means = np.float32([mean for _, mean in sorted(learnt.groupBy("place").avg("value").collect())])
+    untrained = Mixer()
+    if not len(means):
+        return untrained
     weights, corrections = np.split(means, [untrained.weights.size])
     return Mixer(weights.reshape(untrained.weights.shape), corrections)

@@ -37,6 +37,21 @@ def hashes_in(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
 
 
+def to_parcel(batch: pa.RecordBatch) -> bytes:
+    """A batch as one compressed value, which Spark moves far more cheaply than its rows."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(use_threads=False)
+    options.compression = "zstd"
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def from_parcel(parcel: bytes) -> pa.RecordBatch:
+    """The batch that `to_parcel` was given."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(parcel, options=options).read_next_batch()
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:

@@ -30,7 +30,7 @@ def publish_from(name: str, inputs: Sequence[DataFrame], workspace: Workspace) -
         return workspace.publish_view(query, model.layer, name, DESCRIPTIONS[name])
     # On large tables even building the query runs jobs, which a restart need not repeat.
     if workspace.is_finished(model.layer, name):
-        rows = workspace.spark.read.parquet(workspace.folder(model.layer, name))
+        rows = workspace.read(model.layer, name)
     else:
         rows = model.build(*inputs)
     return workspace.publish_table(rows, model.layer, name, DESCRIPTIONS[name])

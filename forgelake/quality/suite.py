@@ -90,7 +90,7 @@ def dq_stored_models(spark: SparkSession, data_dir: str, work_dir: str) -> DataF
     def stored(name: str) -> DataFrame:
         if MODELS[name].is_view:
             return plan_model(spark, data_dir, name)
-        return spark.read.parquet(workspace.folder(MODELS[name].layer, name))
+        return workspace.read(MODELS[name].layer, name)
 
     return report({name: stored(name) for name in models_read_by(RULES)}, RULES)
 

@@ -5,17 +5,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
-# Whatever the cluster's defaults, a write replaces all partitions and leaves the marker.
-WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+# Whatever the cluster's defaults, a write leaves the marker.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -47,13 +43,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a Parquet folder, mark it complete, and return the rows as read back from it.
+    """Fill a new Parquet folder, mark it complete, and return the rows as read back from it.
 
-    Spark empties the folder before it computes the rows, so one that they come from is refused.
+    A path that holds anything is refused, so no write removes a file.
     """
-    if _reads_from(rows, folder):
-        raise ValueError(f"{folder} is an input of the rows that would replace it")
-    rows.write.options(**WRITE_OPTIONS).mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    if not is_unused(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    rows.write.options(**WRITE_OPTIONS).mode("append").partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -120,6 +116,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def is_unused(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at a path, or only an empty folder."""
+    filesystem, location = _locate(spark, path)
+    return not (filesystem.exists(location) and len(filesystem.listStatus(location)))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write of a folder ran to its end."""
     return exists(spark, child_path(folder, SUCCESS_MARKER))
@@ -147,18 +149,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _reads_from(rows: DataFrame, folder: str) -> bool:
-    spark = rows.sparkSession
-    if not exists(spark, folder):
-        return False
-    target = urlsplit(child_path(absolute_path(spark, folder), ""))
-    sources = map(urlsplit, rows.inputFiles())
-    return any(
-        source.netloc == target.netloc and unquote(source.path).startswith(target.path)
-        for source in sources
-    )
-
-
 def _locate(spark: SparkSession, path: str):
     """A path and its Hadoop file system, which reaches whatever storage Spark itself can."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -5,6 +5,7 @@ mid-write leaves the table as it was, writing a version twice has no effect, and
 run again can read the table as it stood before that version.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from forgelake.sources.storage import (
     complete_folders,
     estimated_bytes,
     is_complete,
+    is_unused,
     materialize,
     names_in,
     scratch_scope,
@@ -76,8 +78,14 @@ class AppendTable:
         return self.read_versions([version]).drop("version")
 
     def path(self, version: int) -> str:
-        """The folder of a version."""
-        return child_path(self.folder, f"version={version}")
+        """The folder of a finished version, or else the one to write it to.
+
+        What a stopped write has left stays as it is: the next attempt puts a 0 before the number.
+        """
+        for attempt in itertools.count():
+            folder = child_path(self.folder, f"version={'0' * attempt}{version}")
+            if is_complete(self.spark, folder) or is_unused(self.spark, folder):
+                return folder
 
 
 class KeyedTable:

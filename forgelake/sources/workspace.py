@@ -27,9 +27,11 @@ ANALYTICS = "analytics"
 class Workspace:
     """Writes a job's outputs into sub-folders of `work_dir`.
 
-    Without `work_dir`, a new folder is taken in the cluster's shared folder. Writing an output
-    again replaces it, so a stopped job can always be run again. With a `run_id`, each finished
-    output is also stamped, and a restart under the same id keeps those and does only the rest.
+    Without `work_dir`, a new folder is taken in the cluster's shared folder. Each write of an
+    output makes a new build of it, which replaces the one before only once it is complete. So the
+    earlier rows stay readable meanwhile, and a stopped job can always be run again. With a
+    `run_id`, each finished output is also stamped, and a restart under the same id keeps those and
+    does only the rest.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str | None = None, run_id: str | None = None):
@@ -44,7 +46,7 @@ class Workspace:
         return child_path(self.root, *names)
 
     def folder(self, area: str, name: str) -> str:
-        """Where an output lies."""
+        """Where the present build of an output lies."""
         return locate_table(self.spark, self.path(area), name)
 
     def is_finished(self, area: str, name: str) -> bool:
@@ -54,23 +56,25 @@ class Workspace:
     def write(
         self, rows: DataFrame, area: str, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Store rows as the folder `area/name.parquet`, and return them as read back."""
+        """Make rows the content of the output `area/name.parquet`, and return them as read back."""
         if self.is_finished(area, name):
             return self.spark.read.schema(rows.schema).parquet(self.folder(area, name))
-        return self._write(rows, table_path(self.path(area), name), partition_by)
+        build = next_build(self.spark, table_path(self.path(area), name))
+        stored = write_folder(rows, build, partition_by)
+        if self.run_id is not None:
+            write_text(self.spark, self._stamp(build), "")
+        return stored
+
+    def read(self, area: str, name: str) -> DataFrame:
+        """The present rows of an output."""
+        return self.spark.read.parquet(self.folder(area, name))
 
     def publish_table(
         self, rows: DataFrame, namespace: str, name: str, description: str = ""
     ) -> DataFrame:
-        """Create or replace the table `namespace.name` with these rows, and return it.
-
-        The rows go to a new build of the table's folder, and the catalog is pointed at that only
-        once it is complete. So the earlier table stays readable meanwhile, and if the write fails.
-        """
+        """Create or replace the table `namespace.name` with these rows, and return it."""
+        self.write(rows, namespace, name)
         build = self.folder(namespace, name)
-        if not self.is_finished(namespace, name):
-            build = next_build(self.spark, table_path(self.path(namespace), name))
-            self._write(rows, build)
         return self.bind_table(build, rows.schema.toNullable(), namespace, name, description)
 
     def bind_table(
@@ -102,14 +106,8 @@ class Workspace:
                 raise ValueError(f"{name} exists and is not an external table; not replacing it")
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        stored = write_folder(rows, folder, partition_by)
-        if self.run_id is not None:
-            write_text(self.spark, self._stamp(folder), "")
-        return stored
-
     def _stamp(self, folder: str) -> str:
-        """It lies inside the output, so it counts no more once another run has replaced that."""
+        """It lies inside the build, so it counts no more once another run has replaced that."""
         return child_path(folder, f"_RUN_{self.run_id}")
 
     def _qualified(self, namespace: str, name: str) -> str:

@@ -2,6 +2,7 @@ import gzip
 import json
 
 from forgelake.ingest.archive import ingest_archive
+from forgelake.sources.workspace import Workspace
 from tests.support.compare import bag, by_key
 from tests.support.rows import at
 
@@ -39,7 +40,7 @@ def test_overlapping_archives_fill_the_raw_tables_once(spark, tmp_path, work_dir
         "open": (7, at("2025-01-01 12:00")),
         "closed": (7, at("2025-01-03 12:00")),
     }
-    quarantine = spark.read.parquet(f"{work_dir}/quarantine/events.parquet")
+    quarantine = Workspace(spark, work_dir).read("quarantine", "events")
     assert bag(quarantine) == {("bad_json", damaged): 1, ("missing_key", half_good): 1}
 
 
@@ -47,5 +48,5 @@ def test_an_event_without_its_record_lacks_a_key(spark, tmp_path, work_dir):
     hollow = [event("PushEvent", 1), event("IssuesEvent", 1), event("PushEvent", 1, commits=None)]
     (tmp_path / "day.json").write_text("\n".join([*hollow, event("PushEvent", 2, commits=[])]))
     assert ingest_archive(spark, str(tmp_path / "day.json"), work_dir).count() == 0
-    quarantine = spark.read.parquet(f"{work_dir}/quarantine/events.parquet")
+    quarantine = Workspace(spark, work_dir).read("quarantine", "events")
     assert by_key(quarantine, "line", "reason") == dict.fromkeys(hollow, "missing_key")

@@ -1,9 +1,8 @@
-from pathlib import Path
-
 import pytest
 
 from forgelake.ingest import landing
 from forgelake.sources.schemas import RAW_COMMITS
+from forgelake.sources.workspace import Workspace
 from tests.support.compare import bag, by_key
 from tests.support.rows import FETCHED_AT, at, fetched, repo, repo_name, tracked
 
@@ -100,15 +99,15 @@ def test_every_record_is_landed_or_set_aside_and_a_rerun_changes_nothing(spark,
     for _ in range(2):
         assert bag(landing.ingest_commits(spark, data, work_dir), "sha", "repo_id") == {("a", 1): 2}
 
-    folder = Path(work_dir, "landing")
-    rejects = spark.read.parquet(str(folder / "commits.parquet/outcome=rejected"))
+    workspace = Workspace(spark, work_dir)
+    rejects = spark.read.parquet(workspace.folder("landing", "commits") + "/outcome=rejected")
     assert by_key(rejects, "record_id", "reason", "payload") == {
         3: ("bad_json", '{"sha": "b"'),
         4: ("missing_key", '{"sha": null}'),
         5: ("unknown_repo", None),
         6: ("untracked", None),
     }
-    misses = spark.read.parquet(str(folder / "names.parquet/id=missing"))
+    misses = spark.read.parquet(workspace.folder("landing", "names") + "/id=missing")
     assert bag(misses, "full_name") == {(repo_name(2),): 1}
 
 

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forgelake.llm import context_mixing
+from forgelake.llm import context_mixing, text_coding
 from forgelake.llm.arrays import Ragged
-from forgelake.llm.bit_mixing import Evidence, Mixer, byte_windows
-from forgelake.llm.context_mixing import code_lengths, mixing_scores, train_mixing_model
+from forgelake.llm.bit_mixing import Evidence, Mixer, byte_windows, shard_counters, shard_of
+from forgelake.llm.context_mixing import mixing_scores, train_mixing_model
+from forgelake.llm.text_coding import MARGIN_STEP, code_lengths, margin_lookup, model_margins
 from forgelake.llm.unigrams import unigram_scores
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words_of
 from tests.support.compare import bag, by_key
@@ -22,8 +23,24 @@ def model(spark):
     return train_mixing_model(documents(spark, TRAINING))
 
 
+def counters_of(model, shard=0):
+    windows = byte_windows(pa.array([text for _, text in TRAINING])).values
+    own = windows[shard_of(windows, model.n_shards) == shard]
+    return shard_counters(model.short_counters.value, *np.unique(own, return_counts=True))
+
+
+def coded(model, windows, mixer=None):
+    """The nats of some texts' windows, worked out in one process."""
+    known = np.unique(windows.values)
+    margins = np.zeros((len(known), 8), np.int8)
+    for shard in range(model.n_shards):
+        own = shard_of(known, model.n_shards) == shard
+        margins[own] = model_margins(known[own], counters_of(model, shard), mixer or model.mixer)
+    return code_lengths(windows, margin_lookup(known, margins, model.short_counters.value))
+
+
 def nats(model, texts, mixer=None):
-    return code_lengths(byte_windows(pa.array(texts)), model.counters.value, mixer or model.mixer)
+    return coded(model, byte_windows(pa.array(texts)), mixer)
 
 
 def test_a_window_holds_the_current_word_and_nothing_of_another_text():
@@ -38,24 +55,25 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     *before, last = byte_windows(pa.array([prose(1)])).values.tolist()
     texts = [before, *([*before, last & ~255 | byte] for byte in range(256))]
     windows = Ragged.of_sizes(np.array(sum(texts, []), np.uint64), [len(text) for text in texts])
-    costs = code_lengths(windows, model.counters.value, model.mixer)
+    costs = coded(model, windows)
     assert np.exp(costs[0] - costs[1:]).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_batched_coding_equals_coding_one_text_block_by_block(model, monkeypatch):
     def one_by_one(text):
-        evidence = Evidence(model.counters.value, byte_windows(pa.array([text])).values)
-        inputs = np.stack([model.mixer.predict(evidence), evidence.logits[..., 1]], axis=2)
-        weights, total, size = np.array([1.0, 0.0]), 0, context_mixing.BLOCK_BYTES
+        evidence = Evidence(counters_of(model), byte_windows(pa.array([text])).values)
+        logits = np.rint(model.mixer.predict(evidence) / MARGIN_STEP).clip(-127, 127) * MARGIN_STEP
+        inputs = np.stack([logits, evidence.logits[..., 1]], axis=2)
+        weights, total, size = np.array([1.0, 0.0]), 0, text_coding.BLOCK_BYTES
         for start in range(0, len(inputs), size):
             own, bits = inputs[start : start + size], evidence.bits[start : start + size]
             chances = 1 / (1 + np.exp(-own @ weights))
             total -= np.log(np.where(bits, chances, 1 - chances)).sum()
             gradient = np.einsum("wb,wbi->i", bits - chances, own) / (8 * size)
-            weights += context_mixing.ADAPTATION_RATE * gradient
+            weights += text_coding.ADAPTATION_RATE * gradient
         return total
 
-    monkeypatch.setattr(context_mixing, "BLOCKS_PER_WAVE", 5)
+    monkeypatch.setattr(text_coding, "BLOCKS_PER_WAVE", 5)
     texts = [prose(1, 200), "", prose(2, 30), prose(3, 400)]
     assert nats(model, texts) == pytest.approx([one_by_one(text) for text in texts], rel=1e-4)
 
@@ -76,16 +94,38 @@ def test_the_learnt_mixer_beats_even_weights(model):
 def test_a_foreign_text_gets_cheaper_as_it_is_coded(model, monkeypatch):
     foreign = [prose(1, 300)[::-1]]
     adapting = nats(model, foreign)
-    monkeypatch.setattr(context_mixing, "ADAPTATION_RATE", 0)
+    monkeypatch.setattr(text_coding, "ADAPTATION_RATE", 0)
     assert adapting < 0.9 * nats(model, foreign)
 
 
 def test_the_model_does_not_depend_on_order_or_partitions(spark, model):
     again = train_mixing_model(documents(spark, TRAINING[::-1], partitions=1))
-    assert np.array_equal(again.counters.value, model.counters.value)
+    assert np.array_equal(again.short_counters.value, model.short_counters.value)
+    assert bag(again.windows) == bag(model.windows)
     assert np.array_equal(again.mixer.weights, model.mixer.weights)
 
 
+def test_many_chunks_and_copied_shards_score_like_one_process(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 3000)
+    monkeypatch.setattr(context_mixing, "QUESTIONS_PER_TASK", 2000)
+    sharded = train_mixing_model(documents(spark, TRAINING), shard_windows=2000)
+    texts = [prose(n, 10 * n) for n in range(30)]
+    scores = by_key(mixing_scores(documents(spark, enumerate(texts)), sharded), "doc_id", "score")
+    assert sharded.n_shards > 2
+    assert scores == pytest.approx(dict(enumerate(-nats(sharded, texts) / math.log(10))), 1e-5)
+
+
+def test_the_model_grows_with_its_corpus_and_forgets_no_word(spark):
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(120_000)]
+    texts = [" ".join(words[start : start + 1000]) for start in range(0, len(words), 1000)]
+    large = train_mixing_model(documents(spark, enumerate(texts * 3)))
+    scored = mixing_scores(documents(spark, [(1, " ".join(rng.sample(words, 1000)))]), large)
+    assert large.n_shards > 5
+    # Naming one of the words takes 1.3 bits for each of its bytes, and spelling it 4.3.
+    assert scored.first().bits_per_byte < 2
+
+
 def test_every_odd_row_gets_a_finite_score_of_its_own_text(spark, model):
     scored = mixing_scores(documents(spark, ODD_ROWS), model, keep=["doc_id", "text"]).collect()
     assert Counter((row.doc_id, row.text) for row in scored) == Counter(ODD_ROWS)

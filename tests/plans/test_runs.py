@@ -61,9 +61,9 @@ def test_a_stopped_refresh_resumes_without_landing_again(spark, odd_dir, work_di
 
     assert landed and set(Path(work_dir, "landing").rglob("part-*")) == landed
     assert_matches_definition(rollup, odd_dir, "full_refresh")
-    counts = spark.read.parquet(f"{work_dir}/reports/record_counts.parquet")
+    counts = Workspace(spark, work_dir).read("reports", "record_counts")
     assert_matches_definition(counts, odd_dir, "ingest_and_load")
-    assert spark.read.parquet(f"{work_dir}/reports/data_tests.parquet").count() == 45
+    assert Workspace(spark, work_dir).read("reports", "data_tests").count() == 45
 
 
 def test_the_steps_one_by_one_settle_tied_pull_requests_like_the_refresh(spark, data_dir, work_dir):
@@ -94,5 +94,5 @@ def test_a_release_that_fails_a_test_leaves_the_earlier_one(spark, data_dir, wor
     assert bag(spark.table("analytics.fct_commits"), "commit_id") == {("dated",): 1}
     assert spark.catalog.getTable("analytics.dim_users").description == DESCRIPTIONS["dim_users"]
     (complete,) = Path(work_dir, "releases").glob("*/_SUCCESS")
-    quarantine = spark.read.parquet(str(complete.parent / "quarantine/raw_commits.parquet"))
+    quarantine = Workspace(spark, str(complete.parent)).read("quarantine", "raw_commits")
     assert bag(quarantine, "sha", "outcome") == {("undated", "not_null"): 1}

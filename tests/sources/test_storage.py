@@ -3,7 +3,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from forgelake.session import in_parallel, session_options
+from forgelake.session import in_parallel
 from forgelake.sources.storage import (
     SHARED_FOLDER_SETTING,
     exists,
@@ -12,7 +12,6 @@ from forgelake.sources.storage import (
     shared_folder,
     write_folder,
 )
-from tests.support.compare import bag
 
 
 def cluster_session(settings):
@@ -47,22 +46,15 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(urlsplit(file).path.startswith(shared) for file in stored.inputFiles())
 
 
-def test_a_folder_is_not_overwritten_by_rows_that_come_from_it(spark, tmp_path):
+def test_a_folder_that_holds_anything_is_not_written_to(spark, tmp_path):
     folder = str(tmp_path / "with space")
     stored = write_folder(spark.range(5), folder)
-    with pytest.raises(ValueError, match="input"):
-        write_folder(stored.where("id > 1"), folder)
+    for rows in stored.where("id > 1"), spark.range(2):
+        with pytest.raises(FileExistsError):
+            write_folder(rows, folder)
     assert write_folder(stored, folder + " too").count() == 5
 
 
-def test_an_overwrite_leaves_no_partition_of_the_earlier_rows(spark, work_dir):
-    with session_options(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        for part in ("old", "new"):
-            rows = spark.sql(f"SELECT 1 AS id, '{part}' AS part")
-            stored = write_folder(rows, work_dir, ["part"])
-    assert bag(stored) == {(1, "new"): 1}
-
-
 def test_a_scope_removes_only_the_folders_made_within_it(spark):
     outside = materialize(spark.range(1), "outside")
     with scratch_scope(spark):

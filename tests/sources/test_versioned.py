@@ -1,4 +1,5 @@
 import hashlib
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,19 @@ def test_a_version_is_appended_only_once(spark, work_dir, rows):
     assert by_key(table.read(before=1), "key", "value") == {1: "a"}
 
 
+def test_the_files_of_a_stopped_write_are_neither_read_nor_removed(spark, work_dir, rows):
+    table = AppendTable(spark, work_dir, SCHEMA)
+    table.append(rows((1, "a")))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    rows((2, "stopped")).write.options(**unmarked).parquet(table.path(1))
+    files = set(Path(work_dir).rglob("*"))
+
+    table.append(rows((2, "b")))
+
+    assert bag(table.read_versions(table.versions())) == {(1, "a", 0): 1, (2, "b", 1): 1}
+    assert files < set(Path(work_dir).rglob("*"))
+
+
 def test_a_write_replaces_all_rows_of_its_keys(spark, work_dir, rows):
     table = KeyedTable(spark, work_dir, SCHEMA, ["key"])
     table.replace(rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))

@@ -1,6 +1,10 @@
+from pathlib import Path
+
 import pytest
 
+from forgelake.session import session_options
 from forgelake.sources.workspace import Workspace
+from tests.support.compare import bag
 
 
 def test_only_a_restart_of_the_same_run_keeps_an_output(spark, work_dir):
@@ -14,6 +18,19 @@ def test_only_a_restart_of_the_same_run_keeps_an_output(spark, work_dir):
     assert rows_after_writing(5, None) == 5
 
 
+def test_a_second_write_replaces_every_partition_and_removes_no_file(spark, work_dir):
+    def write(part):
+        rows = spark.sql(f"SELECT 1 AS id, '{part}' AS part")
+        return Workspace(spark, work_dir).write(rows, "area", "t", ["part"])
+
+    with session_options(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        write("old")
+        files = set(Path(work_dir).rglob("*"))
+        stored = write("new")
+    assert bag(stored) == bag(Workspace(spark, work_dir).read("area", "t")) == {(1, "new"): 1}
+    assert files < set(Path(work_dir).rglob("*"))
+
+
 def test_a_run_id_cannot_name_a_path(spark, work_dir):
     with pytest.raises(ValueError, match="run id"):
         Workspace(spark, work_dir, "../elsewhere")
