@@ -48,6 +48,7 @@ from forgelake.llm.text_coding import WAVE_BYTES, code_lengths, margin_lookup, m
 STEPS_PER_SHARD = 400
 TRAINING_RATE = 0.15
 CHUNK_BYTES = 32 << 20
+BATCHES_PER_MERGE = 8
 # A shard that is asked about more windows than this is copied to several tasks.
 QUESTIONS_PER_TASK = 1 << 21
 
@@ -98,13 +99,15 @@ def mixing_scores(
     end byte; a null or blank text is that byte alone. `score` is log10 of its probability. Rows
     are scored one by one, so ids may be null or repeat, and no rows give no rows.
     """
-    short = model.short_counters
+    short, n_shards = model.short_counters, model.n_shards
 
     def score(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        known, margins = (np.concatenate(_opened(answers[name])) for name in ("parcel", "margins"))
+        # Working out the questions again costs less than sending them back with their answers.
+        known, _ = _distinct_windows(_batches_in(parcels["parcel"]), n_shards)
+        margins = np.concatenate(_opened(answers.sort_by("shard")["margins"]))
         margins_of = margin_lookup(known, margins.reshape(-1, 8), short.value)
         scored = []
-        for batch in map(from_parcel, parcels["parcel"].to_pylist()):
+        for batch in _batches_in(parcels["parcel"]):
             windows = byte_windows(batch["text"])
             nats = code_lengths(windows, margins_of)
             figures = [-nats / np.log(10), windows.sizes, nats / np.log(2) / windows.sizes]
@@ -114,8 +117,8 @@ def mixing_scores(
     rows = docs.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
     added = StructType.fromDDL("score double, n_bytes bigint, bits_per_byte double")
     schema = StructType([rows.schema["kept"], *added])
-    chunks = stored(_chunks(rows, model.n_shards), "chunks")
-    answers = _answers(chunks.where("shard IS NOT NULL"), model).groupBy("chunk")
+    chunks = stored(_chunks(rows, n_shards), "chunks")
+    answers = stored(_answers(chunks.where("shard IS NOT NULL"), model), "answers").groupBy("chunk")
     texts = chunks.where("shard IS NULL").select("chunk", "parcel").groupBy("chunk")
     return texts.cogroup(answers).applyInArrow(score, schema).select("kept.*", *added.names)
 
@@ -127,33 +130,48 @@ def _chunks(rows: DataFrame, n_shards: int) -> DataFrame:
     """
     chunk_bytes = CHUNK_BYTES
 
-    def questions(chunk: int, seen: list[np.ndarray]) -> Columns:
-        windows = np.sort(np.concatenate(seen))
-        windows = windows[run_starts(windows)[:-1]]
-        shards = shard_of(windows, n_shards)
-        order = np.argsort(shards, kind="stable")
-        starts = run_starts(shards[order])
-        parcels = [_sealed(part) for part in np.split(windows[order], starts[1:-1])]
-        return [[chunk] * len(parcels), shards[order[starts[:-1]]], np.diff(starts), parcels]
+    def questions(chunk: int, texts: list[bytes]) -> Columns:
+        windows, shards = _distinct_windows(map(from_parcel, texts), n_shards)
+        starts = run_starts(shards)
+        parcels = [_sealed(part) for part in np.split(windows, starts[1:-1])]
+        return [[chunk] * len(parcels), shards[starts[:-1]], np.diff(starts), parcels]
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        chunk, n_bytes, seen = TaskContext.get().partitionId() << 32, 0, []
+        chunk, n_bytes, texts = TaskContext.get().partitionId() << 32, 0, []
         for batch in text_batches(batches, min(WAVE_BYTES, chunk_bytes)):
-            yield [[chunk], [None], [None], [to_parcel(batch)]]
-            windows = byte_windows(batch["text"]).values
-            seen.append(pd.factorize(windows, size_hint=len(windows) // 16)[1])
+            texts.append(to_parcel(batch))
+            yield [[chunk], [None], [None], texts[-1:]]
             n_bytes += batch.nbytes
             if n_bytes >= chunk_bytes:
-                yield questions(chunk, seen)
-                chunk, n_bytes, seen = chunk + 1, 0, []
-        if seen:
-            yield questions(chunk, seen)
+                yield questions(chunk, texts)
+                chunk, n_bytes, texts = chunk + 1, 0, []
+        if texts:
+            yield questions(chunk, texts)
 
     return map_batches(rows, cut, "chunk bigint, shard bigint, size bigint, parcel binary")
 
 
+def _distinct_windows(batches: Batches, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window of some texts once, and its shard. They are sorted by shard, then by value."""
+
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        windows = np.concatenate(parts)
+        windows.sort()
+        return windows[run_starts(windows)[:-1]]
+
+    seen = []
+    for batch in batches:
+        seen.append(merged([byte_windows(batch["text"]).values]))
+        if len(seen) > BATCHES_PER_MERGE:
+            seen = [merged(seen)]
+    windows = merged(seen)
+    shards = shard_of(windows, n_shards)
+    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    return windows[order], shards[order]
+
+
 def _answers(questions: DataFrame, model: MixingModel) -> DataFrame:
-    """Each `parcel` of windows that a `chunk` asks about, with a parcel of their `margins`."""
+    """A parcel with the `margins` of the windows that each `chunk` asks each `shard` about."""
     short, mixer = model.short_counters, model.mixer
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -164,22 +182,26 @@ def _answers(questions: DataFrame, model: MixingModel) -> DataFrame:
             bounds = np.cumsum([len(part) for part in parts])[:-1]
             replies = [_sealed(margins[own].ravel()) for own in np.split(codes, bounds)]
         replies = pa.array(replies, asked["parcel"].type)
-        return asked.select(["chunk", "parcel"]).append_column("margins", replies)
+        return asked.select(["chunk", "shard"]).append_column("margins", replies)
 
     n_questions = questions.agg(F.sum("size")).first()[0] or 0
     n_copies = F.lit(n_questions // (model.n_shards * QUESTIONS_PER_TASK) + 1).cast("bigint")
     asked = questions.withColumn("copy", F.pmod(F.xxhash64("chunk"), n_copies))
     shards = model.windows.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
     met = asked.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-    return met.applyInArrow(answer, "chunk bigint, parcel binary, margins binary")
+    return met.applyInArrow(answer, "chunk bigint, shard bigint, margins binary")
 
 
 def _sealed(values: np.ndarray) -> bytes:
     return to_parcel(pa.record_batch({"values": values}))
 
 
+def _batches_in(parcels: pa.ChunkedArray) -> Batches:
+    return (from_parcel(parcel.as_py()) for parcel in parcels)
+
+
 def _opened(parcels: pa.ChunkedArray) -> list[np.ndarray]:
-    return [from_parcel(parcel)["values"].to_numpy() for parcel in parcels.to_pylist()]
+    return [batch["values"].to_numpy() for batch in _batches_in(parcels)]
 
 
 def _counted(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +229,8 @@ def _train_mixer(windows: DataFrame, short: Broadcast) -> Mixer:
         return pa.table({"place": np.arange(len(values)), "value": values})
 
     learnt = windows.groupBy("shard").applyInArrow(learn, "place bigint, value float")
-    means = np.float32([mean for _, mean in sorted(learnt.groupBy("place").avg("value").collect())])
+    averaged = stored(learnt.groupBy("place").agg(F.avg("value").alias("value")), "mixer")
+    means = np.float32([mean for _, mean in sorted(averaged.collect())])
     untrained = Mixer()
     if not len(means):
         return untrained

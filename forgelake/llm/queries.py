@@ -7,7 +7,7 @@ The tables are `documents` (`doc_id`, `text`, ...), `benchmark` (`item_id`, `tex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.llm.columns import keyed_texts
+from forgelake.llm.columns import keyed_texts, stored
 from forgelake.llm.context_mixing import mixing_scores, train_mixing_model
 from forgelake.llm.decontamination import find_contamination
 from forgelake.llm.jaccard_join import jaccard_join
@@ -54,8 +54,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by unigrams, learning from four fifths of them."""
     docs = keyed_texts(read_corpus_table(spark, data_dir)).select("*", _held_out(5, 1))
     training = docs.where("NOT held_out")
+    base = stored(unigram_scores(docs, training, ["doc_key", "doc_id", "held_out"]), "base-scores")
     mixed = mixing_scores(docs, train_mixing_model(training), keep=["doc_key"])
-    base = unigram_scores(docs, training, keep=["doc_key", "doc_id", "held_out"])
     both = base.join(mixed.dropDuplicates(["doc_key"]), "doc_key")
     counts = ["n_tokens", "n_known", "train_tokens"]
     return both.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")

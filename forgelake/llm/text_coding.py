@@ -26,7 +26,7 @@ from forgelake.llm.bit_mixing import (
 BLOCK_BYTES = 128
 ADAPTATION_RATE = 0.2
 # So many blocks are looked up together, each of their distinct windows once.
-BLOCKS_PER_WAVE = 1 << 15
+BLOCKS_PER_WAVE = 1 << 13
 BLOCKS_AT_ONCE = 128
 WAVE_BYTES = BLOCKS_PER_WAVE * BLOCK_BYTES * 7 // 8
 CERTAIN_LOGIT = 30
@@ -91,7 +91,7 @@ def _numbered_blocks(
     windows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Blocks as rows of indexes into their distinct windows, filled up with the next index."""
-    found, distinct = pd.factorize(windows[ranges(starts, sizes)], size_hint=sizes.sum() // 16)
+    found, distinct = pd.factorize(windows[ranges(starts, sizes)], size_hint=sizes.sum() // 8)
     codes = np.full((len(sizes), BLOCK_BYTES), len(distinct), np.int32)
     codes[np.arange(BLOCK_BYTES) < sizes[:, None]] = found
     return codes, distinct
