@@ -4,17 +4,17 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.arrays import Ragged, cell_of
+from forgelake.llm.arrays import Ragged, cell_of, run_starts
 from forgelake.llm.tasks import Batches, Columns, hashes_in, map_batches, text_batches
 
 CELLS_PER_SLICE = 1 << 13
-# A task passes on its counts once it holds this many keys.
-TALLY_KEYS = 1 << 21
+# A task passes on its counts once it holds this many distinct keys, so many to a batch.
+TALLY_KEYS = 1 << 20
+TALLY_BATCH = 1 << 16
 FILTER_MAX_WORDS = 1 << 23
 # Where a key holds the numbers of the four bits that it sets in its word of a filter.
 FILTER_SHIFTS = (34, 40, 46, 52)
@@ -74,24 +74,39 @@ def hashed_frequencies(
 def exact_frequencies(docs: DataFrame, tokens_of: Callable[[pa.Array], Ragged]) -> DataFrame:
     """Each distinct 64-bit `token` of all texts with its `count`. Tasks count before they send."""
 
-    def merged(parts: list[pd.Series]) -> Columns:
-        counts = pd.concat(parts).groupby(level=0, sort=False).sum()
-        return [counts.index.to_numpy(), counts.to_numpy()]
-
     def tally(batches: Batches) -> Iterator[Columns]:
-        parts = []
-        for batch in text_batches(batches, 1 << 21):
-            parts.append(pd.Series(tokens_of(batch["text"]).values).value_counts(sort=False))
-            if sum(map(len, parts)) >= TALLY_KEYS:
-                yield merged(parts)
-                parts = []
-        if parts:
-            yield merged(parts)
+        return partial_counts(tokens_of(batch["text"]).values for batch in text_batches(batches))
 
     tallies = map_batches(docs.select("text"), tally, "token bigint, count bigint")
     return tallies.groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def partial_counts(arrays: Iterable[np.ndarray]) -> Iterator[Columns]:
+    """Tokens and counts that add up to those of the arrays, found in bounded memory."""
+
+    def merged(parts: list[Columns]) -> Columns:
+        tokens, counts = map(np.concatenate, zip(*parts))
+        order = np.argsort(tokens, kind="stable")
+        tokens = tokens[order]
+        starts = run_starts(tokens)[:-1]
+        return tokens[starts], np.add.reduceat(counts[order], starts)
+
+    def in_batches(tokens: np.ndarray, counts: np.ndarray) -> Iterator[Columns]:
+        for start in range(0, len(tokens), TALLY_BATCH):
+            yield tokens[start : start + TALLY_BATCH], counts[start : start + TALLY_BATCH]
+
+    parts, n_unmerged = [], 0
+    for values in arrays:
+        parts.append(np.unique(values, return_counts=True))
+        n_unmerged += len(parts[-1][0])
+        if 4 * n_unmerged >= TALLY_KEYS:
+            parts, n_unmerged = [merged(parts)], 0
+            if len(parts[0][0]) >= TALLY_KEYS:
+                yield from in_batches(*parts.pop())
+    if parts:
+        yield from in_batches(*merged(parts))
+
+
 class KeyFilter:
     """A broadcast Bloom filter of at most 64 MB over a one-column table of 64-bit hashes.
 

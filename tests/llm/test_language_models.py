@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forgelake.llm import context_mixing, text_coding
+from forgelake.llm import context_mixing, sketches, text_coding
 from forgelake.llm.arrays import Ragged
 from forgelake.llm.bit_mixing import Evidence, Mixer, byte_windows, shard_counters, shard_of
 from forgelake.llm.context_mixing import mixing_scores, train_mixing_model
@@ -143,6 +143,18 @@ def test_without_training_every_byte_costs_eight_bits(spark):
     assert mixing_scores(nothing, untrained).count() == 0
 
 
+@pytest.mark.parametrize("tally_keys", [1, 40, 1 << 20])
+def test_partial_counts_add_up_however_often_they_are_passed_on(monkeypatch, tally_keys):
+    monkeypatch.setattr(sketches, "TALLY_KEYS", tally_keys)
+    monkeypatch.setattr(sketches, "TALLY_BATCH", 7)
+    rng, found = np.random.default_rng(1), Counter()
+    arrays = [rng.integers(0, 60, size, np.uint64) for size in (0, 1, 30, 0, 200, 5, 5, 0)]
+    for tokens, counts in sketches.partial_counts(arrays):
+        assert len(tokens) <= 7
+        found.update(dict(zip(tokens.tolist(), counts.tolist())))
+    assert found == Counter(np.concatenate(arrays).tolist())
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 20, 1 << 20])
 def test_unigram_scores_equal_those_of_a_counter(spark, broadcast_words):
     def tokens(text):
