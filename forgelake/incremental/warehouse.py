@@ -1,6 +1,6 @@
 """Applying a fetch to stored raw tables, and carrying its changes through to all the models."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from forgelake.quality.rules import report
 from forgelake.quality.suite import RULES, log_results
 from forgelake.session import in_parallel
 from forgelake.sources.schemas import RAW_TABLES, RECORD_KEYS, sighting_schema
-from forgelake.sources.storage import materialize, scratch_scope
+from forgelake.sources.storage import DENSE, materialize, scratch_scope
 from forgelake.sources.tables import literal_table, read_sightings
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
@@ -37,6 +37,7 @@ TABLE_KEYS = {
     "agg_contributor_stats": ["author_login", "repo_id"],
 }
 ANALYTICS_MODELS = [name for name in MODELS if name not in STAGED_COLUMNS]
+FACTS = ("fct_commits", "fct_pull_requests", "fct_issues")
 
 
 class Warehouse:
@@ -44,6 +45,7 @@ class Warehouse:
 
     A batch writes the same version of every table, the raw ones first. What a model has to redo
     follows from those versions alone, so a run that stopped can be finished without its batch.
+    The rollups and the data tests scan the tables on every run, so they are not bucketed.
     """
 
     def __init__(self, workspace: Workspace):
@@ -52,8 +54,8 @@ class Warehouse:
         for name, model in MODELS.items():
             empty[name] = model.build(*(empty[source] for source in model.inputs))
         for name, keys in TABLE_KEYS.items():
-            folder = workspace.path("current", "warehouse", name)
-            self.tables[name] = KeyedTable(self.spark, folder, empty[name].schema, keys)
+            folder, schema = workspace.path("current", "warehouse", name), empty[name].schema
+            self.tables[name] = KeyedTable(self.spark, folder, schema, keys, bucketed=False)
 
     def read(self, name: str) -> DataFrame:
         """A raw table or a model as it stands."""
@@ -83,64 +85,102 @@ class Warehouse:
     def _changes(self, name: str, batch: DataFrame) -> DataFrame:
         """All new rows of those keys of a raw table whose rows the batch changes."""
         table = self.tables[name]
-        stored, rows = materialize(table.read(matching=batch), "stored"), batch
+        stored = materialize(table.read(matching=batch), "stored", DENSE)
         if name in RECORD_KEYS:
             both = union_all([stored, batch.withColumn("is_new", F.lit(True))])
             latest = latest_per_key(both, table.keys, ["ingested_at", "is_new", "record_id"])
-            rows = materialize(latest.drop("is_new"), "latest")
-        changed = _differing(stored, rows).select(*table.keys).distinct()
-        return materialize(sparse_lookup_join(rows, changed, table.keys, "left_semi"), "changes")
+            # Compared by key, the latest rows stay in the partitions in which they were chosen.
+            row = F.struct(*stored.columns)
+            sole = F.when(F.count("*") == 1, F.first(row)).alias("sole")
+            compared = latest.join(stored.groupBy(*table.keys).agg(sole), table.keys, "left")
+            rows = compared.where(~row.eqNullSafe(F.col("sole"))).select(*stored.columns)
+        else:
+            changed = _differing(stored, batch).select(*table.keys).distinct()
+            rows = sparse_lookup_join(batch, changed, table.keys, "left_semi")
+        return materialize(rows, "changes", DENSE)
 
     def _write(self, raw: Mapping[str, DataFrame], version: int) -> None:
+        def stage(name: str) -> DataFrame:
+            """The staged rows that the version brings. A raw table and its model share a key."""
+            rows = MODELS[name].build(new[MODELS[name].inputs[0]])
+            return self.tables[name].replace(rows, version) if name in self.tables else rows
+
         def update(name: str) -> None:
             table, scope, model = self.tables[name], scopes.get(name), MODELS[name]
-            inputs = [self.read(source) for source in model.inputs]
+            inputs, removing = [staged[source] for source in model.inputs], None
             if scope is not None:
                 scope = materialize(scope.dropna().distinct(), "scope")
-                inputs = [_within(rows, scope) for rows in inputs]
-                scope = scope.toDF(*table.keys)
-            table.replace(model.build(*inputs), version, removing=scope)
+                if name in FACTS:
+                    # No fact loses a key: its new rows join the old ones that have to be redone.
+                    source = model.inputs[0]
+                    others = sparse_lookup_join(arrived[source], scope, scope.columns, "left_anti")
+                    inputs[0] = self._within(source, staged, scope).unionByName(others)
+                else:
+                    inputs = [self._within(source, staged, scope) for source in model.inputs]
+                    removing = scope.toDF(*table.keys)
+            table.replace(model.build(*inputs), version, removing=removing)
 
         with scratch_scope(self.spark):
-            new = in_parallel(self.spark, lambda n: self.tables[n].replace(raw[n], version), raw)
-            scopes = self._scopes(dict(zip(raw, new)), version) if version else {}
-            update("stg_pull_requests")
+            new = self._each(lambda name: self.tables[name].replace(raw[name], version), raw)
+            arrived = self._each(stage, STAGED_COLUMNS)
+            staged = self._each(self.read, STAGED_COLUMNS)
+            scopes = self._scopes(new, staged, version) if version else {}
             in_parallel(self.spark, update, ANALYTICS_MODELS)
 
-    def _scopes(self, new: Mapping[str, DataFrame], version: int) -> dict[str, DataFrame]:
-        """For each stored model, the keys whose rows a version of the raw tables may change."""
-        old = {name: self.tables[name].read(before=version, matching=new[name]) for name in new}
+    def _scopes(
+        self, new: Mapping[str, DataFrame], staged: Mapping[str, DataFrame], version: int
+    ) -> dict[str, DataFrame]:
+        """For each analytics model, the keys whose rows a version of the raw tables may change.
+
+        That of a fact covers only what a changed repository affects, and not the new rows.
+        """
+        old = self._each(lambda n: self.tables[n].read(before=version, matching=new[n]), new)
         # A fact row depends on its repository only through the languages of its sightings.
         sightings = [rows["raw_repos"].select("repo_id", "language") for rows in (old, new)]
         relabelled = materialize(_differing(*sightings).select("repo_id").distinct(), "repos")
+        pair = ["author_login", "repo_id"]
 
         def touched(name: str, *columns: str) -> DataFrame:
-            return old[name].union(new[name]).selectExpr(*columns)
-
-        def affected(name: str, key: str) -> DataFrame:
-            columns = ["repo_id", key, "author_login"]
-            earlier = _within(self.read(name).selectExpr(*columns), relabelled)
-            return materialize(touched(name, *columns).union(earlier), "affected")
-
-        commits = affected("raw_commits", "sha AS commit_id")
-        pull_requests = affected("raw_pull_requests", "pr_id")
-        issues = affected("raw_issues", "issue_id")
-        activity = union_all([commits, pull_requests, issues])
-        active = _within(self.read("raw_repos"), activity.select("repo_id").distinct())
-        languages = touched("raw_repos", "language").union(active.select("language"))
+            return old[name].union(new[name]).select(*columns)
+
+        def affected(model: str) -> DataFrame:
+            own = touched(MODELS[model].inputs[0], *pair)
+            earlier = self._within(model, staged, relabelled).select(*pair)
+            return union_all([own.withColumn("by_commit", F.lit(model == "stg_commits")), earlier])
+
+        pairs = union_all(affected(MODELS[fact].inputs[0]) for fact in FACTS).groupBy(*pair)
+        activity = materialize(pairs.agg(F.bool_or("by_commit").alias("by_commit")), "affected")
+        active = self._within("stg_repos", staged, activity.select("repo_id").distinct())
+        languages = active.select("primary_language").union(touched("raw_repos", "language"))
         repos = touched("raw_repos", "repo_id").union(touched("raw_contributors", "repo_id"))
         return {
-            "stg_pull_requests": touched("raw_pull_requests", "pr_id"),
             "dim_repos": repos,
-            "dim_users": touched("raw_commits", "author_login"),
-            "fct_commits": commits.select("repo_id", "commit_id"),
-            "fct_pull_requests": pull_requests.select("pr_id"),
-            "fct_issues": issues.select("issue_id"),
+            "dim_users": activity.where("by_commit").select("author_login"),
+            "fct_commits": relabelled,
+            "fct_pull_requests": relabelled,
+            # The sightings of an issue are replaced together, and may lie in several repositories.
+            "fct_issues": self._within("stg_issues", staged, relabelled).select("issue_id"),
             "agg_repo_activity": activity.select("repo_id"),
-            "agg_language_trends": languages.toDF("primary_language"),
-            "agg_contributor_stats": activity.select("author_login", "repo_id"),
+            "agg_language_trends": languages,
+            "agg_contributor_stats": activity.select(*pair),
         }
 
+    def _within(self, name: str, staged: Mapping[str, DataFrame], scope: DataFrame) -> DataFrame:
+        """A staged model's rows whose keys are in a scope. If it lacks those columns, all stay."""
+        rows = staged[name]
+        if not set(scope.columns) <= set(rows.columns):
+            return rows
+        if name in self.tables:
+            unmerged = self.tables[name].read_unmerged()
+        else:
+            unmerged = rename(name, self.tables[MODELS[name].inputs[0]].read_unmerged())
+        return sparse_lookup_join(rows, scope, scope.columns, "left_semi", weighed_on=unmerged)
+
+    def _each(
+        self, action: Callable[[str], DataFrame], names: Collection[str]
+    ) -> dict[str, DataFrame]:
+        return dict(zip(names, in_parallel(self.spark, action, names)))
+
 
 def incremental_refresh(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False
@@ -170,10 +210,3 @@ def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that the two do not hold equally often."""
     signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     return signed.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-
-
-def _within(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """The rows whose keys are in a scope. Rows that do not have those columns all stay."""
-    if not set(scope.columns) <= set(rows.columns):
-        return rows
-    return sparse_lookup_join(rows, scope, scope.columns, "left_semi")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.sources.storage import estimated_bytes, materialize
+from forgelake.sources.storage import estimated_bytes, is_plain_scan, materialize
 
 ROWS_PER_SLICE = 100_000
 # Keys are weighed on a sample that holds about this many rows of each full slice.
@@ -29,7 +29,7 @@ def measured(rows: DataFrame) -> DataFrame:
     Spark sizes a filter or an aggregate like its input. Stored, the rows may turn out to fit a
     broadcast after all, which spares the other side of the join its shuffle.
     """
-    return rows if fits_broadcast(rows) else materialize(rows, "lookup")
+    return rows if fits_broadcast(rows) or is_plain_scan(rows) else materialize(rows, "lookup")
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -90,19 +90,32 @@ def sparse_lookup_join(
     lookup = measured(lookup)
     if fits_broadcast(lookup):
         return lookup_join(rows, lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        candidates, _ = split_by_key_filter(rows, lookup, keys)
+        return lookup_join(candidates, lookup, keys, how, weighed_on=weighed_on)
+    candidates, unmatched = split_by_key_filter(computed_once(rows), lookup, keys)
+    joined = lookup_join(candidates, lookup, keys, how, weighed_on=weighed_on)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def split_by_key_filter(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the lookup, and those whose key is not. Neither is shuffled.
+
+    Keys must have the same types on both sides.
+    """
     word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(FILTER_WORDS))
     place = F.xxhash64(*keys).bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     bitmap = F.broadcast(materialize(bitmap, "key-filter"))
-    marked = computed_once(rows).join(bitmap, word == F.col("_word"), "left")
+    marked = rows.join(bitmap, word == F.col("_word"), "left")
     may_match = F.getbit("_bits", place).eqNullSafe(1)
-    candidates = marked.where(may_match).drop("_word", "_bits")
-    joined = lookup_join(candidates, lookup, keys, how, weighed_on=weighed_on)
-    if how in ("inner", "left_semi"):
-        return joined
-    unmatched = marked.where(~may_match).drop("_word", "_bits")
-    return joined.unionByName(unmatched, allowMissingColumns=True)
+    return (
+        marked.where(may_match).drop("_word", "_bits"),
+        marked.where(~may_match).drop("_word", "_bits"),
+    )
 
 
 def find_hot_keys(

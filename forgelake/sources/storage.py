@@ -12,6 +12,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 # Whatever the cluster's defaults, a write leaves the marker.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The Parquet codec for bulky rows. Spark's default hardly shrinks hashes and short texts.
+DENSE = "zstd"
 
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -42,18 +44,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return child_path(shared_folder(spark), "forgelake", application, f"{label}-{uuid.uuid4().hex}")
 
 
-def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_folder(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
     """Fill a new Parquet folder, mark it complete, and return the rows as read back from it.
 
     A path that holds anything is refused, so no write removes a file.
     """
     if not is_unused(rows.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty")
-    rows.write.options(**WRITE_OPTIONS).mode("append").partitionBy(*partition_by).parquet(folder)
+    writer = rows.write.options(**WRITE_OPTIONS).mode("append").partitionBy(*partition_by)
+    writer.parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage by writing them to the shared folder.
 
     The copy outlives any executor. Unlike a checkpoint it is columnar and has a known size, so
@@ -61,7 +66,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, label)
     _scratch_folders.get([]).append(folder)
-    return write_folder(rows, folder)
+    return write_folder(rows, folder, codec=codec)
 
 
 @contextmanager
@@ -98,6 +103,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are read just as they are stored, so that their true size is known."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
+def scan_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each file scan behind the rows. Empty if they have any other kind of source."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    if any(source.nodeName() != "LogicalRelation" for source in sources) or not rows.inputFiles():
+        return []
+    return [int(source.stats().sizeInBytes()) for source in sources]
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path in full. The catalog would look for a relative one in its own warehouse folder."""
     filesystem, location = _locate(spark, path)

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from forgelake.operators.joins import lookup_join, measured, sparse_lookup_join
 from forgelake.sources.storage import (
+    DENSE,
+    SUCCESS_MARKER,
     child_path,
     complete_folders,
     estimated_bytes,
@@ -21,8 +23,10 @@ from forgelake.sources.storage import (
     is_unused,
     materialize,
     names_in,
+    scan_sizes,
     scratch_scope,
     write_folder,
+    write_text,
 )
 from forgelake.sources.tables import literal_table
 
@@ -74,9 +78,17 @@ class AppendTable:
         if version is None:
             version = max(self.versions(), default=-1) + 1
         if not self.has(version):
-            write_folder(rows.to(self.schema), self.path(version), partition_by)
+            write_folder(rows.to(self.schema), self.path(version), partition_by, DENSE)
         return self.read_versions([version]).drop("version")
 
+    def append_partition(self, rows: DataFrame, version: int, column: str, value: int) -> None:
+        """Like `append`, for a version that is all one partition. Its rows are not sorted."""
+        if not self.has(version):
+            folder = self.path(version)
+            partition = child_path(folder, f"{column}={value}")
+            write_folder(rows.to(self.schema).drop(column), partition, codec=DENSE)
+            write_text(self.spark, child_path(folder, SUCCESS_MARKER), "")
+
     def path(self, version: int) -> str:
         """The folder of a finished version, or else the one to write it to.
 
@@ -98,13 +110,23 @@ class KeyedTable:
     Each version is hashed by key into as many buckets as keep one below `BUCKET_BYTES`, so looking
     up a few keys reads a few buckets however large the table is. The n buckets of a version are
     numbered from n, a power of two, which lets their names tell how many there are.
+
+    Buckets cost a shuffle of each large version, which a job that scans its whole table anyway
+    never gains back. If the table is not `bucketed`, rows are written by the tasks that have them,
+    into one bucket of many files.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        bucketed: bool = True,
     ):
         self.spark = spark
         self.keys = list(keys)
+        self.bucketed = bucketed
         self.schema = _as_struct(schema).toNullable()
         stored = StructType(list(self.schema)).add("is_removed", "boolean").add("bucket", "long")
         self._snapshots = AppendTable(spark, child_path(folder, "snapshots"), stored)
@@ -132,9 +154,18 @@ class KeyedTable:
         rows = self._read_layer(self._snapshots, snapshot, wanted)
         if changes:
             changed = self._read_layer(self._changes, changes, wanted)
-            newest = measured(changed.groupBy("_key").agg(F.max("version").alias("version")))
+            newest = changed.groupBy("_key").agg(F.max("version").alias("version"))
+            if len(changes) > 1:
+                newest = measured(newest)
+                changed = lookup_join(changed, newest, newest.columns, "left_semi")
             kept = sparse_lookup_join(rows, newest.select("_key"), ["_key"], "left_anti")
-            rows = kept.unionByName(lookup_join(changed, newest, newest.columns, "left_semi"))
+            rows = kept.unionByName(changed)
+        return self._visible(rows)
+
+    def read_unmerged(self) -> DataFrame:
+        """The rows along with some that they replaced: a plain scan, on which to weigh keys."""
+        snapshot, changes = self._layers(None)
+        rows = self._snapshots.read_versions(snapshot).union(self._changes.read_versions(changes))
         return self._visible(rows)
 
     def replace(
@@ -158,7 +189,7 @@ class KeyedTable:
     def update(self, rows: DataFrame) -> None:
         """Like `replace`, but no rows make no version, so a rerun leaves nothing behind."""
         with scratch_scope(self.spark):
-            rows = materialize(rows.to(self.schema), "changes")
+            rows = materialize(rows.to(self.schema), "changes", DENSE)
             if not rows.isEmpty():
                 self.replace(rows)
 
@@ -178,12 +209,21 @@ class KeyedTable:
         if removing is not None:
             markers = removing.select(*self.keys, F.lit(True).alias("is_removed"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        if estimated_bytes(rows) >= BUCKET_BYTES:
-            rows = materialize(rows, "version")
-        n_buckets = 1 << (estimated_bytes(rows) // BUCKET_BYTES).bit_length()
-        rows = rows.withColumn("bucket", n_buckets + _hash_below(self._key(), n_buckets))
-        clustered = rows.hint("rebalance", "bucket") if n_buckets > 1 else rows
-        layer.append(clustered, version, partition_by=["bucket"])
+        size = estimated_bytes(rows) if self.bucketed else 0
+        if size >= BUCKET_BYTES:
+            # A snapshot is about as large as its sources. A change set may be a tiny part of them.
+            scans = scan_sizes(rows)
+            if len(scans) == 1 or (scans and layer is self._snapshots):
+                size = min(size, sum(scans))
+            else:
+                rows = materialize(rows, "version")
+                size = estimated_bytes(rows)
+        n_buckets = 1 << (size // BUCKET_BYTES).bit_length()
+        if n_buckets == 1:
+            layer.append_partition(rows, version, "bucket", 1)
+        else:
+            rows = rows.withColumn("bucket", n_buckets + _hash_below(self._key(), n_buckets))
+            layer.append(rows.hint("rebalance", "bucket"), version, partition_by=["bucket"])
 
     def _read_layer(
         self, layer: AppendTable, versions: list[int], wanted: DataFrame | None

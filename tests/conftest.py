@@ -8,6 +8,7 @@ import pytest
 
 from forgelake.operators import joins
 from forgelake.session import build_session, session_options
+from forgelake.sources import storage
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import write_tables
 
@@ -96,3 +97,17 @@ def shuffled_sides(monkeypatch):
 
     monkeypatch.setattr(joins, "salted_join", recording)
     return sides
+
+
+@pytest.fixture
+def scratch_copies(monkeypatch):
+    """The columns and the number of rows of every intermediate result that is stored."""
+    write_folder, copies = storage.write_folder, []
+
+    def recording(*arguments, **options):
+        stored = write_folder(*arguments, **options)
+        copies.append((stored.columns, stored.count()))
+        return stored
+
+    monkeypatch.setattr(storage, "write_folder", recording)
+    return copies

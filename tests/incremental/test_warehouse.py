@@ -5,8 +5,9 @@ from forgelake.models.registry import MODELS
 from forgelake.sources.schemas import RAW_TABLES
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
-from tests.support.compare import assert_matches_definition
+from tests.support.compare import assert_matches_definition, bag
 from tests.support.odd_tables import odd_tables
+from tests.support.rows import commit, fetched, issue, repo, repo_name, tracked
 
 
 def test_after_a_stop_and_a_repeat_all_models_equal_a_rebuild(
@@ -34,3 +35,24 @@ def test_after_a_stop_and_a_repeat_all_models_equal_a_rebuild(
     merged = data_dir(**{name: rows.to_pylist() for name, rows in raw.items()})
     for name in MODELS:
         assert_matches_definition(spark.table(name), merged, name)
+
+
+def test_a_refresh_copies_only_the_commits_that_the_fetch_affects(
+    spark, data_dir, work_dir, no_broadcast, scratch_copies
+):
+    data = data_dir(
+        tracked_repos=tracked(repo_name(1)),
+        raw_repos=[repo(1, language="C"), repo(2, language="Go")],
+        raw_commits=[commit(str(n), 1 if n < 2 else 2, author_login="ann") for n in range(200)],
+        raw_issues=[issue(5, 1), issue(5, 2)],
+        api_repos=[fetched(1, {"id": 1, "full_name": repo_name(1), "language": "Rust"})],
+        api_commits=[fetched(2, {"sha": "new", "author": {"login": "ann"}})],
+    )
+    incremental_refresh(spark, data, work_dir)
+
+    texts = {"message", "commit_message"}
+    assert max(size for columns, size in scratch_copies if texts & set(columns)) <= 3
+    commits, issues = (spark.table(f"fct_{name}") for name in ("commits", "issues"))
+    assert bag(commits.select("primary_language")) == {("Rust",): 3, ("Go",): 198}
+    assert bag(issues.select("primary_language")) == {("Rust",): 1, ("Go",): 1}
+    assert bag(spark.table("dim_users").select("user_login", "total_commits")) == {("ann", 201): 1}

@@ -41,6 +41,13 @@ def test_a_sparse_join_returns_what_a_plain_one_does(no_broadcast, rows, lookup,
     assert bag(joined) == bag(rows.join(lookup, "key", how), *joined.columns)
 
 
+def test_a_sparse_join_stores_only_the_rows_that_may_match(spark, no_broadcast, scratch_copies):
+    shuffled = spark.range(1000).selectExpr("id AS key", "string(id) AS note").repartition(3)
+    joined = sparse_lookup_join(shuffled, spark.range(2).toDF("key"), ["key"], "left_semi")
+    assert bag(joined) == {(0, "0"): 1, (1, "1"): 1}
+    assert [size for columns, size in scratch_copies if "note" in columns] == [2]
+
+
 def test_copies_of_a_hot_row_are_spread_over_tasks(spark, no_broadcast, rows, lookup):
     options = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with session_options(spark, options):
@@ -66,6 +73,11 @@ def test_a_small_part_of_a_large_table_fits_once_it_is_measured(spark):
     assert fits_broadcast(measured(few))
 
 
+def test_a_lookup_is_stored_only_once(spark, no_broadcast, scratch_copies):
+    measured(measured(spark.range(5)))
+    assert scratch_copies == [(["id"], 5)]
+
+
 def test_a_join_that_keeps_lookup_rows_is_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(rows, lookup, ["key"], "full")

@@ -105,7 +105,7 @@ def test_keys_are_found_in_versions_with_different_numbers_of_buckets(spark, lar
 def test_a_read_shuffles_only_rows_that_have_changed(large, rows, no_broadcast, shuffled_sides):
     large.replace(rows((1, "new"), (2, "new")))
     assert bag(large.read().selectExpr("value = 'new'")) == {(True,): 2, (False,): 9_998}
-    assert [side.count() for side in shuffled_sides] == [2, 2]
+    assert [side.count() for side in shuffled_sides] == [2]
 
 
 def test_removed_keys_are_gone_until_they_are_written_again(spark, work_dir, rows):
@@ -117,3 +117,46 @@ def test_removed_keys_are_gone_until_they_are_written_again(spark, work_dir, row
     table.update(rows())
     assert by_key(table.read(), "key", "value") == {1: "e", 2: "d", 3: "c"}
     assert table.versions() == [0, 1, 2]
+
+
+@pytest.fixture
+def many_rows(spark, tmp_path, monkeypatch):
+    """Files that are enough to fill many buckets."""
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 16_000)
+    folder = str(tmp_path / "rows")
+    rows = spark.range(10_000, numPartitions=2)
+    rows.selectExpr("int(id) AS key", "md5(string(id)) AS value").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_a_large_version_is_not_copied_to_learn_its_size(
+    spark, work_dir, many_rows, scratch_copies
+):
+    table = KeyedTable(spark, work_dir, SCHEMA, ["key"])
+    table.replace(many_rows.join(many_rows.select("key"), "key"))
+    assert scratch_copies == []
+    assert 16 <= len(table.read().inputFiles()) <= 64
+    table.update(many_rows)
+    assert scratch_copies == [(["key", "value"], 10_000)]
+    assert bag(table.read()) == bag(many_rows)
+
+
+def test_versions_with_and_without_buckets_make_one_table(spark, work_dir, many_rows, rows):
+    plain = KeyedTable(spark, work_dir, SCHEMA, ["key"], bucketed=False)
+    plain.replace(many_rows)
+    assert len(plain.read().inputFiles()) <= 2
+    KeyedTable(spark, work_dir, SCHEMA, ["key"]).replace(many_rows.where("key > 7"))
+    plain.replace(rows((9, "new")))
+    found = plain.read(matching=rows((7, ""), (8, ""), (9, "")))
+    assert bag(found.selectExpr("key", "length(value)")) == {(7, 32): 1, (8, 32): 1, (9, 3): 1}
+    assert plain.read().count() == 10_000
+
+
+def test_a_single_change_set_is_read_without_shuffling_its_rows(
+    spark, work_dir, rows, no_broadcast, shuffled_sides
+):
+    table = KeyedTable(spark, work_dir, SCHEMA, ["key"])
+    table.replace(rows((1, "a")))
+    table.replace(rows((2, "b"), (3, "c")))
+    assert by_key(table.read(), "key", "value") == {1: "a", 2: "b", 3: "c"}
+    assert sum(side.count() for side in shuffled_sides) == 0
