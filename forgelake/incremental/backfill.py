@@ -9,11 +9,11 @@ from forgelake.ingest.entities import COMMITS
 from forgelake.ingest.screening import UNTRACKED
 from forgelake.models.current import read_current
 from forgelake.operators.frames import union_tagged
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import lookup_join, split_by_key_filter
 from forgelake.operators.ranking import latest_per_key
 from forgelake.session import in_parallel
 from forgelake.sources.schemas import RAW_TABLES, RECORD_KEYS, TEXT
-from forgelake.sources.storage import scratch_scope
+from forgelake.sources.storage import materialize, scratch_scope
 from forgelake.sources.tables import read_table
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
@@ -37,19 +37,22 @@ def backfill_from_archive(
         entity = EVENT_ENTITIES[event_type]
         schema = StructType(list(RAW_TABLES[entity.raw_table])).add("origin", TEXT)
         folder = workspace.path("current", f"backfilled_{entity.name}")
-        table = KeyedTable(spark, folder, schema, RECORD_KEYS[entity.raw_table])
+        table = KeyedTable(spark, folder, schema, RECORD_KEYS[entity.raw_table], bucketed=False)
         if not table.versions():
             start = read_current(spark, data_dir, entity.raw_table)
             table.replace(start.withColumn("origin", F.lit(UNARCHIVED)))
 
         sightings = event_sightings(events, event_type)
-        skipped = lookup_join(sightings, names, names.columns, "left_anti")
+        skipped = lookup_join(sightings, untracked, names.columns, "left_semi")
         workspace.write(skipped.withColumn("reason", F.lit(UNTRACKED)), "quarantine", entity.name)
-        merge_history(table, lookup_join(sightings, names, names.columns, "left_semi"))
+        merge_history(table, lookup_join(sightings, untracked, names.columns, "left_anti"))
         return entity.name, table
 
     with scratch_scope(spark):
         events = screen_events(read_table(spark, data_dir, "archive_lines"), workspace)
+        # Only the distinct names meet the tracked ones, so a long list of those moves no record.
+        seen = events.where("placed").selectExpr("repo.name AS repo_full_name").distinct()
+        untracked = materialize(seen.join(names, names.columns, "left_anti"), "untracked")
         tables = in_parallel(spark, backfill, EVENT_ENTITIES)
     counts = {name: _count_origins(table.read(), name == COMMITS.name) for name, table in tables}
     return union_tagged(counts, "entity")
@@ -64,7 +67,8 @@ def merge_history(table: KeyedTable, sightings: DataFrame) -> None:
     order = dict.fromkeys(["ingested_at", "event_id", *columns])
     archived = latest_per_key(sightings, table.keys, list(order))
     archived = archived.select(*table.keys, F.struct(*columns).alias("new"))
-    stored = table.read(matching=sightings)
+    # The join below is exact, so a filter will do here and the stored rows are shuffled only once.
+    stored, _ = split_by_key_filter(table.read(), sightings.to(table.schema), table.keys)
     stored = stored.select(*table.keys, F.struct(*columns).alias("old"), "origin")
 
     is_later = F.lit(False)

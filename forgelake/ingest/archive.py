@@ -22,7 +22,7 @@ from forgelake.operators.frames import union_tagged
 from forgelake.operators.ranking import latest_per_key
 from forgelake.session import in_parallel
 from forgelake.sources.schemas import BIGINT, RECORD_KEYS, TEXT, struct_of
-from forgelake.sources.storage import materialize
+from forgelake.sources.storage import DENSE, materialize
 from forgelake.sources.workspace import RAW, Workspace
 
 EVENT_SCHEMA = struct_of(
@@ -70,7 +70,7 @@ def land_events(lines: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
 
 def screen_events(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """Parse and store the events, and quarantine the lines of which something cannot land."""
-    events = materialize(_parse_events(lines), "events")
+    events = materialize(_parse_events(lines), "events", DENSE)
     rejects = events.where(F.isnotnull("reason")).select("reason", "line")
     workspace.write(rejects, "quarantine", "events")
     return events
