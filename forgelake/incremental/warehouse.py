incremental_refresh: compute shared intermediate results once

Symptom: A refresh scanned the stored tables and repeated the same joins and aggregations for every model and again for the data tests.
Evidence: On sf0.01 one run read 293,398 rows in 237 scans and 278 stages and shuffled 3.7 MB; larger inputs were stopped at the 1,500 MB limit on Spark's driver.
Fix: The merge of a table with its changes, the replaced rows, the fact rows to redo, the key filters and the rollups' tallies are made once and reused.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3403 -> 2784 s, shuffle 5.08 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 7.84 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 533 -> 422 MB; at 6 GB of input CPU 11504 -> 9671 s, shuffle 41.66 -> 33.86 GB, spill 0.00 -> 0.00 GB, read 72.91 -> 50.48 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 3275 -> 2727 s, shuffle 4.90 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 11.08 -> 7.72 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 535 -> 423 MB.

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from forgelake.ingest.entities import ENTITIES
 from forgelake.ingest.screening import accepted
-from forgelake.models.registry import MODELS
+from forgelake.models.registry import MODELS, store_tallies
 from forgelake.models.staging import STAGED_COLUMNS, rename
 from forgelake.operators.frames import union_all
-from forgelake.operators.joins import sparse_lookup_join
+from forgelake.operators.joins import fits_broadcast, key_filter, lookup_join, sparse_lookup_join
 from forgelake.operators.ranking import latest_per_key
 from forgelake.plans.refresh import REPORTS, land_all
 from forgelake.quality.rules import report
 from forgelake.quality.suite import RULES, log_results
 from forgelake.session import in_parallel
 from forgelake.sources.schemas import RAW_TABLES, RECORD_KEYS, sighting_schema
-from forgelake.sources.storage import DENSE, materialize, scratch_scope
+from forgelake.sources.storage import (
+    DENSE,
+    is_plain_scan,
+    keeping_scratch,
+    materialize,
+    scratch_scope,
+)
 from forgelake.sources.tables import literal_table, read_sightings
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
@@ -39,6 +45,20 @@ TABLE_KEYS = {
 ANALYTICS_MODELS = [name for name in MODELS if name not in STAGED_COLUMNS]
 FACTS = ("fct_commits", "fct_pull_requests", "fct_issues")
 
+Frames = Mapping[str, DataFrame]
+
+
+class _Scope:
+    """Keys whose rows have to be redone, stored and hashed once for all the joins with them."""
+
+    def __init__(self, keys: DataFrame):
+        self.keys = materialize(keys.dropna().distinct(), "scope")
+        self._bitmap = None if fits_broadcast(self.keys) else key_filter(self.keys, keys.columns)
+
+    def join(self, rows: DataFrame, how: str, weighed_on: DataFrame | None = None) -> DataFrame:
+        """A `sparse_lookup_join` of rows with the keys."""
+        return sparse_lookup_join(rows, self.keys, self.keys.columns, how, weighed_on, self._bitmap)
+
 
 class Warehouse:
     """The raw tables and the models, as keyed tables in `current/warehouse`.
@@ -57,11 +77,11 @@ class Warehouse:
             folder, schema = workspace.path("current", "warehouse", name), empty[name].schema
             self.tables[name] = KeyedTable(self.spark, folder, schema, keys, bucketed=False)
 
-    def read(self, name: str) -> DataFrame:
-        """A raw table or a model as it stands."""
+    def read(self, name: str, eager: bool = False) -> DataFrame:
+        """A raw table or a model as it stands. An `eager` read suits rows that are used often."""
         if name in self.tables:
-            return self.tables[name].read()
-        return rename(name, self.read(MODELS[name].inputs[0]))
+            return self.tables[name].read(eager=eager)
+        return rename(name, self.read(MODELS[name].inputs[0], eager))
 
     def start(self, data_dir: str) -> None:
         """Store the raw tables of a folder and their models, or finish a run that stopped."""
@@ -72,20 +92,34 @@ class Warehouse:
         elif any(self.tables[name].has(version) for name in RAW_TABLES):
             self._write({name: self.read(name).limit(0) for name in RAW_TABLES}, version)
 
-    def merge(self, batch: Mapping[str, DataFrame]) -> None:
-        """Apply landed rows, by raw table. A batch that changes nothing writes nothing."""
+    def merge(self, batch: Frames) -> dict[str, DataFrame]:
+        """Apply landed rows, by raw table, and return the models as they then stand.
+
+        A batch that changes nothing writes nothing.
+        """
+        staged = {}
         with scratch_scope(self.spark):
-            changes = in_parallel(self.spark, lambda name: self._changes(name, batch[name]), batch)
-            if not all(rows.isEmpty() for rows in changes):
-                self._write(dict(zip(batch, changes)), self._next_version())
+            stored = self._each(lambda name: self._stored(name, batch[name]), batch)
+            changes = self._each(lambda name: self._changes(name, stored[name], batch[name]), batch)
+            # Once one table is known to change, the others' rows go straight into their versions.
+            for name in batch:
+                changes[name] = materialize(changes[name], "changes", DENSE)
+                if not changes[name].isEmpty():
+                    staged = self._write(changes, self._next_version(), stored)
+                    break
+        return self._each(lambda name: staged[name] if name in staged else self.read(name), MODELS)
 
     def _next_version(self) -> int:
         return min(max(self.tables[name].versions(), default=-1) for name in ANALYTICS_MODELS) + 1
 
-    def _changes(self, name: str, batch: DataFrame) -> DataFrame:
+    def _stored(self, name: str, batch: DataFrame) -> DataFrame:
+        """A raw table's rows of the batch's keys. Records are needed again, so they are copied."""
+        rows = self.tables[name].read(matching=batch, eager=True)
+        return materialize(rows, "stored", DENSE) if name in RECORD_KEYS else rows
+
+    def _changes(self, name: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """All new rows of those keys of a raw table whose rows the batch changes."""
         table = self.tables[name]
-        stored = materialize(table.read(matching=batch), "stored", DENSE)
         if name in RECORD_KEYS:
             both = union_all([stored, batch.withColumn("is_new", F.lit(True))])
             latest = latest_per_key(both, table.keys, ["ingested_at", "is_new", "record_id"])
@@ -93,88 +127,115 @@ class Warehouse:
             row = F.struct(*stored.columns)
             sole = F.when(F.count("*") == 1, F.first(row)).alias("sole")
             compared = latest.join(stored.groupBy(*table.keys).agg(sole), table.keys, "left")
-            rows = compared.where(~row.eqNullSafe(F.col("sole"))).select(*stored.columns)
-        else:
-            changed = _differing(stored, batch).select(*table.keys).distinct()
-            rows = sparse_lookup_join(batch, changed, table.keys, "left_semi")
-        return materialize(rows, "changes", DENSE)
+            return compared.where(~row.eqNullSafe(F.col("sole"))).select(*stored.columns)
+        changed = _differing(stored, batch).select(*table.keys).distinct()
+        return sparse_lookup_join(batch, changed, table.keys, "left_semi")
+
+    def _write(self, raw: Frames, version: int, stored: Frames | None = None) -> Frames:
+        """Write a version of every table, and return the staged models as they then stand.
+
+        `stored` holds the present rows of at least the keys in `raw`, if they have been looked up.
+        """
 
-    def _write(self, raw: Mapping[str, DataFrame], version: int) -> None:
         def stage(name: str) -> DataFrame:
             """The staged rows that the version brings. A raw table and its model share a key."""
             rows = MODELS[name].build(new[MODELS[name].inputs[0]])
             return self.tables[name].replace(rows, version) if name in self.tables else rows
 
+        def replaced(name: str) -> DataFrame:
+            """The records that the version takes the place of."""
+            table = self.tables[name]
+            if name not in looked_up:
+                return table.read(before=version, matching=new[name], eager=True)
+            key = F.struct(*table.keys).alias("_key")
+            rows, keys = stored[name].select("*", key), new[name].select(key)
+            return lookup_join(rows, keys, ["_key"], "left_semi").drop("_key")
+
         def update(name: str) -> None:
             table, scope, model = self.tables[name], scopes.get(name), MODELS[name]
-            inputs, removing = [staged[source] for source in model.inputs], None
-            if scope is not None:
-                scope = materialize(scope.dropna().distinct(), "scope")
-                if name in FACTS:
-                    # No fact loses a key: its new rows join the old ones that have to be redone.
-                    source = model.inputs[0]
-                    others = sparse_lookup_join(arrived[source], scope, scope.columns, "left_anti")
-                    inputs[0] = self._within(source, staged, scope).unionByName(others)
-                else:
-                    inputs = [self._within(source, staged, scope) for source in model.inputs]
-                    removing = scope.toDF(*table.keys)
+            inputs, removing = model.inputs_from(sources, tallies), None
+            if name in redone:
+                inputs[0] = redone[name]
+            elif scope is not None:
+                inputs = [self._within(*source, scope) for source in zip(model.inputs, inputs)]
+                removing = scope.keys.toDF(*table.keys)
             table.replace(model.build(*inputs), version, removing=removing)
 
+        # A version that a stopped run has written may have other keys than `raw`.
+        looked_up = [name for name in stored or () if not self.tables[name].has(version)]
         with scratch_scope(self.spark):
             new = self._each(lambda name: self.tables[name].replace(raw[name], version), raw)
             arrived = self._each(stage, STAGED_COLUMNS)
-            staged = self._each(self.read, STAGED_COLUMNS)
-            scopes = self._scopes(new, staged, version) if version else {}
+            with keeping_scratch():
+                staged = self._each(lambda name: self.read(name, eager=True), STAGED_COLUMNS)
+            sources, redone, scopes = dict(staged), {}, {}
+            if version:
+                # Nearly every model joins the repositories, so their versions are merged once.
+                sources["stg_repos"] = materialize(staged["stg_repos"], "repos", DENSE)
+                old = self._each(replaced, RECORD_KEYS)
+                redone = self._fact_rows(old, new, arrived, sources)
+                scopes = self._scopes(old, new, redone, sources["stg_repos"])
+            # The language rollup needs the tallies of all rows. The others take their part of them.
+            tallies = store_tallies(self.spark, sources)
             in_parallel(self.spark, update, ANALYTICS_MODELS)
+        return staged
 
-    def _scopes(
-        self, new: Mapping[str, DataFrame], staged: Mapping[str, DataFrame], version: int
-    ) -> dict[str, DataFrame]:
-        """For each analytics model, the keys whose rows a version of the raw tables may change.
+    def _fact_rows(self, old: Frames, new: Frames, arrived: Frames, staged: Frames) -> Frames:
+        """For each fact, the staged rows that are new or whose repository has been relabelled.
 
-        That of a fact covers only what a changed repository affects, and not the new rows.
+        No fact loses a key, so these are all that it has to redo.
         """
-        old = self._each(lambda n: self.tables[n].read(before=version, matching=new[n]), new)
         # A fact row depends on its repository only through the languages of its sightings.
         sightings = [rows["raw_repos"].select("repo_id", "language") for rows in (old, new)]
-        relabelled = materialize(_differing(*sightings).select("repo_id").distinct(), "repos")
+        relabelled = _Scope(_differing(*sightings).select("repo_id"))
+
+        def rows_for(fact: str) -> DataFrame:
+            source, scope = MODELS[fact].inputs[0], relabelled
+            if fact == "fct_issues":
+                # An issue's sightings are replaced together, and may lie in several repositories.
+                scope = _Scope(self._within(source, staged[source], scope).select("issue_id"))
+            others = scope.join(arrived[source], "left_anti")
+            rows = self._within(source, staged[source], scope).unionByName(others)
+            return materialize(rows, "redone", DENSE)
+
+        return self._each(rows_for, FACTS)
+
+    def _scopes(
+        self, old: Frames, new: Frames, redone: Frames, repos: DataFrame
+    ) -> dict[str, _Scope]:
+        """For each dimension and rollup, the keys whose rows a version may change."""
         pair = ["author_login", "repo_id"]
 
         def touched(name: str, *columns: str) -> DataFrame:
             return old[name].union(new[name]).select(*columns)
 
-        def affected(model: str) -> DataFrame:
-            own = touched(MODELS[model].inputs[0], *pair)
-            earlier = self._within(model, staged, relabelled).select(*pair)
-            return union_all([own.withColumn("by_commit", F.lit(model == "stg_commits")), earlier])
-
-        pairs = union_all(affected(MODELS[fact].inputs[0]) for fact in FACTS).groupBy(*pair)
+        committed = touched("raw_commits", *pair).withColumn("by_commit", F.lit(True))
+        others = [old["raw_pull_requests"], old["raw_issues"], *redone.values()]
+        pairs = union_all([committed, *(rows.select(*pair) for rows in others)]).groupBy(*pair)
         activity = materialize(pairs.agg(F.bool_or("by_commit").alias("by_commit")), "affected")
-        active = self._within("stg_repos", staged, activity.select("repo_id").distinct())
-        languages = active.select("primary_language").union(touched("raw_repos", "language"))
-        repos = touched("raw_repos", "repo_id").union(touched("raw_contributors", "repo_id"))
-        return {
-            "dim_repos": repos,
+        active = _Scope(activity.select("repo_id"))
+        languages = self._within("stg_repos", repos, active).select("primary_language")
+        listed = [new[name].select("repo_id") for name in ("raw_repos", "raw_contributors")]
+        keys = {
+            "dim_repos": union_all(listed),
             "dim_users": activity.where("by_commit").select("author_login"),
-            "fct_commits": relabelled,
-            "fct_pull_requests": relabelled,
-            # The sightings of an issue are replaced together, and may lie in several repositories.
-            "fct_issues": self._within("stg_issues", staged, relabelled).select("issue_id"),
-            "agg_repo_activity": activity.select("repo_id"),
-            "agg_language_trends": languages,
+            "agg_language_trends": languages.union(touched("raw_repos", "language")),
             "agg_contributor_stats": activity.select(*pair),
         }
+        scopes = dict(zip(keys, in_parallel(self.spark, _Scope, keys.values())))
+        return {**scopes, "agg_repo_activity": active}
 
-    def _within(self, name: str, staged: Mapping[str, DataFrame], scope: DataFrame) -> DataFrame:
-        """A staged model's rows whose keys are in a scope. If it lacks those columns, all stay."""
-        rows = staged[name]
-        if not set(scope.columns) <= set(rows.columns):
+    def _within(self, name: str, rows: DataFrame, scope: _Scope) -> DataFrame:
+        """A staged model's rows or tallies in a scope. If they lack its columns, all stay."""
+        if not set(scope.keys.columns) <= set(rows.columns):
             return rows
+        if is_plain_scan(rows):
+            return scope.join(rows, "left_semi", weighed_on=rows)
         if name in self.tables:
             unmerged = self.tables[name].read_unmerged()
         else:
             unmerged = rename(name, self.tables[MODELS[name].inputs[0]].read_unmerged())
-        return sparse_lookup_join(rows, scope, scope.columns, "left_semi", weighed_on=unmerged)
+        return scope.join(rows, "left_semi", weighed_on=unmerged)
 
     def _each(
         self, action: Callable[[str], DataFrame], names: Collection[str]
@@ -197,9 +258,9 @@ def incremental_refresh(
     warehouse = Warehouse(workspace)
     warehouse.start(data_dir)
     landed = land_all(data_dir, workspace)
-    warehouse.merge({each.raw_table: accepted(each, landed[each.name]) for each in ENTITIES})
+    batch = {each.raw_table: accepted(each, landed[each.name]) for each in ENTITIES}
 
-    models = dict(zip(MODELS, in_parallel(spark, warehouse.read, MODELS)))
+    models = warehouse.merge(batch)
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)
     log_results(workspace.write(report(models, RULES), REPORTS, "data_tests"), strict)

@@ -2,28 +2,53 @@
 
 They count fact rows, but are computed from the staged ones: those are reduced first, and only the
 much smaller result is joined to the repositories (see `with_copies`).
+
+Rollups that are built together can share that first step. All three take `author_tallies` in place
+of the commits, and those per repository and language `pull_request_tallies` in place of theirs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.dates import days_between, hours_between
 from forgelake.functions.measures import lines_changed, or_zero, percent_label, total
-from forgelake.models.facts import with_copies, with_language_copies
+from forgelake.models.facts import language_copies, with_copies, with_language_copies
+from forgelake.operators.joins import measured
 
+NAMED_REPO = ("repo_id", "repo_full_name")
 
-def commit_tallies(commits: DataFrame) -> DataFrame:
-    """Commits, authors and the time span per repository id and name."""
-    return commits.groupBy("repo_id", "repo_full_name").agg(
+
+def author_tallies(commits: DataFrame, repo: Sequence[str] = NAMED_REPO) -> DataFrame:
+    """Commits and their time span per repository and author. Tallies pass through as they are."""
+    if "commits" in commits.columns:
+        return commits
+    return commits.groupBy(*repo, "author_login").agg(
         F.count("*").alias("commits"),
-        F.count_distinct("author_login").alias("unique_commit_authors"),
         F.min("committed_at").alias("first_commit_at"),
         F.max("committed_at").alias("last_commit_at"),
     )
 
 
+def commit_tallies(commits: DataFrame) -> DataFrame:
+    """Commits, authors and the time span per repository id and name."""
+    by_author = author_tallies(commits)
+    return by_author.groupBy(*NAMED_REPO).agg(
+        total("commits").alias("commits"),
+        F.count("author_login").alias("unique_commit_authors"),
+        F.min("first_commit_at").alias("first_commit_at"),
+        F.max("last_commit_at").alias("last_commit_at"),
+    )
+
+
 def pull_request_tallies(pull_requests: DataFrame) -> DataFrame:
-    """Counts and sums per repository. Unlike means, they can be added up and taken back."""
+    """Counts and sums per repository. Unlike means, they can be added up and taken back.
+
+    Tallies pass through as they are.
+    """
+    if "prs" in pull_requests.columns:
+        return pull_requests
     hours = hours_between("pr_created_at", "pr_merged_at")
     lines = lines_changed("lines_added", "lines_deleted")
     return pull_requests.groupBy("repo_id").agg(
@@ -99,16 +124,18 @@ def language_trends(commits: DataFrame, pull_requests: DataFrame, repos: DataFra
             F.avg("stars").alias("avg_stars_per_repo"),
         )
     )
+    languages = measured(language_copies(repos))
+    by_author = author_tallies(commits, ["repo_id"]).select("repo_id", "author_login", "commits")
     committing = (
-        with_language_copies(commits.groupBy("repo_id", "author_login").count(), repos)
+        with_language_copies(by_author, languages)
         .groupBy("primary_language")
         .agg(
-            F.sum(_fact_rows("count")).alias("commits"),
+            F.sum(_fact_rows("commits")).alias("commits"),
             F.count_distinct("author_login").alias("authors"),
         )
     )
     merging = (
-        with_language_copies(pull_request_tallies(pull_requests), repos)
+        with_language_copies(pull_request_tallies(pull_requests), languages)
         .groupBy("primary_language")
         .agg(
             F.sum(_fact_rows("prs")).alias("prs"),
@@ -138,15 +165,7 @@ def contributor_stats(
     """
     pair = ["author_login", "repo_id"]
     known = F.isnotnull("author_login")
-    committed = (
-        commits.where(known)
-        .groupBy(*pair, "repo_full_name")
-        .agg(
-            F.count("*").alias("commits"),
-            F.min("committed_at").alias("first_commit_at"),
-            F.max("committed_at").alias("latest_commit_at"),
-        )
-    )
+    committed = author_tallies(commits.where(known))
     proposed = (
         pull_requests.where(known)
         .groupBy(*pair)
@@ -159,8 +178,8 @@ def contributor_stats(
         "repo_full_name",
         _fact_rows("commits").alias("total_commits"),
         "first_commit_at",
-        "latest_commit_at",
-        days_between("first_commit_at", "latest_commit_at").alias("active_days"),
+        F.col("last_commit_at").alias("latest_commit_at"),
+        days_between("first_commit_at", "last_commit_at").alias("active_days"),
         _fact_rows("prs").alias("total_prs"),
         _fact_rows("merged").alias("merged_prs"),
         _fact_rows("issues").alias("total_issues_opened"),

@@ -30,14 +30,20 @@ def with_copies(tallies: DataFrame, repos: DataFrame) -> DataFrame:
     return joined.withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 
-def with_language_copies(tallies: DataFrame, repos: DataFrame) -> DataFrame:
-    """Like `with_copies`, but with one row per `primary_language` that the repository has."""
-    languages = (
+def language_copies(repos: DataFrame) -> DataFrame:
+    """The number of sightings per repository and language. Such counts pass through as they are."""
+    if "copies" in repos.columns:
+        return repos
+    return (
         repos.where(F.isnotnull("primary_language"))
         .groupBy("repo_id", "primary_language")
         .agg(F.count("*").alias("copies"))
     )
-    return tally_join(tallies, languages, ["repo_id"])
+
+
+def with_language_copies(tallies: DataFrame, repos: DataFrame) -> DataFrame:
+    """Like `with_copies`, but with one row per `primary_language` that the repository has."""
+    return tally_join(tallies, language_copies(repos), ["repo_id"])
 
 
 def commit_fact(commits: DataFrame, repos: DataFrame) -> DataFrame:

@@ -6,10 +6,18 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.models.aggregates import contributor_stats, language_trends, repo_activity
+from forgelake.models.aggregates import (
+    author_tallies,
+    contributor_stats,
+    language_trends,
+    pull_request_tallies,
+    repo_activity,
+)
 from forgelake.models.dimensions import repo_dimension, user_dimension
 from forgelake.models.facts import commit_fact, issue_fact, pull_request_fact
 from forgelake.models.staging import rename, stage_pull_requests
+from forgelake.session import in_parallel
+from forgelake.sources.storage import DENSE, materialize
 from forgelake.sources.tables import read_sightings
 from forgelake.sources.workspace import ANALYTICS, STAGING
 
@@ -18,13 +26,21 @@ from forgelake.sources.workspace import ANALYTICS, STAGING
 class Model:
     """`build` takes one DataFrame for each name in `inputs`.
 
-    A model that only renames columns is published as a view, which copies no data.
+    A model that only renames columns is published as a view, which copies no data. For the inputs
+    that are named in `tallied`, their tallies will do (see `store_tallies`).
     """
 
     layer: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     is_view: bool = False
+    tallied: tuple[str, ...] = ()
+
+    def inputs_from(
+        self, tables: Mapping[str, DataFrame], tallies: Mapping[str, DataFrame]
+    ) -> list[DataFrame]:
+        """The arguments for `build`, with tallies in place of tables wherever they will do."""
+        return [tallies[name] if name in self.tallied else tables[name] for name in self.inputs]
 
 
 def _renaming(model: str, raw_table: str) -> Model:
@@ -32,6 +48,7 @@ def _renaming(model: str, raw_table: str) -> Model:
 
 
 _ALL_ACTIVITY = ("stg_commits", "stg_pull_requests", "stg_issues", "stg_repos")
+_TALLIES = {"stg_commits": author_tallies, "stg_pull_requests": pull_request_tallies}
 
 MODELS: Mapping[str, Model] = {
     "stg_repos": _renaming("stg_repos", "raw_repos"),
@@ -44,11 +61,16 @@ MODELS: Mapping[str, Model] = {
     "fct_commits": Model(ANALYTICS, commit_fact, ("stg_commits", "stg_repos")),
     "fct_pull_requests": Model(ANALYTICS, pull_request_fact, ("stg_pull_requests", "stg_repos")),
     "fct_issues": Model(ANALYTICS, issue_fact, ("stg_issues", "stg_repos")),
-    "agg_repo_activity": Model(ANALYTICS, repo_activity, _ALL_ACTIVITY),
+    "agg_repo_activity": Model(ANALYTICS, repo_activity, _ALL_ACTIVITY, tallied=tuple(_TALLIES)),
     "agg_language_trends": Model(
-        ANALYTICS, language_trends, ("stg_commits", "stg_pull_requests", "stg_repos")
+        ANALYTICS,
+        language_trends,
+        ("stg_commits", "stg_pull_requests", "stg_repos"),
+        tallied=tuple(_TALLIES),
+    ),
+    "agg_contributor_stats": Model(
+        ANALYTICS, contributor_stats, _ALL_ACTIVITY, tallied=("stg_commits",)
     ),
-    "agg_contributor_stats": Model(ANALYTICS, contributor_stats, _ALL_ACTIVITY),
 }
 
 # What one row of each model is, and what to know before counting them.
@@ -69,6 +91,15 @@ DESCRIPTIONS: Mapping[str, str] = {
 }
 
 
+def store_tallies(spark: SparkSession, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """By staged model, the tallies that several rollups start from, each computed once."""
+
+    def store(name: str) -> DataFrame:
+        return materialize(_TALLIES[name](staged[name]), "tallies", DENSE)
+
+    return dict(zip(_TALLIES, in_parallel(spark, store, _TALLIES), strict=True))
+
+
 def plan_models(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Some models or raw tables by name, as queries on the data folder. None is published."""
 

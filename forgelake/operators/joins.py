@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.sources.storage import estimated_bytes, is_plain_scan, materialize
+from forgelake.sources.storage import DENSE, estimated_bytes, is_plain_scan, materialize
 
 ROWS_PER_SLICE = 100_000
 # Keys are weighed on a sample that holds about this many rows of each full slice.
@@ -81,36 +81,56 @@ def sparse_lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     weighed_on: DataFrame | None = None,
+    bitmap: DataFrame | None = None,
+    eager: bool = False,
 ) -> DataFrame:
     """A `lookup_join` in which few rows find a match, and only about those are ever shuffled.
 
     A lookup that is too large to broadcast is hashed into a bitmap of bounded size. Rows whose bit
     is not set have no match, and go around the join. Keys must have the same types on both sides.
+    Joins with the same lookup can share its `key_filter`, as their `bitmap`.
+
+    An `eager` join stores the rows that may match, so the search for hot keys needs no scan of its
+    own. If unmatched rows are kept, it stores the joined ones too: each read of the result then
+    scans `rows` once instead of twice, and shuffles nothing.
     """
     lookup = measured(lookup)
     if fits_broadcast(lookup):
         return lookup_join(rows, lookup, keys, how)
-    if how in ("inner", "left_semi"):
-        candidates, _ = split_by_key_filter(rows, lookup, keys)
-        return lookup_join(candidates, lookup, keys, how, weighed_on=weighed_on)
-    candidates, unmatched = split_by_key_filter(computed_once(rows), lookup, keys)
+    keeps_unmatched = how not in ("inner", "left_semi")
+    if keeps_unmatched:
+        rows = computed_once(rows)
+    candidates, unmatched = split_by_key_filter(rows, lookup, keys, bitmap)
+    if eager:
+        candidates = materialize(candidates, "candidates", DENSE)
     joined = lookup_join(candidates, lookup, keys, how, weighed_on=weighed_on)
+    if not keeps_unmatched:
+        return joined
+    if eager:
+        joined = materialize(joined, "joined", DENSE)
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
+def key_filter(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored bitmap of bounded size, in which the bit of each of the lookup's keys is set."""
+    word, place = _bit_of(keys)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return materialize(bitmap, "key-filter")
+
+
 def split_by_key_filter(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], bitmap: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the lookup, and those whose key is not. Neither is shuffled.
 
-    Keys must have the same types on both sides.
+    Keys must have the same types on both sides. `bitmap` is the lookup's `key_filter`, if that has
+    been made already.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(FILTER_WORDS))
-    place = F.xxhash64(*keys).bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    bitmap = F.broadcast(materialize(bitmap, "key-filter"))
-    marked = rows.join(bitmap, word == F.col("_word"), "left")
+    if bitmap is None:
+        bitmap = key_filter(lookup, keys)
+    word, place = _bit_of(keys)
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     may_match = F.getbit("_bits", place).eqNullSafe(1)
     return (
         marked.where(may_match).drop("_word", "_bits"),
@@ -171,3 +191,9 @@ def salted_join(
     dealt = sliced(rows, F.pmod(F.spark_partition_id(), slices))
     copied = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+
+
+def _bit_of(keys: Sequence[str]) -> tuple[Column, Column]:
+    """The word of a key filter that holds a key's bit, and the bit's place in it."""
+    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(FILTER_WORDS))
+    return word, F.xxhash64(*keys).bitwiseAND(63).cast("int")

@@ -86,6 +86,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
+@contextmanager
+def keeping_scratch() -> Iterator[None]:
+    """Let what `materialize` makes within a block outlast the `scratch_scope` around it."""
+    outer = _scratch_folders.set([])
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+
+
 def newest_build(spark: SparkSession, table: str) -> str:
     """Where the files of a table lie: in its last complete build, if it is kept in builds."""
     builds = complete_folders(spark, table, "build-*")

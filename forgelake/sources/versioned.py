@@ -140,25 +140,29 @@ class KeyedTable:
         """Whether a version is finished."""
         return self._changes.has(version) or self._snapshots.has(version)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, eager: bool = False
+    ) -> DataFrame:
         """The table's rows, or those that it had before a version.
 
         With `matching`, only the buckets and the rows of the keys that occur in it are read. Rows
-        that no change set touches are never shuffled.
+        that no change set touches are never shuffled. An `eager` read sets the others aside at
+        once, which spares scans of the snapshot (see `sparse_lookup_join`).
         """
         snapshot, changes = self._layers(before)
         wanted = None
         if snapshot and matching is not None:
             wanted = measured(matching.select(self._key()).distinct())
 
-        rows = self._read_layer(self._snapshots, snapshot, wanted)
+        rows = self._read_layer(self._snapshots, snapshot, wanted, eager)
         if changes:
             changed = self._read_layer(self._changes, changes, wanted)
             newest = changed.groupBy("_key").agg(F.max("version").alias("version"))
             if len(changes) > 1:
                 newest = measured(newest)
                 changed = lookup_join(changed, newest, newest.columns, "left_semi")
-            kept = sparse_lookup_join(rows, newest.select("_key"), ["_key"], "left_anti")
+            replaced = newest.select("_key")
+            kept = sparse_lookup_join(rows, replaced, ["_key"], "left_anti", eager=eager)
             rows = kept.unionByName(changed)
         return self._visible(rows)
 
@@ -226,7 +230,7 @@ class KeyedTable:
             layer.append(rows.hint("rebalance", "bucket"), version, partition_by=["bucket"])
 
     def _read_layer(
-        self, layer: AppendTable, versions: list[int], wanted: DataFrame | None
+        self, layer: AppendTable, versions: list[int], wanted: DataFrame | None, eager: bool = False
     ) -> DataFrame:
         if wanted is None:
             return layer.read_versions(versions).select("*", self._key())
@@ -241,7 +245,8 @@ class KeyedTable:
             places = wanted.select(_hash_below(F.col("_key"), finest)).distinct().collect()
         touched = {count + place % count for count in counts for (place,) in places}
         rows = layer.read_folders([path for path, bucket in buckets.items() if bucket in touched])
-        return sparse_lookup_join(rows.select("*", self._key()), wanted, ["_key"], "left_semi")
+        keyed = rows.select("*", self._key())
+        return sparse_lookup_join(keyed, wanted, ["_key"], "left_semi", eager=eager)
 
     def _is_worth_folding(self, snapshot: list[int], changes: list[int]) -> bool:
         if len(changes) < SOME_CHANGE_SETS:

@@ -1,10 +1,12 @@
 """One local Spark session for all tests, and the folders that they read and write."""
 
 import os
+from collections import Counter
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forgelake.operators import joins
 from forgelake.session import build_session, session_options
@@ -111,3 +113,16 @@ def scratch_copies(monkeypatch):
 
     monkeypatch.setattr(storage, "write_folder", recording)
     return copies
+
+
+@pytest.fixture
+def passes_over(monkeypatch):
+    """How many writes have read the most-read file among those with a given text in their path."""
+    parquet, reads = DataFrameWriter.parquet, Counter()
+
+    def recording(writer, *arguments, **options):
+        reads.update(writer._df.inputFiles())
+        return parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return lambda part: max(times for file, times in reads.items() if part in file)

@@ -1,13 +1,13 @@
 import pytest
 
 from forgelake.incremental.warehouse import Warehouse, incremental_refresh
-from forgelake.models.registry import MODELS
+from forgelake.models.registry import MODELS, plan_model
 from forgelake.sources.schemas import RAW_TABLES
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
-from tests.support.compare import assert_matches_definition, bag
+from tests.support.compare import assert_matches_definition, bag, by_key
 from tests.support.odd_tables import odd_tables
-from tests.support.rows import commit, fetched, issue, repo, repo_name, tracked
+from tests.support.rows import commit, fetched, issue, pull_request, repo, repo_name, tracked
 
 
 def test_after_a_stop_and_a_repeat_all_models_equal_a_rebuild(
@@ -56,3 +56,46 @@ def test_a_refresh_copies_only_the_commits_that_the_fetch_affects(
     assert bag(commits.select("primary_language")) == {("Rust",): 3, ("Go",): 198}
     assert bag(issues.select("primary_language")) == {("Rust",): 1, ("Go",): 1}
     assert bag(spark.table("dim_users").select("user_login", "total_commits")) == {("ann", 201): 1}
+
+
+def test_a_refresh_shares_its_passes_over_the_stored_commits(
+    spark, odd_dir, work_dir, no_broadcast, passes_over, plan_of
+):
+    incremental_refresh(spark, odd_dir, work_dir)
+
+    # Three each to build the models, to update them and to weigh the keys of their joins. One each
+    # to look up the batch, to merge it and to test the result.
+    assert passes_over("raw_commits/snapshots") <= 12
+    assert "hashpartitioning" not in plan_of(spark.table("stg_commits"))
+
+
+def test_fetches_over_null_and_repeated_keys_redo_only_what_they_change(spark, data_dir, work_dir):
+    first = {
+        "tracked_repos": tracked(repo_name(1), repo_name(2)),
+        "raw_repos": [repo(1, language="C"), repo(2), *[repo(3, language="Go")] * 2],
+        "raw_commits": [
+            *[commit("a", 2, author_login="ann")] * 2,
+            *[commit(None, 2), commit("b", 3, author_login="bob"), commit("c", None)],
+        ],
+        "raw_pull_requests": [pull_request(7, 3, author_login="bob"), pull_request(None, 3)],
+        "api_repos": [fetched(n, {"id": n, "full_name": repo_name(n)}, n) for n in (1, 2)],
+        "api_commits": [fetched(1, {"sha": "d", "author": {"login": "dan"}})],
+    }
+    second = {
+        **first,
+        "api_commits": [*first["api_commits"], fetched(2, {"sha": "a"}, 2)],
+        "api_pull_requests": [fetched(1, {"id": 7, "number": 7}, 2)],
+    }
+    for tables in (first, second):
+        incremental_refresh(spark, data_dir(**tables), work_dir)
+
+    redone = spark.read.parquet(f"{work_dir}/current/warehouse/agg_repo_activity/changes/version=2")
+    assert bag(redone, "repo_id").keys() == {(2,), (3,)}
+    assert by_key(spark.table("dim_users"), "user_login", "total_commits") == {"bob": 1, "dan": 1}
+    totals = by_key(spark.table("agg_repo_activity"), "repo_id", "total_commits")
+    assert totals == {1: 1, 2: 2, 3: 2, None: 1}
+    warehouse = Warehouse(Workspace(spark, work_dir))
+    raw = {name: warehouse.read(name).drop("record_id").toArrow() for name in RAW_TABLES}
+    merged = data_dir(**{name: rows.to_pylist() for name, rows in raw.items()})
+    for name in MODELS:
+        assert bag(spark.table(name)) == bag(plan_model(spark, merged, name)), name

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from forgelake.jobs import JOBS
-from forgelake.models.registry import MODELS, plan_model
+from forgelake.models.registry import MODELS, plan_model, plan_models, store_tallies
+from forgelake.models.staging import STAGED_COLUMNS
 from forgelake.operators import joins
 from forgelake.quality.suite import dq_not_null, dq_report
 from forgelake.sources.workspace import ANALYTICS
@@ -62,3 +63,12 @@ def test_the_data_tests_join_only_the_commits_of_repeated_repositories(
     commits = [commit(str(n), 1 if n < 3 else 2) for n in range(100)]
     dq_report(spark, data_dir(raw_repos=[repo(1), repo(1), repo(2)], raw_commits=commits))
     assert [side.count() for side in shuffled_sides if "commit_id" in side.columns] == [3]
+
+
+def test_rollups_from_shared_tallies_do_not_read_the_commits_again(spark, odd_dir):
+    staged = plan_models(spark, odd_dir, STAGED_COLUMNS)
+    tallies = store_tallies(spark, staged)
+    for name in ("agg_repo_activity", "agg_language_trends", "agg_contributor_stats"):
+        rollup = MODELS[name].build(*MODELS[name].inputs_from(staged, tallies))
+        assert "raw_commits" not in "".join(rollup.inputFiles())
+        assert_matches_definition(rollup, odd_dir, name)

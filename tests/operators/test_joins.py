@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from forgelake.operators.joins import (
     find_hot_keys,
     fits_broadcast,
+    key_filter,
     lookup_join,
     measured,
     sparse_lookup_join,
@@ -81,3 +82,13 @@ def test_a_lookup_is_stored_only_once(spark, no_broadcast, scratch_copies):
 def test_a_join_that_keeps_lookup_rows_is_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(rows, lookup, ["key"], "full")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_an_eager_join_with_a_shared_filter_equals_a_plain_one(
+    no_broadcast, scratch_copies, rows, lookup, how
+):
+    bitmap = key_filter(lookup, ["key"])
+    joined = sparse_lookup_join(rows, lookup, ["key"], how, bitmap=bitmap, eager=True)
+    assert bag(joined) == bag(rows.join(lookup, "key", how), *joined.columns)
+    assert [columns for columns, _ in scratch_copies].count(bitmap.columns) == 1
