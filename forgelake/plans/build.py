@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.models.publish import bind_source, publish_from
-from forgelake.models.registry import MODELS, plan_models
+from forgelake.models.registry import MODELS, plan_models, store_tallies
 from forgelake.operators.frames import count_rows
 from forgelake.session import IGNORE_CASE, in_parallel, session_options
 from forgelake.sources.schemas import RAW_TABLES
@@ -28,7 +28,7 @@ def store_all_models(raw: Mapping[str, DataFrame], workspace: Workspace) -> dict
     def store(name: str, inputs: Sequence[DataFrame]) -> DataFrame:
         return workspace.write(MODELS[name].build(*inputs), MODELS[name].layer, name)
 
-    return _build_layers(workspace.spark, raw, store)
+    return _build_layers(workspace.spark, raw, store, share_tallies=True)
 
 
 def build_models(
@@ -57,14 +57,20 @@ def _build_layers(
     spark: SparkSession,
     raw: Mapping[str, DataFrame],
     build: Callable[[str, Sequence[DataFrame]], DataFrame],
+    share_tallies: bool = False,
 ) -> dict[str, DataFrame]:
-    """A layer reads only the one before it, so the models within a layer are built side by side."""
-    tables = dict(raw)
+    """A layer reads only the one before it, so the models within a layer are built side by side.
+
+    Unless the rollups `share_tallies`, each is given the staged rows and reduces them itself.
+    """
+    tallies = tables = dict(raw)
 
     def build_one(name: str) -> DataFrame:
-        return build(name, [tables[source] for source in MODELS[name].inputs])
+        return build(name, MODELS[name].inputs_from(tables, tallies))
 
     for layer in (STAGING, ANALYTICS):
+        if share_tallies and layer == ANALYTICS:
+            tallies = store_tallies(spark, tables)
         names = [name for name, model in MODELS.items() if model.layer == layer]
         tables.update(zip(names, in_parallel(spark, build_one, names), strict=True))
     return {name: tables[name] for name in MODELS}

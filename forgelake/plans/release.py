@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelake.models.registry import DESCRIPTIONS, MODELS
 from forgelake.operators.frames import union_all, union_tagged
-from forgelake.operators.joins import lookup_join
+from forgelake.operators.joins import fits_broadcast, lookup_join, measured
 from forgelake.operators.ranking import latest_per_key
 from forgelake.plans.build import store_all_models
 from forgelake.plans.refresh import REPORTS
@@ -17,8 +17,15 @@ from forgelake.quality.rules import (
     report,
 )
 from forgelake.quality.suite import RULES, STATES, log_results
-from forgelake.session import in_parallel
-from forgelake.sources.storage import SUCCESS_MARKER, materialize, next_build, write_text
+from forgelake.session import in_parallel, session_options
+from forgelake.sources.storage import (
+    SUCCESS_MARKER,
+    UNSORTED_PARTS,
+    materialize_parts,
+    next_build,
+    scratch_scope,
+    write_text,
+)
 from forgelake.sources.tables import read_sightings
 from forgelake.sources.workspace import STAGING, Workspace
 
@@ -61,13 +68,17 @@ def release_tested_models(
     clean, quarantined = {}, {}
 
     def screen(name: str) -> None:
-        rows = materialize(_judged(name, raw[name], clean.get("raw_repos")), "judged")
-        quarantined[name] = release.write(rows.where(rows.outcome != RELEASED), "quarantine", name)
-        clean[name] = rows.where(rows.outcome == RELEASED)
+        rows = _judged(name, raw[name], clean.get("raw_repos"))
+        rows = rows.withColumn("passed", rows.outcome == RELEASED)
+        rows = materialize_parts(rows, "judged", ["passed"])
+        failed = rows.where("NOT passed").drop("passed")
+        quarantined[name] = release.write(failed, "quarantine", name)
+        clean[name] = rows.where("passed").drop("passed")
 
-    screen("raw_repos")
-    in_parallel(spark, screen, raw.keys() - clean.keys())
-    models = store_all_models(clean, release)
+    with scratch_scope(spark), session_options(spark, UNSORTED_PARTS):
+        screen("raw_repos")
+        in_parallel(spark, screen, raw.keys() - clean.keys())
+        models = store_all_models(clean, release)
     log_results(release.write(report(models, RULES), REPORTS, "data_tests"), strict=True)
 
     write_text(spark, release.path(SUCCESS_MARKER), "")
@@ -77,31 +88,56 @@ def release_tested_models(
         rows = release.bind_table(folder, schema, model.layer, name, DESCRIPTIONS[name])
         if model.layer == STAGING:
             (table,) = model.inputs
-            outcomes[table] = _count_outcomes(raw[table], rows, quarantined[table])
+            sightings = raw[table] if UNIQUE_COLUMNS[table] else None
+            outcomes[table] = _count_outcomes(sightings, rows, quarantined[table])
     return union_tagged(outcomes, "table_name")
 
 
-def _judged(name: str, rows: DataFrame, repos: DataFrame | None) -> DataFrame:
+def _judged(name: str, raw: DataFrame, repos: DataFrame | None) -> DataFrame:
     """The latest row of each record, with the `outcome` of the first rule that it breaks."""
+    rows = raw
     for column in UNIQUE_COLUMNS[name]:
         rows = latest_per_key(rows, [column], ["ingested_at", "repo_id", "record_id"])
     rules = [rule for rule in ENTRY_RULES if rule.model == name]
     faults = [F.when(F.expr(rule.suspect()), rule.name) for rule in rules]
     if name in NEEDING_A_REPO:
-        known = repos.select("repo_id", F.lit(True).alias("has_repo"))
-        rows = lookup_join(rows, known, ["repo_id"], "left")
-        faults.append(F.when(F.isnull("has_repo"), Relationship.name))
+        rows = _with_has_repo(rows, raw, repos)
+        faults.append(F.when(~F.col("has_repo"), Relationship.name))
     return rows.withColumn("outcome", F.coalesce(*faults, F.lit(RELEASED))).drop("has_repo")
 
 
-def _count_outcomes(raw: DataFrame, released: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """The superseded rows are those that are neither released nor quarantined."""
-    kept = union_all([released.select("repo_id", F.lit(RELEASED).alias("outcome")), quarantined])
-    kept = kept.groupBy("repo_id", "outcome").count()
-    others = raw.groupBy("repo_id").count().union(kept.select("repo_id", -F.col("count")))
+def _with_has_repo(rows: DataFrame, raw: DataFrame, repos: DataFrame) -> DataFrame:
+    """Add to some of a raw table's rows whether their `repo_id` is among the repositories.
+
+    Many repositories are checked against the table's distinct ids alone. The ids that they lack are
+    usually few enough to broadcast, which spares the rows a copy and a second shuffle.
+    """
+    ids, unlisted = repos.select("repo_id", F.lit(True).alias("has_repo")), F.lit(False)
+    if not fits_broadcast(ids):
+        missing = measured(raw.select("repo_id").distinct().join(ids, "repo_id", "left_anti"))
+        ids, unlisted = missing.withColumn("has_repo", F.lit(False)), F.isnotnull("repo_id")
+    joined = lookup_join(rows, ids, ["repo_id"], "left", weighed_on=raw)
+    return joined.withColumn("has_repo", F.coalesce("has_repo", unlisted))
+
+
+def _count_outcomes(
+    raw: DataFrame | None, released: DataFrame, quarantined: DataFrame
+) -> DataFrame:
+    """The superseded rows are those that are neither released nor quarantined.
+
+    `raw` is left out for a table in which no row can be superseded.
+    """
+    outcome = F.col("outcome")
+    parts = [released.select("repo_id", F.lit(RELEASED).alias("outcome")), quarantined]
+    kept = dict.fromkeys([RELEASED, Relationship.name, *(rule.name for rule in ENTRY_RULES)])
+    counts = [F.count_if(outcome == name).alias(name) for name in kept]
+    if raw is not None:
+        parts.append(raw.select("repo_id"))
+        counts.append((F.count_if(outcome.isNull()) - F.count(outcome)).alias(SUPERSEDED))
     return (
-        union_all([kept, others.withColumn("outcome", F.lit(SUPERSEDED))])
-        .groupBy("repo_id", "outcome")
-        .agg(F.sum("count").alias("row_count"))
+        union_all(parts)
+        .groupBy("repo_id")
+        .agg(*counts)
+        .unpivot("repo_id", None, "outcome", "row_count")
         .where("row_count > 0")
     )

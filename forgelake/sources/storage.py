@@ -14,6 +14,8 @@ SUCCESS_MARKER = "_SUCCESS"
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # The Parquet codec for bulky rows. Spark's default hardly shrinks hashes and short texts.
 DENSE = "zstd"
+# With a writer open for each of a few parts, a partitioned write need not sort its rows.
+UNSORTED_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -69,6 +71,18 @@ def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFr
     return write_folder(rows, folder, codec=codec)
 
 
+def materialize_parts(
+    rows: DataFrame, label: str, by: Sequence[str], codec: str | None = None
+) -> DataFrame:
+    """Like `materialize`, but a filter on the columns `by` reads only the rows that it keeps.
+
+    They should have few values. Spark sorts the rows by them, except under `UNSORTED_PARTS`.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    _scratch_folders.get([]).append(folder)
+    return write_folder(rows, folder, by, codec)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of a block, remove the folders that `materialize` has made within it.

@@ -1,6 +1,7 @@
 """One local Spark session for all tests, and the folders that they read and write."""
 
 import os
+import re
 from collections import Counter
 from itertools import count
 from pathlib import Path
@@ -126,3 +127,17 @@ def passes_over(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return lambda part: max(times for file, times in reads.items() if part in file)
+
+
+@pytest.fixture
+def partition_filters(monkeypatch):
+    """For each write to a path that contains a given text, the partition filters of its scans."""
+    parquet, writes = DataFrameWriter.parquet, {}
+
+    def recording(writer, path, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        writes[path] = " ".join(re.findall(r"PartitionFilters: (.*?), PushedFilters", plan))
+        return parquet(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return lambda part: [filters for path, filters in writes.items() if part in path]

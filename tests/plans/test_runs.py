@@ -96,3 +96,36 @@ def test_a_release_that_fails_a_test_leaves_the_earlier_one(spark, data_dir, wor
     (complete,) = Path(work_dir, "releases").glob("*/_SUCCESS")
     quarantine = Workspace(spark, str(complete.parent)).read("quarantine", "raw_commits")
     assert bag(quarantine, "sha", "outcome") == {("undated", "not_null"): 1}
+
+
+def test_a_release_shares_its_scans_and_counts_each_table_in_one_shuffle(
+    spark, odd_dir, work_dir, passes_over, partition_filters, plan_of
+):
+    counts = release.release_tested_models(spark, odd_dir, work_dir)
+
+    assert ["NOT passed" in filters for filters in partition_filters("/quarantine/")] == [True] * 5
+    # The fact, the user dimension, the rollups' tallies and the data tests.
+    assert passes_over("staging/stg_commits") == 4
+    assert plan_of(counts).count("hashpartitioning") == len(release.UNIQUE_COLUMNS)
+    assert f"{odd_dir}/raw_contributors" not in "".join(counts.inputFiles())
+
+
+def test_a_release_copies_null_repeated_and_orphaned_commits_only_once(
+    spark, data_dir, work_dir, no_broadcast, scratch_copies
+):
+    places = [("a", 1), ("a", 1), ("b", 1), ("b", 2), ("c", 3), ("d", None)]
+    commits = [commit(sha, repo_id, committed_at=at("2025-01-01")) for sha, repo_id in places]
+    commits += [commit(None), commit(None)]
+    data = data_dir(raw_repos=[repo(language="Go"), repo(2)], raw_commits=commits)
+    counts = release.release_tested_models(spark, data, work_dir)
+
+    assert bag(counts.where("table_name = 'raw_commits'").drop("table_name")) == {
+        (1, "released", 1): 1,
+        (1, "superseded", 3): 1,
+        (1, "not_null", 1): 1,
+        (2, "relationships", 1): 1,
+        (3, "relationships", 1): 1,
+        (None, "relationships", 1): 1,
+    }
+    records = {row["sha"] for row in commits}
+    assert [size for columns, size in scratch_copies if "sha" in columns] == [len(records)]
