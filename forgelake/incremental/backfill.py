@@ -11,9 +11,9 @@ from forgelake.models.current import read_current
 from forgelake.operators.frames import union_tagged
 from forgelake.operators.joins import lookup_join, split_by_key_filter
 from forgelake.operators.ranking import latest_per_key
-from forgelake.session import in_parallel
+from forgelake.session import in_parallel, session_options
 from forgelake.sources.schemas import RAW_TABLES, RECORD_KEYS, TEXT
-from forgelake.sources.storage import materialize, scratch_scope
+from forgelake.sources.storage import materialize, scratch_scope, splits_per_part
 from forgelake.sources.tables import read_table
 from forgelake.sources.versioned import KeyedTable
 from forgelake.sources.workspace import Workspace
@@ -37,7 +37,8 @@ def backfill_from_archive(
         entity = EVENT_ENTITIES[event_type]
         schema = StructType(list(RAW_TABLES[entity.raw_table])).add("origin", TEXT)
         folder = workspace.path("current", f"backfilled_{entity.name}")
-        table = KeyedTable(spark, folder, schema, RECORD_KEYS[entity.raw_table], bucketed=False)
+        keys = RECORD_KEYS[entity.raw_table]
+        table = KeyedTable(spark, folder, schema, keys, bucketed=False, unique=True)
         if not table.versions():
             start = read_current(spark, data_dir, entity.raw_table)
             table.replace(start.withColumn("origin", F.lit(UNARCHIVED)))
@@ -53,7 +54,9 @@ def backfill_from_archive(
         # Only the distinct names meet the tracked ones, so a long list of those moves no record.
         seen = events.where("placed").selectExpr("repo.name AS repo_full_name").distinct()
         untracked = materialize(seen.join(names, names.columns, "left_anti"), "untracked")
-        tables = in_parallel(spark, backfill, EVENT_ENTITIES)
+        # A task sorts the events that it reads, so the size of a split decides its memory.
+        with session_options(spark, splits_per_part(spark, len(EVENT_ENTITIES))):
+            tables = in_parallel(spark, backfill, EVENT_ENTITIES)
     counts = {name: _count_origins(table.read(), name == COMMITS.name) for name, table in tables}
     return union_tagged(counts, "entity")
 

@@ -20,9 +20,9 @@ from forgelake.functions.payloads import parse_object
 from forgelake.ingest.entities import BAD_JSON, COMMITS, ISSUES, MISSING_KEY, PULL_REQUESTS, Entity
 from forgelake.operators.frames import union_tagged
 from forgelake.operators.ranking import latest_per_key
-from forgelake.session import in_parallel
+from forgelake.session import in_parallel, session_options
 from forgelake.sources.schemas import BIGINT, RECORD_KEYS, TEXT, struct_of
-from forgelake.sources.storage import DENSE, materialize
+from forgelake.sources.storage import DENSE, UNSORTED_PARTS, materialize_parts
 from forgelake.sources.workspace import RAW, Workspace
 
 EVENT_SCHEMA = struct_of(
@@ -69,11 +69,15 @@ def land_events(lines: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
 
 
 def screen_events(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """Parse and store the events, and quarantine the lines of which something cannot land."""
-    events = materialize(_parse_events(lines), "events", DENSE)
-    rejects = events.where(F.isnotnull("reason")).select("reason", "line")
-    workspace.write(rejects, "quarantine", "events")
-    return events
+    """Parse and store the events, and quarantine the lines of which something cannot land.
+
+    Each type is stored apart, and so are its rejects, so that a step reads only its own events.
+    """
+    parsed = _parse_events(lines).withColumn("rejected", F.isnotnull("reason"))
+    with session_options(workspace.spark, UNSORTED_PARTS):
+        events = materialize_parts(parsed, "events", ["type", "rejected"], DENSE)
+    workspace.write(events.where("rejected").select("reason", "line"), "quarantine", "events")
+    return events.drop("rejected")
 
 
 def event_sightings(events: DataFrame, event_type: str) -> DataFrame:

@@ -83,6 +83,15 @@ def materialize_parts(
     return write_folder(rows, folder, by, codec)
 
 
+def splits_per_part(spark: SparkSession, parts: int) -> dict[str, str]:
+    """Session options under which a task that scans one of some parts reads its share of a split.
+
+    With a whole split, it would get more of that part's rows than from files that mix all parts.
+    """
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return {"spark.sql.files.maxPartitionBytes": str(max(split // parts, 1))}
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of a block, remove the folders that `materialize` has made within it.

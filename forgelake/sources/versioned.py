@@ -114,6 +114,9 @@ class KeyedTable:
     Buckets cost a shuffle of each large version, which a job that scans its whole table anyway
     never gains back. If the table is not `bucketed`, rows are written by the tasks that have them,
     into one bucket of many files.
+
+    A table is `unique` if no write brings a key twice. Then a change set lists its keys as it is,
+    and a read need not scan the snapshot for hot ones. This affects only what a read costs.
     """
 
     def __init__(
@@ -123,10 +126,12 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         bucketed: bool = True,
+        unique: bool = False,
     ):
         self.spark = spark
         self.keys = list(keys)
         self.bucketed = bucketed
+        self.unique = unique
         self.schema = _as_struct(schema).toNullable()
         stored = StructType(list(self.schema)).add("is_removed", "boolean").add("bucket", "long")
         self._snapshots = AppendTable(spark, child_path(folder, "snapshots"), stored)
@@ -161,8 +166,11 @@ class KeyedTable:
             if len(changes) > 1:
                 newest = measured(newest)
                 changed = lookup_join(changed, newest, newest.columns, "left_semi")
-            replaced = newest.select("_key")
-            kept = sparse_lookup_join(rows, replaced, ["_key"], "left_anti", eager=eager)
+            elif self.unique:
+                newest = changed
+            keys = newest.select("_key")
+            weighed_on = keys if self.unique else None
+            kept = sparse_lookup_join(rows, keys, ["_key"], "left_anti", weighed_on, eager=eager)
             rows = kept.unionByName(changed)
         return self._visible(rows)
 

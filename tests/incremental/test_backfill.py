@@ -52,3 +52,25 @@ def test_stored_rows_are_not_shuffled_ahead_of_the_merge(
 
     assert shuffled_sides == []
     assert by_key(table.read(), "sha", "origin") == {"a": "unarchived", "b": "kept", "c": "added"}
+
+
+def test_each_step_reads_only_its_own_events_and_no_snapshot_is_weighed(
+    spark, data_dir, work_dir, no_broadcast, passes_over, partition_filters
+):
+    # Damaged, empty, untyped and foreign lines, made up for the test.
+    odd = ["{not json", None, "{}", '{"type": ""}', '{"type": "pushevent"}']
+    lines = [{"line_id": n, "file_name": "odd.json", "line": line} for n, line in enumerate(odd, 9)]
+    data = data_dir(
+        tracked_repos=tracked(repo_name(1)),
+        raw_commits=[commit("a"), commit("a"), commit(None), commit(None)],
+        archive_lines=[push(1, "a", 1), push(2, "b", 1), push(3, "b", 1), push(4, None, 1), *lines],
+    )
+    counts = backfill_from_archive(spark, data, work_dir)
+
+    assert bag(counts, "entity", "added", "kept", "unarchived") == {("commits", 1, 1, 1): 1}
+    rejects = Workspace(spark, work_dir).read("quarantine", "events")
+    assert bag(rejects, "reason") == {("bad_json",): 2, ("missing_key",): 2}
+    assert "rejected" in partition_filters("quarantine/events")[0]
+    assert "PushEvent" in partition_filters("quarantine/commits")[0]
+    assert ["Event)" in filters for filters in partition_filters("/changes-")] == [True] * 3
+    assert passes_over("backfilled_commits/snapshots") == 1

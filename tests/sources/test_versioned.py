@@ -160,3 +160,14 @@ def test_a_single_change_set_is_read_without_shuffling_its_rows(
     table.replace(rows((2, "b"), (3, "c")))
     assert by_key(table.read(), "key", "value") == {1: "a", 2: "b", 3: "c"}
     assert sum(side.count() for side in shuffled_sides) == 0
+
+
+def test_a_unique_table_replaces_null_and_removed_keys_like_any_other(
+    spark, work_dir, rows, no_broadcast
+):
+    table = KeyedTable(spark, work_dir, SCHEMA, ["key"], unique=True)
+    table.replace(rows((1, "a"), (2, "b"), (None, "c")))
+    table.replace(rows((None, "d")), removing=rows((1, ""), (None, "")))
+    assert by_key(table.read(), "key", "value") == {2: "b", None: "d"}
+    table.replace(rows((None, "e")))
+    assert by_key(table.read(), "key", "value") == {2: "b", None: "e"}
